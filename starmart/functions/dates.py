@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, time
 
 from pyspark.sql import Column
@@ -16,6 +17,11 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
+def date_array(days: Iterable[date]) -> str:
+    """SQL for a constant array of ``days``."""
+    return f"CAST(array({', '.join(repr(day.isoformat()) for day in days)}) AS ARRAY<DATE>)"
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """``moment`` as a constant timestamp without time zone."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")

@@ -6,17 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def four_decimals(fraction: str) -> Column:
+    """A 4-byte float rounded half away from zero to decimal(17,4), or null if it is not finite or does not fit.
+
+    Scaling a float by 10000 is exact in a double, so this rounds once, and avoids the detour through text that a
+    plain cast takes.
+    """
+    scaled = f"try_cast(double({fraction}) * 10000 + signum({fraction}) / 2 AS BIGINT)"
+    return F.expr(f"try_cast({scaled} * 0.0001 AS DECIMAL(17,4))")
+
+
 def net_amount(price: str, quantity: str, discount: str) -> Column:
     """``price × quantity × (1 − discount)`` to the cent, or null if that does not fit decimal(15,2).
 
-    ``price`` and ``discount`` count with four decimals and ``quantity`` is a smallint. Spark drops
-    decimals from a product wider than 38 digits, which would round twice. An amount that fits cannot
-    have two huge factors, so whichever of them is small is narrowed to keep the product exact.
+    ``price`` has four decimals, ``quantity`` is a smallint and ``discount`` a decimal(17,4). Spark drops decimals
+    from a product wider than 38 digits, which would round twice. An amount that fits cannot have two huge factors,
+    so whichever of them is small is narrowed to keep the product exact.
     """
     gross = f"try_cast({price} AS DECIMAL(17,4)) * {quantity}"
-    share = f"(1 - try_cast({discount} AS DECIMAL(17,4)))"
-    usual = f"{gross} * try_cast({share} AS DECIMAL(14,4))"
-    huge_discount = f"try_cast({gross} AS DECIMAL(19,4)) * {share}"
+    usual = f"{gross} * try_cast(1 - {discount} AS DECIMAL(14,4))"
+    huge_discount = f"try_cast({gross} AS DECIMAL(19,4)) * (1 - {discount})"
     return F.expr(f"try_cast(coalesce({usual}, {huge_discount}) AS DECIMAL(15,2))")
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from starmart.maintenance.tables import RETAIL_CUSTOMERS, rewrite, warehouse_with
 from starmart.operators.constraints import first_broken
-from starmart.operators.keys import assign_keys, highest_key, number_in_order
+from starmart.operators.keys import highest_key, number_checkpointed, number_in_order
 from starmart.operators.mutations import update_by_key
 from starmart.operators.relational import first_per_group
-from starmart.session import checkpoint, checkpoint_and_measure, concurrently
+from starmart.session import checkpoint, concurrently
 from starmart.sources.snapshots import Sources
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Run, Warehouse
@@ -95,20 +95,14 @@ def post_sales(run: Run, calls: DataFrame) -> None:
     """
     warehouse = run.warehouse
     stored_sales, stored_details = warehouse.read(SALES), warehouse.read(SALE_DETAILS)
-    checked, found = checkpoint_and_measure(
-        checked_sales(calls).distinct().join(stored_sales, "call_id", "left_anti"),
-        details="coalesce(sum(IF(reason IS NULL, detail_count, 0)), 0)",
-    )
-    sales = number_in_order(
-        checked.where("reason IS NULL"), "sale_id", CALL_ORDER, after=highest_key(stored_sales, "sale_id")
-    )
-    details = assign_keys(
-        sales.selectExpr("sale_id", "posexplode(details) AS (position, item)").select("sale_id", "position", "item.*"),
-        "detail_id",
-        by=["sale_id", "position"],
-        row_count=found["details"],
-        after=highest_key(stored_details, "detail_id"),
+    checked, last_sale, last_detail = concurrently(
+        warehouse.spark,
+        lambda: checkpoint(checked_sales(calls).distinct().join(stored_sales, "call_id", "left_anti")),
+        lambda: highest_key(stored_sales, "sale_id"),
+        lambda: highest_key(stored_details, "detail_id"),
     )
+    sales = number_in_order(checked.where("reason IS NULL"), "sale_id", CALL_ORDER, after=last_sale)
+    details = number_checkpointed(sales.selectExpr("sale_id", "inline(details)"), "detail_id", after=last_detail)
     posted, *_ = concurrently(
         warehouse.spark,
         lambda: run.append(SALES, sales.withColumnsRenamed({"called_at": "sold_at", "full_name": "customer"})),

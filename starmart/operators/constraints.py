@@ -17,6 +17,11 @@ class IntegrityError(ValueError):
     """Rows break a constraint of the table that they were meant for."""
 
 
+def filled(*columns: str) -> str:
+    """The condition that none of ``columns`` is null."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
 def all_hold(rules: Rules) -> Column:
     """A filter for the rows that meet every rule. Spark can push its parts down one by one."""
     return F.expr(" AND ".join(f"({condition})" for condition in rules.values()))
@@ -42,14 +47,20 @@ def column_faults(
     The result has the ``keep`` columns, ``column_name``, ``problem`` (``missing`` or ``too_long``) and
     ``text_length``.
     """
-    tests = [(f"{name} IS NULL", name, "missing", "CAST(NULL AS INT)") for name in required]
-    tests += [(f"length({name}) > {width}", name, "too_long", f"length({name})") for name, width in widths.items()]
-    outcomes = ", ".join(
-        f"struct({test} AS at_fault, '{name}' AS column_name, '{problem}' AS problem, {length} AS text_length)"
-        for test, name, problem, length in tests
+    missing = [f"IF({name} IS NULL, 0, NULL)" for name in required]
+    # Counting code points is slow, and text has no more of them than bytes.
+    too_long = [
+        f"IF(octet_length({name}) > {width} AND length({name}) > {width}, length({name}), NULL)"
+        for name, width in widths.items()
+    ]
+    names = ", ".join(f"'{name}'" for name in [*required, *widths])
+    findings = rows.selectExpr(*keep, f"posexplode(array({', '.join(missing + too_long)})) AS (position, finding)")
+    return findings.where("finding IS NOT NULL").selectExpr(
+        *keep,
+        f"array({names})[position] AS column_name",
+        "IF(finding = 0, 'missing', 'too_long') AS problem",
+        "nullif(finding, 0) AS text_length",
     )
-    faulty = rows.where(" OR ".join(test for test, *_ in tests))
-    return faulty.selectExpr(*keep, f"inline(array({outcomes}))").where("at_fault").drop("at_fault")
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -73,5 +84,4 @@ def orphans(
     """
     used = rows.groupBy(*foreign_key).agg(F.count("*").alias("orphan_rows"))
     known = parents.select(*parent_key).toDF(*foreign_key).distinct()
-    filled = " AND ".join(f"{column} IS NOT NULL" for column in foreign_key)
-    return used.where(filled).join(known, list(foreign_key), "left_anti")
+    return used.where(filled(*foreign_key)).join(known, list(foreign_key), "left_anti")

@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from starmart.functions.dates import date_array
+
 
 def snapshot_changes(rows: DataFrame, key: str, days: Sequence[date]) -> DataFrame:
     """What was ``added``, ``removed`` or ``changed`` from each of the ascending snapshot ``days`` to the next.
@@ -15,7 +17,7 @@ def snapshot_changes(rows: DataFrame, key: str, days: Sequence[date]) -> DataFra
     the ``changed_columns``. All snapshots are compared in one window per key instead of one join per pair.
     """
     compared = [name for name in rows.columns if name not in (key, "snapshot_date")]
-    all_days = f"CAST(array({', '.join(repr(day.isoformat()) for day in days)}) AS ARRAY<DATE>)"
+    all_days = date_array(days)
     timeline = f"OVER (PARTITION BY {key} ORDER BY snapshot_no)"
     differing = (f"IF({name} <=> lag({name}) {timeline}, NULL, '{name}')" for name in compared)
 

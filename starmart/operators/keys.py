@@ -1,79 +1,44 @@
 """Dense identity keys without a global window.
 
-Rows are divided into parts and each part is counted. A row's key is the number of rows in the parts
-before its own plus its place within it. Only the counts are gathered in one place.
+A row's key is the number of rows in the partitions before its own plus its position within it. Only one count
+per partition is gathered, and no row moves. Positions are taken from a checkpoint, whose partitions and row order
+are fixed in shared storage, so a task that is retried after an executor is lost gives the same keys again.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import work_folder
+from starmart.session import checkpoint
 
-# Up to this many rows are numbered faster by one task than they could be counted in buckets.
-ONE_BUCKET_ROWS = 100_000
-ROWS_PER_BUCKET = 1_000
-MAX_BUCKETS = 65_536
+# monotonically_increasing_id holds a row's position within its partition in its lower 33 bits.
+_POSITION = f"(monotonically_increasing_id() & {2**33 - 1})"
 
 
-def assign_keys(
-    rows: DataFrame, key: str, *, by: Sequence[str], row_count: int, after: int = 0, then_by: Sequence[str] = ()
-) -> DataFrame:
-    """Number ``rows`` from ``after + 1`` without gaps, in hash order of the columns ``by``.
+def number_checkpointed(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
+    """Add ``key``, which runs from ``after + 1`` without gaps in the order in which the rows are stored.
 
-    ``by`` and ``then_by`` together must identify a row; rows that agree on ``by`` get rising keys in
-    ``then_by`` order. ``row_count`` sizes the buckets. Keys depend on values alone, so a retried task or
-    another partitioning gives the same ones. ``rows`` is read twice: checkpoint it if it is costly.
+    ``rows`` must be a checkpoint, or come from one by filtering, projecting or exploding alone.
     """
-    buckets = 1 if row_count <= ONE_BUCKET_ROWS else min(row_count // ROWS_PER_BUCKET, MAX_BUCKETS)
-    bucketed = rows.selectExpr("*", f"pmod(xxhash64({', '.join(by)}), {buckets}) AS _part")
-    if buckets == 1:
-        offset = bucketed.withColumn("_before", F.lit(after).cast("bigint"))
-    else:
-        sizes = sorted(bucketed.groupBy("_part").count().collect())
-        offset = bucketed.join(F.broadcast(_offsets(rows.sparkSession, sizes, pa.int64(), after)), "_part")
-    place = f"row_number() OVER (PARTITION BY _part ORDER BY {', '.join([*by, *then_by])})"
-    return offset.withColumn(key, F.expr(f"_before + {place}")).drop("_part", "_before")
+    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    firsts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=after + 1)
+    first_keys = f"CAST(split('{','.join(map(str, firsts))}', ',') AS ARRAY<BIGINT>)"
+    return rows.withColumn(key, F.expr(f"{first_keys}[spark_partition_id()] + {_POSITION}"))
 
 
-def number_in_order(
-    rows: DataFrame, key: str, order: Sequence[Column | str], *, after: int = 0, folder: str | None = None
-) -> DataFrame:
-    """Number ``rows`` from ``after + 1`` without gaps, in the total order ``order``.
+def number_in_order(rows: DataFrame, key: str, order: Sequence[Column | str], after: int = 0) -> DataFrame:
+    """Add ``key``, which runs from ``after + 1`` without gaps in the total order ``order``.
 
-    The rows are sorted into Parquet files in the new ``folder``, which give that order when read by
-    name. Sort ranges cover all of ``order``, so a hot leading value spans many files, and since keys
-    come from positions in written files, losing an executor cannot shift them.
+    The result equals a global ``row_number``, however the input is split, and stays sorted when written. The sort
+    ranges cover all of ``order``, so a hot leading value is spread over many partitions.
     """
-    spark = rows.sparkSession
-    folder = folder or work_folder(spark)
-    rows.orderBy(*order).write.parquet(folder)
-    stored = spark.read.schema(rows.schema).parquet(folder)
-    placed = stored.selectExpr("*", "_metadata.file_name AS _part", "_metadata.row_index AS _index")
-    sizes = sorted(placed.groupBy("_part").count().collect(), key=lambda size: _file_position(size[0]))
-    offset = placed.join(_offsets(spark, sizes, pa.string(), after), "_part")
-    return offset.withColumn(key, F.expr("_before + _index + 1")).drop("_part", "_index", "_before")
+    return number_checkpointed(checkpoint(rows.orderBy(*order)), key, after)
 
 
 def highest_key(rows: DataFrame, key: str) -> int:
     """The highest key given so far, or 0."""
     return rows.agg(F.max(key)).first()[0] or 0
-
-
-def _offsets(spark: SparkSession, sizes: Sequence[Row], part_type: pa.DataType, after: int) -> DataFrame:
-    """For each of the ordered (part, row count) pairs, the last key before that part."""
-    before = list(accumulate((count for _, count in sizes), initial=after))[:-1]
-    parts = pa.array([part for part, _ in sizes], part_type)
-    return spark.createDataFrame(pa.table({"_part": parts, "_before": pa.array(before, pa.int64())}))
-
-
-def _file_position(name: str) -> tuple[int, int]:
-    """The task and file numbers in a name such as ``part-00012-<job>-c000.snappy.parquet``."""
-    task, file = re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()
-    return int(task), int(file)

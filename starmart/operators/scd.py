@@ -1,13 +1,13 @@
 """Slowly changing dimensions.
 
-A member's stored current version and its incoming snapshots form a timeline, in which each row is compared
-with the one before it. One window over the natural key therefore handles a daily load, a streamed batch
-and a rebuild from years of snapshots alike. A timeline has one row per snapshot, so no member is hot.
+A member's stored current version and its incoming snapshots form a timeline, in which each row is compared with
+the one before it. One window over the natural key therefore handles a daily load, a streamed batch and a rebuild
+from years of snapshots alike. A timeline has one row per snapshot, so no member is hot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,24 +21,38 @@ IS_MODIFIED = "change_type IN ('historical', 'changing')"
 
 @dataclass(frozen=True)
 class ChangeRules:
-    """How a dimension treats changes: ``versioned`` attributes are Type 2, ``overwritten`` ones Type 1."""
+    """How a dimension treats a change to each attribute.
+
+    Attributes:
+        versioned: Type 2. A change ends the current version and starts another.
+        overwritten: Type 1. A change overwrites the current version.
+        carried: Overwritten too, but without counting as a modification of the member.
+    """
 
     surrogate_key: str
     natural_key: str
     versioned: tuple[str, ...] = ()
     overwritten: tuple[str, ...] = ()
+    carried: tuple[str, ...] = ()
 
     @property
     def attributes(self) -> tuple[str, ...]:
-        """All compared attributes."""
-        return self.versioned + self.overwritten
+        """The attributes of all three kinds."""
+        return self.versioned + self.overwritten + self.carried
+
+    def restricted_to(self, attributes: Collection[str]) -> ChangeRules:
+        """The same rules for a dimension that has only some of the attributes."""
+        kinds = (self.versioned, self.overwritten, self.carried)
+        kept = (tuple(name for name in kind if name in attributes) for kind in kinds)
+        return ChangeRules(self.surrogate_key, self.natural_key, *kept)
 
 
 def classify(snapshots: DataFrame, rules: ChangeRules) -> DataFrame:
-    """Add ``change_type``, from comparing each row with the member's previous ``snapshot_date``.
+    """Compare each row with the member's previous ``snapshot_date``, exactly and with null equal to null.
 
-    It is the first that applies of ``new``, ``historical`` (a versioned attribute differs), ``changing``
-    (an overwritten one differs) and ``unchanged``. Comparison is exact and null equals null.
+    Adds ``change_type``, the first that applies of ``new``, ``historical`` (a versioned attribute differs),
+    ``changing`` (an overwritten one), ``carried`` and ``unchanged``; and ``is_conflict``, which is true where the
+    same snapshot also holds the member with other values.
     """
     timeline = _timeline(rules)
 
@@ -46,13 +60,16 @@ def classify(snapshots: DataFrame, rules: ChangeRules) -> DataFrame:
         values = f"struct({', '.join(attributes)})"
         return f"{values} IS DISTINCT FROM lag({values}) OVER ({timeline})" if attributes else "false"
 
-    return snapshots.selectExpr(
+    compared = snapshots.selectExpr(
         "*",
         f"""CASE WHEN row_number() OVER ({timeline}) = 1 THEN 'new'
                  WHEN {differs(rules.versioned)} THEN 'historical'
                  WHEN {differs(rules.overwritten)} THEN 'changing'
+                 WHEN {differs(rules.carried)} THEN 'carried'
                  ELSE 'unchanged' END AS change_type""",
+        f"snapshot_date = lag(snapshot_date) OVER ({timeline}) AS is_repeat",
     )
+    return compared.selectExpr("* EXCEPT (is_repeat)", "is_repeat IS TRUE AND change_type <> 'unchanged' AS is_conflict")
 
 
 def merge_timeline(
@@ -60,36 +77,34 @@ def merge_timeline(
 ) -> DataFrame:
     """Play ``snapshots`` over the current versions of the ``stored`` dimension, if there is one.
 
-    The result has one row per current version and snapshot row, with these columns besides the attributes:
+    The result has one row per current version and per change, with these columns besides the attributes:
 
-    - ``change_type``: as in :func:`classify`, or ``stored``.
-    - ``start_date``, ``end_date`` and the surrogate key: those of the version that the row belongs to. The
-      key is null for a version that is not stored yet.
+    - ``snapshot_date``, ``change_type`` and ``is_conflict``: as in :func:`classify`, or null and ``stored``.
+    - ``start_date``, ``end_date`` and the surrogate key: those of the version that the row belongs to. The key is
+      null for a version that is not stored yet.
     - ``is_final``: the row holds the last values of its version.
-    - ``is_conflict``: the same snapshot also holds the member with other values.
     """
     key = rules.surrogate_key
-    timeline = _timeline(rules)
-    so_far = f"{timeline} ROWS UNBOUNDED PRECEDING"
-    opening = f"DATE '{first_start.isoformat()}'"
     members = (rules.natural_key, *rules.attributes)
-
     rows = snapshots.selectExpr(*members, "snapshot_date", f"bigint(NULL) AS {key}", "date(NULL) AS start_date")
     if stored is not None:
-        current = stored.where("is_current") if rules.versioned else stored.selectExpr("*", "NULL AS start_date")
-        rows = rows.unionByName(current.selectExpr(*members, "NULL AS snapshot_date", key, "start_date"))
+        current, start = (stored.where("is_current"), "start_date") if rules.versioned else (stored, "NULL")
+        rows = rows.unionByName(current.selectExpr(*members, "NULL AS snapshot_date", key, f"{start} AS start_date"))
 
+    timeline = _timeline(rules)
+    so_far = f"{timeline} ROWS UNBOUNDED PRECEDING"
     last_move = f"max(IF(change_type = 'historical', snapshot_date, NULL)) OVER ({so_far})"
     next_change = f"lead(change_type) OVER ({timeline})"
-    return classify(rows, rules).selectExpr(
+    changes = classify(rows, rules).where("change_type <> 'unchanged'")
+    return changes.selectExpr(
         *members,
         "snapshot_date",
         "IF(snapshot_date IS NULL, 'stored', change_type) AS change_type",
+        "is_conflict",
         f"IF({last_move} IS NULL, first({key}) OVER ({so_far}), NULL) AS {key}",
-        f"coalesce({last_move}, first(start_date) OVER ({so_far}), {opening}) AS start_date",
+        f"coalesce({last_move}, first(start_date) OVER ({so_far}), DATE '{first_start}') AS start_date",
         f"IF({next_change} = 'historical', lead(snapshot_date) OVER ({timeline}), NULL) AS end_date",
         f"coalesce({next_change} = 'historical', true) AS is_final",
-        f"{IS_MODIFIED} AND snapshot_date <=> lag(snapshot_date) OVER ({timeline}) AS is_conflict",
     )
 
 

@@ -19,11 +19,11 @@ from starmart.functions.dates import date_literal
 from starmart.operators import scd
 from starmart.operators.calendar import calendar_for
 from starmart.operators.constraints import IntegrityError, require_primary_key
-from starmart.operators.keys import assign_keys, highest_key
+from starmart.operators.keys import highest_key, number_checkpointed
 from starmart.operators.relational import union_all
 from starmart.operators.scd import ChangeRules
 from starmart.plans import staging
-from starmart.plans.staging import Stage
+from starmart.plans.staging import Batches, Stage
 from starmart.session import checkpoint_and_measure, concurrently
 from starmart.sources.snapshots import Sources, on_day
 from starmart.storage.table import Table
@@ -101,17 +101,21 @@ CUSTOMER = Dimension(
 EMPLOYEE = Dimension(
     "employee",
     staging.EMPLOYEES,
-    "employee_id BIGINT NOT NULL, full_name STRING NOT NULL, city STRING, region STRING, country STRING",
-    ChangeRules("employee_key", "employee_id", overwritten=("full_name", *_LOCATION)),
+    """employee_id BIGINT NOT NULL, full_name STRING NOT NULL, city STRING, region STRING, country STRING,
+    title STRING, hire_date DATE""",
+    ChangeRules("employee_key", "employee_id", overwritten=("full_name", *_LOCATION), carried=("title", "hire_date")),
     label="full_name",
 )
 PRODUCT = Dimension(
     "product",
     staging.PRODUCTS,
     """product_id BIGINT NOT NULL, product_name STRING NOT NULL, category_name STRING NOT NULL,
-    supplier_id BIGINT NOT NULL, supplier_name STRING NOT NULL""",
+    supplier_id BIGINT NOT NULL, supplier_name STRING NOT NULL, quantity_per_unit STRING, discontinued BOOLEAN""",
     ChangeRules(
-        "product_key", "product_id", overwritten=("product_name", "category_name", "supplier_id", "supplier_name")
+        "product_key",
+        "product_id",
+        overwritten=("product_name", "category_name", "supplier_id", "supplier_name"),
+        carried=("quantity_per_unit", "discontinued"),
     ),
     label="product_name",
     widths={"product_name": 40},
@@ -153,13 +157,13 @@ def merge_snapshots(run: Run, dimension: Dimension, snapshots: DataFrame) -> Non
     """
     rules, key = dimension.rules, dimension.rules.surrogate_key
     stored = run.warehouse.read(dimension.table)
-    played = scd.merge_timeline(stored, snapshots, rules, dimension.first_start)
     timeline, found = checkpoint_and_measure(
-        played.where("is_final OR change_type NOT IN ('stored', 'unchanged')"),
+        scd.merge_timeline(stored, snapshots, rules, dimension.first_start),
         new="count_if(change_type = 'new')",
         modified=f"count_if({scd.IS_MODIFIED})",
-        unkeyed=f"count_if(is_final AND {key} IS NULL)",
-        # A member's versions get rising keys, so the highest key is always that of a current version.
+        differing="count_if(change_type <> 'stored')",
+        unkeyed=f"count_if({key} IS NULL)",
+        # A member's versions are numbered in date order, so the highest key is always that of a current one.
         highest=f"coalesce(max({key}), 0)",
         conflict=f"min(IF(is_conflict, {rules.natural_key}, NULL))",
         backdated=f"min(IF(end_date < start_date, {rules.natural_key}, NULL))",
@@ -170,24 +174,22 @@ def merge_snapshots(run: Run, dimension: Dimension, snapshots: DataFrame) -> Non
         raise IntegrityError(f"A change to {dimension.name} {found['backdated']} predates its current version.")
 
     run.count_changes(found["new"], found["modified"])
-    if not (found["new"] or found["modified"]):
-        return
-    versions = scd.versions(timeline, rules)
-    opened = assign_keys(
-        versions.where(f"{key} IS NULL"),
-        key,
-        by=[rules.natural_key],
-        then_by=["start_date"],
-        row_count=found["unkeyed"],
-        after=found["highest"],
-    )
-    parts = [versions.where(f"{key} IS NOT NULL"), opened]
-    if rules.versioned:
-        parts.append(stored.where("NOT is_current"))
-    writes = [partial(run.replace, dimension.table, union_all(parts))]
-    if found["modified"]:
-        writes.append(partial(run.append, dimension.change_log, timeline.where(scd.IS_MODIFIED)))
-    concurrently(run.warehouse.spark, *writes)
+
+    def store_dimension() -> None:
+        versions = scd.versions(timeline, rules)
+        parts = [versions.where(f"{key} IS NOT NULL")]
+        if found["unkeyed"]:
+            parts.append(number_checkpointed(versions.where(f"{key} IS NULL"), key, after=found["highest"]))
+        if rules.versioned:
+            parts.append(stored.where("NOT is_current"))
+        run.replace(dimension.table, union_all(parts))
+
+    def log_changes() -> None:
+        if found["modified"]:
+            run.append(dimension.change_log, timeline.where(scd.IS_MODIFIED))
+
+    if found["differing"]:
+        concurrently(run.warehouse.spark, store_dimension, log_changes)
 
 
 def insert_new_members(run: Run, dimension: Dimension, members: DataFrame) -> None:
@@ -203,13 +205,13 @@ def insert_new_members(run: Run, dimension: Dimension, members: DataFrame) -> No
         _, highest = concurrently(
             run.warehouse.spark, partial(require_primary_key, new, [natural_key]), partial(highest_key, stored, key)
         )
-        run.append(dimension.table, assign_keys(new, key, by=[natural_key], row_count=found["rows"], after=highest))
+        run.append(dimension.table, number_checkpointed(new, key, after=highest))
 
 
-def load_from_stage(run: Run, dimension: Dimension) -> None:
-    """Merge the dimension's stage table as of the run's date."""
-    staged = dimension.fit(run.warehouse.read(dimension.stage.table))
-    merge_snapshots(run, dimension, staged.withColumn("snapshot_date", date_literal(run.load_date)))
+def merge_staged(run: Run, dimension: Dimension, batches: Batches | None = None) -> None:
+    """Merge the dimension's stage table as of the run's date, or ``batches`` cleaned on the way."""
+    staged = dimension.stage.rows(batches) if batches else run.warehouse.read(dimension.stage.table)
+    merge_snapshots(run, dimension, dimension.fit(staged).withColumn("snapshot_date", date_literal(run.load_date)))
 
 
 def extend_calendar(run: Run, orders: DataFrame) -> None:
@@ -237,11 +239,12 @@ def replay_snapshots(
 
 def backfill_dimensions(warehouse: Warehouse, sources: Sources, day: date) -> None:
     """Fill the five empty dimensions and the calendar from the whole source history, in one run each."""
-    jobs = [
-        Job(dimension.job, day, partial(merge_snapshots, dimension=dimension, snapshots=dimension.history(sources)))
-        for dimension in DIMENSIONS
-    ]
-    warehouse.run_jobs([*jobs, Job(CALENDAR_JOB, day, partial(extend_calendar, orders=sources.table("src_orders")))])
+
+    def backfill(run: Run, dimension: Dimension) -> None:
+        merge_snapshots(run, dimension, dimension.history(sources))
+
+    merges = [Job(dimension.job, day, partial(backfill, dimension=dimension)) for dimension in DIMENSIONS]
+    warehouse.run_jobs([*merges, Job(CALENDAR_JOB, day, partial(extend_calendar, orders=sources.table("src_orders")))])
 
 
 def load_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,8 +299,8 @@ def insert_new_employees(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension after insert-only runs: everyone as first seen, and when that was."""
     warehouse = Warehouse.scratch(spark)
     replay_snapshots(warehouse, Sources(spark, source_dir), [EMPLOYEE], load=insert_new_members)
-    return warehouse.read_stamped(EMPLOYEE.table).selectExpr(
-        "employee_key", "employee_id", *EMPLOYEE.rules.attributes, "to_date(etl_load) AS first_seen"
+    return warehouse.read(EMPLOYEE.table, stamped=True).selectExpr(
+        "employee_key", "employee_id", *EMPLOYEE.rules.overwritten, "to_date(etl_load) AS first_seen"
     )
 
 
@@ -313,7 +316,7 @@ def dimension_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     replay_snapshots(warehouse, Sources(spark, source_dir), logged)
     return union_all(
-        warehouse.read_stamped(dimension.change_log).selectExpr(
+        warehouse.read(dimension.change_log, stamped=True).selectExpr(
             f"'{dimension.name}' AS dimension",
             f"string({dimension.rules.natural_key}) AS member_id",
             "etl_load",
@@ -327,4 +330,4 @@ def dimension_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
 def _loaded_dimension(spark: SparkSession, source_dir: str, dimension: Dimension) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     replay_snapshots(warehouse, Sources(spark, source_dir), [dimension])
-    return warehouse.read(dimension.table)
+    return warehouse.read(dimension.table).drop(*dimension.rules.carried)

@@ -1,0 +1,59 @@
+"""What the incremental fact loads would do to every line, worked out in one pass and without a warehouse.
+
+The loads look sequential, but only the high-water day passes from one to the next, and that is simply the latest
+valid order day that any earlier load staged. So all days can be checked at once and compared with it afterwards.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+from itertools import accumulate, pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.functions.dates import date_array
+from starmart.operators.constraints import all_hold
+from starmart.operators.joins import lookup
+from starmart.plans.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, SHIPPER
+from starmart.plans.facts import EMPTY_HIGH_WATER, VALUE_RULES
+from starmart.plans.staging import valid_sales
+from starmart.session import checkpoint
+from starmart.sources.schemas import ORDER_ENTRY_TABLES
+from starmart.sources.snapshots import Sources
+
+_LINE = ("order_number", "product_id", "order_date", "units", "unit_price", "discount", "amount")
+
+
+def dry_run(sources: Sources) -> DataFrame:
+    """One row per ``load_day`` and line that it stages, with that load's ``high_water_day`` and ``is_loaded``."""
+    days = sources.snapshot_dates(*ORDER_ENTRY_TABLES)
+    orders, lines = (_per_load(sources, name, days) for name in ("src_orders", "src_order_details"))
+    staged = valid_sales(orders, lines, per=["load_no"]).selectExpr("*", "to_date(order_date) AS order_day")
+
+    # A product's supplier is never newer than the product, so it needs no check of its own.
+    rules = VALUE_RULES | {"calendar": f"order_day <= DATE '{date.max}'"}
+    for dimension in (SHIPPER, EMPLOYEE, PRODUCT, CUSTOMER):
+        key, since = dimension.rules.natural_key, f"{dimension.name}_since"
+        staged = lookup(staged, dimension.history(sources).groupBy(key).agg(F.min("snapshot_date").alias(since)), [key])
+        rules[dimension.name] = f"{since} <= {date_array(days)}[load_no]"
+    checked = checkpoint(staged.select(*_LINE, "load_no", all_hold(rules).alias("is_valid")))
+
+    latest = dict(checked.where("is_valid").groupBy("load_no").agg(F.expr("max(to_date(order_date))")).collect())
+    marks = accumulate((latest.get(number, date.min) for number in range(len(days))), max, initial=EMPTY_HIGH_WATER)
+    return checked.selectExpr(
+        *_LINE,
+        f"{date_array(days)}[load_no] AS load_day",
+        f"{date_array(marks)}[load_no] AS high_water_day",
+        "is_valid IS TRUE AND to_date(order_date) > high_water_day AS is_loaded",
+    )
+
+
+def _per_load(sources: Sources, name: str, days: Sequence[date]) -> DataFrame:
+    """A table's rows, once for each load that finds their snapshot to be the newest; ``load_no`` indexes ``days``."""
+    taken = sources.snapshot_dates(name)
+    spans = pairwise([*map(days.index, taken), len(days)])
+    loads = ", ".join(f"sequence({first}, {following - 1})" for first, following in spans)
+    position = f"int(array_position({date_array(taken)}, snapshot_date)) - 1"
+    return sources.table(name).selectExpr("*", f"explode(CAST(array({loads}) AS ARRAY<ARRAY<INT>>)[{position}]) AS load_no")

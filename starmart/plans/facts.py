@@ -10,17 +10,15 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of_key
 from starmart.functions.money import extended_amount
-from starmart.operators.constraints import first_broken
+from starmart.operators.constraints import filled, first_broken
 from starmart.operators.joins import join_as_of
-from starmart.operators.keys import assign_keys
+from starmart.operators.keys import number_checkpointed
 from starmart.operators.relational import union_all
-from starmart.plans import staging
 from starmart.plans.dimensions import CALENDAR, DIMENSIONS
-from starmart.session import checkpoint_and_measure
+from starmart.session import checkpoint, concurrently
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Run, Warehouse
 
@@ -50,12 +48,14 @@ FACT_SALES = Table(
 ORDER_MONTH = "make_date(order_year, int(order_date_key DIV 100) - order_year * 100, 1)"
 
 # What a staged line must meet to become a fact: required columns, value rules and the six foreign keys.
-FACT_RULES = {
-    "incomplete": staging.IS_COMPLETE,
+VALUE_RULES = {
+    "incomplete": filled(*LINE_KEY, "customer_id", "employee_id", "shipper_id", "order_date"),
     "too_old": f"order_day > DATE '{EMPTY_HIGH_WATER}'",
     "quantity": "units > 0",
     "price": "unit_price > 0",
     "discount": "discount BETWEEN 0 AND 1",
+}
+FACT_RULES = VALUE_RULES | {
     "customer": "customer_key IS NOT NULL",
     "employee": "employee_key IS NOT NULL",
     "product": "product_key IS NOT NULL",
@@ -95,10 +95,10 @@ def high_water(warehouse: Warehouse) -> HighWater:
     Both rise from load to load, so only the last batch that holds facts is read.
     """
     batches = set(warehouse.batches(FACT_SALES))
-    filled = [run.run_id for run in warehouse.audit.finished_runs() if run.run_id in batches and run.row_count]
-    if not filled:
+    loads = [run.run_id for run in warehouse.audit.finished_runs() if run.run_id in batches and run.row_count]
+    if not loads:
         return HighWater()
-    newest = warehouse.read_stamped(FACT_SALES, filled[-1:])
+    newest = warehouse.read(FACT_SALES, loads[-1:])
     day_key, key = newest.selectExpr("max(order_date_key)", "max(fact_sales_key)").first()
     return HighWater(day_of_key(day_key), key)
 
@@ -132,21 +132,27 @@ def as_facts(resolved: DataFrame) -> DataFrame:
 
 
 def append_facts(run: Run, sales: DataFrame) -> None:
-    """Append the staged lines that lie above the high-water day.
+    """Append the lines of a stored sales stage that lie above the high-water day.
 
-    Each snapshot repeats the whole past, so most older lines are simply known already. A line is set
-    aside only by the first run that sees it.
+    Each snapshot repeats the whole past, so most older lines are simply known already. They skip the dimension
+    joins, and a line is set aside only by the first run that cannot take it.
     """
     warehouse = run.warehouse
-    facts, refused = _screen(sales, stored_dimensions(warehouse), high_water(warehouse))
-    seen = warehouse.read(FACT_SALES).select(*LINE_KEY).union(warehouse.read_rejects(FACT_SALES).select(*LINE_KEY))
-    run.count_changes(run.append(FACT_SALES, union_all([facts, refused.join(seen, LINE_KEY, "left_anti")])))
+    mark, dimensions = concurrently(warehouse.spark, lambda: high_water(warehouse), lambda: stored_dimensions(warehouse))
+    is_behind = f"CAST(order_date AS DATE) <= DATE '{mark.day}'"
+    facts, refused = _screen(sales.where(f"NOT ({is_behind}) OR order_date IS NULL"), dimensions, mark)
+
+    set_aside = warehouse.read_rejects(FACT_SALES).selectExpr(*LINE_KEY)
+    known = warehouse.read(FACT_SALES).selectExpr(*LINE_KEY).union(set_aside)
+    late = sales.where(is_behind).join(known, LINE_KEY, "left_anti").selectExpr("*", "'late' AS reason")
+    rejects = _as_rejects(union_all([refused.join(set_aside, LINE_KEY, "left_anti"), late]), mark)
+    run.count_changes(run.append(FACT_SALES, union_all([facts, rejects])))
 
 
 def replace_facts(run: Run, sales: DataFrame) -> None:
-    """Rebuild the whole fact table from the staged lines, which picks up late and corrected ones."""
+    """Rebuild the whole fact table from staged lines, which picks up late and corrected ones."""
     facts, refused = _screen(sales, stored_dimensions(run.warehouse), HighWater())
-    run.count_changes(run.replace(FACT_SALES, union_all([facts, refused])))
+    run.count_changes(run.replace(FACT_SALES, union_all([facts, _as_rejects(refused, HighWater())])))
 
 
 def facts_with_natural_ids(warehouse: Warehouse) -> DataFrame:
@@ -159,7 +165,7 @@ def facts_with_natural_ids(warehouse: Warehouse) -> DataFrame:
         "supplier_key": dimensions.supplier.selectExpr("supplier_key", "supplier_id", "start_date supplier_start_date"),
         "customer_key": dimensions.customer.selectExpr("customer_key", "customer_id", "start_date customer_start_date"),
     }
-    facts = warehouse.read_stamped(FACT_SALES).drop("product_id")
+    facts = warehouse.read(FACT_SALES, stamped=True).drop("product_id")
     for key, ids in members.items():
         facts = facts.join(ids, key)
     return facts.selectExpr(
@@ -181,17 +187,14 @@ def facts_with_natural_ids(warehouse: Warehouse) -> DataFrame:
 
 
 def _screen(sales: DataFrame, dimensions: Dimensions, mark: HighWater) -> tuple[DataFrame, DataFrame]:
-    """Split staged lines into numbered facts and refused lines. Late lines skip the dimension joins."""
-    is_late = f"CAST(order_date AS DATE) <= DATE '{mark.day}'"
-    resolved = resolve_keys(sales.where(f"NOT ({is_late}) OR order_date IS NULL"), dimensions)
-    checked, found = checkpoint_and_measure(
-        resolved.withColumn("reason", first_broken(FACT_RULES)), facts="count_if(reason IS NULL)"
-    )
-    valid = as_facts(checked.where("reason IS NULL"))
-    facts = assign_keys(valid, "fact_sales_key", by=LINE_KEY, row_count=found["facts"], after=mark.key)
+    """Split staged lines into numbered facts and refused lines."""
+    checked = checkpoint(resolve_keys(sales, dimensions).withColumn("reason", first_broken(FACT_RULES)))
+    facts = number_checkpointed(as_facts(checked.where("reason IS NULL")), "fact_sales_key", after=mark.key)
+    return facts, checked.where("reason IS NOT NULL")
+
 
-    late = sales.where(is_late).selectExpr("*", "'late' AS reason")
-    refused = union_all([checked.where("reason IS NOT NULL"), late]).selectExpr(
+def _as_rejects(refused: DataFrame, mark: HighWater) -> DataFrame:
+    return refused.selectExpr(
         *LINE_KEY,
         "customer_id",
         "employee_id",
@@ -204,4 +207,3 @@ def _screen(sales: DataFrame, dimensions: Dimensions, mark: HighWater) -> tuple[
         f"DATE '{mark.day}' AS high_water_day",
         "reason",
     )
-    return facts, refused

@@ -104,7 +104,7 @@ def landed_runs(warehouse: Warehouse, feed: Feed, until: date = date.max) -> lis
 
 def landed_batch(warehouse: Warehouse, feed: Feed, run_id: int | None) -> DataFrame:
     """The rows that one run landed, with their ``snapshot_date``. No other batch is listed or read."""
-    landing = warehouse.read_stamped(feed.table, [batch for batch in warehouse.batches(feed.table) if batch == run_id])
+    landing = warehouse.read(feed.table, [run_id] if run_id in warehouse.batches(feed.table) else [], stamped=True)
     query = "SELECT *, to_date(etl_load) AS snapshot_date FROM {landing} WHERE etl_execution = :run_id"
     return warehouse.spark.sql(query, args={"run_id": run_id}, landing=landing)
 
@@ -170,4 +170,4 @@ def batch_lineage(spark: SparkSession, source_dir: str, run_id: int = 2) -> Data
 
 
 def _landed_table(spark: SparkSession, source_dir: str, feed: Feed) -> DataFrame:
-    return landed_warehouse(Sources(spark, source_dir), feed).read_stamped(feed.table)
+    return landed_warehouse(Sources(spark, source_dir), feed).read(feed.table, stamped=True)

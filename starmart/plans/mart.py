@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import staging
-from starmart.plans.dimensions import CALENDAR_JOB, DIMENSIONS, backfill_dimensions, extend_calendar, load_from_stage
+from starmart.plans.dimensions import CALENDAR_JOB, DIMENSIONS, backfill_dimensions, extend_calendar, merge_staged
 from starmart.plans.facts import FACT_JOB, append_facts, facts_with_natural_ids, replace_facts
+from starmart.plans.landing import ORDERS
 from starmart.sources.schemas import ORDER_ENTRY_TABLES
 from starmart.sources.snapshots import Sources
 from starmart.storage.warehouse import Job, Run, Warehouse
@@ -18,25 +20,37 @@ from starmart.storage.warehouse import Job, Run, Warehouse
 
 def dimension_jobs(day: date) -> list[Job]:
     """The jobs that bring the five dimensions and the calendar in line with the stage tables."""
-    merges = [Job(dimension.job, day, partial(load_from_stage, dimension=dimension)) for dimension in DIMENSIONS]
+    merges = [Job(dimension.job, day, partial(merge_staged, dimension=dimension)) for dimension in DIMENSIONS]
     return [*merges, Job(CALENDAR_JOB, day, lambda run: extend_calendar(run, _staged_sales(run)))]
 
 
+def fact_job(day: date) -> Job:
+    """The job that appends the new lines of the sales stage to the fact table."""
+    return Job(FACT_JOB, day, lambda run: append_facts(run, _staged_sales(run)))
+
+
 def load_star(warehouse: Warehouse, day: date, resume: bool = False) -> None:
     """Entry point of the layer: load the star from the stage tables.
 
-    Loading the same stage again changes nothing. With ``resume``, jobs that have finished for ``day`` are
-    not even run.
+    Loading the same stage again changes nothing. With ``resume``, jobs that have finished for ``day`` are not
+    even run.
     """
-    fact_job = Job(FACT_JOB, day, lambda run: append_facts(run, _staged_sales(run)))
-    for jobs in (dimension_jobs(day), [fact_job]):
+    for jobs in (dimension_jobs(day), [fact_job(day)]):
         warehouse.run_jobs(warehouse.pending(jobs) if resume else jobs)
 
 
-def load_star_from_sources(warehouse: Warehouse, sources: Sources, day: date) -> None:
-    """Stage and load one day without landing, for sources that keep their own snapshots."""
-    staging.stage_tables(warehouse, day, batches=staging.newest_in_source(sources, day))
-    load_star(warehouse, day)
+def load_star_from_sources(warehouse: Warehouse, sources: Sources, days: Iterable[date]) -> None:
+    """Load the star day by day from sources that keep their own snapshots. Only the sales are staged on the way."""
+    unloaded: list[Job] = []
+    for day in days:
+        batches = staging.newest_in_source(sources, day)
+        merges = [Job(each.job, day, partial(merge_staged, dimension=each, batches=batches)) for each in DIMENSIONS]
+        calendar = Job(CALENDAR_JOB, day, partial(extend_calendar, orders=batches(ORDERS)))
+        # The previous day's facts load alongside. They finish first, so they cannot see this day's changes.
+        jobs = [*unloaded, *staging.stage_jobs(day, batches, [staging.SALES]), *merges, calendar]
+        warehouse.run_jobs(warehouse.pending(jobs))
+        unloaded = [fact_job(day)]
+    warehouse.run_jobs(warehouse.pending(unloaded))
 
 
 def rebuild_facts(warehouse: Warehouse, day: date, sales: DataFrame | None = None) -> None:
@@ -45,33 +59,34 @@ def rebuild_facts(warehouse: Warehouse, day: date, sales: DataFrame | None = Non
         replace_facts(run, _staged_sales(run) if sales is None else sales)
 
 
-def loaded_warehouse(sources: Sources) -> Warehouse:
-    """A new warehouse whose star has been loaded once for every snapshot date."""
-    warehouse = Warehouse.scratch(sources.spark)
-    for day in sources.snapshot_dates(*ORDER_ENTRY_TABLES):
-        load_star_from_sources(warehouse, sources, day)
+def rebuilt_warehouse(sources: Sources) -> Warehouse:
+    """A new warehouse with the dimensions of the whole source history and one full load of the newest sales."""
+    warehouse, today = Warehouse.scratch(sources.spark), date.today()
+    backfill_dimensions(warehouse, sources, today)
+    rebuild_facts(warehouse, today, staging.newest_sales(sources))
     return warehouse
 
 
 def load_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The audit trail of the dimension and fact loads for every snapshot date."""
-    runs = loaded_warehouse(Sources(spark, source_dir)).audit.table()
-    loads = runs.where(F.col("job").isin(*(dimension.job for dimension in DIMENSIONS), FACT_JOB))
+    """Stage and load every snapshot date, and return the audit trail of the dimension and fact loads."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    for day in sources.snapshot_dates(*ORDER_ENTRY_TABLES):
+        staging.stage_tables(warehouse, day, batches=staging.newest_in_source(sources, day))
+        load_star(warehouse, day)
+    loads = warehouse.audit.table().where(F.col("job").isin(*(dimension.job for dimension in DIMENSIONS), FACT_JOB))
     return loads.select("etl_load", "job", "run_id", "new_rows", "modified_rows", "row_count")
 
 
 def load_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table after an incremental load per snapshot date, each against that day's dimensions."""
-    return facts_with_natural_ids(loaded_warehouse(Sources(spark, source_dir)))
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    load_star_from_sources(warehouse, sources, sources.snapshot_dates(*ORDER_ENTRY_TABLES))
+    return facts_with_natural_ids(warehouse)
 
 
 def rebuild_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table after one full load of the newest sales against the complete dimensions."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    day = sources.last_date(*ORDER_ENTRY_TABLES)
-    backfill_dimensions(warehouse, sources, day)
-    rebuild_facts(warehouse, day, staging.newest_sales(sources))
-    return facts_with_natural_ids(warehouse).drop("loaded_on")
+    return facts_with_natural_ids(rebuilt_warehouse(Sources(spark, source_dir))).drop("loaded_on")
 
 
 def _staged_sales(run: Run) -> DataFrame:

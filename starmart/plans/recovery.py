@@ -38,7 +38,7 @@ def resume_landing(spark: SparkSession, source_dir: str) -> DataFrame:
         landing.land_sources(warehouse, sources, days, [feed])
 
     batches = (
-        warehouse.read_stamped(feed.table)
+        warehouse.read(feed.table, stamped=True)
         .groupBy("etl_load", "etl_execution")
         .agg(F.count("*").alias("landed_rows"), F.sum("quantity").alias("units"))
     )

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.money import extended_amount
 from starmart.operators.calendar import calendar_for
 from starmart.operators.constraints import all_hold
-from starmart.operators.keys import assign_keys
+from starmart.operators.keys import number_in_order
 from starmart.reports.sales import summed_measures
-from starmart.session import checkpoint, concurrently
+from starmart.session import concurrently
 from starmart.sources.snapshots import Sources
 
 # This source sends doubles. They are rounded first, and one that is not finite fails its rule as a null.
@@ -22,11 +22,6 @@ LINE_RULES = {
 }
 
 
-def seeded(members: DataFrame, key: str, natural_key: str) -> DataFrame:
-    """A dimension of ``members``, which are unique by ``natural_key``, with dense surrogate keys."""
-    return checkpoint(assign_keys(members, key, by=[natural_key], row_count=members.count()))
-
-
 def star_from_shared_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales by year and product category, reported through seeded dimensions and a calendar."""
     sources = Sources(spark, source_dir)
@@ -39,8 +34,8 @@ def star_from_shared_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     customers, products = concurrently(
         spark,
-        partial(seeded, customer_rows, "customer_key", "customer_id"),
-        partial(seeded, product_rows, "product_key", "product_id"),
+        partial(number_in_order, customer_rows, "customer_key", ["customer_id"]),
+        partial(number_in_order, product_rows, "product_key", ["product_id"]),
     )
     calendar = calendar_for(sources.table("orders"), "o_orderdate")
 

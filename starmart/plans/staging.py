@@ -14,8 +14,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.money import net_amount
-from starmart.operators.constraints import all_hold, first_broken
+from starmart.functions.money import four_decimals, net_amount
+from starmart.operators.constraints import all_hold, filled, first_broken
 from starmart.operators.relational import union_all
 from starmart.plans import landing
 from starmart.plans.landing import Feed
@@ -43,10 +43,14 @@ _FIRM = (
     *_PLACE,
 )
 
-# A number that is not finite or does not fit its column has become null by the time these are checked.
-_REQUIRED = ("customer_id", "employee_id", "shipper_id", "order_date", "unit_price", "discount", "amount")
-IS_COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in _REQUIRED)
-SALES_RULES = {"no_order": "has_order", "incomplete": IS_COMPLETE}
+# A number that is not finite or does not fit its column is null once priced. Everyday values always fit, and
+# testing for them first spares computing the amount only to filter on it.
+_NUMBERS_FIT = """abs(source_price) < 1000000 AND abs(source_discount) < 100
+    OR unit_price IS NOT NULL AND discount IS NOT NULL AND amount IS NOT NULL"""
+SALES_RULES = {
+    "no_order": "has_order",
+    "incomplete": f"{filled('customer_id', 'employee_id', 'shipper_id', 'order_date')} AND ({_NUMBERS_FIT})",
+}
 
 
 def clean_customers(batch: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def clean_suppliers(batch: DataFrame) -> DataFrame:
 
 
 def clean_employees(batch: DataFrame) -> DataFrame:
-    """Employees as staged: names, the full name and the address."""
+    """Employees as staged: names, the full name, the address, title and hire date."""
     return _clean(
         batch,
         "employee_id",
@@ -69,6 +73,8 @@ def clean_employees(batch: DataFrame) -> DataFrame:
         "concat_ws(' ', left(first_name, 20), left(last_name, 40)) AS full_name",
         "left(address, 120) AS address",
         *_PLACE,
+        "left(title, 30) AS title",
+        "to_date(hire_date) AS hire_date",
     )
 
 
@@ -82,6 +88,8 @@ def clean_products(batch: DataFrame) -> DataFrame:
         "left(category_name, 15) AS category_name",
         "supplier_id",
         "left(supplier_name, 40) AS supplier_name",
+        "left(quantity_per_unit, 20) AS quantity_per_unit",
+        "discontinued",
     )
 
 
@@ -94,30 +102,33 @@ def _clean(batch: DataFrame, *columns: str) -> DataFrame:
     return batch.selectExpr(*columns, "snapshot_date").distinct()
 
 
-def price_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def price_lines(orders: DataFrame, lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Every line of one snapshot, once, with its order's columns and its rounded price, discount and amount.
 
     The unrounded values stay in ``source_price`` and ``source_discount``. Copies are merged in the map tasks
-    before either side is shuffled for the join.
+    before either side is shuffled for the join. To price several snapshots at once, name the columns that tell
+    them apart in ``per``.
     """
-    headers = orders.selectExpr("order_id", "customer_id", "employee_id", "ship_via", "order_date").distinct()
-    items = lines.selectExpr("order_id", "product_id", "unit_price", "quantity", "discount").distinct()
-    joined = items.join(headers.selectExpr("*", "true AS has_order"), "order_id", "left").selectExpr(
+    headers = orders.selectExpr("order_id", "customer_id", "employee_id", "ship_via", "order_date", *per).distinct()
+    items = lines.selectExpr("order_id", "product_id", "unit_price", "quantity", "discount", *per).distinct()
+    joined = items.join(headers.selectExpr("*", "true AS has_order"), ["order_id", *per], "left")
+    rated = joined.withColumn("rate", four_decimals("discount"))
+    return rated.withColumn("amount", net_amount("unit_price", "quantity", "rate")).selectExpr(
         "order_id AS order_number",
         "product_id",
         "customer_id",
         "employee_id",
         "ship_via AS shipper_id",
         "order_date",
-        "has_order",
-        "quantity",
         "int(quantity) AS units",
+        "try_cast(unit_price AS DECIMAL(15,2)) AS unit_price",
+        "try_cast(rate AS DECIMAL(15,2)) AS discount",
+        "amount",
+        *per,
+        "has_order",
         "unit_price AS source_price",
         "discount AS source_discount",
-        "try_cast(unit_price AS DECIMAL(15,2)) AS unit_price",
-        "try_cast(try_cast(discount AS DECIMAL(17,4)) AS DECIMAL(15,2)) AS discount",
     )
-    return joined.withColumn("amount", net_amount("source_price", "quantity", "source_discount"))
 
 
 def screen_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -127,9 +138,9 @@ def screen_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return screened.withColumns({name: F.expr(f"IF(reason IS NULL, NULL, {name})") for name in kept})
 
 
-def valid_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def valid_sales(orders: DataFrame, lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The rows that the sales stage would hold, without storing them."""
-    return price_lines(orders, lines).where(all_hold(SALES_RULES)).selectExpr(*SALES.table.schema.names)
+    return price_lines(orders, lines, per).where(all_hold(SALES_RULES)).selectExpr(*SALES.table.schema.names, *per)
 
 
 def newest_sales(sources: Sources) -> DataFrame:
@@ -158,9 +169,9 @@ class Stage:
 _PLACE_COLUMNS = "city STRING, region STRING, country STRING, postal_code STRING"
 _FIRM_COLUMNS = f"contact_name STRING, company_name STRING, contact_title STRING, address STRING, {_PLACE_COLUMNS}"
 _EMPLOYEE_COLUMNS = f"""employee_id BIGINT NOT NULL, last_name STRING, first_name STRING, full_name STRING,
-    address STRING, {_PLACE_COLUMNS}"""
+    address STRING, {_PLACE_COLUMNS}, title STRING, hire_date DATE"""
 _PRODUCT_COLUMNS = """product_id BIGINT NOT NULL, product_name STRING, unit_price DECIMAL(15,2),
-    category_name STRING, supplier_id BIGINT, supplier_name STRING"""
+    category_name STRING, supplier_id BIGINT, supplier_name STRING, quantity_per_unit STRING, discontinued BOOLEAN"""
 _SALES_TABLE = Table(
     "stage",
     "sales",
@@ -233,22 +244,22 @@ def stage_tables(
 
 
 def stage_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer stage table after landing all snapshots and staging the newest."""
+    """The customer stage table after landing and staging the newest snapshot."""
     return _staged_table(spark, source_dir, CUSTOMERS)
 
 
 def stage_employees(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The employee stage table after landing all snapshots and staging the newest."""
-    return _staged_table(spark, source_dir, EMPLOYEES)
+    """The employee stage table after landing and staging the newest snapshot."""
+    return _staged_table(spark, source_dir, EMPLOYEES).drop("title", "hire_date")
 
 
 def stage_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The product stage table after landing all snapshots and staging the newest."""
-    return _staged_table(spark, source_dir, PRODUCTS)
+    """The product stage table after landing and staging the newest snapshot."""
+    return _staged_table(spark, source_dir, PRODUCTS).drop("quantity_per_unit", "discontinued")
 
 
 def stage_shippers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The shipper stage table after landing all snapshots and staging the newest."""
+    """The shipper stage table after landing and staging the newest snapshot."""
     return _staged_table(spark, source_dir, SHIPPERS)
 
 
@@ -263,7 +274,7 @@ def stage_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     contents = []
     for _ in range(2):
         stage_tables(warehouse, day, CORE_STAGES)
-        contents += [warehouse.read_stamped(stage.table).select("etl_execution") for stage in CORE_STAGES]
+        contents += [warehouse.read(stage.table, stamped=True).select("etl_execution") for stage in CORE_STAGES]
     stored = union_all(contents).groupBy(F.col("etl_execution").alias("run_id")).count()
     runs = warehouse.audit.table().where(F.col("job").isin([stage.job for stage in CORE_STAGES]))
     return runs.join(stored, "run_id", "left").selectExpr(
@@ -291,6 +302,8 @@ def _land_for(sources: Sources, stages: Sequence[Stage]) -> tuple[Warehouse, dat
 
 
 def _staged_table(spark: SparkSession, source_dir: str, stage: Stage) -> DataFrame:
-    warehouse, day = _land_for(Sources(spark, source_dir), [stage])
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    day = sources.last_date(*(feed.source for feed in stage.feeds))
+    landing.land_sources(warehouse, sources, sorted({sources.last_date(feed.source) for feed in stage.feeds}), stage.feeds)
     stage_tables(warehouse, day, [stage])
     return warehouse.read(stage.table)

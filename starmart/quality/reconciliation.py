@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
-from starmart.functions.money import total
+from starmart.functions.money import extended_amount, total
 from starmart.operators.constraints import first_broken
+from starmart.operators.relational import first_per_group
 from starmart.plans import staging
-from starmart.plans.facts import FACT_RULES, FACT_SALES, ORDER_MONTH, Dimensions, resolve_keys
-from starmart.plans.mart import loaded_warehouse
+from starmart.plans.dry_run import dry_run
+from starmart.plans.facts import FACT_RULES, FACT_SALES, LINE_KEY, ORDER_MONTH, Dimensions, resolve_keys
 from starmart.plans.star import derived_dimensions
+from starmart.sources.schemas import ORDER_ENTRY_TABLES
 from starmart.sources.snapshots import Sources
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Run, Warehouse
@@ -28,28 +30,27 @@ SALES_QUARANTINE = Table(
 def quarantine_lines(run: Run, orders: DataFrame, lines: DataFrame, dimensions: Dimensions) -> None:
     """Store the source values of every line that staging or a full fact load refuses, with the first reason."""
     resolved = resolve_keys(staging.price_lines(orders, lines), dimensions)
-    refused = resolved.withColumn("reason", first_broken(staging.SALES_RULES | FACT_RULES)).where("reason IS NOT NULL")
-    as_sent = refused.drop("unit_price", "discount").withColumnsRenamed(
-        {"order_number": "order_id", "shipper_id": "ship_via", "source_price": "unit_price", "source_discount": "discount"}
+    reason = F.coalesce(first_broken(staging.SALES_RULES), first_broken(FACT_RULES))
+    refused = resolved.withColumn("reason", reason).where("reason IS NOT NULL")
+    as_sent = refused.selectExpr(
+        "order_number AS order_id",
+        "product_id",
+        "source_price AS unit_price",
+        "units AS quantity",
+        "source_discount AS discount",
+        "customer_id",
+        "employee_id",
+        "shipper_id AS ship_via",
+        "order_date",
+        "reason",
     )
     run.count(run.replace(SALES_QUARANTINE, as_sent))
 
 
 def late_lines(warehouse: Warehouse) -> DataFrame:
     """The lines that first arrived on or below the high-water day, as the fact loads set them aside."""
-    return (
-        warehouse.read_rejects(FACT_SALES)
-        .where("reason = 'late'")
-        .selectExpr(
-            "order_number",
-            "product_id",
-            "to_date(etl_load) AS seen_on",
-            "high_water_day",
-            "order_date",
-            "datediff(high_water_day, to_date(order_date)) AS days_behind",
-            "amount",
-        )
-    )
+    late = warehouse.read_rejects(FACT_SALES).where("reason = 'late'")
+    return _late_report(late.withColumn("load_day", F.to_date("etl_load")))
 
 
 def monthly_reconciliation(warehouse: Warehouse) -> DataFrame:
@@ -58,23 +59,8 @@ def monthly_reconciliation(warehouse: Warehouse) -> DataFrame:
     Besides late, refused, corrected and removed lines, the difference shows that the stage rounds the amount
     whereas the fact rounds price and discount.
     """
-    staged = (
-        warehouse.read(staging.SALES.table)
-        .groupBy(month_start("order_date").alias("order_month"))
-        .agg(F.count("*").alias("staged_lines"), total("amount").alias("staged_amount"))
-    )
-    loaded = (
-        warehouse.read(FACT_SALES)
-        .groupBy(F.expr(ORDER_MONTH).alias("order_month"))
-        .agg(F.count("*").alias("fact_lines"), total("extended_amount").alias("fact_amount"))
-    )
-    measures = ("staged_lines", "staged_amount", "fact_lines", "fact_amount")
-    both = staged.join(loaded, "order_month", "full").selectExpr(
-        "order_month", *(f"coalesce({name}, 0) AS {name}" for name in measures)
-    )
-    return both.selectExpr(
-        "*", "staged_lines - fact_lines AS line_difference", "staged_amount - fact_amount AS amount_difference"
-    )
+    facts = warehouse.read(FACT_SALES).withColumn("order_month", F.expr(ORDER_MONTH))
+    return _compare_months(warehouse.read(staging.SALES.table), facts)
 
 
 def rejected_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,10 +73,38 @@ def rejected_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the star for every snapshot and list the lines that the high-water rule skipped."""
-    return late_lines(loaded_warehouse(Sources(spark, source_dir)))
+    """The :func:`late_lines` that loading every snapshot of a source folder would skip."""
+    first_seen = first_per_group(dry_run(Sources(spark, source_dir)), LINE_KEY, ["load_day"])
+    return _late_report(first_seen.where("to_date(order_date) <= high_water_day"))
 
 
 def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the star for every snapshot and compare the last stage with the facts, month by month."""
-    return monthly_reconciliation(loaded_warehouse(Sources(spark, source_dir)))
+    """The :func:`monthly_reconciliation` that loading every snapshot of a source folder would end with."""
+    sources = Sources(spark, source_dir)
+    lines = dry_run(sources)
+    facts = lines.where("is_loaded").select(
+        month_start("order_date").alias("order_month"),
+        extended_amount("unit_price", "units", "discount").alias("extended_amount"),
+    )
+    return _compare_months(lines.where(f"load_day = DATE '{sources.last_date(*ORDER_ENTRY_TABLES)}'"), facts)
+
+
+def _late_report(late: DataFrame) -> DataFrame:
+    behind = "datediff(high_water_day, to_date(order_date)) AS days_behind"
+    return late.selectExpr(*LINE_KEY, "load_day AS seen_on", "high_water_day", "order_date", behind, "amount")
+
+
+def _compare_months(sales: DataFrame, facts: DataFrame) -> DataFrame:
+    staged = sales.groupBy(month_start("order_date").alias("order_month")).agg(
+        F.count("*").alias("staged_lines"), total("amount").alias("staged_amount")
+    )
+    loaded = facts.groupBy("order_month").agg(
+        F.count("*").alias("fact_lines"), total("extended_amount").alias("fact_amount")
+    )
+    measures = ("staged_lines", "staged_amount", "fact_lines", "fact_amount")
+    both = staged.join(loaded, "order_month", "full").selectExpr(
+        "order_month", *(f"coalesce({name}, 0) AS {name}" for name in measures)
+    )
+    return both.selectExpr(
+        "*", "staged_lines - fact_lines AS line_difference", "staged_amount - fact_amount AS amount_difference"
+    )

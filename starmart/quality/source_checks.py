@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import broken_rules, column_faults, key_violations, orphans
+from starmart.operators.constraints import broken_rules, column_faults, first_broken, key_violations, orphans
 from starmart.operators.differences import snapshot_changes
+from starmart.operators.joins import lookup
 from starmart.operators.relational import union_all
 from starmart.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from starmart.sources.snapshots import Sources
@@ -92,6 +93,18 @@ def check_sales_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return broken.select(*columns).distinct()
 
 
+def unlanded_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The products that landing leaves out of each snapshot, and whether they lack a category or a supplier."""
+    sources = Sources(spark, source_dir)
+    products = sources.table("src_products")
+    for parent, key in (("src_categories", "category_id"), ("src_suppliers", "supplier_id")):
+        known = sources.table(parent).select(key, "snapshot_date").distinct().selectExpr("*", f"true AS has_{key}")
+        products = lookup(products, known, [key, "snapshot_date"])
+    reason = first_broken({"category": "has_category_id", "supplier": "has_supplier_id"})
+    checked = products.select("snapshot_date", "product_id", "product_name", reason.alias("reason"))
+    return checked.where("reason IS NOT NULL").distinct()
+
+
 def diff_order_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders that were added, removed or changed from each snapshot to the next."""
     sources = Sources(spark, source_dir)

@@ -16,6 +16,12 @@ from starmart.sources.snapshots import Sources
 _LISTED = ("customer_id", "company_name", "order_id", "freight")
 
 
+def customers_inner_join_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order whose customer is known, with that customer."""
+    customers, orders = _customers_and_orders(spark, source_dir)
+    return customers.join(orders, F.col("customer_id") == F.col("ordered_by")).select(*_LISTED)
+
+
 def customers_left_join_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer with their orders, and once without an order if there is none."""
     customers, orders = _customers_and_orders(spark, source_dir)

@@ -48,7 +48,7 @@ def refresh_dashboards(warehouse: Warehouse, day: date) -> None:
     last_refresh = max((run.run_id for run in runs if run.job == DASHBOARD_JOB), default=0)
     rebuilt = any(run.run_id > last_refresh and FACT_SALES.full_name in run.emptied for run in runs)
     unseen = [batch for batch in warehouse.batches(FACT_SALES) if batch > last_refresh]
-    facts = warehouse.read_stamped(FACT_SALES, unseen).withColumn("order_month", F.expr(ORDER_MONTH))
+    facts = warehouse.read(FACT_SALES, unseen).withColumn("order_month", F.expr(ORDER_MONTH))
 
     with warehouse.run(DASHBOARD_JOB, day) as run:
         if unseen or rebuilt:
@@ -81,6 +81,6 @@ def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the star for every snapshot, refresh the aggregates after each load and return the datasets."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
     for day in sources.snapshot_dates(*ORDER_ENTRY_TABLES):
-        load_star_from_sources(warehouse, sources, day)
+        load_star_from_sources(warehouse, sources, [day])
         refresh_dashboards(warehouse, day)
     return monthly_datasets(warehouse)

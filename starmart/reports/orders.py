@@ -81,5 +81,6 @@ def orders_with_customer_as_of(spark: SparkSession, source_dir: str) -> DataFram
     """Each order with its customer's address on the order day. An order on the day of a move takes the new one."""
     sources = Sources(spark, source_dir)
     orders = sources.newest("src_orders", "order_id", "customer_id", "order_date")
-    shown = ["start_date", "is_current", "address", "city", "region", "country"]
-    return join_as_of(orders, derived_dimension(sources, CUSTOMER), "customer_id", "to_date(order_date)", shown)
+    address = ["address", "city", "region", "country"]
+    versions = derived_dimension(sources, CUSTOMER, address)
+    return join_as_of(orders, versions, "customer_id", "to_date(order_date)", ["start_date", "is_current", *address])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import concat_text, equals_any, like_any_case, position_any_case
 from starmart.operators.keys import number_in_order
 from starmart.operators.relational import label_matches
+from starmart.session import work_folder
 from starmart.sources.snapshots import Sources
 
 NAME_PATTERNS = ("A%", "%er%", "%r", "_el%")
@@ -41,8 +42,11 @@ def sort_customers_by_age(spark: SparkSession, source_dir: str, folder: str | No
     customers = _customers(spark, source_dir).selectExpr(
         "retail_id", "upper(full_name) AS customer", "age", "upper(city) AS city"
     )
-    numbered = number_in_order(customers, "sort_position", [F.desc_nulls_last("age"), "retail_id"], folder=folder)
-    return numbered.select("retail_id", "sort_position", "customer", "age", "city")
+    numbered = number_in_order(customers, "sort_position", [F.desc_nulls_last("age"), "retail_id"])
+    listing = numbered.select("retail_id", "sort_position", "customer", "age", "city")
+    folder = folder or work_folder(spark)
+    listing.write.parquet(folder)
+    return spark.read.schema(listing.schema).parquet(folder)
 
 
 def customer_text_labels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,5 +63,18 @@ def customer_text_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def retail_customers_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The number and ages of the customers per city, ignoring case and trailing spaces, and over all cities."""
+    customers = _customers(spark, source_dir).selectExpr("upper(rtrim(city)) AS city", "age")
+    return customers.rollup("city").agg(
+        (F.grouping("city") == 1).alias("is_total"),
+        F.count("*").alias("customers"),
+        F.count("age").alias("known_ages"),
+        F.avg("age").alias("average_age"),
+        F.min("age").alias("youngest"),
+        F.max("age").alias("oldest"),
+    )
+
+
 def _customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return Sources(spark, source_dir).table("retail_customers")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import number_in_order
 from starmart.sources.snapshots import Sources
 
 
@@ -34,6 +35,14 @@ def salary_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def staff_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The employees who belong to a department, numbered in order of department and name."""
+    staff = _employees(spark, source_dir, "dept_id", "salary", "hire_date")
+    placed = staff.join(Sources(spark, source_dir).table("departments"), "dept_id")
+    listed = placed.select("dept_name", "full_name", "employee_id", "salary", "hire_date")
+    return number_in_order(listed, "line_no", ["dept_name", "full_name", "employee_id"])
+
+
 def _employees(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
     employees = Sources(spark, source_dir).newest("src_employees", "employee_id", "first_name", "last_name", *columns)
     return employees.withColumn("full_name", F.concat_ws(" ", "first_name", "last_name"))

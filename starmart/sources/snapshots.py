@@ -31,10 +31,10 @@ class Sources:
     def snapshot_dates(self, *names: str) -> list[date]:
         """The days on which any of the tables was copied, ascending."""
         if unknown := [name for name in names if name not in self._dates]:
-            dated = (self.table(name).selectExpr(f"'{name}' AS name", "snapshot_date") for name in unknown)
+            dated = (self.table(name).selectExpr(f"{i} AS table_no", "snapshot_date") for i, name in enumerate(unknown))
             found = union_all(dated).distinct().collect()
-            for name in unknown:
-                self._dates[name] = {row.snapshot_date for row in found if row.name == name}
+            for i, name in enumerate(unknown):
+                self._dates[name] = {row.snapshot_date for row in found if row.table_no == i}
         return sorted(set().union(*(self._dates[name] for name in names)))
 
     def last_date(self, *names: str) -> date:

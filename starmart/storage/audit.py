@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import socket
+import threading
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
@@ -42,49 +43,63 @@ class RunRecord:
 
 
 class AuditTrail:
-    """The audit table in ``folder``, stored as one JSON file per run so that a row can change atomically.
+    """The audit table in ``folder``: one small JSON file per run, since a row must appear atomically.
 
-    Its size follows the number of runs, not of rows, so it is read once and then kept in memory. A
-    warehouse has one writer at a time: a second one fails when it tries to take a run id that is in use.
+    A run's row is first written to a folder of started runs, and again with its counts when it finishes. The trail
+    grows with the number of runs, not of rows, so it is read once and then kept in memory. A warehouse has one
+    writer at a time; a second one fails when it tries to take a run id that is in use.
     """
 
     def __init__(self, spark: SparkSession, files: Files, folder: str) -> None:
         self._spark = spark
         self._files = files
-        self._folder = folder
-        stored = self.table().collect() if files.exists(folder) else []
-        self._last_id = max((row.run_id for row in stored), default=0)
+        self._finished_folder = folder
+        self._started_folder = f"{folder}_started"
+        self._lock = threading.Lock()
+
+        folders = [path for path in (self._started_folder, self._finished_folder) if files.exists(path)]
+        stored = self._read(folders).collect() if folders else []
         self._finished = {row.run_id: RunRecord(**row.asDict()) for row in stored if row.finished_at}
+        self._last_id = max((row.run_id for row in stored), default=0)
+        # A process that died while starting a run can leave an empty file, which still takes the id.
+        while files.exists(_file(self._started_folder, self._last_id + 1)):
+            self._last_id += 1
 
     def table(self) -> DataFrame:
-        """The stored rows, unfinished runs included."""
-        if not self._files.exists(self._folder):
-            return self._spark.createDataFrame([], AUDIT.schema)
-        return self._spark.read.schema(AUDIT.schema).json(self._folder, mode="FAILFAST")
+        """One stored row per run. That of an unfinished run has no counts and no ``finished_at``."""
+        unfinished = (run_id for run_id in range(1, self._last_id + 1) if run_id not in self._finished)
+        paths = [_file(self._started_folder, run_id) for run_id in unfinished]
+        if self._finished:
+            paths.append(self._finished_folder)
+        return self._read(paths) if paths else self._spark.createDataFrame([], AUDIT.schema)
 
     def open(self, job: str, etl_load: datetime | None, stream_batch: int | None = None) -> RunRecord:
         """Store a row without counts under the next run id. ``etl_load`` defaults to now."""
-        self._last_id += 1
-        now = _now()
-        user = self._spark.sparkContext.sparkUser()
-        record = RunRecord(
-            self._last_id, job, etl_load or now, user, socket.gethostname(), now, stream_batch=stream_batch
-        )
-        self._files.create(self._file(record), _as_json(record))
+        now, user, machine = _now(), self._spark.sparkContext.sparkUser(), socket.gethostname()
+        with self._lock:
+            record = RunRecord(self._last_id + 1, job, etl_load or now, user, machine, now, stream_batch=stream_batch)
+            self._files.create(_file(self._started_folder, record.run_id), _as_json(record))
+            self._last_id = record.run_id
         return record
 
     def finish(self, record: RunRecord) -> None:
         """Store the run's counts and outputs, which makes everything it wrote visible at once."""
         finished = replace(record, finished_at=_now(), row_count=record.row_count or 0)
-        self._files.replace(self._file(finished), _as_json(finished))
-        self._finished = self._finished | {finished.run_id: finished}
+        self._files.create_atomically(_file(self._finished_folder, finished.run_id), _as_json(finished))
+        with self._lock:
+            self._finished[finished.run_id] = finished
 
     def finished_runs(self, job: str | None = None) -> list[RunRecord]:
         """The finished runs of one job or of all, oldest first."""
-        return [record for _, record in sorted(self._finished.items()) if job in (None, record.job)]
+        with self._lock:
+            return [record for _, record in sorted(self._finished.items()) if job in (None, record.job)]
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.schema(AUDIT.schema).json(paths, mode="FAILFAST")
+
 
-    def _file(self, record: RunRecord) -> str:
-        return f"{self._folder}/run-{record.run_id:010}.json"
+def _file(folder: str, run_id: int) -> str:
+    return f"{folder}/run-{run_id:010}.json"
 
 
 def _now() -> datetime:

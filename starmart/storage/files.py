@@ -9,13 +9,8 @@ class Files:
     """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = hadoop.Path
-        self._system = self._path(root).getFileSystem(settings)
-        self._context = hadoop.FileContext.getFileContext(self._system.getUri(), settings)
-        self._overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        self._overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self, path: str) -> str:
         """``path`` with its scheme and without relative parts."""
@@ -31,19 +26,17 @@ class Files:
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def create(self, path: str, text: str) -> None:
-        """Write a small new file. Fails if it exists."""
-        self._write(path, text, overwrite=False)
-
-    def replace(self, path: str, text: str) -> None:
-        """Change the content of a small file in one step, by renaming a hidden draft over it."""
-        folder, name = path.rsplit("/", 1)
-        draft = f"{folder}/.{name}.draft"
-        self._write(draft, text, overwrite=True)
-        self._context.rename(self._path(draft), self._path(path), self._overwrite)
-
-    def _write(self, path: str, text: str, overwrite: bool) -> None:
-        stream = self._system.create(self._path(path), overwrite)
+        """Write a small new file. Of two writers that try the same path, one fails."""
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_atomically(self, path: str, text: str) -> None:
+        """Write a small new file that appears whole or not at all, by renaming a hidden draft."""
+        folder, name = path.rsplit("/", 1)
+        draft = f"{folder}/_{name}"
+        self.create(draft, text)
+        if not self._system.rename(self._path(draft), self._path(path)):
+            raise OSError(f"Could not rename {draft} to {path}.")

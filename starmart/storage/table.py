@@ -42,8 +42,13 @@ class Table:
         """The declared columns, without the stamps."""
         return StructType.fromDDL(self.columns)
 
+    @cached_property
+    def reject_schema(self) -> StructType:
+        """The columns of a rejected row, without the stamps."""
+        return StructType.fromDDL(self.reject_columns) if self.reject_columns else StructType()
+
     @cached_property
     def file_schema(self) -> StructType:
         """The columns that are written: the declared ones and those that only rejected rows have."""
-        rejected = StructType.fromDDL(self.reject_columns) if self.reject_columns else []
-        return StructType([*self.schema, *(column for column in rejected if column.name not in self.schema.names)])
+        further = [column for column in self.reject_schema if column.name not in self.schema.names]
+        return StructType([*self.schema, *further])

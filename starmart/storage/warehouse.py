@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmart.functions.dates import as_datetime, timestamp_literal
 from starmart.operators.mutations import conform
@@ -73,22 +72,19 @@ class Warehouse:
         stored = {f"{self.folder(table)}/{name}" for name in self.files.subfolders(self.folder(table))}
         return sorted(stored - {self.folder(table, batch) for batch in self.batches(table)})
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later runs do not change what the frame returns."""
-        return self.read_stamped(table).drop(*STAMPS)
+    def read(self, table: Table, batches: Sequence[int] | None = None, stamped: bool = False) -> DataFrame:
+        """The table as it is now, or some of its ``batches``. Later runs do not change what the frame returns.
 
-    def read_stamped(self, table: Table, batches: Sequence[int] | None = None) -> DataFrame:
-        """The table, or some of its batches, with ``etl_load`` and ``etl_execution``."""
-        batches = self.batches(table) if batches is None else batches
-        if not table.reject_columns:
-            return self._scan(table, table.columns, batches)
-        rows = self._scan(table, f"{table.columns}, rejected BOOLEAN", batches)
-        return rows.where("NOT rejected").drop("rejected")
+        ``stamped`` adds ``etl_load`` and ``etl_execution``.
+        """
+        rows = self._scan(table, self.batches(table) if batches is None else batches)
+        accepted = rows.where("NOT rejected") if table.reject_columns else rows
+        return accepted.selectExpr(*table.schema.names, *(STAMPS if stamped else ()))
 
     def read_rejects(self, table: Table) -> DataFrame:
         """The rows that were kept out of the table's batches, with their ``reason`` and stamps."""
-        rows = self._scan(table, f"{table.reject_columns}, rejected BOOLEAN", self.batches(table))
-        return rows.where("rejected").drop("rejected")
+        rows = self._scan(table, self.batches(table))
+        return rows.where("rejected").selectExpr(*table.reject_schema.names, *STAMPS)
 
     def start(self, job: str, load_time: date | datetime | None = None, stream_batch: int | None = None) -> Run:
         """Open an audit row for a run. Its output stays invisible until :meth:`Run.finish`."""
@@ -109,7 +105,7 @@ class Warehouse:
         return [job for job in jobs if (job.name, as_datetime(job.load_date)) not in done]
 
     def run_jobs(self, jobs: Iterable[Job]) -> None:
-        """Run jobs that do not read each other's output, stopping at the first one that fails.
+        """Run jobs of which none reads an earlier one's output, stopping at the first that fails.
 
         Their Spark work overlaps, but they start and finish in the given order. After a failure no
         further job starts and none that is under way takes effect, just as if they had run one by one.
@@ -130,13 +126,12 @@ class Warehouse:
             while under_way:
                 finish_oldest()
 
-    def _scan(self, table: Table, columns: str, batches: Sequence[int]) -> DataFrame:
-        schema = StructType.fromDDL(f"{columns}, {STAMP_COLUMNS}")
+    def _scan(self, table: Table, batches: Sequence[int]) -> DataFrame:
+        columns = [f"{column.name} {column.dataType.simpleString()}" for column in table.file_schema]
+        reader = self.spark.read.schema(", ".join([*columns, STAMP_COLUMNS, "rejected BOOLEAN"]))
         if not batches:
-            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        reader = self.spark.read.schema(schema).option("basePath", self.folder(table))
-        return reader.parquet(*(self.folder(table, batch) for batch in batches)).selectExpr(*schema.names)
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.folder(table)).parquet(*(self.folder(table, batch) for batch in batches))
 
 
 class Run:
@@ -181,7 +176,7 @@ class Run:
 
     def written(self, table: Table) -> DataFrame:
         """Read back what this run wrote to the table, to derive its next output from that."""
-        return self.warehouse.read_stamped(table, [self.record.run_id]).drop(*STAMPS)
+        return self.warehouse.read(table, [self.record.run_id])
 
     def count(self, rows: int) -> None:
         """Note the number of rows that the run loaded."""

@@ -69,7 +69,7 @@ def stream_land_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     deliveries = in_two_parts(Sources(spark, source_dir).table("src_orders"), "order_id")
     replay("src_orders", deliveries, lambda orders: order_landing_writer(orders, warehouse))
-    return warehouse.read_stamped(STREAMED_ORDERS).drop("etl_load")
+    return warehouse.read(STREAMED_ORDERS, stamped=True).drop("etl_load")
 
 
 def stream_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
