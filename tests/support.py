@@ -18,12 +18,27 @@ from starmart.sources.schemas import SCHEMAS
 from starmart.sql_specs import omitted_columns, sql_spec
 
 
-def write_sources(folder: Path, **tables: Sequence[Mapping]) -> str:
-    """Write all source tables to ``folder``. Tables that are not given are empty, and columns null."""
-    folder.mkdir(exist_ok=True)
+def arrow_table(columns: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
+    """A table from tuples, or from dictionaries in which a missing column is null."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+    """A small DataFrame with the given SQL columns."""
+    return spark.createDataFrame(arrow_table(columns, rows), StructType.fromDDL(columns))
+
+
+def source_frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """A small DataFrame with the columns of a source table."""
+    return frame(spark, SCHEMAS[name], rows)
+
+
+def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Write all source tables to ``folder``. Those that are not given are empty."""
     for name, columns in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(columns))
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, [])), schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(columns, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
