@@ -44,6 +44,6 @@ def approx_order_value_percentiles(spark: SparkSession, source_dir: str) -> Data
     )
     groups = orders.groupBy("year", "shipper_id").agg(
         F.count("*").alias("order_count"),
-        F.percentile_approx("value", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY).alias("values"),
+        F.percentile_approx("value", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY).alias("p"),
     )
-    return groups.selectExpr("year", "shipper_id", "order_count", "values[0] AS p50", "values[1] AS p90", "values[2] AS p99")
+    return groups.selectExpr("year", "shipper_id", "order_count", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal
+from starmart.operators.relational import union_all
 from starmart.session import checkpoint, work_folder
 from starmart.sources.snapshots import Sources
 
@@ -46,7 +47,7 @@ def fit_late_model(history: DataFrame, model_folder: str) -> None:
     cases = known.groupBy(*FEATURES, "is_late").agg(F.expr("double(count(*)) AS weight"))
     # Half an order of each outcome (the Jeffreys prior) keeps the fit defined when history has only one, or none.
     prior = history.sparkSession.sql("SELECT explode(array(true, false)) AS is_late, 0.5D AS weight")
-    training = checkpoint(cases).unionByName(prior, allowMissingColumns=True).selectExpr("*", "double(is_late) AS label")
+    training = union_all([checkpoint(cases), prior]).selectExpr("*", "double(is_late) AS label")
     regression = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=50, tol=1e-4)
     regression.fit(_vectorised(training)).save(model_folder)
 

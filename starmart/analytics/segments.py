@@ -36,7 +36,8 @@ def customer_profiles(sales: DataFrame) -> DataFrame:
         ),
         today="coalesce(max(last_day), 0)",
     )
-    return profiles.select("customer_id", (found["today"] - F.col("last_day")).alias("recency_days"), "order_count", "net_amount")
+    recency = (found["today"] - F.col("last_day")).alias("recency_days")
+    return profiles.select("customer_id", recency, "order_count", "net_amount")
 
 
 def fit_segments(run: Run, profiles: DataFrame, segments: int = SEGMENTS) -> None:

@@ -5,8 +5,6 @@ A series of statements becomes one projection or filter, so the table is rewritt
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from starmart.storage.table import Table
 from starmart.storage.warehouse import Warehouse
 
 # A doubled age need not fit an int.
-WIDE_CUSTOMERS = replace(RETAIL_CUSTOMERS, columns="retail_id BIGINT NOT NULL, full_name STRING, age BIGINT, city STRING")
+WIDE_CUSTOMERS = Table("retail", "customers", "retail_id BIGINT NOT NULL, full_name STRING, age BIGINT, city STRING")
 
 # old_salary is the salary as the source has it. A raised salary needs more digits.
 STAFF = Table(

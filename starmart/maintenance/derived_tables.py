@@ -40,8 +40,8 @@ def normalised_customers(customers: DataFrame, long_city: str = "Quilmora", shor
 
 def order_recency(sources: Sources) -> DataFrame:
     """Every order line with its customer, phone and product, labelled recent or old as of the last snapshot."""
-    customers = sources.newest("src_customers", "customer_id", "company_name", "phone").select(
-        "customer_id", F.upper("company_name").alias("customer_name"), F.coalesce("phone", F.lit(NO_PHONE)).alias("phone")
+    customers = sources.newest("src_customers", "customer_id", "company_name", "phone").selectExpr(
+        "customer_id", "upper(company_name) AS customer_name", f"coalesce(phone, '{NO_PHONE}') AS phone"
     )
     age = F.datediff("snapshot_date", F.to_date("order_date"))
     orders = sources.newest("src_orders", "order_id", "customer_id", "order_date", "snapshot_date").select(

@@ -35,7 +35,7 @@ def frequent_pairs(rows: DataFrame, min_support: int, block_size: int = BLOCK_SI
     )
     frequent = entries.join(supports, "item", "left_semi")
     long_sizes = sizes.where(F.col("size") > block_size)
-    short = frequent.join(long_sizes, "basket", "left_anti")
+    short = lookup(frequent, long_sizes, ["basket"], "left_anti")
     long = checkpoint(frequent.join(long_sizes, "basket"))
     longest = top_per_group(long, ["item"], [F.desc("size"), "basket"], min_support - 1)
     sat_out = checkpoint(longest.groupBy("item").agg(F.collect_list("basket").alias("baskets")))
@@ -72,6 +72,8 @@ def _pairs_in_blocks(entries: DataFrame, block_size: int) -> DataFrame:
     rights = blocks.selectExpr("basket", "items AS rights", "block AS j")
     return (
         lefts.join(rights, ["basket", "j"])
+        # Blocks take few bytes for the work that they stand for, so a fixed count keeps Spark from merging the tasks.
+        .repartition(entries.sparkSession.sparkContext.defaultParallelism, "basket", "i", "j")
         .selectExpr("i = j AS same_block", "explode(lefts) AS x", "rights")
         .selectExpr("same_block", "x", "explode(rights) AS y")
         .where("NOT same_block OR x < y")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.session import checkpoint_and_measure
+from starmart.session import observed, write_and_reread
 
 
 def roll_up(nodes: DataFrame, node: str, parent: str, measures: Sequence[str]) -> DataFrame:
@@ -25,7 +25,7 @@ def roll_up(nodes: DataFrame, node: str, parent: str, measures: Sequence[str]) -
     """
     totals = [f"total_{name}" for name in measures]
     known = nodes.selectExpr(f"{node} AS {parent}", f"{node} AS ancestor")
-    state, found = checkpoint_and_measure(
+    state, found = _store(
         nodes.join(known, parent, "left").selectExpr(
             f"{node} AS node",
             "ancestor",
@@ -43,7 +43,7 @@ def roll_up(nodes: DataFrame, node: str, parent: str, measures: Sequence[str]) -
     settled = False
     while found["climbing"] and not settled:
         reached_before = found.get("reached")
-        state, found = checkpoint_and_measure(
+        state, found = _store(
             _double(state, measures, totals),
             climbing="count(ancestor)",
             reached="count_if(is_reached)",
@@ -62,6 +62,11 @@ def roll_up(nodes: DataFrame, node: str, parent: str, measures: Sequence[str]) -
     )
 
 
+def _store(state: DataFrame, **counts: str) -> tuple[DataFrame, dict[str, int]]:
+    watched, observation = observed(state, **counts)
+    return write_and_reread(watched), observation.get
+
+
 def _double(state: DataFrame, measures: Sequence[str], totals: Sequence[str]) -> DataFrame:
     """Jump to the ancestor's ancestor, and take over the sums of the nodes that pointed here."""
     from_below = (

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``table``, which holds each key once. A null key matches a null key.
 
-    Use it where ``table`` was just aggregated by ``keys``. A plain join would reuse that partitioning,
-    which rules out splitting; a null-safe join shuffles both sides itself.
+    Use it next to an aggregation by ``keys``, before or after. A plain join would share its partitioning with that
+    aggregation, which rules out splitting a hot key; a null-safe join always has shuffles of its own.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(renamed[key])) for key in keys))

@@ -67,9 +67,9 @@ def classify(snapshots: DataFrame, rules: ChangeRules) -> DataFrame:
                  WHEN {differs(rules.overwritten)} THEN 'changing'
                  WHEN {differs(rules.carried)} THEN 'carried'
                  ELSE 'unchanged' END AS change_type""",
-        f"snapshot_date = lag(snapshot_date) OVER ({timeline}) AS is_repeat",
+        f"(snapshot_date = lag(snapshot_date) OVER ({timeline})) IS TRUE AS is_repeat",
     )
-    return compared.selectExpr("* EXCEPT (is_repeat)", "is_repeat IS TRUE AND change_type <> 'unchanged' AS is_conflict")
+    return compared.selectExpr("* EXCEPT (is_repeat)", "is_repeat AND change_type <> 'unchanged' AS is_conflict")
 
 
 def merge_timeline(

@@ -25,7 +25,7 @@ from starmart.operators.scd import ChangeRules
 from starmart.plans import staging
 from starmart.plans.staging import Batches, Stage
 from starmart.session import checkpoint_and_measure, concurrently
-from starmart.sources.snapshots import Sources, on_day
+from starmart.sources.snapshots import Sources
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Job, Run, Warehouse
 
@@ -79,8 +79,12 @@ class Dimension:
         """Staged members with their text cut to the dimension's widths."""
         return staged.withColumns({name: F.expr(f"left({name}, {width})") for name, width in self.widths.items()})
 
+    def snapshot(self, sources: Sources, day: date) -> DataFrame:
+        """The members of one source snapshot, cleaned as staging would, with their ``snapshot_date``."""
+        return self.fit(self.stage.rows(lambda feed: feed.snapshot(sources, day)))
+
     def history(self, sources: Sources) -> DataFrame:
-        """The members of every source snapshot, cleaned as staging would, each with its ``snapshot_date``."""
+        """The same for all snapshots together."""
         return self.fit(self.stage.rows(lambda feed: feed.history(sources)))
 
 
@@ -228,9 +232,8 @@ def replay_snapshots(
     """Load dimensions straight from the source, with one audited run per dimension and snapshot."""
 
     def load_day(run: Run, dimension: Dimension) -> None:
-        load(run, dimension, on_day(histories[dimension], run.load_date))
+        load(run, dimension, dimension.snapshot(sources, run.load_date))
 
-    histories = {dimension: dimension.history(sources) for dimension in dimensions}
     for day in sources.snapshot_dates(*(dimension.source for dimension in dimensions)):
         due = [dimension for dimension in dimensions if day in sources.snapshot_dates(dimension.source)]
         jobs = [Job(dimension.job, day, partial(load_day, dimension=dimension)) for dimension in due]
@@ -285,7 +288,7 @@ def seed_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
 
     def seed(run: Run, dimension: Dimension) -> None:
-        insert_new_members(run, dimension, on_day(dimension.history(sources), run.load_date))
+        insert_new_members(run, dimension, dimension.snapshot(sources, run.load_date))
 
     warehouse.run_jobs(
         Job(f"seed_dim_{dimension.name}", first_day, partial(seed, dimension=dimension))

@@ -56,4 +56,5 @@ def _per_load(sources: Sources, name: str, days: Sequence[date]) -> DataFrame:
     spans = pairwise([*map(days.index, taken), len(days)])
     loads = ", ".join(f"sequence({first}, {following - 1})" for first, following in spans)
     position = f"int(array_position({date_array(taken)}, snapshot_date)) - 1"
-    return sources.table(name).selectExpr("*", f"explode(CAST(array({loads}) AS ARRAY<ARRAY<INT>>)[{position}]) AS load_no")
+    load_numbers = f"CAST(array({loads}) AS ARRAY<ARRAY<INT>>)[{position}]"
+    return sources.table(name).selectExpr("*", f"explode({load_numbers}) AS load_no")

@@ -138,7 +138,9 @@ def append_facts(run: Run, sales: DataFrame) -> None:
     joins, and a line is set aside only by the first run that cannot take it.
     """
     warehouse = run.warehouse
-    mark, dimensions = concurrently(warehouse.spark, lambda: high_water(warehouse), lambda: stored_dimensions(warehouse))
+    mark, dimensions = concurrently(
+        warehouse.spark, lambda: high_water(warehouse), lambda: stored_dimensions(warehouse)
+    )
     is_behind = f"CAST(order_date AS DATE) <= DATE '{mark.day}'"
     facts, refused = _screen(sales.where(f"NOT ({is_behind}) OR order_date IS NULL"), dimensions, mark)
 

@@ -64,7 +64,7 @@ def product_history(products: DataFrame, categories: DataFrame) -> DataFrame:
     The files' end dates are unreliable, so a version ends where the next one starts. Of several that start
     on one day the highest id wins, which also limits a product's window to one row per calendar day.
     """
-    dated = products.dropna(subset=["prd_id", "prd_key", "prd_start_dt"]).withColumnRenamed("prd_start_dt", "start_date")
+    dated = products.withColumnRenamed("prd_start_dt", "start_date").dropna(subset=["prd_id", "prd_key", "start_date"])
     versions = first_per_group(dated, ["prd_key", "start_date"], [F.desc("prd_id"), "prd_nm", "prd_cost"])
     end_date = F.lead("start_date").over(Window.partitionBy("prd_key").orderBy("start_date"))
     intervals = versions.select(

@@ -14,11 +14,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup
 from starmart.sources.schemas import ORDER_ENTRY_TABLES
 from starmart.sources.snapshots import Sources, on_day
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Job, Run, Warehouse
 
+# Reads a source table by name.
+Reader = Callable[[str], DataFrame]
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -26,28 +30,31 @@ class Feed:
 
     source: str
     table: Table
-    extract: Callable[[Sources], DataFrame] | None = None
+    extract: Callable[[Reader], DataFrame] | None = None
 
     @property
     def job(self) -> str:
         """The job's name in the audit trail."""
         return f"land_{self.table.name}"
 
+    def snapshot(self, sources: Sources, day: date | None) -> DataFrame:
+        """The rows to land for one day."""
+        return self._rows(lambda name: on_day(sources.table(name), day))
+
     def history(self, sources: Sources) -> DataFrame:
         """The rows to land from all snapshots, each with its ``snapshot_date``."""
-        return self.extract(sources) if self.extract else sources.table(self.source)
+        return self._rows(sources.table)
 
+    def _rows(self, read: Reader) -> DataFrame:
+        return self.extract(read) if self.extract else read(self.source)
 
-def _named_products(sources: Sources) -> DataFrame:
+
+def _named_products(read: Reader) -> DataFrame:
     """Products with the category and supplier names of the same day. A product lacking either is left out."""
-    categories = sources.table("src_categories").distinct()
-    suppliers = sources.table("src_suppliers")
-    supplier_names = suppliers.selectExpr("supplier_id", "company_name AS supplier_name", "snapshot_date")
-    return (
-        sources.table("src_products")
-        .join(categories, ["category_id", "snapshot_date"])
-        .join(supplier_names.distinct(), ["supplier_id", "snapshot_date"])
-    )
+    products = read("src_products").where("category_id IS NOT NULL AND supplier_id IS NOT NULL")
+    suppliers = read("src_suppliers").selectExpr("supplier_id", "company_name AS supplier_name", "snapshot_date")
+    with_category = lookup(products, read("src_categories").distinct(), ["category_id", "snapshot_date"], "inner")
+    return lookup(with_category, suppliers.distinct(), ["supplier_id", "snapshot_date"], "inner")
 
 
 _FIRM = """company_name STRING NOT NULL, contact_name STRING, contact_title STRING, address STRING,
@@ -83,13 +90,14 @@ ALL_FEEDS = (*CORE_FEEDS, SUPPLIERS)
 def land_snapshot(run: Run, sources: Sources, feed: Feed) -> None:
     """Append the snapshot of the run's date. Without one, no batch is made and the last one stays newest."""
     if run.load_date in sources.snapshot_dates(feed.source):
-        run.count(run.append(feed.table, on_day(feed.history(sources), run.load_date)))
+        run.count(run.append(feed.table, feed.snapshot(sources, run.load_date)))
 
 
 def land_sources(
     warehouse: Warehouse, sources: Sources, days: Iterable[date], feeds: Sequence[Feed] = ALL_FEEDS
 ) -> None:
     """Entry point of the layer: one run per day and feed. Finished runs are not redone."""
+    # One scan finds the dates of all feeds; the jobs then only look them up.
     sources.snapshot_dates(*(feed.source for feed in feeds))
     jobs = (Job(feed.job, day, partial(land_snapshot, sources=sources, feed=feed)) for day in days for feed in feeds)
     warehouse.run_jobs(warehouse.pending(jobs))

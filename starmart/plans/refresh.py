@@ -21,16 +21,20 @@ from starmart.storage.warehouse import Warehouse
 def refresh(
     sources: Sources, location: str, run_dates: Iterable[date] | None = None, database_prefix: str = "starmart"
 ) -> Warehouse:
-    """Take each run date, by default every snapshot date, through all layers of the warehouse at ``location``.
+    """Take each run date through all layers of the warehouse at ``location``.
 
-    Missing layers and tables are created first, and the result is published to the catalog databases
-    ``<database_prefix>_<layer>`` at the end. Jobs that have finished for a date are skipped, so the same call
-    resumes a refresh that stopped and does nothing after one that did not.
+    Without ``run_dates``, the warehouse catches up with every snapshot since its last load. Missing layers and
+    tables are created first, and the result is published to the catalog databases ``<database_prefix>_<layer>`` at
+    the end. Jobs that have finished for a date are skipped, so the same call resumes a refresh that stopped and
+    does nothing after one that did not.
     """
     warehouse = Warehouse(sources.spark, location)
     catalog = Catalog(warehouse, database_prefix)
     catalog.create_missing(ALL_TABLES)
-    for day in sorted(sources.snapshot_dates(*ORDER_ENTRY_TABLES) if run_dates is None else run_dates):
+    if run_dates is None:
+        since = _last_staged_day(warehouse)
+        run_dates = [day for day in sources.snapshot_dates(*ORDER_ENTRY_TABLES) if day >= since]
+    for day in sorted(run_dates):
         land_and_stage(warehouse, sources, day)
         mart.load_star(warehouse, day, resume=True)
     catalog.publish(ALL_TABLES)
@@ -44,9 +48,8 @@ def land_and_stage(warehouse: Warehouse, sources: Sources, day: date) -> None:
         ValueError: A later day has been staged. Loading ``day`` now would turn the dimensions back.
     """
     jobs = warehouse.pending(staging.stage_jobs(day, staging.newest_landed(warehouse, day)))
-    for job in jobs:
-        if any(run.etl_load.date() > day for run in warehouse.audit.finished_runs(job.name)):
-            raise ValueError(f"Cannot load {day}: {job.name} has already run for a later day.")
+    if jobs and day < _last_staged_day(warehouse):
+        raise ValueError(f"Cannot load {day}, because a later day has been staged already.")
     landing.land_sources(warehouse, sources, [day])
     warehouse.run_jobs(jobs)
 
@@ -55,3 +58,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh a new warehouse from every snapshot, then report net sales by year and category from its star."""
     warehouse = refresh(Sources(spark, source_dir), work_folder(spark), database_prefix=unique_name())
     return by_year_and_category(stored_star(warehouse))
+
+
+def _last_staged_day(warehouse: Warehouse) -> date:
+    runs = (run for stage in staging.ALL_STAGES for run in warehouse.audit.finished_runs(stage.job))
+    return max((run.etl_load.date() for run in runs), default=date.min)

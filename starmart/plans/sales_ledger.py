@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal
 from starmart.operators.keys import highest_key, number_in_order
 from starmart.plans import staging
 from starmart.plans.facts import LINE_KEY
-from starmart.session import checkpoint
+from starmart.session import checkpoint, observed
 from starmart.sources.snapshots import Sources
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Run, Warehouse
@@ -40,8 +40,7 @@ def merge_into_ledger(run: Run, sales: DataFrame) -> None:
     paired = stored.join(sales.selectExpr(*LINE_KEY, f"{line} AS new"), LINE_KEY, "full").selectExpr(
         "*", "old IS NULL AS is_new", "(new <> old) IS TRUE AS is_modified"
     )
-    counts = Observation()
-    counted = paired.observe(counts, F.count_if("is_new").alias("new"), F.count_if("is_modified").alias("modified"))
+    counted, counts = observed(paired, new="count_if(is_new)", modified="count_if(is_modified)")
     merged = counted.selectExpr(
         *LINE_KEY,
         *(f"coalesce(new, old).{name} AS {name}" for name in values),

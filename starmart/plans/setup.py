@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.mutations import conform
 from starmart.operators.relational import union_all
 from starmart.plans import landing, staging
 from starmart.plans.dimensions import CALENDAR, DIMENSIONS
@@ -30,23 +29,19 @@ ALL_TABLES = (
     *(dimension.change_log for dimension in DIMENSIONS),
 )
 
-# Run ids start at 1, which leaves this partition for rows inserted by hand. The load jobs never read it.
-MANUAL_BATCH = 0
-
 
 def init_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Set up a warehouse and count its core tables after a round of routine administration.
+    """Set up a warehouse and count its core tables after some routine administration.
 
-    The shippers are inserted into landing and stage with plain SQL, the set-up is repeated, which must lose
+    The shippers are inserted into landing and stage by hand, the set-up is repeated, which must lose
     nothing, and the stage table is dropped and created again, which empties it.
     """
     catalog = Catalog(Warehouse.scratch(spark), unique_name())
     catalog.create_missing(CORE_TABLES)
 
     shippers = Sources(spark, source_dir).table("src_shippers")
-    stamped = shippers.selectExpr("*", "snapshot_date AS etl_load", f"{MANUAL_BATCH} AS etl_execution")
-    for table in (landing.SHIPPERS.table, staging.SHIPPERS.table):
-        conform(stamped, spark.table(catalog.name(table)).schema).write.insertInto(catalog.name(table))
+    catalog.insert(landing.SHIPPERS.table, shippers)
+    catalog.insert(staging.SHIPPERS.table, shippers)
 
     catalog.create_missing(CORE_TABLES)
     catalog.recreate(staging.SHIPPERS.table)

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import four_decimals, net_amount
 from starmart.operators.constraints import all_hold, filled, first_broken
+from starmart.operators.joins import lookup
 from starmart.operators.relational import union_all
 from starmart.plans import landing
 from starmart.plans.landing import Feed
-from starmart.sources.snapshots import Sources, on_day
+from starmart.sources.snapshots import Sources
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Job, Run, Warehouse
 
@@ -111,7 +112,7 @@ def price_lines(orders: DataFrame, lines: DataFrame, per: Sequence[str] = ()) ->
     """
     headers = orders.selectExpr("order_id", "customer_id", "employee_id", "ship_via", "order_date", *per).distinct()
     items = lines.selectExpr("order_id", "product_id", "unit_price", "quantity", "discount", *per).distinct()
-    joined = items.join(headers.selectExpr("*", "true AS has_order"), ["order_id", *per], "left")
+    joined = lookup(items, headers.selectExpr("*", "true AS has_order"), ["order_id", *per])
     rated = joined.withColumn("rate", four_decimals("discount"))
     return rated.withColumn("amount", net_amount("unit_price", "quantity", "rate")).selectExpr(
         "order_id AS order_number",
@@ -168,33 +169,55 @@ class Stage:
 
 _PLACE_COLUMNS = "city STRING, region STRING, country STRING, postal_code STRING"
 _FIRM_COLUMNS = f"contact_name STRING, company_name STRING, contact_title STRING, address STRING, {_PLACE_COLUMNS}"
-_EMPLOYEE_COLUMNS = f"""employee_id BIGINT NOT NULL, last_name STRING, first_name STRING, full_name STRING,
-    address STRING, {_PLACE_COLUMNS}, title STRING, hire_date DATE"""
-_PRODUCT_COLUMNS = """product_id BIGINT NOT NULL, product_name STRING, unit_price DECIMAL(15,2),
-    category_name STRING, supplier_id BIGINT, supplier_name STRING, quantity_per_unit STRING, discontinued BOOLEAN"""
-_SALES_TABLE = Table(
-    "stage",
-    "sales",
-    """order_number BIGINT NOT NULL, product_id BIGINT NOT NULL, customer_id STRING NOT NULL,
-    employee_id BIGINT NOT NULL, shipper_id BIGINT NOT NULL, order_date TIMESTAMP_NTZ NOT NULL,
-    units INT NOT NULL, unit_price DECIMAL(15,2) NOT NULL, discount DECIMAL(15,2) NOT NULL,
-    amount DECIMAL(15,2) NOT NULL""",
-    reject_columns="""order_number BIGINT, product_id BIGINT, customer_id STRING, employee_id BIGINT,
-    shipper_id BIGINT, order_date TIMESTAMP_NTZ, units INT, source_price DECIMAL(19,4), source_discount FLOAT,
-    reason STRING""",
-)
 
 CUSTOMERS = Stage(
-    Table("stage", "customers", f"customer_id STRING NOT NULL, {_FIRM_COLUMNS}"), (landing.CUSTOMERS,), clean_customers
+    Table("stage", "customers", f"customer_id STRING NOT NULL, {_FIRM_COLUMNS}"),
+    feeds=(landing.CUSTOMERS,),
+    clean=clean_customers,
+)
+EMPLOYEES = Stage(
+    Table(
+        "stage",
+        "employees",
+        f"""employee_id BIGINT NOT NULL, last_name STRING, first_name STRING, full_name STRING, address STRING,
+        {_PLACE_COLUMNS}, title STRING, hire_date DATE""",
+    ),
+    feeds=(landing.EMPLOYEES,),
+    clean=clean_employees,
+)
+PRODUCTS = Stage(
+    Table(
+        "stage",
+        "products",
+        """product_id BIGINT NOT NULL, product_name STRING, unit_price DECIMAL(15,2), category_name STRING,
+        supplier_id BIGINT, supplier_name STRING, quantity_per_unit STRING, discontinued BOOLEAN""",
+    ),
+    feeds=(landing.PRODUCTS,),
+    clean=clean_products,
 )
-EMPLOYEES = Stage(Table("stage", "employees", _EMPLOYEE_COLUMNS), (landing.EMPLOYEES,), clean_employees)
-PRODUCTS = Stage(Table("stage", "products", _PRODUCT_COLUMNS), (landing.PRODUCTS,), clean_products)
 SHIPPERS = Stage(
-    Table("stage", "shippers", "shipper_id BIGINT NOT NULL, company_name STRING"), (landing.SHIPPERS,), clean_shippers
+    Table("stage", "shippers", "shipper_id BIGINT NOT NULL, company_name STRING"),
+    feeds=(landing.SHIPPERS,),
+    clean=clean_shippers,
+)
+SALES = Stage(
+    Table(
+        "stage",
+        "sales",
+        """order_number BIGINT NOT NULL, product_id BIGINT NOT NULL, customer_id STRING NOT NULL,
+        employee_id BIGINT NOT NULL, shipper_id BIGINT NOT NULL, order_date TIMESTAMP_NTZ NOT NULL, units INT NOT NULL,
+        unit_price DECIMAL(15,2) NOT NULL, discount DECIMAL(15,2) NOT NULL, amount DECIMAL(15,2) NOT NULL""",
+        reject_columns="""order_number BIGINT, product_id BIGINT, customer_id STRING, employee_id BIGINT,
+        shipper_id BIGINT, order_date TIMESTAMP_NTZ, units INT, source_price DECIMAL(19,4), source_discount FLOAT,
+        reason STRING""",
+    ),
+    feeds=(landing.ORDERS, landing.ORDER_DETAILS),
+    clean=screen_sales,
 )
-SALES = Stage(_SALES_TABLE, (landing.ORDERS, landing.ORDER_DETAILS), screen_sales)
 SUPPLIERS = Stage(
-    Table("stage", "suppliers", f"supplier_id BIGINT NOT NULL, {_FIRM_COLUMNS}"), (landing.SUPPLIERS,), clean_suppliers
+    Table("stage", "suppliers", f"supplier_id BIGINT NOT NULL, {_FIRM_COLUMNS}"),
+    feeds=(landing.SUPPLIERS,),
+    clean=clean_suppliers,
 )
 
 CORE_STAGES = (CUSTOMERS, EMPLOYEES, PRODUCTS, SHIPPERS, SALES)
@@ -221,7 +244,7 @@ def newest_in_source(sources: Sources, day: date) -> Batches:
 
     def batch(feed: Feed) -> DataFrame:
         taken = max((taken for taken in sources.snapshot_dates(feed.source) if taken <= day), default=None)
-        return on_day(feed.history(sources), taken)
+        return feed.snapshot(sources, taken)
 
     return batch
 
@@ -303,7 +326,7 @@ def _land_for(sources: Sources, stages: Sequence[Stage]) -> tuple[Warehouse, dat
 
 def _staged_table(spark: SparkSession, source_dir: str, stage: Stage) -> DataFrame:
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    day = sources.last_date(*(feed.source for feed in stage.feeds))
-    landing.land_sources(warehouse, sources, sorted({sources.last_date(feed.source) for feed in stage.feeds}), stage.feeds)
-    stage_tables(warehouse, day, [stage])
+    days = sorted({sources.last_date(feed.source) for feed in stage.feeds})
+    landing.land_sources(warehouse, sources, days, stage.feeds)
+    stage_tables(warehouse, days[-1], [stage])
     return warehouse.read(stage.table)

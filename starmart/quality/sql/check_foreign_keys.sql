@@ -11,7 +11,8 @@ FROM (
     FROM (SELECT DISTINCT * FROM src_order_details)
     UNION ALL
     SELECT 'src_products', snapshot_date, unnest([
-        ('category_id', category_id::VARCHAR, 'src_categories'), ('supplier_id', supplier_id::VARCHAR, 'src_suppliers')])
+        ('category_id', category_id::VARCHAR, 'src_categories'),
+        ('supplier_id', supplier_id::VARCHAR, 'src_suppliers')])
     FROM (SELECT DISTINCT * FROM src_products)
 ) AS child
 WHERE link[2] IS NOT NULL AND NOT EXISTS (

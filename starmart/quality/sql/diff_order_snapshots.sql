@@ -5,7 +5,8 @@ WITH days AS (
     SELECT DISTINCT * FROM src_orders JOIN days USING (snapshot_date)
 )
 SELECT coalesce(b.snapshot_date, a.next) AS snapshot_date, coalesce(a.order_id, b.order_id) AS order_id,
-       CASE WHEN a.order_id IS NULL THEN 'added' WHEN b.order_id IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+       CASE WHEN a.order_id IS NULL THEN 'added' WHEN b.order_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_type,
        CASE WHEN change_type = 'changed' THEN concat_ws(',',
            CASE WHEN a.customer_id IS DISTINCT FROM b.customer_id THEN 'customer_id' END,
            CASE WHEN a.employee_id IS DISTINCT FROM b.employee_id THEN 'employee_id' END,

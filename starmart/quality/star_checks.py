@@ -58,7 +58,8 @@ def _dimension_findings(rows: DataFrame, dimension: Dimension) -> Iterator[DataF
     yield _primary_key(rows, table, rules.surrogate_key)
     if rules.versioned:
         timeline = f"PARTITION BY {rules.natural_key} ORDER BY start_date, end_date NULLS LAST"
-        yield _rule_counts(rows.selectExpr("*", f"lead(start_date) OVER ({timeline}) AS next_start"), table, VERSION_RULES)
+        linked = rows.selectExpr("*", f"lead(start_date) OVER ({timeline}) AS next_start")
+        yield _rule_counts(linked, table, VERSION_RULES)
     else:
         yield _finding(key_violations(rows, [rules.natural_key]), table, "natural_key", "copies")
 
@@ -68,7 +69,8 @@ def _primary_key(rows: DataFrame, table: str, key: str) -> DataFrame:
 
 
 def _finding(faults: DataFrame, table: str, check: str, count: str) -> DataFrame:
-    return faults.selectExpr(f"'{table}' AS table_name", f"'{check}' AS check_name", f"coalesce(sum({count}), 0) AS violations")
+    violations = f"coalesce(sum({count}), 0) AS violations"
+    return faults.selectExpr(f"'{table}' AS table_name", f"'{check}' AS check_name", violations)
 
 
 def _rule_counts(rows: DataFrame, table: str, rules: Rules) -> DataFrame:

@@ -59,5 +59,6 @@ def customers_with_local_suppliers(spark: SparkSession, source_dir: str) -> Data
 
 def _customers_and_orders(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     sources = Sources(spark, source_dir)
+    customers = sources.newest("src_customers", "customer_id", "company_name")
     orders = sources.newest("src_orders", "order_id", "freight", "customer_id")
-    return sources.newest("src_customers", "customer_id", "company_name"), orders.withColumnRenamed("customer_id", "ordered_by")
+    return customers, orders.withColumnRenamed("customer_id", "ordered_by")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import concat_text, equals_any, like_any_case, position_any_case
 from starmart.operators.keys import number_in_order
 from starmart.operators.relational import label_matches
-from starmart.session import work_folder
+from starmart.session import write_and_reread
 from starmart.sources.snapshots import Sources
 
 NAME_PATTERNS = ("A%", "%er%", "%r", "_el%")
@@ -43,10 +43,7 @@ def sort_customers_by_age(spark: SparkSession, source_dir: str, folder: str | No
         "retail_id", "upper(full_name) AS customer", "age", "upper(city) AS city"
     )
     numbered = number_in_order(customers, "sort_position", [F.desc_nulls_last("age"), "retail_id"])
-    listing = numbered.select("retail_id", "sort_position", "customer", "age", "city")
-    folder = folder or work_folder(spark)
-    listing.write.parquet(folder)
-    return spark.read.schema(listing.schema).parquet(folder)
+    return write_and_reread(numbered.select("retail_id", "sort_position", "customer", "age", "city"), folder)
 
 
 def customer_text_labels(spark: SparkSession, source_dir: str) -> DataFrame:

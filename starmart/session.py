@@ -22,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A refresh runs several hundred distinct stages, and runs them again for the next day.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Neither per-session class loaders nor call sites for every column are needed, and both slow planning down.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
@@ -70,11 +73,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reread(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table, by default in the shared folder, and read that.
+
+    Loops need this rather than :func:`checkpoint`: a checkpoint inherits the size estimate of its plan, which every
+    self-join squares until planning alone takes hours, whereas a table's size is that of its files.
+    """
+    folder = folder or work_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def observed(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """Have the next action on the returned frame compute the given SQL aggregates on its way."""
+    observation = Observation()
+    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())), observation
+
+
 def checkpoint_and_measure(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and compute the given SQL aggregates in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    return checkpoint(observed), observation.get
+    watched, observation = observed(rows, **measures)
+    return checkpoint(watched), observation.get
 
 
 def in_thread(spark: SparkSession, action: Callable[..., T]) -> Callable[..., T]:

@@ -52,3 +52,9 @@ class Table:
         """The columns that are written: the declared ones and those that only rejected rows have."""
         further = [column for column in self.reject_schema if column.name not in self.schema.names]
         return StructType([*self.schema, *further])
+
+    @cached_property
+    def stored_schema(self) -> StructType:
+        """All that a reader finds: the written columns, the stamps and the partition that tells rejects apart."""
+        added = STAMP_COLUMNS + (", rejected BOOLEAN" if self.reject_columns else "")
+        return StructType([*self.file_schema, *StructType.fromDDL(added)])

@@ -7,6 +7,7 @@ reading, and several tables can change together. Stored data is never overwritte
 
 from __future__ import annotations
 
+import re
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -14,15 +15,15 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import as_datetime, timestamp_literal
 from starmart.operators.mutations import conform
-from starmart.session import in_thread, work_folder
+from starmart.session import in_thread, observed, work_folder
 from starmart.storage.audit import AUDIT, AuditTrail, RunRecord
 from starmart.storage.files import Files
-from starmart.storage.table import STAMP_COLUMNS, STAMPS, Table
+from starmart.storage.table import STAMPS, Table
 
 
 class Job(NamedTuple):
@@ -69,8 +70,9 @@ class Warehouse:
 
     def obsolete_folders(self, table: Table) -> list[str]:
         """Batches that were replaced or never finished. They are safe to delete while no job is running."""
-        stored = {f"{self.folder(table)}/{name}" for name in self.files.subfolders(self.folder(table))}
-        return sorted(stored - {self.folder(table, batch) for batch in self.batches(table)})
+        names = self.files.subfolders(self.folder(table))
+        stored = {int(found[1]) for name in names if (found := re.fullmatch(r"etl_execution=(\d+)", name))}
+        return [self.folder(table, batch) for batch in sorted(stored.difference(self.batches(table)))]
 
     def read(self, table: Table, batches: Sequence[int] | None = None, stamped: bool = False) -> DataFrame:
         """The table as it is now, or some of its ``batches``. Later runs do not change what the frame returns.
@@ -127,11 +129,10 @@ class Warehouse:
                 finish_oldest()
 
     def _scan(self, table: Table, batches: Sequence[int]) -> DataFrame:
-        columns = [f"{column.name} {column.dataType.simpleString()}" for column in table.file_schema]
-        reader = self.spark.read.schema(", ".join([*columns, STAMP_COLUMNS, "rejected BOOLEAN"]))
         if not batches:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.folder(table)).parquet(*(self.folder(table, batch) for batch in batches))
+            return conform(self.spark.range(0), table.stored_schema, exempt="true").limit(0)
+        reader = self.spark.read.schema(table.stored_schema).option("basePath", self.folder(table))
+        return reader.parquet(*(self.folder(table, batch) for batch in batches))
 
 
 class Run:
@@ -156,8 +157,7 @@ class Run:
             batch = batch.withColumn("rejected", F.expr(rejected))
             partitions.insert(0, "rejected")
 
-        counts = Observation()
-        counted = batch.observe(counts, F.expr("count(*) AS rows"), F.expr(f"count_if({rejected}) AS rejected"))
+        counted, counts = observed(batch, rows="count(*)", rejected=f"count_if({rejected})")
         counted.write.parquet(self.warehouse.folder(table, self.record.run_id), partitionBy=partitions or None)
         self.record.written.append(table.full_name)
         measured = counts.get

@@ -25,12 +25,14 @@ LIVE_CUSTOMERS = Table(
 COUNTED_CALLS = Table(
     "retail",
     "counted_calls",
-    "call_id BIGINT NOT NULL, sale_day DATE NOT NULL, is_posted BOOLEAN NOT NULL, detail_count INT, total DECIMAL(10,2)",
+    """call_id BIGINT NOT NULL, sale_day DATE NOT NULL, is_posted BOOLEAN NOT NULL, detail_count INT,
+    total DECIMAL(10,2)""",
 )
 DAILY_SALES = Table(
     "retail",
     "daily_sales",
-    "sale_day DATE NOT NULL, posted_calls BIGINT, refused_calls BIGINT, detail_count BIGINT, total_amount DECIMAL(38,2)",
+    """sale_day DATE NOT NULL, posted_calls BIGINT, refused_calls BIGINT, detail_count BIGINT,
+    total_amount DECIMAL(38,2)""",
 )
 
 

@@ -9,6 +9,7 @@ FROM (
     FROM arrivals
     UNION ALL BY NAME
     SELECT u.* FROM procedure_calls AS u JOIN arrivals AS a USING (retail_id)
-    WHERE procedure_name = 'update_customer' AND (a.call_id IS NULL OR (u.called_at, u.call_id) > (a.called_at, a.call_id))
+    WHERE procedure_name = 'update_customer'
+      AND (a.call_id IS NULL OR (u.called_at, u.call_id) > (a.called_at, a.call_id))
 )
 ORDER BY called_at DESC NULLS LAST, call_id DESC

@@ -53,8 +53,8 @@ def fact_writer(lines: DataFrame, warehouse: Warehouse, source_dir: str) -> Data
     job = "stream_fact_sales"
 
     def load_day(run: Run, batch: DataFrame) -> None:
-        orders = Sources(warehouse.spark, source_dir).table("src_orders")
-        run.replace(staging.SALES.table, staging.screen_sales(on_day(orders, run.load_date), on_day(batch, run.load_date)))
+        orders = on_day(Sources(warehouse.spark, source_dir).table("src_orders"), run.load_date)
+        run.replace(staging.SALES.table, staging.screen_sales(orders, on_day(batch, run.load_date)))
         append_facts(run, run.written(staging.SALES.table))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:

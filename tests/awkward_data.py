@@ -17,8 +17,8 @@ BIG = 2**63 - 1
 CUSTOMERS = ["AAAAA", "aaaaa", "AAAAA ", "", "ÉÉÉÉÉ", "𝒜BCDE", "ＡBCDE", "TOOLONGANID", "BBBBB", "CCCCC"]
 IDS = [0, 1, 2, 3, 4, 5, 6, -7, BIG, -BIG]
 
-NAMES = ["Ana", " ana", "Ángel ", "MERCER", "Belcher\t", "", " ", "🌿el%_r", "two\nliner", "Вера", "x" * 45, "x" * 44 + "y"]
-NAMES += ["🌿" * 31, "🌿" * 30 + "!", "z" * 130]
+NAMES = ["Ana", " ana", "Ángel ", "MERCER", "Belcher\t", "", " ", "🌿el%_r", "two\nliner", "Вера"]
+NAMES += ["x" * 45, "x" * 44 + "y", "🌿" * 31, "🌿" * 30 + "!", "z" * 130]
 PLACES = [None, "", "SR", "Valdorín", "VALDORÍN  ", " Valdorín", "Valdorin", "Puerto Zélmar", "metropoli ", "Brenovik"]
 PLACES += [" quilMORA Quilmora ", "Quilmora", "Sixteen letters A", "Sixteen letters B"]
 

@@ -98,4 +98,4 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def executed_plan(frame: DataFrame) -> str:
     """Run a frame and return the plan that adaptive execution ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]

@@ -66,7 +66,7 @@ def test_segments_are_tighter_than_bands_by_amount(spark: SparkSession, folder:
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])
-def test_every_distinct_profile_gets_a_segment_that_later_customers_can_join(warehouse: Warehouse, distinct: int) -> None:
+def test_few_profiles_get_a_segment_each_that_newcomers_can_join(warehouse: Warehouse, distinct: int) -> None:
     amounts = [Decimal(0)] * 40 + [Decimal(1000) + Decimal(n) / 100 for n in range(distinct - 1)]
     profiles = frame(warehouse.spark, PROFILE, [(str(n), 3, 1, amount) for n, amount in enumerate(amounts)])
     with warehouse.run("fit") as run:
@@ -103,7 +103,8 @@ def test_every_new_order_is_scored_without_its_outcome(spark: SparkSession, tmp_
 
     past = [order(100 + n, datetime(2024, 6, 30, 23), delay) for n, delay in enumerate(past_delays)]
     new = [order(n, datetime(2024, 7, 1), delay) for n, delay in enumerate([14, 15, None])]
-    scored = rows_of(predict_late_shipments(spark, write_sources(tmp_path, src_orders=[*past, *new, order(9, None, None)])))
+    folder = write_sources(tmp_path, src_orders=[*past, *new, order(9, None, None)])
+    scored = rows_of(predict_late_shipments(spark, folder))
     assert [row[:2] for row in scored] == [(0, False), (1, True), (2, None)]
     (probability,) = {row[2] for row in scored}
     assert 0 <= probability <= 1

@@ -38,7 +38,8 @@ def test_net_amount_is_exact_and_rounds_once(spark: SparkSession, ansi: str) ->
 @pytest.mark.parametrize(
     ("build", "cases"),
     [
-        (lambda: text.equals_any("s", "León"), {"LEÓN  ": True, " León": False, "Leon": False, "León\t": False, None: None}),
+        (lambda: text.equals_any("s", "León"), {"LEÓN  ": True, " León": False, "Leon": False, "León\t": False}),
+        (lambda: text.equals_any("s", "a ", ""), {"A": True, "  ": True, None: None}),
         (lambda: text.like_any_case("s", "_el%"), {"İELa": True, "🌿el": True, "\nel": True, "el": False, "bél": False}),
         (lambda: text.like_any_case("s", "%r"), {"OMAR": True, "Omar ": False, "Omar\n": False}),
         (lambda: text.position_any_case("s", "er"), {"🌿İER": 3, "ér": 0, "": 0, None: None}),

@@ -15,7 +15,14 @@ from pyspark.sql.types import StructType
 from starmart.maintenance.derived_tables import create_old_orders_view, create_recency_table
 from starmart.maintenance.retail_desk import REFUSED_CALLS, SALE_DETAILS, SALES, insert_customers, post_sales
 from starmart.maintenance.tables import RETAIL_CUSTOMERS, warehouse_with
-from starmart.operators.mutations import conform, delete_joined, delete_where, update_by_key, update_joined, update_where
+from starmart.operators.mutations import (
+    conform,
+    delete_joined,
+    delete_where,
+    update_by_key,
+    update_joined,
+    update_where,
+)
 from starmart.plans.imports import CRM_PRODUCTS, ERP_CATEGORIES, import_archive
 from starmart.sources.csv_files import restore_csv_folder
 from starmart.sources.snapshots import Sources
@@ -68,7 +75,8 @@ def test_refused_adds_get_a_reason_and_a_repeat_adds_nothing(spark: SparkSession
     adds = calls(spark, "add_customer", {1: {"retail_id": 7}, 2: {}, 3: {"retail_id": 8}, 4: {"retail_id": 8}})
     with warehouse.run("add") as run:
         insert_customers(run, adds)
-    assert rows_of(warehouse.read(REFUSED_CALLS), "call_id", "reason") == [(1, "id_taken"), (2, "null_id"), (4, "id_taken")]
+    refused = rows_of(warehouse.read(REFUSED_CALLS), "call_id", "reason")
+    assert refused == [(1, "id_taken"), (2, "null_id"), (4, "id_taken")]
 
     with warehouse.run("add") as run:
         insert_customers(run, adds)
@@ -81,8 +89,9 @@ def sale(*items: tuple[int | None, int], buyer: str | None = "Kim") -> dict:
 
 
 def test_sales_are_posted_once_and_ids_continue(warehouse: Warehouse) -> None:
-    first = {1: sale((2, 15000), (3, 100)), 2: sale((1, 5), (None, 5)), 3: sale((1, 5), buyer=None), 4: sale((10**6, 100))}
-    for arguments in (first, {1: first[1], 5: sale((1, 9))}):
+    sound = {1: sale((2, 15000), (3, 100))}
+    faulty = {2: sale((1, 5), (None, 5)), 3: sale((1, 5), buyer=None), 4: sale((10**6, 100))}
+    for arguments in (sound | faulty, sound | {5: sale((1, 9))}):
         with warehouse.run("post") as run:
             post_sales(run, calls(warehouse.spark, "post_sale", arguments))
 
@@ -112,7 +121,8 @@ def test_every_csv_record_is_accepted_or_set_aside_with_its_text(warehouse: Ware
     for table, folder in [(CRM_PRODUCTS, "crm"), (ERP_CATEGORIES, "erp")]:
         records = lines.where(f"file_name LIKE '{folder}/%' AND line_no > 1 AND line_text <> ''")
         assert warehouse.read(table).count() + warehouse.read_rejects(table).count() == records.count()
-    assert rows_of(warehouse.read_rejects(ERP_CATEGORIES), "line_text") == [("IJ_KL,Too,few",), ("MN_OP,Too,many,Yes,",)]
+    texts = rows_of(warehouse.read_rejects(ERP_CATEGORIES), "line_text")
+    assert texts == [("IJ_KL,Too,few",), ("MN_OP,Too,many,Yes,",)]
 
 
 def test_a_long_file_is_restored_in_ordered_pieces_with_headers(spark: SparkSession, tmp_path: Path) -> None:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import landing, mart, staging
 from starmart.plans.facts import FACT_SALES, facts_with_natural_ids
-from starmart.plans.recovery import control_totals
 from starmart.plans.refresh import refresh
 from starmart.plans.sales_ledger import SALES_LEDGER, merge_into_ledger
 from starmart.plans.star import Star, stored_star
@@ -21,15 +20,16 @@ from starmart.quality.star_checks import check_star, integrity_report
 from starmart.reports import sales
 from starmart.reports.dashboards import monthly_datasets, refresh_dashboards
 from starmart.session import unique_name, work_folder
-from starmart.sources.snapshots import Sources
+from starmart.sources.snapshots import LiveSources, Sources
 from starmart.storage.warehouse import Warehouse
-from tests.support import assert_matches_spec, rows_of, write_sources
+from tests.support import assert_matches_spec, frame, rows_of, write_sources
 
 JUNE, JULY = date(2020, 6, 1), date(2020, 7, 1)
 
 
 def shop(day: date, city: str, orders: dict[int, str], lines: list[tuple]) -> dict[str, list[dict]]:
     """One snapshot of a shop with one of everything, given its orders' dates and its lines."""
+    parties = {"customer_id": "C", "employee_id": 1, "ship_via": 1}
     tables = {
         "src_customers": [{"customer_id": "C", "company_name": "Core", "city": city}],
         "src_employees": [{"employee_id": 1, "first_name": "Kim", "last_name": "Lee"}],
@@ -37,10 +37,7 @@ def shop(day: date, city: str, orders: dict[int, str], lines: list[tuple]) -> di
         "src_suppliers": [{"supplier_id": 1, "company_name": "Mill"}],
         "src_categories": [{"category_id": 1, "category_name": "Tools"}],
         "src_products": [{"product_id": 1, "product_name": "Saw", "supplier_id": 1, "category_id": 1}],
-        "src_orders": [
-            {"order_id": n, "customer_id": "C", "employee_id": 1, "ship_via": 1, "order_date": datetime.fromisoformat(at)}
-            for n, at in orders.items()
-        ],
+        "src_orders": [parties | {"order_id": n, "order_date": datetime.fromisoformat(at)} for n, at in orders.items()],
         "src_order_details": [
             {"order_id": n, "product_id": product, "quantity": units, "unit_price": Decimal(20), "discount": discount}
             for n, product, units, discount in lines
@@ -54,12 +51,9 @@ def shop_sources(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     """The customer moves in July, when order 1 is corrected and order 2 turns up late on the high-water day."""
     june = shop(JUNE, "Rome", {1: "2020-06-01 09:00"}, [(1, 1, 5, 0.1)])
     dates = {1: "2020-06-01 09:00", 2: "2020-06-01 15:00", 3: "2020-06-30 23:59", 4: "2020-07-01 00:00"}
-    july = shop(
-        JULY,
-        "Bari",
-        dates | {5: "2020-07-02", 6: "2020-06-02"},
-        [(1, 1, 6, 0.1), (2, 1, 1, 0), (3, 1, 1, 0), (4, 1, 1, 0), (4, 9, 1, 0), (5, 1, 0, 0), (6, 1, 1, 1.5), (7, 1, 1, 0)],
-    )
+    sound = [(1, 1, 6, 0.1), (2, 1, 1, 0), (3, 1, 1, 0), (4, 1, 1, 0)]
+    faulty = [(4, 9, 1, 0), (5, 1, 0, 0), (6, 1, 1, 1.5), (7, 1, 1, 0)]
+    july = shop(JULY, "Bari", dates | {5: "2020-07-02", 6: "2020-06-02"}, sound + faulty)
     folder = write_sources(tmp_path_factory.mktemp("shop"), **{name: june[name] + july[name] for name in june})
     return Sources(spark, folder)
 
@@ -105,7 +99,8 @@ def test_a_finished_day_is_skipped_and_an_earlier_one_refused(shop_sources: Sour
 
     with pytest.raises(ValueError, match="later day"):
         refresh(shop_sources, location, [JUNE], prefix)
-    assert refresh(shop_sources, location, [JULY], prefix).audit.table().count() == runs
+    for days in ([JULY], None):
+        assert refresh(shop_sources, location, days, prefix).audit.table().count() == runs
 
 
 def test_an_unfinished_landing_batch_is_not_staged(shop_sources: Sources, warehouse: Warehouse) -> None:
@@ -125,16 +120,23 @@ def test_staging_takes_the_newest_snapshot_not_the_last_landed(shop_sources: Sou
     assert rows_of(warehouse.read(staging.SALES.table).where("order_number = 1"), "units", "amount") == [(6, 108)]
 
 
-def test_landing_fails_on_a_null_key(warehouse: Warehouse, tmp_path_factory: pytest.TempPathFactory) -> None:
-    folder = write_sources(tmp_path_factory.mktemp("bad"), src_shippers=[{"company_name": "Swift", "snapshot_date": JUNE}])
+def test_live_tables_land_as_the_snapshot_of_a_day_unless_a_key_is_null(warehouse: Warehouse) -> None:
+    def land(day: date, shipper_id: int | None) -> None:
+        shippers = frame(warehouse.spark, "company_name STRING, shipper_id INT", [("Swift", shipper_id)])
+        landing.land_sources(warehouse, LiveSources(warehouse.spark, {"src_shippers": shippers}, day), [day])
+
+    land(JUNE, 1)
     with pytest.raises(PySparkException, match="shipper_id is null"):
-        landing.land_sources(warehouse, Sources(warehouse.spark, folder), [JUNE], [landing.SHIPPERS])
+        land(JULY, None)
+    landed = warehouse.read(landing.SHIPPERS.table, stamped=True)
+    assert rows_of(landed, "shipper_id", "company_name", "phone", "to_date(etl_load)") == [(1, "Swift", None, JUNE)]
 
 
 def test_the_ledger_counts_inserts_and_corrections_once(shop_sources: Sources, warehouse: Warehouse) -> None:
     for day in (JUNE, JULY, JULY):
+        orders, lines = (feed.snapshot(shop_sources, day) for feed in staging.SALES.feeds)
         with warehouse.run("merge", day) as run:
-            merge_into_ledger(run, staging.valid_sales(*map(staging.newest_in_source(shop_sources, day), staging.SALES.feeds)))
+            merge_into_ledger(run, staging.valid_sales(orders, lines))
     assert rows_of(warehouse.audit.table(), "run_id", "new_rows", "modified_rows") == [(1, 1, 0), (2, 6, 1), (3, 0, 0)]
     revised = warehouse.read(SALES_LEDGER).where("revisions > 0")
     assert rows_of(revised, "order_number", "first_loaded", "last_changed", "revisions") == [(1, JUNE, JULY, 1)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -50,7 +51,7 @@ class Stream:
         return warehouse.reopened()
 
 
-@pytest.fixture(params=[True, False], ids=["stored twice", "stored late"])
+@pytest.fixture(params=[True, False], ids=["crash after storing", "crash before storing"])
 def stream(request: pytest.FixtureRequest, tmp_path: Path) -> Stream:
     return Stream(tmp_path / "inbox", request.param)
 
@@ -81,9 +82,9 @@ def test_orders_land_exactly_once(stream: Stream, sources: Sources, warehouse: W
     assert [run.row_count for run in warehouse.audit.finished_runs()] == [len(rows) for rows in deliveries]
 
 
-def test_a_dimension_takes_partial_and_several_snapshots(stream: Stream, sources: Sources, warehouse: Warehouse) -> None:
+def test_a_dimension_ignores_the_batching(stream: Stream, sources: Sources, warehouse: Warehouse) -> None:
     deliveries = in_thirds(sorted(source_rows(sources, "src_customers"), key=lambda row: row["snapshot_date"]))
-    warehouse = stream.run(warehouse, "src_customers", deliveries, lambda *given: dimension_writer(*given, CUSTOMER))
+    warehouse = stream.run(warehouse, "src_customers", deliveries, partial(dimension_writer, dimension=CUSTOMER))
     stored = warehouse.read(CUSTOMER.table)
     check("stream_dim_customer", sources, stored)
     assert rows_of(stored, "customer_key") == [(key + 1,) for key in range(stored.count())]
@@ -93,7 +94,7 @@ def test_facts_load_once_per_snapshot(stream: Stream, sources: Sources, warehous
     backfill_dimensions(warehouse, sources, date.today())
     rows, first_day = source_rows(sources, "src_order_details"), sources.snapshot_dates("src_order_details")[0]
     deliveries = [[row for row in rows if (row["snapshot_date"] == first_day) == first] for first in (True, False)]
-    warehouse = stream.run(warehouse, "src_order_details", deliveries, lambda *given: fact_writer(*given, sources.folder))
+    warehouse = stream.run(warehouse, "src_order_details", deliveries, partial(fact_writer, source_dir=sources.folder))
     check("stream_fact_sales", sources, facts_with_natural_ids(warehouse))
 
 

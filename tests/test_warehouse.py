@@ -20,7 +20,11 @@ from tests.support import rows_of
 DAY = date(2024, 1, 31)
 NUMBERS = Table("test", "numbers", "n BIGINT NOT NULL, label STRING", {"label": "'none'"})
 SCREENED = Table(
-    "test", "screened", "n BIGINT NOT NULL, parity INT", partition_by="parity", reject_columns="raw STRING, reason STRING"
+    "test",
+    "screened",
+    "n BIGINT NOT NULL, parity INT",
+    partition_by="parity",
+    reject_columns="raw STRING, reason STRING",
 )
 
 
@@ -103,7 +107,8 @@ def test_a_run_that_died_while_starting_does_not_block_the_next(warehouse: Wareh
 
 def screen(warehouse: Warehouse) -> None:
     texts = warehouse.spark.sql("SELECT explode(array('1', '2', 'x')) AS raw")
-    rows = texts.selectExpr("raw", "try_cast(raw AS BIGINT) AS n", "n & 1 AS parity", "IF(n IS NULL, 'text', NULL) reason")
+    numbers = texts.selectExpr("raw", "try_cast(raw AS BIGINT) AS n")
+    rows = numbers.selectExpr("*", "n & 1 AS parity", "IF(n IS NULL, 'text', NULL) AS reason")
     with warehouse.run("screen") as run:
         run.count(run.replace(SCREENED, rows))
 
