@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -26,26 +27,28 @@ from starmart.sources.snapshots import Sources
 from starmart.storage.catalog import Catalog
 from starmart.storage.warehouse import Warehouse
 
+Report = Callable[[Warehouse], DataFrame]
 
-def _on_star(report: Callable[[Star], DataFrame]) -> Callable[[Warehouse], DataFrame]:
-    return lambda warehouse: report(stored_star(warehouse))
 
+def _on_star(report: Callable[[Star], DataFrame], *order: str, ascending: bool = True) -> Report:
+    return lambda warehouse: report(stored_star(warehouse)).orderBy(*order, ascending=ascending)
 
-REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "categories": _on_star(sales.by_year_and_category),
-    "months": _on_star(sales.by_month),
-    "customers": _on_star(sales.by_customer),
-    "products": _on_star(sales.by_product),
-    "employees": _on_star(sales.by_employee_and_shipper),
-    "geography": _on_star(sales.by_geography),
-    "supplier-countries": _on_star(sales.by_supplier_country),
-    "subtotals": _on_star(sales.with_subtotals),
-    "best-sellers": _on_star(sales.best_sellers),
+
+REPORTS: dict[str, Report] = {
+    "categories": _on_star(sales.by_year_and_category, "year", "category_name"),
+    "months": _on_star(sales.by_month, "year", "month"),
+    "customers": _on_star(sales.by_customer, "net_amount", ascending=False),
+    "products": _on_star(sales.by_product, "net_amount", ascending=False),
+    "employees": _on_star(sales.by_employee_and_shipper, "net_amount", ascending=False),
+    "geography": _on_star(sales.by_geography, "amount_now", ascending=False),
+    "supplier-countries": _on_star(sales.by_supplier_country, "net_amount", ascending=False),
+    "subtotals": _on_star(sales.with_subtotals, "year", "quarter", "category_name"),
+    "best-sellers": _on_star(sales.best_sellers, "year", "category_name", "place"),
+    "integrity": _on_star(integrity_report, "violations", ascending=False),
     "dashboards": monthly_datasets,
     "audit": lambda warehouse: warehouse.audit.table().orderBy("run_id", ascending=False),
     "totals": control_totals,
-    "integrity": _on_star(integrity_report),
-    "reconciliation": monthly_reconciliation,
+    "reconciliation": lambda warehouse: monthly_reconciliation(warehouse).orderBy("order_month"),
     "late-lines": late_lines,
     "stage-rejects": lambda warehouse: warehouse.read_rejects(staging.SALES.table),
     "fact-rejects": lambda warehouse: warehouse.read_rejects(FACT_SALES),
@@ -55,6 +58,8 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given in ``arguments``, by default the process's own."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     options.command(options)
 
 

@@ -68,26 +68,26 @@ def dismiss_staff(staff: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def update_customers_where(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored retail customers after :func:`relabel_customers`."""
+    """The stored retail customers after five conditional updates, each seeing the result of those before."""
     warehouse = warehouse_with(WIDE_CUSTOMERS, Sources(spark, source_dir).table("retail_customers"))
     return rewrite(warehouse, WIDE_CUSTOMERS, "relabel_customers", relabel_customers)
 
 
 def delete_customers_where(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored retail customers after :func:`purge_customers`."""
+    """The stored retail customers after deleting by age and by name. A null satisfies neither condition."""
     warehouse = warehouse_with(RETAIL_CUSTOMERS, Sources(spark, source_dir).table("retail_customers"))
     return rewrite(warehouse, RETAIL_CUSTOMERS, "purge_customers", purge_customers).drop("call_id")
 
 
 def update_salaries_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored staff after :func:`raise_salaries`, with the old salary next to the new."""
+    """The stored staff after two departmental raises and a minimum, with the old salary next to the new."""
     warehouse, departments = _staff_and_departments(spark, source_dir)
     raised = rewrite(warehouse, STAFF, "raise_salaries", lambda staff: raise_salaries(staff, departments))
     return raised.drop("hire_date")
 
 
 def delete_staff_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored staff after :func:`dismiss_staff`."""
+    """The stored staff after deleting by department, salary and hire date."""
     warehouse, departments = _staff_and_departments(spark, source_dir)
     remaining = rewrite(warehouse, STAFF, "dismiss_staff", lambda staff: dismiss_staff(staff, departments))
     return remaining.selectExpr("employee_id", "dept_id", "old_salary AS salary", "hire_date")

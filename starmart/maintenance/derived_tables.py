@@ -73,7 +73,7 @@ def create_old_orders_view(spark: SparkSession, database: str) -> str:
 
 
 def clean_customer_text(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create an empty table with the schema of :func:`normalised_customers`, check its key and fill it."""
+    """Normalised retail customer names and cities, stored in a keyed table that is made from the query's schema."""
     cleaned = normalised_customers(Sources(spark, source_dir).table("retail_customers"))
     table = f"{scratch_database(spark)}.clean_customers"
     spark.catalog.createTable(table, source="parquet", schema=cleaned.schema)

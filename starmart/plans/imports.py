@@ -92,7 +92,7 @@ def import_category_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Import both kinds of file and derive the :func:`product_history`."""
+    """The imported product versions as gap-free validity intervals, each with its category."""
     warehouse = _imported(spark, source_dir, CRM_PRODUCTS, ERP_CATEGORIES)
     return product_history(warehouse.read(CRM_PRODUCTS), warehouse.read(ERP_CATEGORIES))
 

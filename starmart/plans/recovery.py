@@ -24,7 +24,8 @@ from starmart.storage.warehouse import Warehouse
 def resume_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop the last landing run of the order lines between its write and its count, then start twice more.
 
-    Returns each stored batch's rows and units next to the count in its audit row.
+    Neither staging nor any other reader sees the stopped batch, and the retry lands it under a new run id. Returns
+    each stored batch's rows and units next to the count in its audit row.
     """
     feed = landing.ORDER_DETAILS
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)

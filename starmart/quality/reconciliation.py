@@ -73,13 +73,13 @@ def rejected_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The :func:`late_lines` that loading every snapshot of a source folder would skip."""
+    """The lines that incremental loads skip, because they first arrive on or below the high-water day."""
     first_seen = first_per_group(dry_run(Sources(spark, source_dir)), LINE_KEY, ["load_day"])
     return _late_report(first_seen.where("to_date(order_date) <= high_water_day"))
 
 
 def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The :func:`monthly_reconciliation` that loading every snapshot of a source folder would end with."""
+    """The newest staged sales next to the facts that incremental loads give, and their difference, per month."""
     sources = Sources(spark, source_dir)
     lines = dry_run(sources)
     facts = lines.where("is_loaded").select(

@@ -37,7 +37,7 @@ def integrity_report(star: Star) -> DataFrame:
 
 
 def check_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and store the star from a source folder, then give its :func:`integrity_report`."""
+    """Build and store the star, then count the violations of its keys, value rules and version intervals."""
     return integrity_report(stored_star(rebuilt_warehouse(Sources(spark, source_dir))))
 
 

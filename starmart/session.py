@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 
 RECOMMENDED_SETTINGS = {
+    # Split hot join keys, even where that costs another shuffle after the join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot key even where that costs another shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A refresh runs several hundred distinct stages, and runs them again for the next day.
+    # Keep checkpoints small, and let Spark remove them once no frame uses them.
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh runs hundreds of stages and repeats them for the next day, so the cost of planning each one counts.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Neither per-session class loaders nor call sites for every column are needed, and both slow planning down.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -10,6 +10,9 @@ from starmart.operators.constraints import first_broken
 
 LINES_PER_FILE = 250_000
 
+# A line with more fields than this fails the whole read instead of being rejected, so the limit is set far out.
+MAX_FIELDS = 2**20
+
 
 def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Every record of the CSV files under ``folder``, typed by position. Blank lines are no records.
@@ -27,6 +30,7 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> Dat
             escape='"',
             dateFormat="yyyy-MM-dd",
             columnNameOfCorruptRecord="line_text",
+            maxColumns=MAX_FIELDS,
             recursiveFileLookup=True,
         )
     )
@@ -45,11 +49,15 @@ def restore_csv_folder(lines: DataFrame, header: str, folder: str, lines_per_fil
     """Write files that were archived line by line (``file_name``, ``line_no``, ``line_text``) to a new folder.
 
     A long file is restored in pieces, so that no task writes more than ``lines_per_file`` lines of it. Every
-    piece starts with ``header``, which takes the place of the file's first line.
+    piece starts with ``header``, which takes the place of the file's first line. A line of nothing but white space
+    is put in quotes, so that it is read as a record and accounted for.
     """
     first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    records = lines.join(first_lines, ["file_name", "line_no"], "left_anti").selectExpr(
-        f"concat(md5(file_name), '-', line_no DIV {lines_per_file}) AS piece", "line_no", "line_text"
+    text = F.col("line_text")
+    records = lines.join(first_lines, ["file_name", "line_no"], "left_anti").select(
+        F.expr(f"concat(md5(file_name), '-', line_no DIV {lines_per_file}) AS piece"),
+        "line_no",
+        F.when(text.rlike(r"\A[\x00- ]+\z"), F.format_string('"%s"', text)).otherwise(text).alias("line_text"),
     )
     headers = records.select("piece").distinct().withColumn("line_text", F.lit(header))
     (

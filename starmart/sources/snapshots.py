@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.functions.dates import date_literal
 from starmart.operators.mutations import conform
 from starmart.operators.relational import union_all
 from starmart.sources.schemas import SCHEMAS
@@ -80,7 +79,7 @@ class LiveSources(Sources):
 
 def on_day(rows: DataFrame, day: date | None) -> DataFrame:
     """The rows of one snapshot; none if ``day`` is ``None``."""
-    return rows.limit(0) if day is None else rows.where(F.col("snapshot_date") == date_literal(day))
+    return rows.where(f"snapshot_date = DATE '{day}'" if day else "false")
 
 
 def days_in(rows: DataFrame) -> list[date]:

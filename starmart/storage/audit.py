@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import socket
 import threading
 from dataclasses import asdict, dataclass, field, replace
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.storage.files import Files
 from starmart.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
 AUDIT = Table(
     "metadata",
     "etl_execution",
@@ -88,6 +91,7 @@ class AuditTrail:
         self._files.create_atomically(_file(self._finished_folder, finished.run_id), _as_json(finished))
         with self._lock:
             self._finished[finished.run_id] = finished
+        logger.info("Run %d, %s for %s: %d rows", record.run_id, record.job, record.etl_load.date(), finished.row_count)
 
     def finished_runs(self, job: str | None = None) -> list[RunRecord]:
         """The finished runs of one job or of all, oldest first."""

@@ -25,6 +25,10 @@ class Files:
         entries = self._system.listStatus(self._path(path)) if self.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents where they are absent."""
+        self._system.mkdirs(self._path(path))
+
     def create(self, path: str, text: str) -> None:
         """Write a small new file. Of two writers that try the same path, one fails."""
         stream = self._system.create(self._path(path), False)

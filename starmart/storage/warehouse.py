@@ -130,7 +130,7 @@ class Warehouse:
 
     def _scan(self, table: Table, batches: Sequence[int]) -> DataFrame:
         if not batches:
-            return conform(self.spark.range(0), table.stored_schema, exempt="true").limit(0)
+            return conform(self.spark.range(0), table.stored_schema, exempt="true").where("false")
         reader = self.spark.read.schema(table.stored_schema).option("basePath", self.folder(table))
         return reader.parquet(*(self.folder(table, batch) for batch in batches))
 

@@ -40,6 +40,8 @@ PRODUCT_LINES = [
     ",,,,,,",
     "",
     "prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt",
+    " \t",
+    "," * 30_000,
     "6,AB-CD-2,Too few,1,R ,2020-01-01",
     "7,AB-CD-2,Too many,1,R ,2020-01-01,,",
     "8,AB-CD-2,Big cost,2147483648,,2020-01-01,",

@@ -152,6 +152,7 @@ def test_a_warehouse_path_may_hold_spaces_and_quotes(warehouse: Warehouse) -> No
     odd = Warehouse(warehouse.spark, f"{warehouse.root}/the team's data")
     screen(odd)
     catalog = Catalog(odd.reopened(), unique_name())
+    catalog.create_missing([SCREENED])
     catalog.publish([SCREENED])
     assert odd.spark.table(catalog.name(SCREENED)).count() == odd.read(SCREENED).count() == 2
 
@@ -159,3 +160,10 @@ def test_a_warehouse_path_may_hold_spaces_and_quotes(warehouse: Warehouse) -> No
 def test_a_database_prefix_must_be_a_plain_name(warehouse: Warehouse) -> None:
     with pytest.raises(ValueError, match="prefix"):
         Catalog(warehouse, "two words")
+
+
+def test_two_warehouses_cannot_share_a_prefix(warehouse: Warehouse) -> None:
+    prefix = unique_name()
+    Catalog(warehouse, prefix).create_missing([NUMBERS])
+    with pytest.raises(ValueError, match="another prefix"):
+        Catalog(Warehouse.scratch(warehouse.spark), prefix).publish([NUMBERS])
