@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.relational import no_rows
 from starmart.storage.files import Files
 from starmart.storage.table import Table
 
@@ -74,7 +75,7 @@ class AuditTrail:
         paths = [_file(self._started_folder, run_id) for run_id in unfinished]
         if self._finished:
             paths.append(self._finished_folder)
-        return self._read(paths) if paths else self._spark.createDataFrame([], AUDIT.schema)
+        return self._read(paths) if paths else no_rows(self._spark, AUDIT.schema)
 
     def open(self, job: str, etl_load: datetime | None, stream_batch: int | None = None) -> RunRecord:
         """Store a row without counts under the next run id. ``etl_load`` defaults to now."""

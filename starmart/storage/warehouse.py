@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import as_datetime, timestamp_literal
 from starmart.operators.mutations import conform
+from starmart.operators.relational import no_rows
 from starmart.session import in_thread, observed, work_folder
 from starmart.storage.audit import AUDIT, AuditTrail, RunRecord
 from starmart.storage.files import Files
@@ -130,7 +131,7 @@ class Warehouse:
 
     def _scan(self, table: Table, batches: Sequence[int]) -> DataFrame:
         if not batches:
-            return conform(self.spark.range(0), table.stored_schema, exempt="true").where("false")
+            return no_rows(self.spark, table.stored_schema)
         reader = self.spark.read.schema(table.stored_schema).option("basePath", self.folder(table))
         return reader.parquet(*(self.folder(table, batch) for batch in batches))
 

@@ -85,7 +85,10 @@ def add_to_daily_sales(run: Run, calls: DataFrame) -> None:
     arrived = checked_sales(calls).selectExpr(
         "call_id", "to_date(called_at) AS sale_day", "reason IS NULL AS is_posted", "detail_count", "total"
     )
-    fresh = arrived.distinct().join(warehouse.read(COUNTED_CALLS), "call_id", "left_anti")
+    # A redelivered call has its original day, so files of other days are skipped by their statistics.
+    days = (calls.select(bound(F.to_date("called_at"))).scalar() for bound in (F.min, F.max))
+    counted = warehouse.read(COUNTED_CALLS).where(F.col("sale_day").between(*days))
+    fresh = arrived.distinct().join(counted, "call_id", "left_anti")
     run.count_changes(run.append(COUNTED_CALLS, fresh))
     increments = run.written(COUNTED_CALLS).selectExpr(
         "sale_day",

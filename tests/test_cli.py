@@ -27,6 +27,8 @@ def test_refresh_rebuild_and_report(
     main(["refresh", "--sources", awkward_dir, "--warehouse", root, "--prefix", prefix])
     check("categories", "refresh_warehouse")
     check("dashboards", "dashboard_datasets")
+    check("late-lines", "late_sales")
+    check("reconciliation", "reconcile_sales")
 
     main(["rebuild-facts", "--warehouse", root, "--prefix", prefix])
     check("products", "sales_by_product")

@@ -15,7 +15,6 @@ from starmart.plans.facts import FACT_SALES, facts_with_natural_ids
 from starmart.plans.refresh import refresh
 from starmart.plans.sales_ledger import SALES_LEDGER, merge_into_ledger
 from starmart.plans.star import Star, stored_star
-from starmart.quality.reconciliation import late_lines, monthly_reconciliation
 from starmart.quality.star_checks import check_star, integrity_report
 from starmart.reports import sales
 from starmart.reports.dashboards import monthly_datasets, refresh_dashboards
@@ -58,10 +57,6 @@ def shop_sources(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     return Sources(spark, folder)
 
 
-def refreshed(sources: Sources, days: list[date] | None = None) -> Warehouse:
-    return refresh(sources, work_folder(sources.spark), days, unique_name())
-
-
 def facts(warehouse: Warehouse) -> list[tuple]:
     return rows_of(facts_with_natural_ids(warehouse), "order_number", "year(customer_start_date)", "extended_amount")
 
@@ -71,7 +66,7 @@ def total_sales(warehouse: Warehouse) -> list[tuple]:
 
 
 def test_incremental_loads_then_a_repeat_and_a_rebuild(shop_sources: Sources) -> None:
-    warehouse = refreshed(shop_sources)
+    warehouse = refresh(shop_sources, work_folder(shop_sources.spark), database_prefix=unique_name())
     loaded = [(1, 1900, 90), (3, 1900, 20), (4, 2020, 20)]
     set_aside = [(2, "late"), (4, "product"), (5, "quantity"), (6, "discount")]
     assert facts(warehouse) == loaded
@@ -142,13 +137,6 @@ def test_the_ledger_counts_inserts_and_corrections_once(shop_sources: Sources, w
     assert rows_of(revised, "order_number", "first_loaded", "last_changed", "revisions") == [(1, JUNE, JULY, 1)]
 
 
-def test_a_warehouse_accounts_for_late_lines_as_the_dry_run_does(spark: SparkSession, awkward_dir: str) -> None:
-    warehouse = refreshed(Sources(spark, awkward_dir))
-    for name, report in [("late_sales", late_lines), ("reconcile_sales", monthly_reconciliation)]:
-        result = report(warehouse)
-        assert_matches_spec(name, awkward_dir, result.columns, result.collect())
-
-
 @pytest.fixture(scope="module")
 def star(spark: SparkSession, awkward_dir: str) -> Star:
     return stored_star(mart.rebuilt_warehouse(Sources(spark, awkward_dir)))
