@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_start
 from starmart.functions.money import extended_amount, total
 from starmart.operators.constraints import first_broken
-from starmart.operators.relational import first_per_group
 from starmart.plans import staging
 from starmart.plans.dry_run import dry_run
 from starmart.plans.facts import FACT_RULES, FACT_SALES, LINE_KEY, ORDER_MONTH, Dimensions, resolve_keys
@@ -74,7 +73,9 @@ def rejected_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lines that incremental loads skip, because they first arrive on or below the high-water day."""
-    first_seen = first_per_group(dry_run(Sources(spark, source_dir)), LINE_KEY, ["load_day"])
+    shown = ("load_day", "high_water_day", "order_date", "amount")
+    lines = dry_run(Sources(spark, source_dir)).groupBy(*LINE_KEY)
+    first_seen = lines.agg(*(F.min_by(name, "load_day").alias(name) for name in shown))
     return _late_report(first_seen.where("to_date(order_date) <= high_water_day"))
 
 
