@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import staging
 from starmart.plans.facts import FACT_SALES
@@ -72,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--rows", type=int, default=20, help="number of rows to show (default: 20)")
 
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -92,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Load source snapshots through all layers and update the dashboards."""
-    warehouse = refresh(Sources(build_session(), options.sources), options.warehouse, options.date, options.prefix)
+    warehouse = refresh(Sources(_session(options), options.sources), options.warehouse, options.date, options.prefix)
     _update_dashboards(Catalog(warehouse, options.prefix))
 
 
@@ -125,11 +126,16 @@ def _queries(_options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run one query on a source folder."""
-    _deliver(find_queries()[options.name](build_session(), options.sources), options)
+    _deliver(find_queries()[options.name](_session(options), options.sources), options)
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    pairs = (setting.partition("=") for setting in options.conf)
+    return build_session(settings={key: value for key, _, value in pairs})
 
 
 def _existing_warehouse(options: argparse.Namespace) -> Warehouse:
-    warehouse = Warehouse(build_session(), options.warehouse)
+    warehouse = Warehouse(_session(options), options.warehouse)
     if not warehouse.audit.finished_runs():
         raise SystemExit(f"No load has finished in {warehouse.root}.")
     return warehouse

@@ -64,7 +64,8 @@ def _pairs_in_short(entries: DataFrame) -> DataFrame:
 
 
 def _pairs_in_blocks(entries: DataFrame, block_size: int) -> DataFrame:
-    blocked = entries.selectExpr("basket", "item", f"ceil(size / {block_size}) AS blocks")
+    block_counts = entries.groupBy("basket").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
+    blocked = lookup(entries, block_counts, ["basket"], "inner")
     blocks = blocked.groupBy("basket", "blocks", F.expr("pmod(xxhash64(item), blocks) AS block")).agg(
         F.collect_list("item").alias("items")
     )

@@ -21,10 +21,10 @@ def conform(
     ``NOT NULL`` column fails the job that writes it, so that checking takes no pass of its own, unless
     the row meets the SQL condition ``exempt``.
     """
-    given = set(rows.columns)
+    given = {name.lower() for name in rows.columns}
 
     def value(field: StructField) -> str:
-        source = f"`{field.name}`" if field.name in given else (defaults or {}).get(field.name, "NULL")
+        source = f"`{field.name}`" if field.name.lower() in given else (defaults or {}).get(field.name, "NULL")
         converted = f"CAST({source} AS {field.dataType.simpleString()})"
         if not field.nullable:
             failure = f"raise_error('Required column {field.name} is null')"

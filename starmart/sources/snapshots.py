@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.functions.dates import date_literal
 from starmart.operators.mutations import conform
-from starmart.operators.relational import union_all
+from starmart.operators.relational import no_rows, union_all
 from starmart.sources.schemas import SCHEMAS
 
 
@@ -60,21 +61,17 @@ class Sources:
 class LiveSources(Sources):
     """Source tables that keep no history, such as ``spark.read.jdbc`` frames, taken as the snapshot of ``day``.
 
-    Columns are matched to the declared ones by name. A table that is not given has no snapshot on that day.
+    A frame needs all declared columns but ``snapshot_date``. A table that is not given has no snapshot on that day.
     """
 
     def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame], day: date) -> None:
         super().__init__(spark, folder="")
-        if unknown := sorted(frames.keys() - SCHEMAS.keys()):
-            raise ValueError(f"Unknown source tables: {', '.join(unknown)}")
-        self._frames = frames
-        self._day = day
-        self._dates = {name: {day} if name in frames else set() for name in SCHEMAS}
-
-    def table(self, name: str) -> DataFrame:
-        """The given frame in the declared schema."""
-        rows = self._frames.get(name, self.spark.range(0))
-        return conform(rows, StructType.fromDDL(SCHEMAS[name]), {"snapshot_date": f"DATE '{self._day}'"})
+        schemas = {name: StructType.fromDDL(columns) for name, columns in SCHEMAS.items()}
+        self._tables = {name: no_rows(spark, schema) for name, schema in schemas.items()}
+        self._dates = {name: {day} if name in frames else set() for name in schemas}
+        for name, rows in frames.items():
+            dated = rows.withColumn("snapshot_date", date_literal(day))
+            self._tables[name] = conform(dated.select(*schemas[name].names), schemas[name])
 
 
 def on_day(rows: DataFrame, day: date | None) -> DataFrame:

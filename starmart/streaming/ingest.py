@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +53,13 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(source: str, deliveries: Iterable[DataFrame], connect: Callable[[DataFrame], DataStreamWriter]) -> None:
+def replay(source: str, deliveries: Sequence[DataFrame], connect: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Send stored rows of ``source`` through a streaming job, stopping and resuming it between deliveries."""
-    inbox = None
+    spark = deliveries[0].sparkSession
+    inbox = work_folder(spark)
     for delivery in deliveries:
-        inbox = inbox or work_folder(delivery.sparkSession)
         delivery.write.parquet(inbox, mode="append")
-        drain(connect(read_inbox(delivery.sparkSession, inbox, source)))
+        drain(connect(read_inbox(spark, inbox, source)))
 
 
 def older_then_newer(sources: Sources, source: str) -> list[DataFrame]:

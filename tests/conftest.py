@@ -2,16 +2,21 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
+from starmart.registry import find_queries
 from starmart.session import build_session
 from starmart.storage.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import write_sources
 
+# The tests run thousands of tiny jobs, so start-up costs matter and peak speed does not.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,8 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, so start-up costs matter and peak speed does not.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and with daylight saving, because no result may depend on the time zone.
@@ -44,6 +48,31 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return write_sources(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def folders(data_dir: Path, awkward_dir: str) -> dict[str, str]:
+    return {"sample": str(data_dir / "sf0.001"), "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
+    """The columns and rows for the selected ``prefetched`` tests, by query name and data set.
+
+    A query on small tables leaves most cores idle, so they run in the background from the start, a few at a time.
+    Their session is their own, out of reach of tests that change settings.
+    """
+    session, queries = spark.newSession(), find_queries()
+    cases = [item.callspec.params for item in request.session.items if item.get_closest_marker("prefetched")]
+    sources = request.getfixturevalue("folders") if cases else {}
+
+    def run(name: str, data: str) -> tuple[list[str], list[Row]]:
+        result = queries[name](session, sources[data])
+        return result.columns, result.collect()
+
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

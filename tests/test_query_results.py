@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import pairwise
-from pathlib import Path
 
 import pytest
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import Row
 
 from starmart.registry import find_queries
 from starmart.sql_specs import has_spec, omitted_columns
@@ -26,31 +23,11 @@ WITHOUT_SPEC = {
 }
 
 
-@pytest.fixture(scope="module")
-def folders(data_dir: Path, awkward_dir: str) -> dict[str, str]:
-    return {"sample": str(data_dir / "sf0.001"), "awkward": awkward_dir}
-
-
-@pytest.fixture(scope="module")
-def results(
-    request: pytest.FixtureRequest, spark: SparkSession, folders: dict[str, str]
-) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected queries, run a few at a time because each alone leaves most cores idle."""
-
-    def run(name: str, data: str) -> tuple[list[str], list[Row]]:
-        result = QUERIES[name](spark, folders[data])
-        return result.columns, result.collect()
-
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
 def test_every_other_query_has_a_specification() -> None:
     assert {name for name in QUERIES if not has_spec(name)} == WITHOUT_SPEC
 
 
+@pytest.mark.prefetched
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SPEC])
 def test_result_matches_specification(results: dict, folders: dict[str, str], name: str, data: str) -> None:

@@ -117,7 +117,8 @@ def test_staging_takes_the_newest_snapshot_not_the_last_landed(shop_sources: Sou
 
 def test_live_tables_land_as_the_snapshot_of_a_day_unless_a_key_is_null(warehouse: Warehouse) -> None:
     def land(day: date, shipper_id: int | None) -> None:
-        shippers = frame(warehouse.spark, "company_name STRING, shipper_id INT", [("Swift", shipper_id)])
+        columns = "Company_Name STRING, phone STRING, shipper_id INT"
+        shippers = frame(warehouse.spark, columns, [("Swift", None, shipper_id)])
         landing.land_sources(warehouse, LiveSources(warehouse.spark, {"src_shippers": shippers}, day), [day])
 
     land(JUNE, 1)

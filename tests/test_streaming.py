@@ -16,7 +16,8 @@ from starmart.maintenance.tables import warehouse_with
 from starmart.plans.dimensions import CUSTOMER, backfill_dimensions
 from starmart.plans.facts import facts_with_natural_ids
 from starmart.sources.snapshots import Sources
-from starmart.storage.warehouse import Run, Warehouse
+from starmart.storage.audit import RunRecord
+from starmart.storage.warehouse import Warehouse
 from starmart.streaming.ingest import drain, read_inbox
 from starmart.streaming.retail_calls import DAILY_SALES, LIVE_CUSTOMERS, customer_calls_writer, daily_sales_writer
 from starmart.streaming.warehouse_loads import STREAMED_ORDERS, dimension_writer, fact_writer, order_landing_writer
@@ -33,23 +34,28 @@ class Stream:
         self.crash_after_storing = crash_after_storing
 
     def run(self, warehouse: Warehouse, source: str, deliveries: Sequence[list[dict]], connect: Connect) -> Warehouse:
-        def start() -> None:
-            drain(connect(read_inbox(warehouse.spark, self.inbox, source), warehouse.reopened()))
-
-        def crash(run: Run, finish: Callable[[Run], None] = Run.finish) -> None:
-            if self.crash_after_storing:
-                finish(run)
-            raise RuntimeError("crashed on purpose")
+        def start(opened: Warehouse) -> None:
+            drain(connect(read_inbox(opened.spark, self.inbox, source), opened))
 
         for number, rows in enumerate(deliveries):
             source_frame(warehouse.spark, source, rows).coalesce(1).write.parquet(self.inbox, mode="append")
             if number == 1:
-                with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
-                    patch.setattr(Run, "finish", crash)
-                    start()
-            start()
+                with pytest.raises(StreamingQueryException, match="on purpose"):
+                    start(self.doomed(warehouse.reopened()))
+            start(warehouse.reopened())
         return warehouse.reopened()
 
+    def doomed(self, warehouse: Warehouse) -> Warehouse:
+        finish = warehouse.audit.finish
+
+        def crash(record: RunRecord) -> None:
+            if self.crash_after_storing:
+                finish(record)
+            raise RuntimeError("crashed on purpose")
+
+        warehouse.audit.finish = crash
+        return warehouse
+
 
 @pytest.fixture(params=[True, False], ids=["crash after storing", "crash before storing"])
 def stream(request: pytest.FixtureRequest, tmp_path: Path) -> Stream:
