@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup
 from starmart.operators.relational import label_matches
 
 # Rule names, each with the SQL condition that must be true. An unknown outcome breaks the rule.
@@ -80,8 +81,9 @@ def orphans(
 ) -> DataFrame:
     """The non-null values of ``foreign_key`` that no parent has, with their number of ``orphan_rows``.
 
-    Both sides are reduced to one row per value before they meet, so a hot value costs nothing extra.
+    Both sides are reduced to one row per value before they meet, so a hot value costs nothing extra. With few
+    parents Spark moves the join first instead, and only the orphans are shuffled.
     """
     used = rows.groupBy(*foreign_key).agg(F.count("*").alias("orphan_rows"))
     known = parents.select(*parent_key).toDF(*foreign_key).distinct()
-    return used.where(filled(*foreign_key)).join(known, list(foreign_key), "left_anti")
+    return lookup(used.where(filled(*foreign_key)), known, foreign_key, "left_anti")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the other columns of ``table``, which holds each key once. A null key matches a null key.
+    """Join ``rows`` to ``table``, which holds each key once. A null key matches a null key.
 
     Use it next to an aggregation by ``keys``, before or after. A plain join would share its partitioning with that
     aggregation, which rules out splitting a hot key; a null-safe join always has shuffles of its own.
@@ -43,4 +43,4 @@ def childless(parents: DataFrame, children: DataFrame, key: str, foreign_key: st
     Spark cannot split the children's side of a parent-preserving outer join. An inner join plus these
     rows is the same result, and here a hot key is reduced to one row before the shuffle.
     """
-    return parents.join(children.selectExpr(f"{foreign_key} AS {key}").distinct(), key, "left_anti")
+    return lookup(parents, children.selectExpr(f"{foreign_key} AS {key}").dropna().distinct(), [key], "left_anti")

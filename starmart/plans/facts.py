@@ -39,6 +39,7 @@ FACT_SALES = Table(
     order_qty INT NOT NULL, unit_price DECIMAL(19,4) NOT NULL, discount DECIMAL(5,4) NOT NULL,
     extended_amount DECIMAL(19,4) NOT NULL, order_year INT NOT NULL""",
     partition_by="order_year",
+    sort_by="order_date_key",
     reject_columns="""order_number BIGINT, product_id BIGINT, customer_id STRING, employee_id BIGINT,
     shipper_id BIGINT, order_date TIMESTAMP_NTZ, units INT, staged_price DECIMAL(15,2),
     staged_discount DECIMAL(15,2), amount DECIMAL(15,2), high_water_day DATE, reason STRING""",

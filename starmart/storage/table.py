@@ -21,6 +21,7 @@ class Table:
         columns: Column definitions in SQL. ``NOT NULL`` is enforced on writing.
         defaults: SQL values for the columns that a writer omits.
         partition_by: A column that divides each batch further.
+        sort_by: A column that orders each file, so that a filter on it can skip most pages.
         reject_columns: Declared for a table that screens its input. A written row with a ``reason`` is then
             kept beside the batch with these columns instead, so that one pass writes both outputs.
     """
@@ -30,6 +31,7 @@ class Table:
     columns: str
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    sort_by: str | None = None
     reject_columns: str | None = None
 
     @property

@@ -159,6 +159,8 @@ class Run:
             partitions.insert(0, "rejected")
 
         counted, counts = observed(batch, rows="count(*)", rejected=f"count_if({rejected})")
+        if table.sort_by:
+            counted = counted.sortWithinPartitions(*partitions, table.sort_by)
         counted.write.parquet(self.warehouse.folder(table, self.record.run_id), partitionBy=partitions or None)
         self.record.written.append(table.full_name)
         measured = counts.get

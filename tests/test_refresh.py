@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, datetime
 from decimal import Decimal
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -161,6 +163,15 @@ def test_reports_on_a_stored_star(star: Star, awkward_dir: str, name: str, repor
     assert_matches_spec(name, awkward_dir, result.columns, result.collect())
 
 
+def test_each_fact_file_holds_one_year_in_date_order(star: Star) -> None:
+    files = [name for name in star.facts.inputFiles() if "rejected=false" in name]
+    assert files
+    for name in files:
+        days = pq.ParquetFile(urlparse(name).path).read()["order_date_key"].to_pylist()
+        assert days == sorted(days)
+        assert days[0] // 10000 == days[-1] // 10000
+
+
 def test_a_loaded_star_passes_every_integrity_check(spark: SparkSession, awkward_dir: str) -> None:
     assert rows_of(check_star(spark, awkward_dir), "violations") == [(0,)] * 24
 
