@@ -48,6 +48,7 @@ def column_faults(
     The result has the ``keep`` columns, ``column_name``, ``problem`` (``missing`` or ``too_long``) and
     ``text_length``.
     """
+    # Each test gives null for a sound value, 0 for a missing one and otherwise the length that is too long.
     missing = [f"IF({name} IS NULL, 0, NULL)" for name in required]
     # Counting code points is slow, and text has no more of them than bytes.
     too_long = [

@@ -96,11 +96,25 @@ def land_snapshot(run: Run, sources: Sources, feed: Feed) -> None:
 def land_sources(
     warehouse: Warehouse, sources: Sources, days: Iterable[date], feeds: Sequence[Feed] = ALL_FEEDS
 ) -> None:
-    """Entry point of the layer: one run per day and feed. Finished runs are not redone."""
-    # One scan finds the dates of all feeds; the jobs then only look them up.
+    """Entry point of the layer: one run per day and feed.
+
+    A finished run is not redone, unless it found no snapshot and one has arrived since.
+    """
+    # One scan finds the dates of all feeds; from here on they are only looked up.
     sources.snapshot_dates(*(feed.source for feed in feeds))
-    jobs = (Job(feed.job, day, partial(land_snapshot, sources=sources, feed=feed)) for day in days for feed in feeds)
-    warehouse.run_jobs(warehouse.pending(jobs))
+    landed = {(run.job, run.etl_load.date()): bool(run.written) for run in warehouse.audit.finished_runs()}
+
+    def is_due(feed: Feed, day: date) -> bool:
+        if (feed.job, day) not in landed:
+            return True
+        return not landed[feed.job, day] and day in sources.snapshot_dates(feed.source)
+
+    warehouse.run_jobs(
+        Job(feed.job, day, partial(land_snapshot, sources=sources, feed=feed))
+        for day in dict.fromkeys(days)
+        for feed in feeds
+        if is_due(feed, day)
+    )
 
 
 def landed_runs(warehouse: Warehouse, feed: Feed, until: date = date.max) -> list[int]:

@@ -234,9 +234,18 @@ def newest_landed(warehouse: Warehouse, day: date) -> Batches:
     return batch
 
 
-def landed_by(warehouse: Warehouse, run_ids: Mapping[Feed, int | None]) -> Batches:
-    """Choose the batches that the given runs landed, to go back to an earlier state of the source."""
-    return lambda feed: landing.landed_batch(warehouse, feed, run_ids[feed])
+def landed_by(warehouse: Warehouse, run_ids: Mapping[Feed, int]) -> Batches:
+    """Choose the batches that the given runs landed, to go back to an earlier state of the source.
+
+    A feed that is left out counts as empty.
+
+    Raises:
+        ValueError: A run landed no batch of its feed. Staging it would silently empty the table.
+    """
+    for feed, run_id in run_ids.items():
+        if run_id not in warehouse.batches(feed.table):
+            raise ValueError(f"Run {run_id} landed no batch of {feed.table.full_name}.")
+    return lambda feed: landing.landed_batch(warehouse, feed, run_ids.get(feed))
 
 
 def newest_in_source(sources: Sources, day: date) -> Batches:
@@ -313,7 +322,7 @@ def restage_earlier_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the newest sales, then take the stage back to the batches before them, from landing alone."""
     warehouse, day = _land_for(Sources(spark, source_dir), [SALES])
     stage_tables(warehouse, day, [SALES])
-    earlier = {feed: next(iter(landing.landed_runs(warehouse, feed)[-2:]), None) for feed in SALES.feeds}
+    earlier = {feed: runs[-2:][0] for feed in SALES.feeds if (runs := landing.landed_runs(warehouse, feed))}
     stage_tables(warehouse, day, [SALES], landed_by(warehouse, earlier))
     return warehouse.read(SALES.table)
 

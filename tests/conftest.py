@@ -14,8 +14,8 @@ from starmart.storage.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import write_sources
 
-# The tests run thousands of tiny jobs, so start-up costs matter and peak speed does not.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+# The tests run thousands of tiny jobs, whose generated classes would overflow the default code cache.
+JAVA_OPTIONS = "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -Xms3g"
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and with daylight saving, because no result may depend on the time zone.

@@ -117,6 +117,17 @@ def test_staging_takes_the_newest_snapshot_not_the_last_landed(shop_sources: Sou
     assert rows_of(warehouse.read(staging.SALES.table).where("order_number = 1"), "units", "amount") == [(6, 108)]
 
 
+def test_a_snapshot_that_arrives_after_its_run_lands_once(shop_sources: Sources, warehouse: Warehouse) -> None:
+    for sources in (LiveSources(warehouse.spark, {}, JUNE), shop_sources, shop_sources):
+        landing.land_sources(warehouse, sources, [JUNE, JUNE], [landing.SHIPPERS])
+    assert [run.row_count for run in warehouse.audit.finished_runs()] == [0, 1]
+
+
+def test_restaging_from_an_unknown_run_is_an_error(warehouse: Warehouse) -> None:
+    with pytest.raises(ValueError, match="Run 7 landed no batch"):
+        staging.landed_by(warehouse, {landing.ORDERS: 7})
+
+
 def test_live_tables_land_as_the_snapshot_of_a_day_unless_a_key_is_null(warehouse: Warehouse) -> None:
     def land(day: date, shipper_id: int | None) -> None:
         columns = "Company_Name STRING, phone STRING, shipper_id INT"
