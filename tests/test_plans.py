@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.maintenance.derived_tables import order_recency
 from starmart.maintenance.retail_desk import apply_updates
 from starmart.operators.hierarchy import roll_up
 from starmart.operators.joins import join_as_of, lookup
 from starmart.plans import landing, staging
-from starmart.registry import find_queries
+from starmart.registry import Query, find_queries
+from starmart.reports import customers
+from starmart.reports.orders import orders_with_customer_as_of
 from starmart.session import checkpoint
 from starmart.sources.snapshots import Sources
-from tests.support import executed_plan, rows_of, settings
+from tests.support import executed_plan, rows_of, settings, write_sources
 
 
 @pytest.fixture
@@ -59,6 +63,40 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark: SparkSession, query: Cal
     assert "skew=true" in executed_plan(query(rows))
 
 
+@pytest.fixture(scope="module")
+def hot_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Sources in which one customer, one product and one country each hold a third of the rows."""
+    numbers, day = range(3000), {"snapshot_date": date(2024, 1, 1)}
+
+    def hot(number: int) -> int:
+        return number if number % 3 else 0
+
+    order = day | {"employee_id": 1, "ship_via": 1, "order_date": datetime(2023, 1, 1)}
+    return write_sources(
+        tmp_path_factory.mktemp("hot"),
+        src_customers=[day | {"customer_id": str(n), "company_name": "Core", "country": str(hot(n))} for n in numbers],
+        src_suppliers=[day | {"supplier_id": n, "country": str(n)} for n in numbers],
+        src_products=[day | {"product_id": n, "product_name": "Saw"} for n in numbers],
+        src_orders=[order | {"order_id": n**5, "customer_id": str(hot(n))} for n in numbers],
+        src_order_details=[day | {"order_id": n**5, "product_id": hot(n)} for n in numbers],
+    )
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(
+    "query",
+    [
+        customers.customers_left_join_orders,
+        customers.customers_full_join_orders,
+        customers.customers_with_local_suppliers,
+        orders_with_customer_as_of,
+        pytest.param(lambda spark, folder: order_recency(Sources(spark, folder)), id="order_recency"),
+    ],
+)
+def test_queries_split_their_hot_keys(spark: SparkSession, hot_dir: str, query: Query) -> None:
+    assert "skew=true" in executed_plan(query(spark, hot_dir))
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
     "name",
@@ -93,8 +131,8 @@ def test_scans_read_only_the_needed_columns_and_snapshot(spark: SparkSession, aw
 
 def test_the_last_call_per_customer_is_chosen_before_the_shuffle(spark: SparkSession, awkward_dir: str) -> None:
     sources = Sources(spark, awkward_dir)
-    customers = sources.table("retail_customers").selectExpr("*", "bigint(NULL) AS call_id")
-    plan = executed_plan(apply_updates(customers, sources.table("procedure_calls")))
+    stored = sources.table("retail_customers").selectExpr("*", "bigint(NULL) AS call_id")
+    plan = executed_plan(apply_updates(stored, sources.table("procedure_calls")))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
