@@ -29,11 +29,11 @@ class Files:
         """Create a folder and its parents where they are absent."""
         self._system.mkdirs(self._path(path))
 
-    def create(self, path: str, text: str) -> None:
+    def create(self, path: str, content: str | bytes) -> None:
         """Write a small new file. Of two writers that try the same path, one fails."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
