@@ -23,6 +23,17 @@ TRAINING_MIX = Recipe(weights=(3, 1, 2), total_epochs=1.5, max_epochs=2)
 SHARD_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 BYTE_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 
+# What archived_pages returns, in DuckDB's SQL.
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, payload_bytes, sha1(payload) AS payload_digest,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM (
+    SELECT page_id, payload, strlen(payload) AS payload_bytes,
+           CASE WHEN payload_bytes >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END refers_to
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+"""
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a source folder."""
