@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import total
+from starmart.operators.joins import lookup
 from starmart.plans.staging import newest_sales
+from starmart.session import checkpoint
 from starmart.sources.snapshots import Sources
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
@@ -15,6 +19,9 @@ SKETCH_BITS = 14
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 10_000
 
+# Amounts that are equal as doubles are ranked to one part in this many.
+_TIE_STEPS = 250
+
 
 def approx_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct customers per month, year and all time, by shipping country and overall.
@@ -42,8 +49,31 @@ def approx_order_value_percentiles(spark: SparkSession, source_dir: str) -> Data
     orders = sales.groupBy(F.year("order_date").alias("year"), "shipper_id", "order_number").agg(
         total("amount", scale=2).alias("value")
     )
-    groups = orders.groupBy("year", "shipper_id").agg(
-        F.count("*").alias("order_count"),
-        F.percentile_approx("value", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY).alias("p"),
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    values = checkpoint(orders.drop("order_number"))
+    return amount_percentiles(values, ["year", "shipper_id"], shares).withColumnRenamed("count", "order_count")
+
+
+def amount_percentiles(rows: DataFrame, group: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Per group, the ``count`` and, for each share, an actual ``value`` of about that rank, exact to the cent.
+
+    A sketch works on doubles, which cannot tell large amounts apart. So the first one only finds the double at the
+    rank, and a second ranks the amounts that round to this double by their distance from it in cents.
+    """
+    rounded = F.col("value").cast("double")
+    sketched = F.percentile_approx(rounded, list(shares.values()), PERCENTILE_ACCURACY)
+    steps = F.expr(f"array({', '.join(f'{step / _TIE_STEPS}D' for step in range(_TIE_STEPS + 1))})")
+
+    def exact(threshold: Column, share: float) -> Column:
+        tied, base = rounded == threshold, threshold.cast("decimal(36,2)")
+        cents = F.when(tied, ((F.col("value").cast("decimal(36,2)") - base).cast("decimal(18,2)") * 100).cast("long"))
+        among_tied = (share * F.count("*") - F.count_if(rounded < threshold)) / F.count_if(tied)
+        step = F.least(F.greatest(F.floor(among_tied * _TIE_STEPS), F.lit(0)), F.lit(_TIE_STEPS)).cast("int")
+        offset = F.percentile_approx(cents, steps, PERCENTILE_ACCURACY)[step]
+        return (F.max(base) + offset * F.expr("0.01BD")).cast("decimal(38,2)")
+
+    placed = lookup(rows, rows.groupBy(*group).agg(sketched.alias("thresholds")), group)
+    return placed.groupBy(*group).agg(
+        F.count("*").alias("count"),
+        *(exact(F.col("thresholds")[place], share).alias(name) for place, (name, share) in enumerate(shares.items())),
     )
-    return groups.selectExpr("year", "shipper_id", "order_count", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")

@@ -1,61 +1,95 @@
-"""A model of which orders will ship after their required date."""
+"""A model of which orders will ship after their required date.
+
+It is a logistic regression on the days allowed and on the smoothed late rates of the order's shipper, destination and
+season. The rates are a stored table, so there may be any number of shippers and countries. They are used only if they
+clearly beat the days alone on past orders that were held out.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal
-from starmart.operators.relational import union_all
-from starmart.session import checkpoint, work_folder
+from starmart.operators.joins import lookup
+from starmart.session import checkpoint, checkpoint_and_measure, concurrently
 from starmart.sources.snapshots import Sources
+from starmart.storage.table import Table
+from starmart.storage.warehouse import Run, Warehouse
+
+# What is known when an order is placed. The inverse hyperbolic sine is a logarithm that is defined for every number
+# of days: more time always counts, but ever less.
+TIME_ALLOWED = "asinh(datediff(to_date(required_date), to_date(order_date)))"
+CATEGORIES = {"shipper": "string(ship_via)", "destination": "ship_country", "season": "string(month(order_date))"}
+FEATURES = ("time_allowed", *(f"{name}_effect" for name in CATEGORIES))
 
-# What is known when an order is placed. Text values are categories; beyond a quarter, more time adds nothing.
-FEATURES = {
-    "days_allowed": "least(greatest(datediff(to_date(required_date), to_date(order_date)), -7), 92)",
-    "shipper": "coalesce(string(ship_via), '')",
-    "destination": "coalesce(ship_country, '')",
-    "season": "string(month(order_date))",
-}
+# A category's late rate is drawn towards the overall rate by this many imaginary orders.
+SMOOTHING = 20
+MAX_ITERATIONS = 1000
 
-# Categories are hashed, so the model's size does not depend on how many shippers and countries there are.
-HASHED_FEATURES = 4096
+# The effect of a value is its log odds of being late, less those of all orders. The weights follow FEATURES.
+LATE_EFFECTS = Table("models", "late_effects", "category STRING NOT NULL, value STRING, effect DOUBLE NOT NULL")
+LATE_WEIGHTS = Table("models", "late_weights", "intercept DOUBLE NOT NULL, weights ARRAY<DOUBLE> NOT NULL")
 
 
 def with_outcome(orders: DataFrame) -> DataFrame:
-    """The orders that have both dates, with the features and ``is_late``, which is null until they ship."""
+    """The orders that have both dates, with what is known of them and ``is_late``, which is null until they ship."""
     return orders.where("order_date IS NOT NULL AND required_date IS NOT NULL").selectExpr(
         "order_id",
         "order_date",
         "shipped_date > required_date AS is_late",
-        *(f"{value} AS {name}" for name, value in FEATURES.items()),
+        f"{TIME_ALLOWED} AS time_allowed",
+        *(f"{value} AS {name}" for name, value in CATEGORIES.items()),
     )
 
 
-def fit_late_model(history: DataFrame, model_folder: str) -> None:
-    """Fit a logistic regression to the orders whose outcome is known and save it in the new ``model_folder``.
+def fit_late_model(run: Run, history: DataFrame) -> None:
+    """Fit the model to the orders whose outcome is known and store it.
 
-    Orders that look alike are counted first and enter as one weighted row, so the optimiser's many passes
-    run over the distinct cases and only one pass over the orders.
+    Three quarters of them give the parameters, and the rest decide between the full model and the days alone. Orders
+    that look alike enter as one weighted row, so the optimiser's passes run over distinct cases only.
     """
-    known = history.where("is_late IS NOT NULL")
-    cases = known.groupBy(*FEATURES, "is_late").agg(F.expr("double(count(*)) AS weight"))
-    # Half an order of each outcome (the Jeffreys prior) keeps the fit defined when history has only one, or none.
-    prior = history.sparkSession.sql("SELECT explode(array(true, false)) AS is_late, 0.5D AS weight")
-    training = union_all([checkpoint(cases), prior]).selectExpr("*", "double(is_late) AS label")
-    regression = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=50, tol=1e-4)
-    regression.fit(_vectorised(training)).save(model_folder)
-
-
-def score_orders(orders: DataFrame, model_folder: str) -> DataFrame:
-    """Add ``late_probability`` from the saved model to the result of :func:`with_outcome`."""
-    scored = LogisticRegressionModel.load(model_folder).transform(_vectorised(orders))
-    return scored.select(*orders.columns, vector_to_array("probability")[1].alias("late_probability"))
+    known = history.where("is_late IS NOT NULL").withColumn("held_out", F.expr("pmod(xxhash64(order_id), 4) = 0"))
+    alike = known.groupBy("time_allowed", *CATEGORIES, "held_out", F.expr("double(is_late) AS label"))
+    cases, counts = checkpoint_and_measure(
+        alike.agg(F.expr("double(count(*)) AS weight")),
+        late="coalesce(sum(IF(held_out, 0, weight * label)), 0)",
+        timely="coalesce(sum(IF(held_out, 0, weight * (1 - label))), 0)",
+        rarer_held="least(sum(IF(held_out, weight * label, 0)), sum(IF(held_out, weight * (1 - label), 0)))",
+    )
+    late_rate = (counts["late"] + 0.5) / (counts["late"] + counts["timely"] + 1)
+    run.replace(LATE_EFFECTS, _effects(cases.where("NOT held_out"), late_rate))
+
+    # Without evidence of more, all that is assumed is that less time means more risk.
+    model = [0.0, -1.0]
+    if counts["late"] and counts["timely"]:
+        cases = checkpoint(_with_effects(cases, run.written(LATE_EFFECTS)))
+        fits = (partial(_fit, cases.where("NOT held_out"), features) for features in (FEATURES[:1], FEATURES))
+        simple, full = concurrently(history.sparkSession, *fits)
+        model = simple if simple[1] < -1e-3 else model
+        if counts["rarer_held"]:
+            gain = _area_under_curve(cases.where("held_out"), full) - _area_under_curve(cases.where("held_out"), model)
+            # This margin is the most that the standard error of an area under the curve can be.
+            model = full if gain > 0.5 / counts["rarer_held"] ** 0.5 else model
+    row = history.sparkSession.range(1).select(F.lit(model[0]).alias("intercept"), F.lit(model[1:]).alias("weights"))
+    run.count(run.replace(LATE_WEIGHTS, row))
+
+
+def score_orders(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Add ``late_probability`` from the stored model to the result of :func:`with_outcome`."""
+    intercept, weights = warehouse.read(LATE_WEIGHTS).first()
+    odds = _log_odds([intercept, *weights])
+    # Extreme odds grow only logarithmically, or different orders would round to the same probability.
+    tamed = F.when(F.abs(odds) > 10, F.signum(odds) * (10 + F.log1p(F.abs(odds) - 10))).otherwise(odds)
+    scored = _with_effects(orders, warehouse.read(LATE_EFFECTS))
+    return scored.select(*orders.columns, (1 / (1 + F.exp(-tamed))).alias("late_probability"))
 
 
 def predict_late_shipments(spark: SparkSession, source_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
@@ -63,10 +97,40 @@ def predict_late_shipments(spark: SparkSession, source_dir: str, cutoff: date =
     columns = ("order_id", "order_date", "required_date", "shipped_date", "ship_via", "ship_country")
     orders = with_outcome(Sources(spark, source_dir).newest("src_orders", *columns))
     is_past = F.to_date("order_date") < date_literal(cutoff)
-    model_folder = work_folder(spark)
-    fit_late_model(orders.where(is_past), model_folder)
-    return score_orders(orders.where(~is_past), model_folder).select("order_id", "is_late", "late_probability")
+    warehouse = Warehouse.scratch(spark)
+    with warehouse.run("fit_late_shipments") as run:
+        fit_late_model(run, orders.where(is_past))
+    return score_orders(warehouse, orders.where(~is_past)).select("order_id", "is_late", "late_probability")
+
+
+def _effects(cases: DataFrame, late_rate: float) -> DataFrame:
+    values = cases.unpivot(["label", "weight"], list(CATEGORIES), "category", "value").groupBy("category", "value")
+    late = F.expr("sum(weight * label)") / late_rate + SMOOTHING
+    timely = F.expr("sum(weight * (1 - label))") / (1 - late_rate) + SMOOTHING
+    return values.agg(F.log(late / timely).alias("effect"))
+
+
+def _with_effects(orders: DataFrame, effects: DataFrame) -> DataFrame:
+    """A value that was never seen has no effect."""
+    for name in CATEGORIES:
+        own = effects.where(F.col("category") == name).selectExpr(f"value AS {name}", f"effect AS {name}_effect")
+        orders = lookup(orders, own, [name])
+    return orders.fillna(0.0, FEATURES[1:])
+
+
+def _fit(cases: DataFrame, features: Sequence[str]) -> list[float]:
+    """The intercept, then a weight per feature."""
+    regression = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=MAX_ITERATIONS, tol=1e-4)
+    fitted = regression.fit(cases.withColumn("features", array_to_vector(F.array(*features))))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError("The late-shipment model did not converge.")
+    return [fitted.intercept, *map(float, fitted.coefficients.toArray())]
+
+
+def _log_odds(model: Sequence[float]) -> Column:
+    return sum((F.col(name) * weight for name, weight in zip(FEATURES, model[1:])), F.lit(model[0]))
 
 
-def _vectorised(orders: DataFrame) -> DataFrame:
-    return FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(FEATURES), outputCol="features").transform(orders)
+def _area_under_curve(cases: DataFrame, model: Sequence[float]) -> float:
+    evaluator = BinaryClassificationEvaluator(weightCol="weight", numBins=0)
+    return evaluator.evaluate(cases.withColumn("rawPrediction", _log_odds(model)))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
+
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import total
+from starmart.operators.keys import number_in_order
 from starmart.plans.staging import newest_sales
 from starmart.session import checkpoint_and_measure
 from starmart.sources.snapshots import Sources
@@ -17,8 +19,14 @@ from starmart.storage.warehouse import Run, Warehouse
 
 SEGMENTS = 5
 
+# The fit ends when at most this share of the customers is nearer to another segment's mean than to their own.
+MAX_MOVING = 0.01
+
+Centre = tuple[float, ...]
+
 # All three measures have long tails, so customers are compared on a logarithmic scale.
 COORDINATES = ("log1p(recency_days)", "log1p(order_count)", "log1p(greatest(double(net_amount), 0))")
+_MEAN = f"array({', '.join(f'avg(point[{axis}])' for axis in range(len(COORDINATES)))})"
 
 # One row per segment. Each array has one element per coordinate; the scaling is the same in every row.
 SEGMENT_MODEL = Table(
@@ -41,7 +49,11 @@ def customer_profiles(sales: DataFrame) -> DataFrame:
 
 
 def fit_segments(run: Run, profiles: DataFrame, segments: int = SEGMENTS) -> None:
-    """Standardise the profiles, cluster them with k-means and store the scaling and the centres."""
+    """Standardise the profiles, cluster them with k-means and store the scaling and the centres.
+
+    The first centres are the means of equally large bands by amount. No step makes the segments looser, so they end
+    at least as tight as those bands. The steps go on until next to nobody would change segment, however many it takes.
+    """
     count, means, deviations = profiles.selectExpr(
         "count(*)",
         f"array({', '.join(f'avg({value})' for value in COORDINATES)})",
@@ -50,13 +62,14 @@ def fit_segments(run: Run, profiles: DataFrame, segments: int = SEGMENTS) -> Non
     if not count:
         run.truncate(SEGMENT_MODEL)
         return
-    # Each seeding step finds at least one new point, so every segment gets its own if there are enough.
-    k_means = KMeans(k=segments, initSteps=segments, maxIter=50, tol=0.005, seed=1)
-    points = profiles.select(array_to_vector(_point(means, deviations)).alias("features"))
-    centres = k_means.fit(points).clusterCenters()
+    placed = profiles.select("net_amount", "customer_id", _point(means, deviations).alias("point"))
+    points = number_in_order(placed, "rank", ["net_amount", "customer_id"])
+    band_ends = accumulate(count // segments + (band < count % segments) for band in range(segments))
+    bands = points.groupBy(sum((F.col("rank") > end).cast("int") for end in band_ends)).agg(F.expr(f"{_MEAN} AS mean"))
+    centres = _settle(points, _by_amount(band.mean for band in bands.collect()), segments, count * MAX_MOVING)
     model = [
         {"segment": segment, "centre": centre, "means": means, "deviations": deviations}
-        for segment, centre in enumerate(sorted((centre.tolist() for centre in centres), key=lambda c: c[::-1]))
+        for segment, centre in enumerate(centres)
     ]
     run.count(run.replace(SEGMENT_MODEL, profiles.sparkSession.createDataFrame(pa.Table.from_pylist(model))))
 
@@ -66,13 +79,9 @@ def assign_segments(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
     model = warehouse.read(SEGMENT_MODEL).collect()
     if not model:
         return profiles.withColumn("segment", F.lit(None).cast("int"))
-    distances = [
-        " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(row.centre))
-        for row in sorted(model)
-    ]
     placed = profiles.withColumn("point", _point(model[0].means, model[0].deviations))
-    measured = placed.selectExpr(*profiles.columns, f"array({', '.join(distances)}) AS distances")
-    return measured.selectExpr(*profiles.columns, "int(array_position(distances, array_min(distances))) - 1 AS segment")
+    nearest = _nearest([row.centre for row in sorted(model)])
+    return placed.selectExpr(*profiles.columns, f"{nearest}.segment AS segment")
 
 
 def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,3 +96,37 @@ def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def _point(means: list[float], deviations: list[float]) -> Column:
     scaling = zip(COORDINATES, means, deviations, strict=True)
     return F.array(*((F.expr(value) - mean) / spread if spread else F.lit(0.0) for value, mean, spread in scaling))
+
+
+def _settle(points: DataFrame, centres: list[Centre], segments: int, max_moving: float) -> list[Centre]:
+    """Lloyd's steps, each one aggregate. While segments are missing, the point farthest from its centre starts one."""
+    previous = None
+    while True:
+        assigned = points.selectExpr(
+            "point", f"inline(array({_nearest(centres)}))", f"{_nearest(previous or centres)}.segment AS before"
+        )
+        groups = assigned.groupBy("segment").agg(
+            F.expr(f"{_MEAN} AS mean"),
+            F.expr("count_if(segment <> before) AS moved"),
+            F.expr("IF(min(point) < max(point), max(struct(distance, point)), NULL) AS farthest"),
+        )
+        found = sorted(groups.collect())
+        if previous and sum(group.moved for group in found) <= max_moving:
+            return previous
+        means = [tuple(group.mean) for group in found]
+        outliers = [group.farthest for group in found if group.farthest and len(found) < segments]
+        following = _by_amount([*means, max(outliers).point] if outliers else means)
+        # Moves can be counted only while every segment keeps its number.
+        previous = centres if following == means and len(means) == len(centres) else None
+        centres = following
+
+
+def _by_amount(centres: Iterable[Sequence[float]]) -> list[Centre]:
+    return sorted(set(map(tuple, centres)), key=lambda centre: centre[::-1])
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> str:
+    """SQL for the squared ``distance`` from ``point`` to the nearest centre, and that centre's ``segment``."""
+    distances = (" + ".join(f"pow(point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(each)) for each in centres)
+    options = (f"struct({distance} AS distance, {segment} AS segment)" for segment, distance in enumerate(distances))
+    return f"array_min(array({', '.join(options)}))"

@@ -10,9 +10,9 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
-from starmart.analytics.estimates import approx_active_customers, approx_order_value_percentiles
+from starmart.analytics.estimates import amount_percentiles, approx_active_customers, approx_order_value_percentiles
 from starmart.analytics.late_shipments import predict_late_shipments
 from starmart.analytics.products import linear_forecast
 from starmart.analytics.segments import assign_segments, fit_segments, segment_customers
@@ -47,14 +47,35 @@ def test_percentiles_are_order_values_near_the_right_rank(spark: SparkSession, f
             assert bisect_left(values, value) + 1 - slack <= share * len(values) <= bisect_right(values, value) + slack
 
 
+@pytest.mark.parametrize(("base", "count"), [("1009999999999998.99", 1), ("100000000000000000000.01", 1000)])
+def test_percentiles_of_amounts_that_doubles_cannot_tell_apart(spark: SparkSession, base: str, count: int) -> None:
+    values = [Decimal(base) + Decimal(cents) / 100 for cents in range(count)]
+    rows = frame(spark, "year INT, value DECIMAL(38,2)", [(2024, value) for value in values])
+    _, _, *found = amount_percentiles(rows, ["year"], {"p50": 0.5, "p99": 0.99}).first()
+    ranks = [values.index(value) + 1 for value in found]
+    assert ranks == pytest.approx([0.5 * count, 0.99 * count], abs=1 + count / 200)
+
+
 def spread(points: np.ndarray, groups: np.ndarray) -> float:
     return sum(((points[groups == g] - points[groups == g].mean(axis=0)) ** 2).sum() for g in set(groups))
 
 
 def test_segments_are_tighter_than_bands_by_amount(spark: SparkSession, folder: str) -> None:
-    rows = sorted(segment_customers(spark, folder).collect(), key=lambda row: (row.net_amount, row.customer_id))
+    rows = segment_customers(spark, folder).collect()
     assert_same_rows((row[:-1] for row in rows), run_spec("customer_profiles", folder)[1])
+    check_segments(rows)
+
 
+def test_segments_are_no_looser_than_bands_that_are_already_best(warehouse: Warehouse) -> None:
+    rows = [(f"{n:04}", 0, 1, Decimal(f"{np.exp(3 + 6 * n / 1000):.2f}")) for n in range(1000)]
+    profiles = frame(warehouse.spark, PROFILE, rows)
+    with warehouse.run("fit") as run:
+        fit_segments(run, profiles)
+    check_segments(assign_segments(warehouse, profiles).collect())
+
+
+def check_segments(customers: list[Row]) -> None:
+    rows = sorted(customers, key=lambda row: (row.net_amount, row.customer_id))
     points = np.log1p(np.array([row[1:4] for row in rows], dtype=float).clip(min=0))
     points = (points - points.mean(axis=0)) / np.where(points.std(axis=0) > 0, points.std(axis=0), 1)
     segments = np.array([row.segment for row in rows])
@@ -90,6 +111,20 @@ def test_the_late_model_beats_days_allowed_on_held_out_orders(spark: SparkSessio
     assert area_under_curve(orders.late_probability, orders.is_late) > area_under_curve(-allowed, orders.is_late)
 
 
+def test_long_terms_and_many_countries_rank_no_worse_than_days_allowed(spark: SparkSession, tmp_path: Path) -> None:
+    random = np.random.default_rng(1)
+    allowed, delays = random.integers(100, 160, 4000).tolist(), random.integers(115, 145, 4000).tolist()
+    placed = [datetime(2024, 1, 1) + timedelta(number % 360) for number in range(4000)]
+    orders = [
+        {"order_id": n, "order_date": day, "ship_country": f"land {n % 1500}", "snapshot_date": date(2025, 12, 31)}
+        | {"required_date": day + timedelta(allowed[n]), "shipped_date": day + timedelta(delays[n])}
+        for n, day in enumerate(placed)
+    ]
+    scored = predict_late_shipments(spark, write_sources(tmp_path, src_orders=orders)).toPandas()
+    by_days = area_under_curve(-scored.order_id.map(allowed.__getitem__), scored.is_late)
+    assert area_under_curve(scored.late_probability, scored.is_late) >= by_days > 0.9
+
+
 @pytest.mark.parametrize("past_delays", [[], [1, 2], [20, 30], [1, 30, None]])
 def test_every_new_order_is_scored_without_its_outcome(spark: SparkSession, tmp_path: Path, past_delays: list) -> None:
     def order(order_id: int, placed: datetime | None, delay: int | None) -> dict:
