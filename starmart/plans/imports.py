@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -11,8 +12,7 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.joins import lookup
 from starmart.operators.relational import first_per_group
-from starmart.session import work_folder
-from starmart.sources.csv_files import read_csv_folder, restore_csv_folder
+from starmart.sources.csv_files import read_archived_csv
 from starmart.sources.snapshots import Sources
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Job, Run, Warehouse
@@ -28,15 +28,18 @@ CRM_PRODUCTS = Table(
 )
 ERP_CATEGORIES = Table("landing", "erp_categories", f"{_CATEGORY_TEXT}, maintenance BOOLEAN", reject_columns=_BAD_LINE)
 
+# Reads a set of CSV files with the given schema, for example ``partial(read_csv_folder, spark, folder)``.
+CsvReader = Callable[[StructType], DataFrame]
 
-def import_products(run: Run, folder: str) -> None:
-    """Append the product files in ``folder``, setting bad lines aside."""
-    run.count(run.append(CRM_PRODUCTS, read_csv_folder(run.warehouse.spark, folder, CRM_PRODUCTS.schema)))
 
+def import_products(run: Run, read: CsvReader) -> None:
+    """Append the records of the product files, setting bad lines aside."""
+    run.count(run.append(CRM_PRODUCTS, read(CRM_PRODUCTS.schema)))
 
-def import_categories(run: Run, folder: str) -> None:
-    """Append the category files in ``folder``. A maintenance flag other than Yes or No becomes null."""
-    records = read_csv_folder(run.warehouse.spark, folder, StructType.fromDDL(f"{_CATEGORY_TEXT}, maintenance STRING"))
+
+def import_categories(run: Run, read: CsvReader) -> None:
+    """Append the records of the category files. A maintenance flag other than Yes or No becomes null."""
+    records = read(StructType.fromDDL(f"{_CATEGORY_TEXT}, maintenance STRING"))
     flag = F.expr("CASE lower(trim(maintenance)) WHEN 'yes' THEN true WHEN 'no' THEN false END")
     run.count(run.append(ERP_CATEGORIES, records.withColumn("maintenance", flag)))
 
@@ -50,9 +53,7 @@ def import_archive(warehouse: Warehouse, lines: DataFrame, *tables: Table) -> No
 
     def restore_and_import(run: Run, table: Table) -> None:
         subfolder, import_files = _IMPORTS[table]
-        folder = work_folder(warehouse.spark)
-        restore_csv_folder(lines.where(F.col("file_name").startswith(subfolder)), ",".join(table.schema.names), folder)
-        import_files(run, folder)
+        import_files(run, partial(read_archived_csv, lines.where(F.col("file_name").startswith(subfolder))))
 
     today = date.today()
     warehouse.run_jobs(Job(f"import_{table.name}", today, partial(restore_and_import, table=table)) for table in tables)

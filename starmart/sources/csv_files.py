@@ -7,64 +7,88 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from starmart.operators.constraints import first_broken
+from starmart.operators.joins import lookup
+from starmart.operators.relational import union_all
+from starmart.session import checkpoint, work_folder, write_and_reread
 
 LINES_PER_FILE = 250_000
 
-# A line with more fields than this fails the whole read instead of being rejected, so the limit is set far out.
-MAX_FIELDS = 2**20
+# A field is quoted, or runs to the next comma. Nothing backtracks, so a line of any length is judged in one pass.
+_FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_OPTIONS = {
+    "escape": '"',
+    "dateFormat": "yyyy-MM-dd",
+    "enableDateTimeParsingFallback": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
 
 def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Every record of the CSV files under ``folder``, typed by position. Blank lines are no records.
+    """Every record of the headed CSV files under ``folder``, typed by position. Empty lines are no records.
 
-    Empty fields are null and text keeps its spaces. A record with the wrong number of fields, or with a
-    value that is not of its type, has a ``reason``, its ``line_text`` and its ``source_file``. Spark checks
-    only the columns that a query uses, so store the whole result before selecting from it.
+    Empty fields are null and text keeps its spaces. A record with the wrong number of fields, or with a value that
+    is not of its type, has a ``reason``, its exact ``line_text`` and its ``source_file``. Fields are counted before
+    the parser sees a line, so no line can be too wide for it.
     """
-    records = (
-        spark.read.schema(StructType([*schema, StructField("line_text", StringType())]))
-        .option("enableDateTimeParsingFallback", False)
-        .csv(
-            folder,
-            header=True,
-            escape='"',
-            dateFormat="yyyy-MM-dd",
-            columnNameOfCorruptRecord="line_text",
-            maxColumns=MAX_FIELDS,
-            recursiveFileLookup=True,
-        )
-    )
-    rules = {"malformed": "line_text IS NULL"}
+    has_all_fields = F.col("value").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+    fields = F.from_csv("value", StructType([*schema, StructField("unparsed", StringType())]).simpleString(), _OPTIONS)
+    # Expanding an array makes Spark parse a line once, rather than once per field.
+    parsed = F.inline(F.array(F.when(has_all_fields, fields)))
+    records = _lines_below_headers(spark, folder).select("*", has_all_fields.alias("has_all_fields"), parsed)
+    rules = {"field_count": "has_all_fields", "malformed": "unparsed IS NULL"}
     for name in (column.name for column in schema if isinstance(column.dataType, DateType)):
         rules[f"{name}_out_of_range"] = f"{name} IS NULL OR year({name}) BETWEEN 1 AND 9999"
     return records.withColumn("reason", first_broken(rules)).selectExpr(
         *schema.names,
         "reason",
-        f"IF(reason IS NULL, NULL, coalesce(line_text, to_csv(struct({', '.join(schema.names)})))) AS line_text",
-        "IF(reason IS NULL, NULL, _metadata.file_path) AS source_file",
+        "IF(reason IS NULL, NULL, value) AS line_text",
+        "IF(reason IS NULL, NULL, file_path) AS source_file",
     )
 
 
-def restore_csv_folder(lines: DataFrame, header: str, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Write files that were archived line by line (``file_name``, ``line_no``, ``line_text``) to a new folder.
+def read_archived_csv(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Restore files that were archived line by line, and read them. Rejects get their archived file's name.
 
-    A long file is restored in pieces, so that no task writes more than ``lines_per_file`` lines of it. Every
-    piece starts with ``header``, which takes the place of the file's first line. A line of nothing but white space
-    is put in quotes, so that it is read as a record and accounted for.
+    A line that holds a line break cannot be restored as one record, and is rejected.
     """
     first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    text = F.col("line_text")
-    records = lines.join(first_lines, ["file_name", "line_no"], "left_anti").select(
-        F.expr(f"concat(md5(file_name), '-', line_no DIV {lines_per_file}) AS piece"),
-        "line_no",
-        F.when(text.rlike(r"\A[\x00- ]+\z"), F.format_string('"%s"', text)).otherwise(text).alias("line_text"),
-    )
-    headers = records.select("piece").distinct().withColumn("line_text", F.lit(header))
+    records = lines.join(first_lines, ["file_name", "line_no"], "left_anti")
+    is_broken, folder = F.col("line_text").rlike(r"[\r\n]"), work_folder(lines.sparkSession)
+    restore_csv_folder(records.where(~is_broken), ",".join(schema.names), folder)
+    read = read_csv_folder(lines.sparkSession, folder, schema)
+
+    names = lines.select("file_name").distinct().withColumn("digest", F.md5("file_name"))
+    rejects = read.where("reason IS NOT NULL").withColumn("digest", F.regexp_extract("source_file", r"piece=(\w+)-", 1))
+    broken = records.where(is_broken).withColumn("reason", F.lit("line_break"))
+    named = union_all([lookup(rejects, names, ["digest"]), broken])
+    return union_all([read.where("reason IS NULL"), named.selectExpr("reason", "line_text", "file_name source_file")])
+
+
+def restore_csv_folder(records: DataFrame, header: str, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
+    """Write archived records (``file_name``, ``line_no``, ``line_text``) to a new folder of files.
+
+    A long file is restored in pieces, so that no task writes more than ``lines_per_file`` lines of it. Every
+    piece starts with ``header``.
+    """
+    piece = f"concat(md5(file_name), '-', line_no DIV {lines_per_file}) AS piece"
+    pieces = records.selectExpr(piece, "line_no", "line_text")
+    headers = pieces.select("piece").distinct().withColumn("line_text", F.lit(header))
     (
-        records.unionByName(headers, allowMissingColumns=True)
+        pieces.unionByName(headers, allowMissingColumns=True)
         .repartition("piece")
         .sortWithinPartitions("piece", F.asc_nulls_first("line_no"))
         .select("piece", "line_text")
         .write.partitionBy("piece")
         .text(folder)
     )
+
+
+def _lines_below_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty lines of all files but their first, with ``file_path``. A checkpoint fixes their positions."""
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    place = F.monotonically_increasing_id().alias("place")
+    lines = checkpoint(text.select("value", "_metadata.file_path", "_metadata.file_block_start", place))
+    firsts = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min("place").alias("place"))
+    # As a stored table its size is known, so Spark broadcasts it if it is small instead of shuffling the lines.
+    headers = write_and_reread(firsts.select("place"))
+    return lines.join(headers, "place", "left_anti").where("value <> ''").select("value", "file_path")
