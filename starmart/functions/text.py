@@ -38,3 +38,8 @@ def concat_text(*parts: Column | str) -> Column:
 
 def _any_case(column: Column | str) -> Column:
     return F.collate(column, "UTF8_LCASE")
+
+
+def quoted(text: str) -> str:
+    """``text`` as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

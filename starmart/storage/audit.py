@@ -6,13 +6,15 @@ import json
 import logging
 import socket
 import threading
-from dataclasses import asdict, dataclass, field, replace
-from datetime import UTC, datetime
+from dataclasses import asdict, replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators.relational import no_rows
 from starmart.storage.files import Files
+from starmart.storage.summary import Batch, Outcome, RunRecord, Summary
 from starmart.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -21,95 +23,180 @@ AUDIT = Table(
     "metadata",
     "etl_execution",
     """run_id BIGINT, job STRING, etl_load TIMESTAMP_NTZ, user_name STRING, machine_name STRING,
-    started_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ, stream_batch BIGINT, row_count BIGINT,
-    new_rows BIGINT, modified_rows BIGINT, rejected_rows BIGINT, emptied ARRAY<STRING>, written ARRAY<STRING>""",
+    started_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ, sequence BIGINT, stream_batch BIGINT, row_count BIGINT,
+    new_rows BIGINT, modified_rows BIGINT, rejected_rows BIGINT, emptied ARRAY<STRING>, written ARRAY<STRING>,
+    partitions ARRAY<STRING>, merged ARRAY<BIGINT>, undone ARRAY<STRING>""",
 )
 
+# The trail is compacted whenever this many runs have files of their own.
+MAX_LOOSE_RUNS = 200
 
-@dataclass
-class RunRecord:
-    """One row of the audit table. ``emptied`` and ``written`` name tables; wall-clock times are UTC."""
-
-    run_id: int
-    job: str
-    etl_load: datetime
-    user_name: str
-    machine_name: str
-    started_at: datetime
-    finished_at: datetime | None = None
-    stream_batch: int | None = None
-    row_count: int | None = None
-    new_rows: int | None = None
-    modified_rows: int | None = None
-    rejected_rows: int | None = None
-    emptied: list[str] = field(default_factory=list)
-    written: list[str] = field(default_factory=list)
+# The endings of the folders for finished jobs, for finished manual changes and for runs that have started.
+_JOBS, _MANUAL, _STARTED = "", "_manual", "_started"
 
 
 class AuditTrail:
-    """The audit table in ``folder``: one small JSON file per run, since a row must appear atomically.
+    """The audit table at ``root``. A new run gets a small JSON file of its own, since a row must appear atomically.
+
+    A run's row is first written to a folder of started runs, and again with its counts when it finishes. Manual
+    changes, such as inserts by hand and compactions, are recorded alike, but apart and with negative ids. A warehouse
+    has one writer at a time; a second one fails when it tries to take a run id that is in use.
 
-    A run's row is first written to a folder of started runs, and again with its counts when it finishes. The trail
-    grows with the number of runs, not of rows, so it is read once and then kept in memory. A warehouse has one
-    writer at a time; a second one fails when it tries to take a run id that is in use.
+    Compaction moves all rows into the few files of a new *generation* and stores their :class:`Summary`. Opening the
+    trail reads only that and the runs since.
     """
 
-    def __init__(self, spark: SparkSession, files: Files, folder: str) -> None:
-        self._spark = spark
-        self._files = files
-        self._finished_folder = folder
-        self._started_folder = f"{folder}_started"
-        self._lock = threading.Lock()
-
-        folders = [path for path in (self._started_folder, self._finished_folder) if files.exists(path)]
-        stored = self._read(folders).collect() if folders else []
-        self._finished = {row.run_id: RunRecord(**row.asDict()) for row in stored if row.finished_at}
-        self._last_id = max((row.run_id for row in stored), default=0)
+    def __init__(self, spark: SparkSession, files: Files, root: str) -> None:
+        self._spark, self._files, self._root = spark, files, root
+        self._lock = threading.RLock()
+        self._generation = self._newest_generation()
+        self._summary, self._id_range = Summary(), (0, 0)
+        if self._generation:
+            stored = json.loads(files.read(self._summary_file(self._generation)))
+            self._summary, self._id_range = Summary.from_values(**stored["summary"]), stored["id_range"]
+
+        paths = (self._file(kind, run_id) for kind in (_JOBS, _MANUAL) for run_id in self._loose_ids(kind))
+        finished = [RunRecord.from_json(files.read(path)) for path in paths]
+        for record in sorted(finished, key=lambda record: (record.sequence or 0, record.run_id)):
+            self._summary.add(record)
         # A process that died while starting a run can leave an empty file, which still takes the id.
-        while files.exists(_file(self._started_folder, self._last_id + 1)):
-            self._last_id += 1
+        self._loose = set(self._loose_ids(_STARTED))
+        self._unfinished = self._loose - {record.run_id for record in finished}
+        self._under_way: dict[int, str] = {}
+
+    @property
+    def folder(self) -> str:
+        """The folder that now holds the rows of all finished jobs."""
+        return self._folder(_JOBS)
 
     def table(self) -> DataFrame:
-        """One stored row per run. That of an unfinished run has no counts and no ``finished_at``."""
-        unfinished = (run_id for run_id in range(1, self._last_id + 1) if run_id not in self._finished)
-        paths = [_file(self._started_folder, run_id) for run_id in unfinished]
-        if self._finished:
-            paths.append(self._finished_folder)
-        return self._read(paths) if paths else no_rows(self._spark, AUDIT.schema)
-
-    def open(self, job: str, etl_load: datetime | None, stream_batch: int | None = None) -> RunRecord:
+        """One stored row per job run. That of an unfinished run has no counts and no ``finished_at``."""
+        return self._rows(_JOBS)
+
+    def manual_changes(self) -> DataFrame:
+        """The same for the changes that were made outside any job."""
+        return self._rows(_MANUAL)
+
+    def batches(self, table: Table) -> list[Batch]:
+        """The batches that make up a table, in the order in which they were written."""
+        with self._lock:
+            return self._summary.batches.get(table.full_name, [])
+
+    def filled_tables(self) -> list[str]:
+        """The full names of the tables that have batches."""
+        with self._lock:
+            return [name for name, batches in self._summary.batches.items() if batches]
+
+    def outcomes(self, job: str) -> dict[date, Outcome]:
+        """The load days for which a job has finished."""
+        with self._lock:
+            return {date.fromisoformat(day): outcome for day, outcome in self._summary.outcomes.get(job, {}).items()}
+
+    def latest(self, job: str, day: date | None = None) -> Outcome | None:
+        """A job's outcome for ``day``, by default for the day of its last finished run."""
+        with self._lock:
+            days = self._summary.outcomes.get(job, {})
+            return days.get(day.isoformat()) if day else next(reversed(days.values()), None)
+
+    def emptied_since(self, table: Table, outcome: Outcome) -> bool:
+        """Whether rows of the table were retired after that outcome."""
+        return self._summary.emptied.get(table.full_name, 0) > outcome.sequence
+
+    def open(
+        self, job: str, etl_load: datetime | None, stream_batch: int | None = None, manual: bool = False
+    ) -> RunRecord:
         """Store a row without counts under the next run id. ``etl_load`` defaults to now."""
         now, user, machine = _now(), self._spark.sparkContext.sparkUser(), socket.gethostname()
         with self._lock:
-            record = RunRecord(self._last_id + 1, job, etl_load or now, user, machine, now, stream_batch=stream_batch)
-            self._files.create(_file(self._started_folder, record.run_id), _as_json(record))
-            self._last_id = record.run_id
+            self._require_current()
+            if len(self._loose) - len(self._under_way) >= MAX_LOOSE_RUNS:
+                self.compact()
+            lowest, highest = self._ids_in_use()
+            run_id = lowest - 1 if manual else highest + 1
+            record = RunRecord(run_id, job, etl_load or now, user, machine, now, stream_batch=stream_batch)
+            self._files.create(self._file(_STARTED, run_id), record.to_json())
+            self._loose.add(run_id)
+            self._unfinished.add(run_id)
+            self._under_way[run_id] = record.to_json()
         return record
 
     def finish(self, record: RunRecord) -> None:
         """Store the run's counts and outputs, which makes everything it wrote visible at once."""
-        finished = replace(record, finished_at=_now(), row_count=record.row_count or 0)
-        self._files.create_atomically(_file(self._finished_folder, finished.run_id), _as_json(finished))
         with self._lock:
-            self._finished[finished.run_id] = finished
-        logger.info("Run %d, %s for %s: %d rows", record.run_id, record.job, record.etl_load.date(), finished.row_count)
-
-    def finished_runs(self, job: str | None = None) -> list[RunRecord]:
-        """The finished runs of one job or of all, oldest first."""
+            rows, sequence = record.row_count or 0, self._summary.sequence + 1
+            finished = replace(record, finished_at=_now(), sequence=sequence, row_count=rows)
+            self._files.create_atomically(self._file(_kind_of(record.run_id), record.run_id), finished.to_json())
+            self._summary.add(finished)
+            self._unfinished.remove(record.run_id)
+            del self._under_way[record.run_id]
+        logger.info("Run %d, %s for %s: %d rows", record.run_id, record.job, record.etl_load.date(), rows)
+
+    def compact(self) -> None:
+        """Start a new generation. It counts only once its summary is stored, so stopping half-way does no harm."""
         with self._lock:
-            return [record for _, record in sorted(self._finished.items()) if job in (None, record.job)]
+            self._require_current()
+            if self._loose != set(self._loose_ids(_STARTED)):
+                raise RuntimeError("Another writer has started runs. Open the warehouse again.")
+            generation = max(self._generations(), default=0) + 1
+            for kind in (_JOBS, _MANUAL):
+                settled = self._rows(kind).where(~F.col("run_id").isin(*self._under_way))
+                writer = settled.hint("rebalance").write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+                writer.json(self._folder(kind, generation))
+            for run_id, row in self._under_way.items():
+                self._files.create(self._file(_STARTED, run_id, generation), row)
+            stored = {"summary": asdict(self._summary), "id_range": self._ids_in_use()}
+            self._files.create_atomically(self._summary_file(generation), json.dumps(stored))
+            self._files.note_made(self._generation_folder(generation))
+            self._generation, self._id_range = generation, stored["id_range"]
+            self._loose, self._unfinished = set(self._under_way), set(self._under_way)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of earlier generations."""
+        first = [self._folder(kind, 0) for kind in (_JOBS, _MANUAL, _STARTED)] if self._generation else []
+        later = [self._generation_folder(number) for number in self._generations() if number < self._generation]
+        return [*filter(self._files.exists, first), *later]
+
+    def _rows(self, kind: str) -> DataFrame:
+        with self._lock:
+            paths = [self._file(_STARTED, run_id) for run_id in self._unfinished if _kind_of(run_id) == kind]
+            paths += filter(self._files.exists, [self._folder(kind)])
+            reader = self._spark.read.schema(AUDIT.schema)
+            return reader.json(paths, mode="FAILFAST") if paths else no_rows(self._spark, AUDIT.schema)
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self._spark.read.schema(AUDIT.schema).json(paths, mode="FAILFAST")
+    def _require_current(self) -> None:
+        if self._newest_generation() != self._generation:
+            raise RuntimeError("Another writer has compacted the audit trail. Open the warehouse again.")
 
+    def _ids_in_use(self) -> tuple[int, int]:
+        return min(*self._id_range, *self._loose), max(*self._id_range, *self._loose)
 
-def _file(folder: str, run_id: int) -> str:
-    return f"{folder}/run-{run_id:010}.json"
+    def _loose_ids(self, kind: str) -> list[int]:
+        names = (name for name in self._files.names(self._folder(kind)) if name.startswith("run-"))
+        return [int(name.removeprefix("run-").removesuffix(".json")) for name in names]
 
+    def _generations(self) -> list[int]:
+        return sorted(map(int, self._files.names(f"{self._root}_compacted")), reverse=True)
 
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+    def _newest_generation(self) -> int:
+        return next((number for number in self._generations() if self._files.exists(self._summary_file(number))), 0)
+
+    def _generation_folder(self, generation: int) -> str:
+        return f"{self._root}_compacted/{generation}"
+
+    def _summary_file(self, generation: int) -> str:
+        return f"{self._generation_folder(generation)}/summary.json"
 
+    def _folder(self, kind: str, generation: int | None = None) -> str:
+        generation = self._generation if generation is None else generation
+        return (f"{self._generation_folder(generation)}/runs" if generation else self._root) + kind
 
-def _as_json(record: RunRecord) -> str:
-    return json.dumps(asdict(record), default=datetime.isoformat) + "\n"
+    def _file(self, kind: str, run_id: int, generation: int | None = None) -> str:
+        return f"{self._folder(kind, generation)}/run-{run_id:010}.json"
+
+
+def _kind_of(run_id: int) -> str:
+    return _JOBS if run_id > 0 else _MANUAL
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,7 @@ class Files:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._made: set[str] = set()
 
     def absolute(self, path: str) -> str:
         """``path`` with its scheme and without relative parts."""
@@ -20,10 +23,25 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of all files under ``path``."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def read(self, path: str) -> str:
+        """The text of a small file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def names(self, path: str) -> list[str]:
+        """The names of the files and folders in ``path``; none if it does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._entries(path))
+
     def subfolders(self, path: str) -> list[str]:
         """The names of the folders in ``path``; none if it does not exist."""
-        entries = self._system.listStatus(self._path(path)) if self.exists(path) else []
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(entry.getPath().getName() for entry in self._entries(path) if entry.isDirectory())
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents where they are absent."""
@@ -36,6 +54,7 @@ class Files:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
+        self._made.add(path)
 
     def create_atomically(self, path: str, text: str) -> None:
         """Write a small new file that appears whole or not at all, by renaming a hidden draft."""
@@ -44,3 +63,18 @@ class Files:
         self.create(draft, text)
         if not self._system.rename(self._path(draft), self._path(path)):
             raise OSError(f"Could not rename {draft} to {path}.")
+        self._made.remove(draft)
+        self._made.add(path)
+
+    def note_made(self, path: str) -> None:
+        """Note a new folder that Spark has just written for this object's owner."""
+        self._made.add(path)
+
+    def remove_made(self, folder: str) -> None:
+        """Delete what was made through this object at or under ``folder``. Anything else there stays."""
+        for path in [path for path in self._made if f"{path}/".startswith(f"{folder}/")]:
+            self._system.delete(self._path(path), True)
+            self._made.remove(path)
+
+    def _entries(self, path: str) -> Iterable:
+        return self._system.listStatus(self._path(path)) if self.exists(path) else []

@@ -8,9 +8,11 @@ from functools import cached_property
 
 from pyspark.sql.types import StructType
 
-# Every stored row carries the load time and the id of the run that wrote it.
-STAMP_COLUMNS = "etl_load TIMESTAMP_NTZ, etl_execution BIGINT"
-STAMPS = ("etl_load", "etl_execution")
+# Every stored row carries the load time and the id of the run that loaded it. That id is the name of the row's
+# folder, until compaction moves the row and notes the id in loaded_by.
+STAMP_COLUMNS = "etl_load TIMESTAMP_NTZ, loaded_by BIGINT, etl_execution BIGINT"
+RUN_STAMP = "coalesce(loaded_by, etl_execution)"
+STAMPS = ("etl_load", f"{RUN_STAMP} AS etl_execution")
 
 
 @dataclass(frozen=True, eq=False)
@@ -22,6 +24,7 @@ class Table:
         defaults: SQL values for the columns that a writer omits.
         partition_by: A column that divides each batch further.
         sort_by: A column that orders each file, so that a filter on it can skip most pages.
+        bucket_by: Columns by whose hash rows are dealt to files, so that a join on them need not move the table.
         reject_columns: Declared for a table that screens its input. A written row with a ``reason`` is then
             kept beside the batch with these columns instead, so that one pass writes both outputs.
     """
@@ -32,6 +35,7 @@ class Table:
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
     sort_by: str | None = None
+    bucket_by: tuple[str, ...] = ()
     reject_columns: str | None = None
 
     @property

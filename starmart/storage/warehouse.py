@@ -2,16 +2,17 @@
 
 A run writes each output to a new partition named after its id, and readers take only the partitions of
 finished runs. So a run that stops half-way leaves nothing visible, a run may replace a table that it is
-reading, and several tables can change together. Stored data is never overwritten or deleted.
+reading, and several tables can change together. Stored data is never overwritten.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -19,20 +20,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import as_datetime, timestamp_literal
-from starmart.operators.mutations import conform
+from starmart.operators.mutations import conform, upsert
 from starmart.operators.relational import no_rows
 from starmart.session import in_thread, observed, work_folder
-from starmart.storage.audit import AUDIT, AuditTrail, RunRecord
+from starmart.storage.audit import AUDIT, AuditTrail
+from starmart.storage.buckets import Buckets
 from starmart.storage.files import Files
-from starmart.storage.table import STAMPS, Table
+from starmart.storage.summary import Batch, RunRecord
+from starmart.storage.table import RUN_STAMP, STAMPS, Table
+
+# Compaction merges the batches that are smaller than this into files of about this size.
+FILE_BYTES = 128 << 20
 
 
 class Job(NamedTuple):
-    """A named piece of work for one load date."""
+    """A named piece of work for one load date, and the tables that it reads."""
 
     name: str
     load_date: date
     work: Callable[[Run], None]
+    reads: Sequence[Table] = ()
+
+
+def runs_from(first: int, last: int = 2**62) -> range:
+    """The run ids from ``first`` up to and including ``last``."""
+    return range(first, last + 1)
 
 
 class Warehouse:
@@ -54,40 +66,37 @@ class Warehouse:
         """The same warehouse as a new process would see it, knowing only what is stored."""
         return Warehouse(self.spark, self.root, self.workers)
 
-    def folder(self, table: Table, batch: int | None = None) -> str:
+    def folder(self, table: Table, run_id: int | None = None) -> str:
         """The folder of a table or of one of its batches."""
         folder = f"{self.root}/{table.layer}/{table.name}"
-        return folder if batch is None else f"{folder}/etl_execution={batch}"
-
-    def batches(self, table: Table) -> list[int]:
-        """The ids of the runs whose rows make up the table, oldest first."""
-        live: list[int] = []
-        for record in self.audit.finished_runs():
-            if table.full_name in record.emptied:
-                live.clear()
-            if table.full_name in record.written:
-                live.append(record.run_id)
-        return live
+        return folder if run_id is None else f"{folder}/etl_execution={run_id}"
 
-    def obsolete_folders(self, table: Table) -> list[str]:
-        """Batches that were replaced or never finished. They are safe to delete while no job is running."""
-        names = self.files.subfolders(self.folder(table))
-        stored = {int(found[1]) for name in names if (found := re.fullmatch(r"etl_execution=(\d+)", name))}
-        return [self.folder(table, batch) for batch in sorted(stored.difference(self.batches(table)))]
+    def batches(self, table: Table, runs: range | None = None) -> list[Batch]:
+        """The batches that make up the table, or those of them that can hold rows of the given runs."""
+        live = self.audit.batches(table)
+        return [each for each in live if runs is None or (each.first_run < runs.stop and each.last_run >= runs.start)]
 
-    def read(self, table: Table, batches: Sequence[int] | None = None, stamped: bool = False) -> DataFrame:
-        """The table as it is now, or some of its ``batches``. Later runs do not change what the frame returns.
+    def read(self, table: Table, runs: range | None = None, stamped: bool = False) -> DataFrame:
+        """The table as it is now, or its rows from some ``runs``. Later runs do not change what the frame returns.
 
         ``stamped`` adds ``etl_load`` and ``etl_execution``.
         """
-        rows = self._scan(table, self.batches(table) if batches is None else batches)
-        accepted = rows.where("NOT rejected") if table.reject_columns else rows
-        return accepted.selectExpr(*table.schema.names, *(STAMPS if stamped else ()))
+        return _accepted(table, self.read_stored(table, runs), stamped)
 
     def read_rejects(self, table: Table) -> DataFrame:
         """The rows that were kept out of the table's batches, with their ``reason`` and stamps."""
-        rows = self._scan(table, self.batches(table))
-        return rows.where("rejected").selectExpr(*table.reject_schema.names, *STAMPS)
+        return self.read_stored(table).where("rejected").selectExpr(*table.reject_schema.names, *STAMPS)
+
+    def read_stored(self, table: Table, runs: range | None = None) -> DataFrame:
+        """Accepted and rejected rows together, with all stored columns. Other runs' batches are not even listed."""
+        rows = self.scan(table, self._folders(table, self.batches(table, runs)))
+        return rows if runs is None else rows.where(f"{RUN_STAMP} BETWEEN {runs.start} AND {runs.stop - 1}")
+
+    def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """All that is stored in some of the table's folders."""
+        if not folders:
+            return no_rows(self.spark, table.stored_schema)
+        return self.spark.read.schema(table.stored_schema).option("basePath", self.folder(table)).parquet(*folders)
 
     def start(self, job: str, load_time: date | datetime | None = None, stream_batch: int | None = None) -> Run:
         """Open an audit row for a run. Its output stays invisible until :meth:`Run.finish`."""
@@ -102,10 +111,22 @@ class Warehouse:
         yield run
         run.finish()
 
+    @contextmanager
+    def manual_change(self, action: str) -> Iterator[Run]:
+        """The same for administration, which takes no job's run id and is recorded apart from the jobs."""
+        run = Run(self, self.audit.open(action, None, manual=True))
+        yield run
+        run.finish()
+
     def pending(self, jobs: Iterable[Job]) -> list[Job]:
-        """The jobs that have not finished for their load date yet."""
-        done = {(record.job, record.etl_load) for record in self.audit.finished_runs()}
-        return [job for job in jobs if (job.name, as_datetime(job.load_date)) not in done]
+        """The jobs that have not finished for their load date, or whose input for it has changed since."""
+
+        def is_due(job: Job) -> bool:
+            done, day = self.audit.latest(job.name, job.load_date), job.load_date.isoformat()
+            inputs = (batch for table in job.reads for batch in self.batches(table) if batch.last_day <= day)
+            return not done or any(batch.last_run > done.last_run for batch in inputs)
+
+        return list(filter(is_due, jobs))
 
     def run_jobs(self, jobs: Iterable[Job]) -> None:
         """Run jobs of which none reads an earlier one's output, stopping at the first that fails.
@@ -129,11 +150,40 @@ class Warehouse:
             while under_way:
                 finish_oldest()
 
-    def _scan(self, table: Table, batches: Sequence[int]) -> DataFrame:
-        if not batches:
-            return no_rows(self.spark, table.stored_schema)
-        reader = self.spark.read.schema(table.stored_schema).option("basePath", self.folder(table))
-        return reader.parquet(*(self.folder(table, batch) for batch in batches))
+    def compact(self, table: Table, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the table's small batches into one. Rows keep their stamps, and readers switch over at one moment."""
+        sizes = {batch.run_id: self.files.size(self.folder(table, batch.run_id)) for batch in self.batches(table)}
+        small = [batch for batch in self.batches(table) if sizes[batch.run_id] < file_bytes]
+        if len(small) < 2:
+            return
+        rows = self.scan(table, self._folders(table, small)).withColumn("loaded_by", F.expr(RUN_STAMP))
+        tasks = math.ceil(max(sum(sizes[batch.run_id] for batch in small), 1) / file_bytes)
+        with self.manual_change("compact_table") as run:
+            run.record.merged = [batch.run_id for batch in small]
+            run.store(table, rows.drop("etl_execution").coalesce(tasks))
+
+    def obsolete_folders(self, table: Table) -> list[str]:
+        """The folders that were replaced or never finished. They are safe to delete while no job is running."""
+        if table is AUDIT:
+            return self.audit.obsolete_folders()
+        names = self.files.subfolders(self.folder(table))
+        stored = {int(found[1]) for name in names if (found := re.fullmatch(r"etl_execution=(-?\d+)", name))}
+        live = {batch.run_id: batch.partitions for batch in self.batches(table)}
+        folders = [self.folder(table, run_id) for run_id in sorted(stored - live.keys())]
+        for run_id, partitions in live.items():
+            batch_folder = self.folder(table, run_id)
+            stored_partitions = self.files.subfolders(batch_folder) if partitions else []
+            folders += (f"{batch_folder}/{name}" for name in stored_partitions if name not in partitions)
+        return folders
+
+    def remove_own_obsolete(self, table: Table) -> None:
+        """Delete what is obsolete, as far as this very object wrote it. Frames that were read earlier may then fail."""
+        for folder in self.obsolete_folders(table):
+            self.files.remove_made(folder)
+
+    def _folders(self, table: Table, batches: Iterable[Batch]) -> list[str]:
+        parts = ((batch.run_id, name) for batch in batches for name in batch.partitions or [""])
+        return [f"{self.folder(table, run_id)}/{name}".rstrip("/") for run_id, name in parts]
 
 
 class Run:
@@ -153,20 +203,31 @@ class Run:
         rejected = "reason IS NOT NULL" if table.reject_columns and "reason" in rows.columns else "false"
         batch = conform(rows, table.file_schema, table.defaults, exempt=rejected)
         batch = batch.withColumn("etl_load", timestamp_literal(self.record.etl_load))
-        partitions = [table.partition_by] if table.partition_by else []
         if table.reject_columns:
             batch = batch.withColumn("rejected", F.expr(rejected))
-            partitions.insert(0, "rejected")
-
-        counted, counts = observed(batch, rows="count(*)", rejected=f"count_if({rejected})")
-        if table.sort_by:
-            counted = counted.sortWithinPartitions(*partitions, table.sort_by)
-        counted.write.parquet(self.warehouse.folder(table, self.record.run_id), partitionBy=partitions or None)
-        self.record.written.append(table.full_name)
-        measured = counts.get
+        measured = self.store(table, batch)
         if table.reject_columns:
-            self.record.rejected_rows = measured["rejected"]
-        return measured["rows"] - measured["rejected"]
+            self.record.rejected_rows = measured["rejects"]
+        return measured["rows"] - measured["rejects"]
+
+    def store(self, table: Table, batch: DataFrame) -> dict[str, int]:
+        """Write rows that have the stored columns already as this run's batch, and count ``rows`` and ``rejects``."""
+        files, folder = self.warehouse.files, self.warehouse.folder(table, self.record.run_id)
+        partitions = [name for name in (table.reject_columns and "rejected", table.partition_by) if name]
+        buckets = self._buckets(table) if table.bucket_by else None
+        # Counting comes after any shuffle, because Spark drops one that turns out empty, with all that lies before it.
+        rejects = f"count_if({'rejected' if table.reject_columns else 'false'})"
+        counted, counts = observed(buckets.dealt(batch) if buckets else batch, rows="count(*)", rejects=rejects)
+        if buckets:
+            buckets.write(counted, folder)
+        else:
+            ordered = counted.sortWithinPartitions(*partitions, table.sort_by) if table.sort_by else counted
+            ordered.write.parquet(folder, partitionBy=partitions or None)
+        files.note_made(folder)
+        self.record.written.append(table.full_name)
+        if partitions == [table.partition_by]:
+            self.record.partitions.extend([f"{table.full_name}/{name}" for name in files.subfolders(folder)])
+        return counts.get
 
     def truncate(self, table: Table) -> None:
         """Retire all batches that earlier runs wrote to the table."""
@@ -177,9 +238,28 @@ class Run:
         self.truncate(table)
         return self.append(table, rows)
 
+    def replace_partitions(self, table: Table, values: Iterable[int | bool], rows: DataFrame) -> int:
+        """Retire the table's partitions with these ``values`` and add ``rows``. No other partition is touched."""
+        self.record.emptied.extend([f"{table.full_name}/{table.partition_by}={str(value).lower()}" for value in values])
+        return self.append(table, rows)
+
+    def upsert(self, table: Table, partitions: Sequence[int], changes: DataFrame, key: Sequence[str]) -> None:
+        """Insert or overwrite rows by ``key``, rewriting only the ``partitions`` that their old or new forms lie in."""
+        if partitions:
+            stored = self.warehouse.read(table).where(F.col(table.partition_by).isin(*partitions))
+            merged = upsert(stored, changes.select(*stored.columns), key)
+            self.replace_partitions(table, partitions, merged.hint("rebalance", table.partition_by))
+
     def written(self, table: Table) -> DataFrame:
         """Read back what this run wrote to the table, to derive its next output from that."""
-        return self.warehouse.read(table, [self.record.run_id])
+        return _accepted(table, self.warehouse.scan(table, [self.warehouse.folder(table, self.record.run_id)]))
+
+    def bucketed(self, table: Table) -> AbstractContextManager[DataFrame]:
+        """A bucketed table, with what this run added, as a frame that joins without a shuffle during a block."""
+        batch_ids = [batch.run_id for batch in self.warehouse.batches(table)]
+        if table.full_name in self.record.written:
+            batch_ids.append(self.record.run_id)
+        return self._buckets(table).read(batch_ids) if batch_ids else nullcontext(self.warehouse.read(table))
 
     def count(self, rows: int) -> None:
         """Note the number of rows that the run loaded."""
@@ -193,3 +273,11 @@ class Run:
     def finish(self) -> None:
         """Close the audit row, which publishes all of the run's output."""
         self.warehouse.audit.finish(self.record)
+
+    def _buckets(self, table: Table) -> Buckets:
+        return Buckets(self.warehouse.spark, self.warehouse.files, table, self.warehouse.folder(table))
+
+
+def _accepted(table: Table, stored: DataFrame, stamped: bool = False) -> DataFrame:
+    accepted = stored.where("NOT rejected") if table.reject_columns else stored
+    return accepted.selectExpr(*table.schema.names, *(STAMPS if stamped else ()))

@@ -148,6 +148,24 @@ def test_a_new_catalog_finds_stored_rows_and_recreating_empties_them(warehouse:
     assert warehouse.read(NUMBERS).isEmpty()
 
 
+def test_rows_inserted_by_hand_are_the_same_for_every_reader(warehouse: Warehouse) -> None:
+    catalog, spark = Catalog(warehouse, unique_name()), warehouse.spark
+
+    def counts() -> set[int]:
+        fresh = Catalog(warehouse.reopened(), unique_name())
+        fresh.create_missing([NUMBERS])
+        spark.catalog.recoverPartitions(catalog.name(NUMBERS))
+        in_sql = {spark.table(each.name(NUMBERS)).count() for each in (catalog, fresh)}
+        return in_sql | {each.warehouse.read(NUMBERS).count() for each in (catalog, fresh)}
+
+    catalog.insert(NUMBERS, spark.range(3).toDF("n"))
+    assert counts() == {3}
+    catalog.recreate(NUMBERS)
+    assert counts() == {0}
+    assert warehouse.audit.table().isEmpty()
+    assert rows_of(warehouse.audit.manual_changes(), "run_id", "job") == [(-2, "recreate_table"), (-1, "insert_rows")]
+
+
 def test_a_warehouse_path_may_hold_spaces_and_quotes(warehouse: Warehouse) -> None:
     odd = Warehouse(warehouse.spark, f"{warehouse.root}/the team's data")
     screen(odd)
