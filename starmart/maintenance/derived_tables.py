@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import concat_text, replace_any_case, unpadded_length
-from starmart.operators.constraints import require_primary_key
+from starmart.maintenance.inserts import create_keyed_table, insert_by_name
 from starmart.sources.snapshots import Sources
 from starmart.storage.catalog import scratch_database
 
@@ -18,11 +18,6 @@ OLD = "Antiguo"
 RECENT_DAYS = 30
 
 
-def insert_by_name(rows: DataFrame, table: str) -> None:
-    """Append rows to a catalog table by column name. Omitted columns take their default, or null."""
-    rows.sparkSession.sql(f"INSERT INTO {table} BY NAME SELECT * FROM {{rows}}", rows=rows)
-
-
 def normalised_customers(customers: DataFrame, long_city: str = "Quilmora", short_city: str = "Quil") -> DataFrame:
     """Retail customer names in several normal forms, and cities trimmed, abbreviated and in upper case."""
     return customers.select(
@@ -76,8 +71,7 @@ def clean_customer_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalised retail customer names and cities, stored in a keyed table that is made from the query's schema."""
     cleaned = normalised_customers(Sources(spark, source_dir).table("retail_customers"))
     table = f"{scratch_database(spark)}.clean_customers"
-    spark.catalog.createTable(table, source="parquet", schema=cleaned.schema)
-    require_primary_key(cleaned, ["retail_id"])
+    create_keyed_table(spark, table, cleaned.schema, ["retail_id"])
     insert_by_name(cleaned, table)
     return spark.table(table)
 

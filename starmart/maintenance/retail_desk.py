@@ -13,7 +13,7 @@ from starmart.maintenance.tables import RETAIL_CUSTOMERS, rewrite, warehouse_wit
 from starmart.operators.constraints import first_broken
 from starmart.operators.keys import highest_key, number_checkpointed, number_in_order
 from starmart.operators.mutations import update_by_key
-from starmart.operators.relational import first_per_group
+from starmart.operators.relational import first_per_group, union_all
 from starmart.session import checkpoint, concurrently
 from starmart.sources.snapshots import Sources
 from starmart.storage.table import Table
@@ -34,6 +34,7 @@ SALE_DETAILS = Table(
     """detail_id BIGINT NOT NULL, sale_id BIGINT NOT NULL, product STRING NOT NULL, quantity INT NOT NULL,
     price DECIMAL(10,2) NOT NULL""",
 )
+ACCEPTED_ADDS = Table("retail", "accepted_adds", "call_id BIGINT NOT NULL")
 REFUSED_CALLS = Table(
     "retail", "refused_calls", "call_id BIGINT NOT NULL, called_at TIMESTAMP_NTZ NOT NULL, reason STRING NOT NULL"
 )
@@ -53,15 +54,22 @@ def calls_to(calls: DataFrame, procedure: str, *arguments: str) -> DataFrame:
 
 
 def insert_customers(run: Run, calls: DataFrame) -> None:
-    """Append the customers of the ``add_customer`` calls, refusing those that would break the primary key."""
-    requests = calls_to(calls, "add_customer", "retail_id", *CUSTOMER_VALUES)
-    firsts = first_per_group(requests, ["retail_id"], CALL_ORDER).selectExpr("call_id", "true AS is_first")
-    stored = run.warehouse.read(RETAIL_CUSTOMERS).selectExpr("retail_id", "true AS is_stored")
-    marked = requests.join(stored, "retail_id", "left").join(firsts, "call_id", "left")
-    checked = checkpoint(marked.withColumn("reason", first_broken(ADD_RULES)))
-    added, _ = concurrently(
-        run.warehouse.spark,
+    """Append the customers of the ``add_customer`` calls, refusing those that would break the primary key.
+
+    A call that an earlier run accepted or refused is not decided again.
+    """
+    warehouse = run.warehouse
+    requests = _undecided(warehouse, calls_to(calls, "add_customer", "retail_id", *CUSTOMER_VALUES), ACCEPTED_ADDS)
+    identified = requests.where("retail_id IS NOT NULL")
+    firsts = first_per_group(identified, ["retail_id"], CALL_ORDER).selectExpr("call_id", "true AS is_first")
+    stored = warehouse.read(RETAIL_CUSTOMERS).selectExpr("retail_id", "true AS is_stored")
+    marked = identified.join(stored, "retail_id", "left").join(firsts, "call_id", "left")
+    decided = union_all([marked, requests.where("retail_id IS NULL")]).withColumn("reason", first_broken(ADD_RULES))
+    checked = checkpoint(decided)
+    added, *_ = concurrently(
+        warehouse.spark,
         lambda: run.append(RETAIL_CUSTOMERS, checked.where("reason IS NULL")),
+        lambda: run.append(ACCEPTED_ADDS, checked.where("reason IS NULL")),
         lambda: run.append(REFUSED_CALLS, checked.where("reason IS NOT NULL")),
     )
     run.count_changes(added)
@@ -88,16 +96,17 @@ def checked_sales(calls: DataFrame) -> DataFrame:
 
 
 def post_sales(run: Run, calls: DataFrame) -> None:
-    """Store a header and its details for every valid ``post_sale`` call that has not been posted yet.
+    """Store a header and its details for every valid ``post_sale`` call that has not been posted or refused yet.
 
     A call is checked as a whole before anything is written, and both tables become visible together when
     the run finishes, so a sale is posted entirely or not at all.
     """
     warehouse = run.warehouse
     stored_sales, stored_details = warehouse.read(SALES), warehouse.read(SALE_DETAILS)
+    once_each = first_per_group(checked_sales(calls), ["call_id"], CALL_ORDER)
     checked, last_sale, last_detail = concurrently(
         warehouse.spark,
-        lambda: checkpoint(checked_sales(calls).distinct().join(stored_sales, "call_id", "left_anti")),
+        lambda: checkpoint(_undecided(warehouse, once_each, SALES)),
         lambda: highest_key(stored_sales, "sale_id"),
         lambda: highest_key(stored_details, "detail_id"),
     )
@@ -135,3 +144,8 @@ def post_sales_with_details(spark: SparkSession, source_dir: str) -> DataFrame:
     with warehouse.run("post_sales") as run:
         post_sales(run, Sources(spark, source_dir).table("procedure_calls"))
     return warehouse.read(SALES).join(warehouse.read(SALE_DETAILS), "sale_id", "left")
+
+
+def _undecided(warehouse: Warehouse, calls: DataFrame, accepted: Table) -> DataFrame:
+    decided = warehouse.read(accepted).select("call_id").union(warehouse.read(REFUSED_CALLS).select("call_id"))
+    return calls.join(decided, "call_id", "left_anti")

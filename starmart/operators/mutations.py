@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from starmart.operators.joins import lookup
+
+# The start of the message with which an ambiguous update fails.
+SEVERAL_CHANGES = "Several changes are offered for the row"
+
 # A condition, and the new values of the rows that meet it.
 Update = tuple[Column, Mapping[str, Column]]
 
@@ -46,10 +51,18 @@ def update_where(rows: DataFrame, *updates: Update) -> DataFrame:
 def update_joined(rows: DataFrame, other: DataFrame, key: str, *updates: Update) -> DataFrame:
     """Update the rows that have a partner in ``other``, whose columns the updates may use.
 
-    ``other`` must hold each ``key`` once.
+    An update never multiplies rows. If a row has several partners, the job that computes the result fails; partners
+    are counted in that same job, and in the map tasks first.
     """
-    joined = rows.join(other.withColumn("_matched", F.lit(True)), key, "left")
-    guarded = ((F.col("_matched") & condition, values) for condition, values in updates)
+    values = [name for name in other.columns if name != key]
+    partners = (
+        other.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count("*").alias("_partners"), *(F.first(name).alias(name) for name in values))
+    )
+    failure = F.raise_error(F.concat(F.lit(f"{SEVERAL_CHANGES} with {key} "), F.col(key).cast("string")))
+    joined = lookup(rows, partners, [key]).where(F.when(F.col("_partners") > 1, failure).otherwise(True))
+    guarded = ((F.col("_partners").isNotNull() & condition, changed) for condition, changed in updates)
     return update_where(joined, *guarded).select(*rows.columns)
 
 

@@ -7,14 +7,17 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.maintenance.addresses import CUSTOMER_ADDRESSES, apply_all_or_nothing
 from starmart.maintenance.derived_tables import create_old_orders_view, create_recency_table
+from starmart.maintenance.inserts import KeyViolation, create_keyed_table, insert_by_name, insert_by_position
 from starmart.maintenance.retail_desk import REFUSED_CALLS, SALE_DETAILS, SALES, insert_customers, post_sales
 from starmart.maintenance.tables import RETAIL_CUSTOMERS, warehouse_with
+from starmart.operators.constraints import IntegrityError
 from starmart.operators.mutations import (
     conform,
     delete_joined,
@@ -61,6 +64,42 @@ def test_joined_changes_touch_only_rows_with_a_partner(pairs: DataFrame) -> None
     assert rows_of(delete_joined(pairs, other, "id", F.isnull("note")), "id") == [(None,), (2,)]
 
 
+def test_an_update_with_two_changes_for_a_stored_row_fails(pairs: DataFrame) -> None:
+    def twice(key: int) -> DataFrame:
+        return update_by_key(pairs, frame(pairs.sparkSession, "id INT, b INT", [(key, 1), (key, 2)]), "id")
+
+    with pytest.raises(PySparkException, match="Several changes .* id 2"):
+        twice(2).count()
+    assert rows_of(twice(9)) == rows_of(pairs)
+
+
+def test_an_ambiguous_address_update_changes_nothing(spark: SparkSession) -> None:
+    def addresses(*rows: tuple[str, str]) -> DataFrame:
+        return frame(spark, "customer_id STRING, city STRING", rows)
+
+    warehouse = warehouse_with(CUSTOMER_ADDRESSES, addresses(("A", "Oslo"), ("B", "Lima")))
+    with pytest.raises(IntegrityError):
+        apply_all_or_nothing(warehouse, addresses(("A", "Bari"), ("B", "Kobe"), ("B", "Cork")))
+    assert rows_of(warehouse.read(CUSTOMER_ADDRESSES), "customer_id", "city") == [("A", "Oslo"), ("B", "Lima")]
+
+
+def test_a_primary_key_holds_for_every_insert(spark: SparkSession) -> None:
+    def offered(*rows: tuple) -> DataFrame:
+        return frame(spark, "name STRING, id STRING", rows)
+
+    table = f"{scratch_database(spark)}.people"
+    create_keyed_table(spark, table, StructType.fromDDL("id INT, name STRING"), ["id"])
+    insert_by_position(offered(("1", "Kim")), table)
+    for rows in ([("2", "Lee"), ("1", "Max")], [("2", "Lee"), ("02", "Lee")], [(None, "Max")]):
+        with pytest.raises(KeyViolation):
+            insert_by_position(offered(*rows), table)
+    with pytest.raises(KeyViolation):
+        insert_by_name(offered(("Max", "1")), table)
+    with pytest.raises(ValueError, match="2 columns"):
+        insert_by_position(offered(("3", "Max")).drop("id"), table)
+    assert rows_of(spark.table(table)) == [(1, "Kim")]
+
+
 def test_a_delete_keeps_rows_whose_condition_is_unknown(pairs: DataFrame) -> None:
     assert rows_of(delete_where(pairs, F.col("a") > 0), "id") == [(2,)]
 
@@ -81,6 +120,7 @@ def test_refused_adds_get_a_reason_and_a_repeat_adds_nothing(spark: SparkSession
     with warehouse.run("add") as run:
         insert_customers(run, adds)
     assert rows_of(warehouse.read(RETAIL_CUSTOMERS), "retail_id", "call_id") == [(7, None), (8, 3)]
+    assert rows_of(warehouse.read(REFUSED_CALLS), "call_id", "reason") == refused
 
 
 def sale(*items: tuple[int | None, int], buyer: str | None = "Kim") -> dict:
@@ -91,7 +131,7 @@ def sale(*items: tuple[int | None, int], buyer: str | None = "Kim") -> dict:
 def test_sales_are_posted_once_and_ids_continue(warehouse: Warehouse) -> None:
     sound = {1: sale((2, 15000), (3, 100))}
     faulty = {2: sale((1, 5), (None, 5)), 3: sale((1, 5), buyer=None), 4: sale((10**6, 100))}
-    for arguments in (sound | faulty, sound | {5: sale((1, 9))}):
+    for arguments in (sound | faulty, sound | faulty | {5: sale((1, 9))}):
         with warehouse.run("post") as run:
             post_sales(run, calls(warehouse.spark, "post_sale", arguments))
 
@@ -125,7 +165,18 @@ def test_every_csv_record_is_accepted_or_set_aside_with_its_text(warehouse: Ware
     assert texts == [("IJ_KL,Too,few",), ("MN_OP,Too,many,Yes,",)]
 
 
+def test_rejected_lines_of_any_width_keep_their_text_and_file_name(warehouse: Warehouse) -> None:
+    # Deliberately broken lines, made up for this test.
+    bad = [" \t", "," * 2_000_000, '"1",K,Year zero,007,,0000-01-01,', "2,K,Two\nlines,1,,,"]
+    quotes = '3,K,"' + 'a""' * 100_000 + '",1,,,'
+    lines = [("crm/ñ.csv", number, text) for number, text in enumerate(["header", *bad, quotes], 1)]
+    import_archive(warehouse, source_frame(warehouse.spark, "import_lines", lines), CRM_PRODUCTS, ERP_CATEGORIES)
+    assert rows_of(warehouse.read(CRM_PRODUCTS), "prd_id", "length(prd_nm)") == [(3, 200_000)]
+    rejects = rows_of(warehouse.read_rejects(CRM_PRODUCTS), "line_text", "source_file")
+    assert rejects == [(text, "crm/ñ.csv") for text in sorted(bad)]
+
+
 def test_a_long_file_is_restored_in_ordered_pieces_with_headers(spark: SparkSession, tmp_path: Path) -> None:
-    lines = spark.range(5, 0, -1).selectExpr("'a.csv' AS file_name", "id AS line_no", "string(id) AS line_text")
+    lines = spark.range(5, 1, -1).selectExpr("'a.csv' AS file_name", "id AS line_no", "string(id) AS line_text")
     restore_csv_folder(lines, "n", str(tmp_path / "csv"), lines_per_file=4)
     assert sorted(file.read_text() for file in tmp_path.glob("csv/*/*.txt")) == ["n\n2\n3\n", "n\n4\n5\n"]
