@@ -11,6 +11,8 @@ Pairing up a basket is quadratic in its size, so this is a set-similarity join w
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from starmart.operators.relational import top_per_group, union_all
 from starmart.session import checkpoint, checkpoint_and_measure, concurrently
 
 BLOCK_SIZE = 64
+PAIRS_PER_TASK = 10_000_000
 
 
 def frequent_pairs(rows: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -36,12 +39,13 @@ def frequent_pairs(rows: DataFrame, min_support: int, block_size: int = BLOCK_SI
     frequent = entries.join(supports, "item", "left_semi")
     long_sizes = sizes.where(F.col("size") > block_size)
     short = lookup(frequent, long_sizes, ["basket"], "left_anti")
-    long = checkpoint(frequent.join(long_sizes, "basket"))
+    long, in_long = checkpoint_and_measure(frequent.join(long_sizes, "basket"), pairs="coalesce(sum(size / 2), 0)")
+    tasks = max(math.ceil(in_long["pairs"] / PAIRS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
     longest = top_per_group(long, ["item"], [F.desc("size"), "basket"], min_support - 1)
     sat_out = checkpoint(longest.groupBy("item").agg(F.collect_list("basket").alias("baskets")))
     active = long.join(sat_out.selectExpr("item", "explode(baskets) AS basket"), ["basket", "item"], "left_anti")
 
-    seen = union_all([_pairs_in_short(short), _pairs_in_blocks(active, block_size)])
+    seen = union_all([_pairs_in_short(short), _pairs_in_blocks(active, block_size, tasks)])
     candidates = seen.groupBy("a", "b").agg(F.count("*").alias("together"))
     pairs = _add_sat_out(candidates, sat_out, long, min_support).where(F.col("together") >= min_support)
     return (
@@ -63,7 +67,7 @@ def _pairs_in_short(entries: DataFrame) -> DataFrame:
     return baskets.selectExpr("explode(items) AS a", "items").selectExpr("a", "explode(items) AS b").where("a < b")
 
 
-def _pairs_in_blocks(entries: DataFrame, block_size: int) -> DataFrame:
+def _pairs_in_blocks(entries: DataFrame, block_size: int, tasks: int) -> DataFrame:
     block_counts = entries.groupBy("basket").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
     blocked = lookup(entries, block_counts, ["basket"], "inner")
     blocks = blocked.groupBy("basket", "blocks", F.expr("pmod(xxhash64(item), blocks) AS block")).agg(
@@ -73,8 +77,8 @@ def _pairs_in_blocks(entries: DataFrame, block_size: int) -> DataFrame:
     rights = blocks.selectExpr("basket", "items AS rights", "block AS j")
     return (
         lefts.join(rights, ["basket", "j"])
-        # Blocks take few bytes for the work that they stand for, so a fixed count keeps Spark from merging the tasks.
-        .repartition(entries.sparkSession.sparkContext.defaultParallelism, "basket", "i", "j")
+        # Blocks take few bytes for the work that they stand for, so the pairs decide the number of tasks.
+        .repartition(tasks, "basket", "i", "j")
         .selectExpr("i = j AS same_block", "explode(lefts) AS x", "rights")
         .selectExpr("same_block", "x", "explode(rights) AS y")
         .where("NOT same_block OR x < y")

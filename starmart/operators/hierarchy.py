@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.operators.relational import union_all
 from starmart.session import observed, write_and_reread
 
 
@@ -77,7 +78,9 @@ def _double(state: DataFrame, measures: Sequence[str], totals: Sequence[str]) ->
     above = state.selectExpr(
         "node AS ancestor", *(f"{name} AS next_{name}" for name in ("ancestor", "top_id", "depth", "lowest"))
     )
-    joined = state.join(from_below, "node", "left").join(above, "ancestor", "left")
+    # Nodes that have reached their top go around the join, where their null ancestor would be one hot key.
+    climbed = state.where("ancestor IS NOT NULL").join(above, "ancestor", "left")
+    joined = union_all([climbed, state.where("ancestor IS NULL")]).join(from_below, "node", "left")
     return joined.selectExpr(
         "node",
         "next_ancestor AS ancestor",

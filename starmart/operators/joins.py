@@ -11,7 +11,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,15 +26,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, columns: Sequence[str]) -> DataFrame:
+def same_key(rows: DataFrame, key: str, other_key: str) -> Column:
+    """The join condition ``key = other_key``, under which the rows with a null key do not all meet in one task.
+
+    Such rows match nothing, but an outer join still shuffles them. The second equality deals them out by their other
+    columns; for any other row it holds whenever the first does, since a hash skips nulls.
+    """
+    columns, kind = ", ".join(f"`{name}`" for name in rows.columns), rows.schema[key].dataType.simpleString()
+    spread = f"xxhash64({key}, IF({key} IS NULL, xxhash64({columns}), NULL))"
+    return F.expr(f"{key} = {other_key} AND {spread} = xxhash64(try_cast({other_key} AS {kind}))")
+
+
+def join_as_of(
+    rows: DataFrame, versions: DataFrame, key: str, day: str, columns: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Add ``columns`` of the version of ``key`` with ``start_date <= day < end_date``; nulls if none.
 
     A null ``end_date`` is open. This is an equi-join on ``key``, so a row meets only the versions of
-    its own member.
+    its own member. With ``how="inner"``, rows without a version are dropped.
     """
     candidates = versions.selectExpr(f"{key} AS _member", "start_date AS _from", "end_date AS _until", *columns)
-    valid = F.expr(f"{key} = _member AND _from <= {day} AND (_until IS NULL OR {day} < _until)")
-    return rows.join(candidates, valid, "left").drop("_member", "_from", "_until")
+    same_member = same_key(rows, key, "_member") if how == "left" else F.col(key) == F.col("_member")
+    valid = same_member & F.expr(f"_from <= {day} AND (_until IS NULL OR {day} < _until)")
+    return rows.join(candidates, valid, how).drop("_member", "_from", "_until")
 
 
 def childless(parents: DataFrame, children: DataFrame, key: str, foreign_key: str) -> DataFrame:

@@ -61,13 +61,13 @@ class Dimension:
 
     @cached_property
     def table(self) -> Table:
-        """The stored dimension."""
+        """The stored dimension. Closed versions never change, so they lie apart from the current ones."""
         keyed = f"{self.rules.surrogate_key} BIGINT NOT NULL, {self.columns}"
         if not self.rules.versioned:
             return Table("mart", f"dim_{self.name}", keyed)
         validity = "start_date DATE NOT NULL, end_date DATE, is_current BOOLEAN NOT NULL"
         defaults = {"start_date": f"DATE '{self.first_start}'", "is_current": "true"}
-        return Table("mart", f"dim_{self.name}", f"{keyed}, {validity}", defaults)
+        return Table("mart", f"dim_{self.name}", f"{keyed}, {validity}", defaults, partition_by="is_current")
 
     @cached_property
     def change_log(self) -> Table:
@@ -145,15 +145,17 @@ CALENDAR_JOB = "build_dim_date"
 CALENDAR = Table(
     "mart",
     "dim_date",
-    """date_key INT NOT NULL, date DATE NOT NULL, day SMALLINT, month SMALLINT, month_name STRING,
-    quarter SMALLINT, year SMALLINT, week_of_year SMALLINT, is_weekend BOOLEAN""",
+    """date_key INT NOT NULL, date DATE NOT NULL, day SMALLINT NOT NULL, month SMALLINT NOT NULL,
+    month_name STRING NOT NULL, quarter SMALLINT NOT NULL, year SMALLINT NOT NULL, week_of_year SMALLINT NOT NULL,
+    is_weekend BOOLEAN NOT NULL""",
 )
 
 
 def merge_snapshots(run: Run, dimension: Dimension, snapshots: DataFrame) -> None:
     """Merge members from any number of snapshot dates into the stored dimension, and log the changes.
 
-    The dimension and its log change together. If nothing differs, nothing is written.
+    The dimension and its log change together. A version is written for the last time when it is closed, and if
+    nothing differs, nothing is written.
 
     Raises:
         IntegrityError: A snapshot holds a member twice with different values, or moves it before its
@@ -185,8 +187,9 @@ def merge_snapshots(run: Run, dimension: Dimension, snapshots: DataFrame) -> Non
         if found["unkeyed"]:
             parts.append(number_checkpointed(versions.where(f"{key} IS NULL"), key, after=found["highest"]))
         if rules.versioned:
-            parts.append(stored.where("NOT is_current"))
-        run.replace(dimension.table, union_all(parts))
+            run.replace_partitions(dimension.table, [True], union_all(parts))
+        else:
+            run.replace(dimension.table, union_all(parts))
 
     def log_changes() -> None:
         if found["modified"]:

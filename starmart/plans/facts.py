@@ -10,6 +10,7 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of_key
 from starmart.functions.money import extended_amount
@@ -20,7 +21,7 @@ from starmart.operators.relational import union_all
 from starmart.plans.dimensions import CALENDAR, DIMENSIONS
 from starmart.session import checkpoint, concurrently
 from starmart.storage.table import Table
-from starmart.storage.warehouse import Run, Warehouse
+from starmart.storage.warehouse import Run, Warehouse, runs_from
 
 FACT_JOB = "load_fact_sales"
 
@@ -45,7 +46,13 @@ FACT_SALES = Table(
     staged_discount DECIMAL(15,2), amount DECIMAL(15,2), high_water_day DATE, reason STRING""",
 )
 
-# The first day of a fact's order month.
+# The keys of all lines that earlier loads took or set aside. In buckets they stay put when a load looks lines up.
+SEEN_LINES = Table(
+    "mart", "seen_lines", "order_number BIGINT, product_id BIGINT, set_aside BOOLEAN", bucket_by=tuple(LINE_KEY)
+)
+
+# A fact's order day, and the first day of its month.
+ORDER_DAY = "make_date(order_year, int(order_date_key DIV 100) - order_year * 100, pmod(order_date_key, 100))"
 ORDER_MONTH = "make_date(order_year, int(order_date_key DIV 100) - order_year * 100, 1)"
 
 # What a staged line must meet to become a fact: required columns, value rules and the six foreign keys.
@@ -95,11 +102,12 @@ def high_water(warehouse: Warehouse) -> HighWater:
 
     Both rise from load to load, so only the last batch that holds facts is read.
     """
-    batches = set(warehouse.batches(FACT_SALES))
-    loads = [run.run_id for run in warehouse.audit.finished_runs() if run.run_id in batches and run.row_count]
+    loads = [batch for batch in warehouse.batches(FACT_SALES) if batch.has_rows]
     if not loads:
         return HighWater()
-    newest = warehouse.read(FACT_SALES, loads[-1:])
+    last = max(loads, key=lambda batch: batch.last_run)
+    # Rows that were inserted by hand have negative stamps and follow no order, so with any of those all is read.
+    newest = warehouse.read(FACT_SALES, runs_from(last.first_run) if all(b.first_run > 0 for b in loads) else None)
     day_key, key = newest.selectExpr("max(order_date_key)", "max(fact_sales_key)").first()
     return HighWater(day_of_key(day_key), key)
 
@@ -139,22 +147,32 @@ def append_facts(run: Run, sales: DataFrame) -> None:
     joins, and a line is set aside only by the first run that cannot take it.
     """
     warehouse = run.warehouse
-    mark, dimensions = concurrently(
-        warehouse.spark, lambda: high_water(warehouse), lambda: stored_dimensions(warehouse)
-    )
-    is_behind = f"CAST(order_date AS DATE) <= DATE '{mark.day}'"
-    facts, refused = _screen(sales.where(f"NOT ({is_behind}) OR order_date IS NULL"), dimensions, mark)
 
-    set_aside = warehouse.read_rejects(FACT_SALES).selectExpr(*LINE_KEY)
-    known = warehouse.read(FACT_SALES).selectExpr(*LINE_KEY).union(set_aside)
-    late = sales.where(is_behind).join(known, LINE_KEY, "left_anti").selectExpr("*", "'late' AS reason")
-    rejects = _as_rejects(union_all([refused.join(set_aside, LINE_KEY, "left_anti"), late]), mark)
-    run.count_changes(run.append(FACT_SALES, union_all([facts, rejects])))
+    def screen_new_lines() -> tuple[DataFrame, DataFrame]:
+        mark, dimensions = concurrently(
+            warehouse.spark, lambda: high_water(warehouse), lambda: stored_dimensions(warehouse)
+        )
+        is_behind = f"CAST(order_date AS DATE) <= DATE '{mark.day}'"
+        facts, refused = _screen(sales.where(f"NOT ({is_behind}) OR order_date IS NULL"), dimensions, mark)
+        behind = sales.where(is_behind).selectExpr("*", "'late' AS reason")
+        return facts, _as_rejects(union_all([refused, behind]), mark)
+
+    (facts, not_taken), _ = concurrently(warehouse.spark, screen_new_lines, lambda: _note_seen_lines(run))
+    with run.bucketed(SEEN_LINES) as seen:
+        run.count_changes(run.append(FACT_SALES, union_all([facts, unaccounted(not_taken, seen)])))
+
+
+def unaccounted(not_taken: DataFrame, seen: DataFrame) -> DataFrame:
+    """The lines with a ``reason`` that were not set aside before and, if they are late, not loaded before either."""
+    known = seen.toDF("seen_order", "seen_product", "set_aside")
+    same_line = "order_number = seen_order AND product_id = seen_product"
+    return not_taken.join(known, F.expr(f"{same_line} AND (set_aside OR reason = 'late')"), "left_anti")
 
 
 def replace_facts(run: Run, sales: DataFrame) -> None:
     """Rebuild the whole fact table from staged lines, which picks up late and corrected ones."""
     facts, refused = _screen(sales, stored_dimensions(run.warehouse), HighWater())
+    run.truncate(SEEN_LINES)
     run.count_changes(run.replace(FACT_SALES, union_all([facts, _as_rejects(refused, HighWater())])))
 
 
@@ -189,11 +207,20 @@ def facts_with_natural_ids(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _note_seen_lines(run: Run) -> None:
+    """Add the keys of the loads since the last note. That note's own load is the first that it does not cover."""
+    warehouse = run.warehouse
+    noted = [batch.last_run for batch in warehouse.batches(SEEN_LINES)]
+    loads = runs_from(max(noted)) if noted else None
+    if warehouse.batches(FACT_SALES, loads):
+        run.append(SEEN_LINES, warehouse.read_stored(FACT_SALES, loads).withColumnRenamed("rejected", "set_aside"))
+
+
 def _screen(sales: DataFrame, dimensions: Dimensions, mark: HighWater) -> tuple[DataFrame, DataFrame]:
-    """Split staged lines into numbered facts and refused lines."""
+    """Split staged lines into numbered facts, dealt out so that each file covers few days, and refused lines."""
     checked = checkpoint(resolve_keys(sales, dimensions).withColumn("reason", first_broken(FACT_RULES)))
     facts = number_checkpointed(as_facts(checked.where("reason IS NULL")), "fact_sales_key", after=mark.key)
-    return facts, checked.where("reason IS NOT NULL")
+    return facts.repartitionByRange("order_date_key", "fact_sales_key"), checked.where("reason IS NOT NULL")
 
 
 def _as_rejects(refused: DataFrame, mark: HighWater) -> DataFrame:

@@ -18,7 +18,7 @@ from starmart.operators.joins import lookup
 from starmart.sources.schemas import ORDER_ENTRY_TABLES
 from starmart.sources.snapshots import Sources, on_day
 from starmart.storage.table import Table
-from starmart.storage.warehouse import Job, Run, Warehouse
+from starmart.storage.warehouse import Job, Run, Warehouse, runs_from
 
 # Reads a source table by name.
 Reader = Callable[[str], DataFrame]
@@ -102,12 +102,10 @@ def land_sources(
     """
     # One scan finds the dates of all feeds; from here on they are only looked up.
     sources.snapshot_dates(*(feed.source for feed in feeds))
-    landed = {(run.job, run.etl_load.date()): bool(run.written) for run in warehouse.audit.finished_runs()}
 
     def is_due(feed: Feed, day: date) -> bool:
-        if (feed.job, day) not in landed:
-            return True
-        return not landed[feed.job, day] and day in sources.snapshot_dates(feed.source)
+        done = warehouse.audit.latest(feed.job, day)
+        return not done or (not done.wrote and day in sources.snapshot_dates(feed.source))
 
     warehouse.run_jobs(
         Job(feed.job, day, partial(land_snapshot, sources=sources, feed=feed))
@@ -117,16 +115,24 @@ def land_sources(
     )
 
 
-def landed_runs(warehouse: Warehouse, feed: Feed, until: date = date.max) -> list[int]:
-    """The ids of the runs that landed a snapshot dated ``until`` or earlier, oldest snapshot first."""
-    batches = set(warehouse.batches(feed.table))
-    dated = sorted((record.etl_load.date(), record.run_id) for record in warehouse.audit.finished_runs(feed.job))
-    return [run_id for day, run_id in dated if day <= until and run_id in batches]
+def landed_snapshots(warehouse: Warehouse, feed: Feed) -> dict[date, range]:
+    """The days of the landed snapshots, ascending, each with the span of the runs that delivered it."""
+    outcomes = sorted(warehouse.audit.outcomes(feed.job).items())
+    kept = ((day, done) for day, done in outcomes if done.wrote and not warehouse.audit.emptied_since(feed.table, done))
+    return {day: runs_from(done.first_run, done.last_run) for day, done in kept}
+
+
+def landed_snapshot(warehouse: Warehouse, feed: Feed, until: date) -> DataFrame:
+    """All deliveries of the newest snapshot dated ``until`` or earlier, with their ``snapshot_date``."""
+    snapshots = landed_snapshots(warehouse, feed)
+    day = max((day for day in snapshots if day <= until), default=None)
+    landing = warehouse.read(feed.table, snapshots.get(day, range(0)), stamped=True)
+    return on_day(landing.withColumn("snapshot_date", F.to_date("etl_load")), day)
 
 
 def landed_batch(warehouse: Warehouse, feed: Feed, run_id: int | None) -> DataFrame:
     """The rows that one run landed, with their ``snapshot_date``. No other batch is listed or read."""
-    landing = warehouse.read(feed.table, [run_id] if run_id in warehouse.batches(feed.table) else [], stamped=True)
+    landing = warehouse.read(feed.table, runs_from(run_id, run_id) if run_id else range(0), stamped=True)
     query = "SELECT *, to_date(etl_load) AS snapshot_date FROM {landing} WHERE etl_execution = :run_id"
     return warehouse.spark.sql(query, args={"run_id": run_id}, landing=landing)
 

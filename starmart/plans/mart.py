@@ -20,20 +20,22 @@ from starmart.storage.warehouse import Job, Run, Warehouse
 
 def dimension_jobs(day: date) -> list[Job]:
     """The jobs that bring the five dimensions and the calendar in line with the stage tables."""
-    merges = [Job(dimension.job, day, partial(merge_staged, dimension=dimension)) for dimension in DIMENSIONS]
-    return [*merges, Job(CALENDAR_JOB, day, lambda run: extend_calendar(run, _staged_sales(run)))]
+    merges = [Job(each.job, day, partial(merge_staged, dimension=each), [each.stage.table]) for each in DIMENSIONS]
+    calendar = Job(CALENDAR_JOB, day, lambda run: extend_calendar(run, _staged_sales(run)), [staging.SALES.table])
+    return [*merges, calendar]
 
 
 def fact_job(day: date) -> Job:
     """The job that appends the new lines of the sales stage to the fact table."""
-    return Job(FACT_JOB, day, lambda run: append_facts(run, _staged_sales(run)))
+    reads = [staging.SALES.table, *(dimension.table for dimension in DIMENSIONS)]
+    return Job(FACT_JOB, day, lambda run: append_facts(run, _staged_sales(run)), reads)
 
 
 def load_star(warehouse: Warehouse, day: date, resume: bool = False) -> None:
     """Entry point of the layer: load the star from the stage tables.
 
-    Loading the same stage again changes nothing. With ``resume``, jobs that have finished for ``day`` are not
-    even run.
+    Loading the same stage again changes nothing. With ``resume``, jobs that have finished for ``day`` on
+    their present input are not even run.
     """
     for jobs in (dimension_jobs(day), [fact_job(day)]):
         warehouse.run_jobs(warehouse.pending(jobs) if resume else jobs)
@@ -59,6 +61,13 @@ def rebuild_facts(warehouse: Warehouse, day: date, sales: DataFrame | None = Non
         replace_facts(run, _staged_sales(run) if sales is None else sales)
 
 
+def loaded_warehouse(sources: Sources) -> Warehouse:
+    """A new warehouse after an incremental load for every snapshot date."""
+    warehouse = Warehouse.scratch(sources.spark)
+    load_star_from_sources(warehouse, sources, sources.snapshot_dates(*ORDER_ENTRY_TABLES))
+    return warehouse
+
+
 def rebuilt_warehouse(sources: Sources) -> Warehouse:
     """A new warehouse with the dimensions of the whole source history and one full load of the newest sales."""
     warehouse, today = Warehouse.scratch(sources.spark), date.today()
@@ -79,9 +88,7 @@ def load_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table after an incremental load per snapshot date, each against that day's dimensions."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    load_star_from_sources(warehouse, sources, sources.snapshot_dates(*ORDER_ENTRY_TABLES))
-    return facts_with_natural_ids(warehouse)
+    return facts_with_natural_ids(loaded_warehouse(Sources(spark, source_dir)))
 
 
 def rebuild_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:

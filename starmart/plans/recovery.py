@@ -1,4 +1,4 @@
-"""Recovery drills: stop a load at its most awkward point, start it again and measure what is stored.
+"""Recovery drills: upset a load at its most awkward point, start it again and measure what is stored.
 
 A drill stops a run by not finishing its audit row, which is all that a crash leaves behind. The restart is
 the ordinary entry point on a freshly opened warehouse.
@@ -9,15 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import date_key, date_literal
 from starmart.functions.money import total
 from starmart.operators.relational import union_all
-from starmart.plans import landing, mart
-from starmart.plans.dimensions import DIMENSIONS
-from starmart.plans.facts import FACT_SALES
-from starmart.plans.refresh import land_and_stage, refresh
+from starmart.plans import landing, mart, staging
+from starmart.plans.dimensions import CALENDAR, DIMENSIONS
+from starmart.plans.facts import EMPTY_HIGH_WATER, FACT_SALES, LINE_KEY, ORDER_DAY
+from starmart.plans.refresh import drop_derived_layers, land_and_stage, refresh, replay_landing
+from starmart.plans.setup import ALL_TABLES, CORE_TABLES
 from starmart.session import unique_name, work_folder
 from starmart.sources.schemas import ORDER_ENTRY_TABLES
 from starmart.sources.snapshots import Sources
+from starmart.storage.audit import AUDIT
+from starmart.storage.catalog import Catalog
 from starmart.storage.warehouse import Warehouse
 
 
@@ -66,6 +70,69 @@ def resume_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return control_totals(warehouse)
 
 
+def catch_up_late_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh while the last day's order lines are missing, again when they have come, and once more.
+
+    Returns an account of the stored lines after each of the three refreshes.
+    """
+    sources, location, prefix = Sources(spark, source_dir), work_folder(spark), unique_name()
+    incomplete = sources.before_arrival_of(landing.ORDER_DETAILS.source, sources.last_date(*ORDER_ENTRY_TABLES))
+    phases = {"waiting": incomplete, "caught_up": sources, "repeated": sources}
+    return union_all(
+        line_account(refresh(arrived, location, database_prefix=prefix)).selectExpr(f"'{phase}' AS phase", "*")
+        for phase, arrived in phases.items()
+    )
+
+
+def rebuild_from_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a mart that lacks history, drop it with the stage, and restore both from the landed batches alone.
+
+    Returns each table's rows just after the drop and at the end, and the amounts of the two sales tables.
+    """
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    catalog, days = Catalog(warehouse, unique_name()), sources.snapshot_dates(*ORDER_ENTRY_TABLES)
+    landing.land_sources(warehouse, sources, days)
+    for day in days[-1:]:
+        staging.stage_tables(warehouse, day)
+        mart.load_star(warehouse, day)
+    catalog.publish(ALL_TABLES)
+
+    drop_derived_layers(catalog)
+    after_drop = {table: warehouse.read(table) for table in CORE_TABLES if table not in (AUDIT, CALENDAR)}
+    warehouse = warehouse.reopened()
+    replay_landing(Catalog(warehouse, catalog.prefix))
+
+    amounts = {staging.SALES.table: total("amount"), FACT_SALES: total("extended_amount")}
+    return union_all(
+        union_all([dropped.selectExpr("1 AS left_over"), warehouse.read(table)]).agg(
+            F.lit(table.layer).alias("layer"),
+            F.lit(table.name).alias("table_name"),
+            F.count("left_over").alias("rows_after_drop"),
+            F.count_if(F.isnull("left_over")).alias("row_count"),
+            amounts.get(table, F.lit(None)).cast("decimal(38,4)").alias("net_amount"),
+        )
+        for table, dropped in after_drop.items()
+    )
+
+
+def line_account(warehouse: Warehouse) -> DataFrame:
+    """One row: the order lines that are landed, staged, staged without a fact and loaded, and the facts' extent."""
+    staged, facts = warehouse.read(staging.SALES.table), warehouse.read(FACT_SALES)
+    dated = staged.withColumn("order_date_key", date_key("order_date"))
+    counted = {
+        "landed_lines": warehouse.read(landing.ORDER_DETAILS.table),
+        "staged_lines": staged,
+        "unloaded_lines": dated.join(facts, [*LINE_KEY, "order_date_key"], "left_anti"),
+    }
+    lines = [rows.selectExpr(f"1 AS {name}") for name, rows in counted.items()]
+    lines.append(facts.selectExpr("1 AS fact_lines", "extended_amount", f"{ORDER_DAY} AS order_day"))
+    return union_all(lines).agg(
+        *(F.count(name).alias(name) for name in (*counted, "fact_lines")),
+        total("extended_amount").alias("net_amount"),
+        F.coalesce(F.max("order_day"), date_literal(EMPTY_HIGH_WATER)).alias("high_water_day"),
+    )
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, distinct members and highest key of each dimension and the fact, and the fact's net amount."""
     measured = [(dim.table, dim.rules.natural_key, dim.rules.surrogate_key, F.lit(None)) for dim in DIMENSIONS]

@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import landing, mart, staging
+from starmart.plans.dimensions import CALENDAR_JOB, DIMENSIONS
+from starmart.plans.facts import FACT_JOB
 from starmart.plans.setup import ALL_TABLES
 from starmart.plans.star import stored_star
 from starmart.reports.sales import by_year_and_category
@@ -15,7 +17,7 @@ from starmart.session import unique_name, work_folder
 from starmart.sources.schemas import ORDER_ENTRY_TABLES
 from starmart.sources.snapshots import Sources
 from starmart.storage.catalog import Catalog
-from starmart.storage.warehouse import Warehouse
+from starmart.storage.warehouse import Job, Warehouse
 
 
 def refresh(
@@ -25,8 +27,9 @@ def refresh(
 
     Without ``run_dates``, the warehouse catches up with every snapshot since its last load. Missing layers and
     tables are created first, and the result is published to the catalog databases ``<database_prefix>_<layer>`` at
-    the end. Jobs that have finished for a date are skipped, so the same call resumes a refresh that stopped and
-    does nothing after one that did not.
+    the end. A job runs if it has not finished for a date, or if its input has a batch that it has not seen. So the
+    same call resumes a refresh that stopped, takes a table that arrived late through to the facts, and otherwise
+    does nothing.
     """
     warehouse = Warehouse(sources.spark, location)
     catalog = Catalog(warehouse, database_prefix)
@@ -42,16 +45,32 @@ def refresh(
 
 
 def land_and_stage(warehouse: Warehouse, sources: Sources, day: date) -> None:
-    """Run the landing and staging jobs that have not finished for ``day``.
+    """Run the landing and staging jobs that are pending for ``day``.
 
     Raises:
         ValueError: A later day has been staged. Loading ``day`` now would turn the dimensions back.
     """
-    jobs = warehouse.pending(staging.stage_jobs(day, staging.newest_landed(warehouse, day)))
-    if jobs and day < _last_staged_day(warehouse):
-        raise ValueError(f"Cannot load {day}, because a later day has been staged already.")
+    # A day that cannot be staged is refused before anything of it lands.
+    _pending_stages(warehouse, day)
     landing.land_sources(warehouse, sources, [day])
-    warehouse.run_jobs(jobs)
+    warehouse.run_jobs(_pending_stages(warehouse, day))
+
+
+def drop_derived_layers(catalog: Catalog) -> None:
+    """Drop the mart and the stage with all that is in them, and create them empty. Landing and audit rows stay."""
+    jobs = [*(stage.job for stage in staging.ALL_STAGES), *(each.job for each in DIMENSIONS), CALENDAR_JOB, FACT_JOB]
+    catalog.recreate_layers([table for table in ALL_TABLES if table.layer in ("stage", "mart")], jobs)
+
+
+def replay_landing(catalog: Catalog) -> None:
+    """Take every landed date since the last staged one through staging and the mart, without reading the source."""
+    warehouse = catalog.warehouse
+    since = _last_staged_day(warehouse)
+    landed = {day for feed in landing.ALL_FEEDS for day in landing.landed_snapshots(warehouse, feed)}
+    for day in sorted(day for day in landed if day >= since):
+        warehouse.run_jobs(_pending_stages(warehouse, day))
+        mart.load_star(warehouse, day, resume=True)
+    catalog.publish(ALL_TABLES)
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,6 +79,12 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_year_and_category(stored_star(warehouse))
 
 
+def _pending_stages(warehouse: Warehouse, day: date) -> list[Job]:
+    jobs = warehouse.pending(staging.stage_jobs(day, staging.newest_landed(warehouse, day)))
+    if jobs and day < _last_staged_day(warehouse):
+        raise ValueError(f"Cannot load {day}, because a later day has been staged already.")
+    return jobs
+
+
 def _last_staged_day(warehouse: Warehouse) -> date:
-    runs = (run for stage in staging.ALL_STAGES for run in warehouse.audit.finished_runs(stage.job))
-    return max((run.etl_load.date() for run in runs), default=date.min)
+    return max((day for stage in staging.ALL_STAGES for day in warehouse.audit.outcomes(stage.job)), default=date.min)

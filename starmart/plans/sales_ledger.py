@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,19 @@ from starmart.functions.dates import date_literal
 from starmart.operators.keys import highest_key, number_in_order
 from starmart.plans import staging
 from starmart.plans.facts import LINE_KEY
-from starmart.session import checkpoint, observed
+from starmart.session import checkpoint, checkpoint_and_measure
 from starmart.sources.snapshots import Sources
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Run, Warehouse
 
+_MONTH = "year({0}) * 100 + month({0})"
+
 SALES_LEDGER = Table(
     "mart",
     "sales_ledger",
-    f"{staging.SALES.table.columns}, first_loaded DATE NOT NULL, last_changed DATE NOT NULL, revisions INT NOT NULL",
+    f"""{staging.SALES.table.columns}, first_loaded DATE NOT NULL, last_changed DATE NOT NULL,
+    revisions INT NOT NULL, order_month INT NOT NULL""",
+    partition_by="order_month",
 )
 SALES_KEYS = Table(
     "mart", "sales_keys", "order_number BIGINT NOT NULL, product_id BIGINT NOT NULL, sales_key BIGINT NOT NULL"
@@ -30,26 +35,30 @@ LOAD_ORDER = ("customer_id", "employee_id", "product_id", "shipper_id", "order_d
 
 
 def merge_into_ledger(run: Run, sales: DataFrame) -> None:
-    """Upsert staged lines by order and product, whatever their date, and count each line's revisions."""
+    """Upsert staged lines by order and product, whatever their date, and count each line's revisions.
+
+    Only the order months that gain, lose or change a line are written again; without a change, nothing is.
+    """
     values = [name for name in staging.SALES.table.schema.names if name not in LINE_KEY]
-    line = f"struct({', '.join(values)})"
-    today = f"DATE '{run.load_date}'"
-    stored = run.warehouse.read(SALES_LEDGER).selectExpr(
-        *LINE_KEY, f"{line} AS old", "first_loaded", "last_changed", "revisions"
-    )
-    paired = stored.join(sales.selectExpr(*LINE_KEY, f"{line} AS new"), LINE_KEY, "full").selectExpr(
-        "*", "old IS NULL AS is_new", "(new <> old) IS TRUE AS is_modified"
-    )
-    counted, counts = observed(paired, new="count_if(is_new)", modified="count_if(is_modified)")
-    merged = counted.selectExpr(
-        *LINE_KEY,
-        *(f"coalesce(new, old).{name} AS {name}" for name in values),
-        f"coalesce(first_loaded, {today}) AS first_loaded",
-        f"IF(is_new OR is_modified, {today}, last_changed) AS last_changed",
-        "coalesce(revisions, 0) + int(is_modified) AS revisions",
+    line, today = f"struct({', '.join(values)})", f"DATE '{run.load_date}'"
+    stored = run.warehouse.read(SALES_LEDGER).selectExpr(*LINE_KEY, f"{line} AS old", "first_loaded", "revisions")
+    differing = sales.join(stored, LINE_KEY, "left").where(f"{line} IS DISTINCT FROM old")
+    changes, found = checkpoint_and_measure(
+        differing.selectExpr(
+            *LINE_KEY,
+            *values,
+            f"coalesce(first_loaded, {today}) AS first_loaded",
+            f"{today} AS last_changed",
+            "coalesce(revisions + 1, 0) AS revisions",
+            f"{_MONTH.format('order_date')} AS order_month",
+            f"{_MONTH.format('old.order_date')} AS old_month",
+        ),
+        new="count_if(revisions = 0)",
+        modified="count_if(revisions > 0)",
+        months="to_json(array_union(collect_set(order_month), collect_set(old_month)))",
     )
-    run.replace(SALES_LEDGER, merged)
-    run.count_changes(**counts.get)
+    run.count_changes(found["new"], found["modified"])
+    run.upsert(SALES_LEDGER, json.loads(found["months"]), changes, LINE_KEY)
 
 
 def append_sales_keys(run: Run, sales: DataFrame) -> None:
@@ -66,7 +75,7 @@ def merge_sales_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
         orders, lines = map(staging.newest_in_source(sources, day), staging.SALES.feeds)
         with warehouse.run("merge_sales_by_key", day) as run:
             merge_into_ledger(run, staging.valid_sales(orders, lines))
-    return warehouse.read(SALES_LEDGER)
+    return warehouse.read(SALES_LEDGER).drop("order_month")
 
 
 def assign_sales_keys(spark: SparkSession, source_dir: str, second_load: date = date(2024, 1, 1)) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.relational import union_all
 from starmart.plans import landing, staging
 from starmart.plans.dimensions import CALENDAR, DIMENSIONS
-from starmart.plans.facts import FACT_SALES
+from starmart.plans.facts import FACT_SALES, SEEN_LINES
 from starmart.session import unique_name
 from starmart.sources.snapshots import Sources
 from starmart.storage.audit import AUDIT
@@ -26,6 +26,7 @@ ALL_TABLES = (
     *CORE_TABLES,
     landing.SUPPLIERS.table,
     staging.SUPPLIERS.table,
+    SEEN_LINES,
     *(dimension.change_log for dimension in DIMENSIONS),
 )
 

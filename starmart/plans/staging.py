@@ -103,16 +103,15 @@ def _clean(batch: DataFrame, *columns: str) -> DataFrame:
     return batch.selectExpr(*columns, "snapshot_date").distinct()
 
 
-def price_lines(orders: DataFrame, lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def price_lines(orders: DataFrame, lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Every line of one snapshot, once, with its order's columns and its rounded price, discount and amount.
 
     The unrounded values stay in ``source_price`` and ``source_discount``. Copies are merged in the map tasks
-    before either side is shuffled for the join. To price several snapshots at once, name the columns that tell
-    them apart in ``per``.
+    before either side is shuffled for the join. ``carried`` names further columns of the orders to keep.
     """
-    headers = orders.selectExpr("order_id", "customer_id", "employee_id", "ship_via", "order_date", *per).distinct()
-    items = lines.selectExpr("order_id", "product_id", "unit_price", "quantity", "discount", *per).distinct()
-    joined = lookup(items, headers.selectExpr("*", "true AS has_order"), ["order_id", *per])
+    headers = orders.select("order_id", "customer_id", "employee_id", "ship_via", "order_date", *carried).distinct()
+    items = lines.selectExpr("order_id", "product_id", "unit_price", "quantity", "discount").distinct()
+    joined = lookup(items, headers.selectExpr("*", "true AS has_order"), ["order_id"])
     rated = joined.withColumn("rate", four_decimals("discount"))
     return rated.withColumn("amount", net_amount("unit_price", "quantity", "rate")).selectExpr(
         "order_id AS order_number",
@@ -125,7 +124,7 @@ def price_lines(orders: DataFrame, lines: DataFrame, per: Sequence[str] = ()) ->
         "try_cast(unit_price AS DECIMAL(15,2)) AS unit_price",
         "try_cast(rate AS DECIMAL(15,2)) AS discount",
         "amount",
-        *per,
+        *carried,
         "has_order",
         "unit_price AS source_price",
         "discount AS source_discount",
@@ -139,9 +138,9 @@ def screen_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return screened.withColumns({name: F.expr(f"IF(reason IS NULL, NULL, {name})") for name in kept})
 
 
-def valid_sales(orders: DataFrame, lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def valid_sales(orders: DataFrame, lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The rows that the sales stage would hold, without storing them."""
-    return price_lines(orders, lines, per).where(all_hold(SALES_RULES)).selectExpr(*SALES.table.schema.names, *per)
+    return price_lines(orders, lines, carried).where(all_hold(SALES_RULES)).select(*SALES.table.schema.names, *carried)
 
 
 def newest_sales(sources: Sources) -> DataFrame:
@@ -226,12 +225,7 @@ ALL_STAGES = (*CORE_STAGES, SUPPLIERS)
 
 def newest_landed(warehouse: Warehouse, day: date) -> Batches:
     """Choose each feed's newest landed batch up to ``day``. Orders and lines have run ids of their own."""
-
-    def batch(feed: Feed) -> DataFrame:
-        runs = landing.landed_runs(warehouse, feed, until=day)
-        return landing.landed_batch(warehouse, feed, runs[-1] if runs else None)
-
-    return batch
+    return lambda feed: landing.landed_snapshot(warehouse, feed, until=day)
 
 
 def landed_by(warehouse: Warehouse, run_ids: Mapping[Feed, int]) -> Batches:
@@ -243,7 +237,7 @@ def landed_by(warehouse: Warehouse, run_ids: Mapping[Feed, int]) -> Batches:
         ValueError: A run landed no batch of its feed. Staging it would silently empty the table.
     """
     for feed, run_id in run_ids.items():
-        if run_id not in warehouse.batches(feed.table):
+        if not any(run_id in runs for runs in landing.landed_snapshots(warehouse, feed).values()):
             raise ValueError(f"Run {run_id} landed no batch of {feed.table.full_name}.")
     return lambda feed: landing.landed_batch(warehouse, feed, run_ids.get(feed))
 
@@ -265,7 +259,10 @@ def replace_stage(run: Run, stage: Stage, batches: Batches) -> None:
 
 def stage_jobs(day: date, batches: Batches, stages: Sequence[Stage] = ALL_STAGES) -> list[Job]:
     """One job per stage table."""
-    return [Job(stage.job, day, partial(replace_stage, stage=stage, batches=batches)) for stage in stages]
+    return [
+        Job(stage.job, day, partial(replace_stage, stage=stage, batches=batches), [feed.table for feed in stage.feeds])
+        for stage in stages
+    ]
 
 
 def stage_tables(
@@ -322,7 +319,8 @@ def restage_earlier_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the newest sales, then take the stage back to the batches before them, from landing alone."""
     warehouse, day = _land_for(Sources(spark, source_dir), [SALES])
     stage_tables(warehouse, day, [SALES])
-    earlier = {feed: runs[-2:][0] for feed in SALES.feeds if (runs := landing.landed_runs(warehouse, feed))}
+    landed = {feed: list(landing.landed_snapshots(warehouse, feed).values()) for feed in SALES.feeds}
+    earlier = {feed: snapshots[-2:][0][-1] for feed, snapshots in landed.items() if snapshots}
     stage_tables(warehouse, day, [SALES], landed_by(warehouse, earlier))
     return warehouse.read(SALES.table)
 

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
-from starmart.functions.money import extended_amount, total
+from starmart.functions.money import total
 from starmart.operators.constraints import first_broken
 from starmart.plans import staging
-from starmart.plans.dry_run import dry_run
 from starmart.plans.facts import FACT_RULES, FACT_SALES, LINE_KEY, ORDER_MONTH, Dimensions, resolve_keys
+from starmart.plans.mart import loaded_warehouse
 from starmart.plans.star import derived_dimensions
-from starmart.sources.schemas import ORDER_ENTRY_TABLES
 from starmart.sources.snapshots import Sources
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Run, Warehouse
@@ -49,7 +48,8 @@ def quarantine_lines(run: Run, orders: DataFrame, lines: DataFrame, dimensions:
 def late_lines(warehouse: Warehouse) -> DataFrame:
     """The lines that first arrived on or below the high-water day, as the fact loads set them aside."""
     late = warehouse.read_rejects(FACT_SALES).where("reason = 'late'")
-    return _late_report(late.withColumn("load_day", F.to_date("etl_load")))
+    behind = "datediff(high_water_day, to_date(order_date)) AS days_behind"
+    return late.selectExpr(*LINE_KEY, "to_date(etl_load) AS seen_on", "high_water_day", "order_date", behind, "amount")
 
 
 def monthly_reconciliation(warehouse: Warehouse) -> DataFrame:
@@ -58,8 +58,23 @@ def monthly_reconciliation(warehouse: Warehouse) -> DataFrame:
     Besides late, refused, corrected and removed lines, the difference shows that the stage rounds the amount
     whereas the fact rounds price and discount.
     """
-    facts = warehouse.read(FACT_SALES).withColumn("order_month", F.expr(ORDER_MONTH))
-    return _compare_months(warehouse.read(staging.SALES.table), facts)
+    staged = (
+        warehouse.read(staging.SALES.table)
+        .groupBy(month_start("order_date").alias("order_month"))
+        .agg(F.count("*").alias("staged_lines"), total("amount").alias("staged_amount"))
+    )
+    loaded = (
+        warehouse.read(FACT_SALES)
+        .groupBy(F.expr(ORDER_MONTH).alias("order_month"))
+        .agg(F.count("*").alias("fact_lines"), total("extended_amount").alias("fact_amount"))
+    )
+    measures = ("staged_lines", "staged_amount", "fact_lines", "fact_amount")
+    both = staged.join(loaded, "order_month", "full").selectExpr(
+        "order_month", *(f"coalesce({name}, 0) AS {name}" for name in measures)
+    )
+    return both.selectExpr(
+        "*", "staged_lines - fact_lines AS line_difference", "staged_amount - fact_amount AS amount_difference"
+    )
 
 
 def rejected_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,40 +87,10 @@ def rejected_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The lines that incremental loads skip, because they first arrive on or below the high-water day."""
-    shown = ("load_day", "high_water_day", "order_date", "amount")
-    lines = dry_run(Sources(spark, source_dir)).groupBy(*LINE_KEY)
-    first_seen = lines.agg(*(F.min_by(name, "load_day").alias(name) for name in shown))
-    return _late_report(first_seen.where("to_date(order_date) <= high_water_day"))
+    """Run the incremental loads, then list the lines that they set aside for arriving too late."""
+    return late_lines(loaded_warehouse(Sources(spark, source_dir)))
 
 
 def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The newest staged sales next to the facts that incremental loads give, and their difference, per month."""
-    sources = Sources(spark, source_dir)
-    lines = dry_run(sources)
-    facts = lines.where("is_loaded").select(
-        month_start("order_date").alias("order_month"),
-        extended_amount("unit_price", "units", "discount").alias("extended_amount"),
-    )
-    return _compare_months(lines.where(f"load_day = DATE '{sources.last_date(*ORDER_ENTRY_TABLES)}'"), facts)
-
-
-def _late_report(late: DataFrame) -> DataFrame:
-    behind = "datediff(high_water_day, to_date(order_date)) AS days_behind"
-    return late.selectExpr(*LINE_KEY, "load_day AS seen_on", "high_water_day", "order_date", behind, "amount")
-
-
-def _compare_months(sales: DataFrame, facts: DataFrame) -> DataFrame:
-    staged = sales.groupBy(month_start("order_date").alias("order_month")).agg(
-        F.count("*").alias("staged_lines"), total("amount").alias("staged_amount")
-    )
-    loaded = facts.groupBy("order_month").agg(
-        F.count("*").alias("fact_lines"), total("extended_amount").alias("fact_amount")
-    )
-    measures = ("staged_lines", "staged_amount", "fact_lines", "fact_amount")
-    both = staged.join(loaded, "order_month", "full").selectExpr(
-        "order_month", *(f"coalesce({name}, 0) AS {name}" for name in measures)
-    )
-    return both.selectExpr(
-        "*", "staged_lines - fact_lines AS line_difference", "staged_amount - fact_amount AS amount_difference"
-    )
+    """Run the incremental loads, then compare the stored stage with the stored facts, month by month."""
+    return monthly_reconciliation(loaded_warehouse(Sources(spark, source_dir)))

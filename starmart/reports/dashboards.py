@@ -17,11 +17,11 @@ from starmart.operators.relational import union_all
 from starmart.plans.facts import FACT_SALES, ORDER_MONTH, stored_dimensions
 from starmart.plans.mart import load_star_from_sources
 from starmart.reports.sales import MEASURES, rolled_up_measures, summed_measures
-from starmart.session import concurrently
+from starmart.session import checkpoint, concurrently
 from starmart.sources.schemas import ORDER_ENTRY_TABLES
 from starmart.sources.snapshots import Sources
 from starmart.storage.table import Table
-from starmart.storage.warehouse import Warehouse
+from starmart.storage.warehouse import Warehouse, runs_from
 
 DASHBOARD_JOB = "refresh_dashboards"
 
@@ -44,18 +44,19 @@ SUMMARIES = {
 
 def refresh_dashboards(warehouse: Warehouse, day: date) -> None:
     """Add the facts loaded since the last refresh to the aggregate tables; start over if they were rebuilt."""
-    runs = warehouse.audit.finished_runs()
-    last_refresh = max((run.run_id for run in runs if run.job == DASHBOARD_JOB), default=0)
-    rebuilt = any(run.run_id > last_refresh and FACT_SALES.full_name in run.emptied for run in runs)
-    unseen = [batch for batch in warehouse.batches(FACT_SALES) if batch > last_refresh]
-    facts = warehouse.read(FACT_SALES, unseen).withColumn("order_month", F.expr(ORDER_MONTH))
+    last = warehouse.audit.latest(DASHBOARD_JOB)
+    anew = not last or warehouse.audit.emptied_since(FACT_SALES, last)
+    unseen = None if anew else runs_from(last.last_run)
 
     with warehouse.run(DASHBOARD_JOB, day) as run:
-        if unseen or rebuilt:
-            store = run.replace if rebuilt else run.append
-            sums = {name: facts.groupBy("order_month", f"{name}_key").agg(*summed_measures()) for name in SUMMARIES}
-            counts = concurrently(warehouse.spark, *(partial(store, SUMMARIES[name], sums[name]) for name in sums))
-            run.count(sum(counts))
+        if anew or warehouse.batches(FACT_SALES, unseen):
+            facts = warehouse.read(FACT_SALES, unseen).withColumn("order_month", F.expr(ORDER_MONTH))
+            keys = [f"{name}_key" for name in SUMMARIES]
+            # One scan serves all tables. A fact's keys are never null, so a sum belongs where its key is filled.
+            grouped = facts.groupingSets([["order_month", key] for key in keys], "order_month", *keys)
+            sums, store = checkpoint(grouped.agg(*summed_measures())), run.replace if anew else run.append
+            writes = (partial(store, table, sums.dropna(subset=key)) for key, table in zip(keys, SUMMARIES.values()))
+            run.count(sum(concurrently(warehouse.spark, *writes)))
 
 
 def monthly_datasets(warehouse: Warehouse) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from starmart.functions.dates import date_literal
 from starmart.operators.mutations import conform
 from starmart.operators.relational import no_rows, union_all
 from starmart.sources.schemas import SCHEMAS
+from starmart.storage.files import Files
+
+_DATED_FOLDER = re.compile(r"snapshot_date=(\d{4}-\d\d-\d\d)")
 
 
 class Sources:
@@ -24,6 +29,17 @@ class Sources:
         self._tables: dict[str, DataFrame] = {}
         self._dates: dict[str, set[date]] = {}
 
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.folder)
+
+    def before_arrival_of(self, name: str, day: date) -> Sources:
+        """The sources as they were while one table's snapshot of ``day`` was still on its way."""
+        earlier = Sources(self.spark, self.folder)
+        earlier._tables = self._tables | {name: self.table(name).where(F.col("snapshot_date") != date_literal(day))}
+        earlier._dates = self._dates | {name: set(self.snapshot_dates(name)) - {day}}
+        return earlier
+
     def table(self, name: str) -> DataFrame:
         """All rows of a table, read with its declared schema. Its files are listed once."""
         if name not in self._tables:
@@ -32,7 +48,14 @@ class Sources:
         return self._tables[name]
 
     def snapshot_dates(self, *names: str) -> list[date]:
-        """The days on which any of the tables was copied, ascending."""
+        """The days on which any of the tables was copied, ascending.
+
+        A table that is partitioned by ``snapshot_date`` is only listed. The others are scanned, all in one job.
+        """
+        for name in set(names) - self._dates.keys():
+            found = map(_DATED_FOLDER.fullmatch, self._files.subfolders(f"{self.folder}/{name}.parquet"))
+            if days := {date.fromisoformat(match[1]) for match in found if match}:
+                self._dates[name] = days
         if unknown := [name for name in names if name not in self._dates]:
             dated = (self.table(name).selectExpr(f"{i} AS table_no", "snapshot_date") for i, name in enumerate(unknown))
             found = union_all(dated).distinct().collect()

@@ -38,7 +38,7 @@ def run_per_batch(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if any(record.stream_batch == batch_id for record in warehouse.audit.finished_runs(job)):
+        if (last := warehouse.audit.latest(job)) and last.stream_batch == batch_id:
             # Stateful operators upstream store their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
@@ -71,7 +71,7 @@ def older_then_newer(sources: Sources, source: str) -> list[DataFrame]:
     return [rows.where(is_older), rows.where(~is_older)]
 
 
-def in_two_parts(rows: DataFrame, key: str) -> list[DataFrame]:
-    """All rows as two deliveries of about equal size that follow no order in time."""
-    is_first = F.xxhash64(key) < 0
-    return [rows.where(is_first), rows.where(~is_first)]
+def in_two_parts(stored: DataFrame) -> list[DataFrame]:
+    """All rows of a Parquet table as two deliveries that follow no order in time and may split a row's copies."""
+    is_first = F.xxhash64("_metadata.file_name", "_metadata.row_index") < 0
+    return [stored.where(is_first), stored.where(~is_first)]

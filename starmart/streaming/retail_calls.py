@@ -5,22 +5,39 @@ No call is too late to count, so neither job has a watermark.
 
 from __future__ import annotations
 
+import json
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.maintenance.retail_desk import CALL_ORDER, CUSTOMER_VALUES, checked_sales
 from starmart.maintenance.tables import RETAIL_CUSTOMERS, warehouse_with
-from starmart.operators.mutations import upsert
-from starmart.session import checkpoint_and_measure
+from starmart.session import checkpoint_and_measure, concurrently
 from starmart.sources.snapshots import Sources
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Run, Warehouse
 from starmart.streaming.ingest import in_two_parts, replay, run_per_batch
 
+# Customers are dealt into shards by their id, and a micro-batch reads and rewrites only the shards that it touches.
+SHARDS = 16
+
+_CALL = "STRUCT<called_at: TIMESTAMP_NTZ, call_id: BIGINT, full_name: STRING, age: INT, city: STRING>"
+
 # is_original marks the customers who were there before any call, and whom no add_customer call can affect.
 LIVE_CUSTOMERS = Table(
-    "retail", "live_customers", f"{RETAIL_CUSTOMERS.columns}, is_original BOOLEAN NOT NULL", {"is_original": "true"}
+    "retail",
+    "live_customers",
+    f"{RETAIL_CUSTOMERS.columns}, is_original BOOLEAN NOT NULL, shard INT NOT NULL",
+    {"is_original": "true"},
+    partition_by="shard",
+)
+DECISIVE_CALLS = Table(
+    "retail",
+    "decisive_calls",
+    f"retail_id BIGINT NOT NULL, first_add {_CALL}, last_update {_CALL}, shard INT NOT NULL",
+    partition_by="shard",
 )
 COUNTED_CALLS = Table(
     "retail",
@@ -36,11 +53,15 @@ DAILY_SALES = Table(
 )
 
 
+def sharded(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Add each customer's ``shard``. A table and its stream must use the same number of shards."""
+    return rows.withColumn("shard", F.expr(f"pmod(hash(retail_id), {shards})"))
+
+
 def decisive_calls(calls: DataFrame) -> DataFrame:
     """Per customer, the ``first_add`` and the ``last_update``. No other call can affect the final row.
 
-    A minimum and a maximum do not depend on arrival order or repeats, combine in the map tasks, and keep the
-    stream's state at one row per customer.
+    A minimum and a maximum do not depend on arrival order or repeats, and they combine in the map tasks.
     """
     call = f"struct({', '.join(CALL_ORDER + CUSTOMER_VALUES)})"
     relevant = calls.where("retail_id IS NOT NULL AND procedure_name IN ('add_customer', 'update_customer')")
@@ -50,29 +71,48 @@ def decisive_calls(calls: DataFrame) -> DataFrame:
     )
 
 
-def upsert_customers(run: Run, decisive: DataFrame) -> None:
-    """Store the outcome for the customers whose decisive calls changed. An update before the add has no effect."""
-    stored = run.warehouse.read(LIVE_CUSTOMERS)
-    outcome = decisive.join(stored.select("retail_id", "is_original"), "retail_id", "left").selectExpr(
-        "retail_id",
+def upsert_customers(run: Run, calls: DataFrame, shards: int = SHARDS) -> None:
+    """Store the outcome for the customers whose decisive calls change. An update before the add has no effect.
+
+    The decisive calls are kept in a table rather than in stream state, which would grow in the executors without
+    bound. That table and the customers change together.
+    """
+    warehouse = run.warehouse
+    arrived, batch = checkpoint_and_measure(sharded(decisive_calls(calls), shards), shards=_shards_where("true"))
+    is_touched = F.col("shard").isin(*json.loads(batch["shards"]))
+    known = warehouse.read(DECISIVE_CALLS).where(is_touched).drop("shard").toDF("retail_id", "old_add", "old_update")
+    present = warehouse.read(LIVE_CUSTOMERS).where(is_touched).select("retail_id", "is_original", "call_id")
+    merged = arrived.join(known, "retail_id", "left").withColumns(
+        {"first_add": F.least("first_add", "old_add"), "last_update": F.greatest("last_update", "old_update")}
+    )
+    differing = merged.where("first_add IS DISTINCT FROM old_add OR last_update IS DISTINCT FROM old_update")
+    outcomes = differing.join(present, "retail_id", "left").selectExpr(
+        *DECISIVE_CALLS.schema.names,
         "is_original IS NULL AS is_new",
         "is_original IS TRUE AS is_original",
         """CASE WHEN is_original THEN last_update
-                WHEN first_add IS NOT NULL THEN greatest(first_add, last_update) END AS call""",
+                WHEN first_add IS NOT NULL THEN greatest(first_add, last_update) END AS decisive""",
+        "decisive IS NOT NULL AND decisive.call_id IS DISTINCT FROM call_id AS takes_effect",
     )
-    changes, counts = checkpoint_and_measure(
-        outcome.where("call IS NOT NULL").select("retail_id", "is_new", "is_original", "call.*"),
-        new="count_if(is_new)",
-        modified="count_if(NOT is_new)",
+    changes, found = checkpoint_and_measure(
+        outcomes,
+        new="count_if(takes_effect AND is_new)",
+        modified="count_if(takes_effect AND NOT is_new)",
+        call_shards=_shards_where("true"),
+        customer_shards=_shards_where("takes_effect"),
     )
-    run.replace(LIVE_CUSTOMERS, upsert(stored, changes.select(*stored.columns), ["retail_id"]))
-    run.count_changes(**counts)
+    customers = changes.where("takes_effect").select("*", "decisive.*")
+    concurrently(
+        warehouse.spark,
+        lambda: run.upsert(DECISIVE_CALLS, json.loads(found["call_shards"]), changes, ["retail_id"]),
+        lambda: run.upsert(LIVE_CUSTOMERS, json.loads(found["customer_shards"]), customers, ["retail_id"]),
+    )
+    run.count_changes(found["new"], found["modified"])
 
 
-def customer_calls_writer(calls: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def customer_calls_writer(calls: DataFrame, warehouse: Warehouse, shards: int = SHARDS) -> DataStreamWriter:
     """Keep the customer table as if all calls so far had been applied in the order in which they were made."""
-    writer = run_per_batch(decisive_calls(calls), warehouse, "stream_customer_calls", upsert_customers)
-    return writer.outputMode("update")
+    return run_per_batch(calls, warehouse, "stream_customer_calls", partial(upsert_customers, shards=shards))
 
 
 def add_to_daily_sales(run: Run, calls: DataFrame) -> None:
@@ -109,15 +149,20 @@ def daily_sales_writer(calls: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 def stream_customer_calls(spark: SparkSession, source_dir: str) -> DataFrame:
     """The retail customers after streaming all calls in out of order, with a restart half-way."""
     sources = Sources(spark, source_dir)
-    warehouse = warehouse_with(LIVE_CUSTOMERS, sources.table("retail_customers"))
-    deliveries = in_two_parts(sources.table("procedure_calls"), "call_id")
+    warehouse = warehouse_with(LIVE_CUSTOMERS, sharded(sources.table("retail_customers")))
+    deliveries = in_two_parts(sources.table("procedure_calls"))
     replay("procedure_calls", deliveries, lambda calls: customer_calls_writer(calls, warehouse))
-    return warehouse.read(LIVE_CUSTOMERS).drop("is_original")
+    return warehouse.read(LIVE_CUSTOMERS).drop("is_original", "shard")
 
 
 def stream_daily_posted_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily totals after streaming all calls in out of order, with a restart half-way."""
     warehouse = Warehouse.scratch(spark)
-    deliveries = in_two_parts(Sources(spark, source_dir).table("procedure_calls"), "call_id")
+    deliveries = in_two_parts(Sources(spark, source_dir).table("procedure_calls"))
     replay("procedure_calls", deliveries, lambda calls: daily_sales_writer(calls, warehouse))
     return warehouse.read(DAILY_SALES)
+
+
+def _shards_where(condition: str) -> str:
+    """An aggregate for the shards of some rows, as JSON, because an observation hands back only plain values."""
+    return f"to_json(collect_set(IF({condition}, shard, NULL)))"

@@ -6,7 +6,6 @@ Each ``*_writer`` returns a configured writer; give it a trigger and start it.
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,7 +15,7 @@ from starmart.plans.dimensions import CUSTOMER, Dimension, backfill_dimensions,
 from starmart.plans.facts import append_facts, facts_with_natural_ids
 from starmart.sources.snapshots import Sources, days_in, on_day
 from starmart.storage.table import Table
-from starmart.storage.warehouse import Job, Run, Warehouse
+from starmart.storage.warehouse import Run, Warehouse
 from starmart.streaming.ingest import for_each_batch, in_two_parts, older_then_newer, replay, run_per_batch
 
 # A micro-batch is not a whole snapshot, so streamed orders have a table of their own and keep their date.
@@ -47,19 +46,23 @@ def dimension_writer(snapshots: DataFrame, warehouse: Warehouse, dimension: Dime
 def fact_writer(lines: DataFrame, warehouse: Warehouse, source_dir: str) -> DataStreamWriter:
     """Stage each arriving snapshot of order lines with that day's orders, and append its facts.
 
-    A batch must hold whole snapshots. Each is one run, and a date that has been loaded is skipped, so neither
-    the batching nor a replay changes the result.
+    Each snapshot in a batch is one run, which a replay of that batch skips, so neither a restart nor the number of
+    snapshots in a batch changes the result. If a later batch brings more of a snapshot, that part is a run of its
+    own: its lines are loaded or, like any that are at or below the high-water day by then, set aside as late.
     """
-    job = "stream_fact_sales"
+    job, stage = "stream_fact_sales", staging.SALES.table
 
-    def load_day(run: Run, batch: DataFrame) -> None:
-        orders = on_day(Sources(warehouse.spark, source_dir).table("src_orders"), run.load_date)
-        run.replace(staging.SALES.table, staging.screen_sales(orders, on_day(batch, run.load_date)))
-        append_facts(run, run.written(staging.SALES.table))
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         for day in days_in(batch):
-            warehouse.run_jobs(warehouse.pending([Job(job, day, partial(load_day, batch=batch))]))
+            earlier = warehouse.audit.latest(job, day)
+            if earlier and earlier.stream_batch == batch_id:
+                continue
+            orders = on_day(Sources(warehouse.spark, source_dir).table("src_orders"), day)
+            with warehouse.run(job, day, batch_id) as run:
+                if not earlier or warehouse.audit.emptied_since(stage, earlier):
+                    run.truncate(stage)
+                run.append(stage, staging.screen_sales(orders, on_day(batch, day)))
+                append_facts(run, run.written(stage))
 
     return for_each_batch(lines, warehouse, job, handle)
 
@@ -67,7 +70,7 @@ def fact_writer(lines: DataFrame, warehouse: Warehouse, source_dir: str) -> Data
 def stream_land_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landing table after streaming all order rows in, with a restart half-way."""
     warehouse = Warehouse.scratch(spark)
-    deliveries = in_two_parts(Sources(spark, source_dir).table("src_orders"), "order_id")
+    deliveries = in_two_parts(Sources(spark, source_dir).table("src_orders"))
     replay("src_orders", deliveries, lambda orders: order_landing_writer(orders, warehouse))
     return warehouse.read(STREAMED_ORDERS, stamped=True).drop("etl_load")
 

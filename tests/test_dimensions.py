@@ -20,7 +20,7 @@ from starmart.plans.dimensions import (
     replay_snapshots,
 )
 from starmart.sources.snapshots import Sources
-from starmart.storage.audit import RunRecord
+from starmart.storage.summary import RunRecord
 from starmart.storage.warehouse import Warehouse
 from tests.support import frame, rows_of, source_frame
 
@@ -80,6 +80,15 @@ def test_repeating_a_load_writes_nothing(warehouse: Warehouse) -> None:
     assert (record.row_count, record.written) == (0, [])
 
 
+def test_a_closed_version_is_never_written_again(warehouse: Warehouse) -> None:
+    for day, city in [(JANUARY, "Oslo"), (JUNE, "Bari"), (JULY, "Pisa")]:
+        load(warehouse, day, [("A", "Acme", city)])
+    stored = warehouse.reopened().read(CUSTOMER.table, stamped=True)
+    assert rows_of(stored, "customer_key", "city", "etl_execution") == [(1, "Oslo", 2), (2, "Bari", 3), (3, "Pisa", 3)]
+    retired = [warehouse.folder(CUSTOMER.table, 1), f"{warehouse.folder(CUSTOMER.table, 2)}/is_current=true"]
+    assert warehouse.obsolete_folders(CUSTOMER.table) == retired
+
+
 def test_a_second_move_on_one_day_leaves_an_empty_version(warehouse: Warehouse) -> None:
     for day, city in [(JANUARY, "Oslo"), (JUNE, "Bari"), (JUNE, "Oslo")]:
         load(warehouse, day, [("A", "Acme", city)])

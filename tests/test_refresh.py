@@ -5,25 +5,30 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import pairwise
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans import landing, mart, staging
 from starmart.plans.facts import FACT_SALES, facts_with_natural_ids
-from starmart.plans.refresh import refresh
+from starmart.plans.refresh import drop_derived_layers, refresh, replay_landing
 from starmart.plans.sales_ledger import SALES_LEDGER, merge_into_ledger
 from starmart.plans.star import Star, stored_star
+from starmart.quality.reconciliation import monthly_reconciliation
 from starmart.quality.star_checks import check_star, integrity_report
 from starmart.reports import sales
 from starmart.reports.dashboards import monthly_datasets, refresh_dashboards
 from starmart.session import unique_name, work_folder
 from starmart.sources.snapshots import LiveSources, Sources
+from starmart.storage.catalog import Catalog
 from starmart.storage.warehouse import Warehouse
-from tests.support import assert_matches_spec, frame, rows_of, write_sources
+from tests.support import assert_matches_spec, frame, rows_of, settings, write_sources
 
 JUNE, JULY = date(2020, 6, 1), date(2020, 7, 1)
 
@@ -100,6 +105,46 @@ def test_a_finished_day_is_skipped_and_an_earlier_one_refused(shop_sources: Sour
         assert refresh(shop_sources, location, days, prefix).audit.table().count() == runs
 
 
+def test_a_table_that_arrives_after_the_refresh_reaches_the_facts(shop_sources: Sources) -> None:
+    location, prefix = work_folder(shop_sources.spark), unique_name()
+    waiting = refresh(shop_sources.before_arrival_of("src_order_details", JULY), location, database_prefix=prefix)
+    assert facts(waiting) == [(1, 1900, 90)]
+
+    warehouse = refresh(shop_sources, location, database_prefix=prefix)
+    assert facts(warehouse) == [(1, 1900, 90), (3, 1900, 20), (4, 2020, 20)]
+    outcomes = warehouse.read(FACT_SALES), *map(warehouse.read_rejects, (FACT_SALES, staging.SALES.table))
+    accounted = sorted(line for rows in outcomes for line in rows_of(rows, "order_number", "product_id"))
+    assert accounted == rows_of(shop_sources.newest("src_order_details", "order_id", "product_id"))
+    rerun = rows_of(warehouse.audit.table().where("run_id > 40"), "job")
+    assert rerun == [("build_dim_date",), ("land_order_details",), ("load_fact_sales",), ("stage_sales",)]
+
+
+def test_dropped_layers_are_empty_for_every_reader_and_return_from_landing(shop_sources: Sources) -> None:
+    spark, prefix = shop_sources.spark, unique_name()
+    warehouse = refresh(shop_sources, work_folder(spark), [JULY], prefix)
+    landing.land_sources(warehouse, shop_sources, [JUNE])
+    warehouse.compact(landing.CUSTOMERS.table)
+    drop_derived_layers(Catalog(warehouse, prefix))
+    assert spark.table(f"{prefix}_mart.fact_sales").isEmpty() and warehouse.reopened().read(FACT_SALES).isEmpty()
+
+    replay_landing(Catalog(warehouse, prefix))
+    assert facts(warehouse) == [(1, 1900, 90), (3, 1900, 20), (4, 2020, 20)]
+    assert rows_of(spark.table(f"{prefix}_mart.dim_customer"), "customer_key", "city") == [(1, "Rome"), (2, "Bari")]
+
+    before = rows_of(monthly_reconciliation(warehouse), "order_month", "line_difference")
+    with warehouse.manual_change("lose_a_fact") as run:
+        run.replace(FACT_SALES, warehouse.read(FACT_SALES).where("order_number <> 3"))
+    after = rows_of(monthly_reconciliation(warehouse), "order_month", "line_difference")
+    assert (before, after) == ([(JUNE, 2), (JULY, 2)], [(JUNE, 3), (JULY, 2)])
+
+
+def test_snapshot_dates_come_from_partition_names(shop_sources: Sources, tmp_path: Path) -> None:
+    shop_sources.table("src_shippers").write.parquet(f"{tmp_path}/src_shippers.parquet", partitionBy="snapshot_date")
+    for file in tmp_path.glob("*/*/*.parquet"):
+        file.write_text("unreadable on purpose")
+    assert Sources(shop_sources.spark, str(tmp_path)).snapshot_dates("src_shippers") == [JUNE, JULY]
+
+
 def test_an_unfinished_landing_batch_is_not_staged(shop_sources: Sources, warehouse: Warehouse) -> None:
     landing.land_sources(warehouse, shop_sources, [JUNE], [landing.CUSTOMERS])
     stopped = warehouse.start(landing.CUSTOMERS.job, JULY)
@@ -120,7 +165,7 @@ def test_staging_takes_the_newest_snapshot_not_the_last_landed(shop_sources: Sou
 def test_a_snapshot_that_arrives_after_its_run_lands_once(shop_sources: Sources, warehouse: Warehouse) -> None:
     for sources in (LiveSources(warehouse.spark, {}, JUNE), shop_sources, shop_sources):
         landing.land_sources(warehouse, sources, [JUNE, JUNE], [landing.SHIPPERS])
-    assert [run.row_count for run in warehouse.audit.finished_runs()] == [0, 1]
+    assert rows_of(warehouse.audit.table(), "run_id", "row_count") == [(1, 0), (2, 1)]
 
 
 def test_restaging_from_an_unknown_run_is_an_error(warehouse: Warehouse) -> None:
@@ -149,6 +194,13 @@ def test_the_ledger_counts_inserts_and_corrections_once(shop_sources: Sources, w
     assert rows_of(warehouse.audit.table(), "run_id", "new_rows", "modified_rows") == [(1, 1, 0), (2, 6, 1), (3, 0, 0)]
     revised = warehouse.read(SALES_LEDGER).where("revisions > 0")
     assert rows_of(revised, "order_number", "first_loaded", "last_changed", "revisions") == [(1, JUNE, JULY, 1)]
+    assert run.record.written == []
+
+    corrected = staging.valid_sales(orders, lines).where("order_number = 5").replace(0, 1, "units")
+    with warehouse.run("merge", JULY) as run:
+        merge_into_ledger(run, corrected)
+    assert run.record.partitions == ["mart.sales_ledger/order_month=202007"]
+    assert warehouse.reopened().read(SALES_LEDGER).count() == 7
 
 
 @pytest.fixture(scope="module")
@@ -183,8 +235,17 @@ def test_each_fact_file_holds_one_year_in_date_order(star: Star) -> None:
         assert days[0] // 10000 == days[-1] // 10000
 
 
+def test_fact_files_cover_separate_date_ranges(spark: SparkSession, data_dir: Path) -> None:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse = mart.rebuilt_warehouse(Sources(spark, str(data_dir / "sf0.001")))
+    by_file = warehouse.read(FACT_SALES).selectExpr("input_file_name() AS file", "order_date_key").groupBy("file")
+    spans = rows_of(by_file.agg(F.min("order_date_key"), F.max("order_date_key")).drop("file"))
+    assert len(spans) >= 8
+    assert all(last <= next_first for (_, last), (next_first, _) in pairwise(spans))
+
+
 def test_a_loaded_star_passes_every_integrity_check(spark: SparkSession, awkward_dir: str) -> None:
-    assert rows_of(check_star(spark, awkward_dir), "violations") == [(0,)] * 24
+    assert rows_of(check_star(spark, awkward_dir), "violations") == [(0,)] * 40
 
 
 def test_the_integrity_report_finds_damage(star: Star) -> None:
@@ -194,10 +255,12 @@ def test_the_integrity_report_finds_damage(star: Star) -> None:
     report = integrity_report(Star(star.facts.unionByName(copy), dimensions))
 
     closed = star.dimensions.customer.where("NOT is_current").count()
+    moved = star.dimensions.customer.where("NOT is_current").select("customer_id").distinct().count()
     assert rows_of(report.where("violations > 0")) == [
         ("dim_customer", "current_flag", closed),
-        ("dim_customer", "versions_adjoin", closed),
+        ("dim_customer", "overlap", closed + moved),
         ("fact_sales", "computed_amount", 1),
+        ("fact_sales", "grain", 2),
         ("fact_sales", "primary_key", 2),
         ("fact_sales", "quantity_positive", 1),
         ("fact_sales", "shipper_key_exists", star.facts.count() + 1),

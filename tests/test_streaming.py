@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -14,12 +14,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.maintenance.tables import warehouse_with
 from starmart.plans.dimensions import CUSTOMER, backfill_dimensions
-from starmart.plans.facts import facts_with_natural_ids
+from starmart.plans.facts import FACT_SALES, facts_with_natural_ids
+from starmart.plans.staging import SALES
 from starmart.sources.snapshots import Sources
-from starmart.storage.audit import RunRecord
+from starmart.storage.summary import RunRecord
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.ingest import drain, read_inbox
-from starmart.streaming.retail_calls import DAILY_SALES, LIVE_CUSTOMERS, customer_calls_writer, daily_sales_writer
+from starmart.streaming.retail_calls import (
+    DAILY_SALES,
+    LIVE_CUSTOMERS,
+    customer_calls_writer,
+    daily_sales_writer,
+    sharded,
+    upsert_customers,
+)
 from starmart.streaming.warehouse_loads import STREAMED_ORDERS, dimension_writer, fact_writer, order_landing_writer
 from tests.support import assert_matches_spec, rows_of, source_frame
 
@@ -85,7 +93,8 @@ def test_orders_land_exactly_once(stream: Stream, sources: Sources, warehouse: W
     deliveries = in_thirds(source_rows(sources, "src_orders"))
     warehouse = stream.run(warehouse, "src_orders", deliveries, order_landing_writer)
     check("stream_land_orders", sources, warehouse.read(STREAMED_ORDERS))
-    assert [run.row_count for run in warehouse.audit.finished_runs()] == [len(rows) for rows in deliveries]
+    finished = warehouse.audit.table().where("finished_at IS NOT NULL")
+    assert [count for _, count in rows_of(finished, "run_id", "row_count")] == [len(rows) for rows in deliveries]
 
 
 def test_a_dimension_ignores_the_batching(stream: Stream, sources: Sources, warehouse: Warehouse) -> None:
@@ -104,11 +113,32 @@ def test_facts_load_once_per_snapshot(stream: Stream, sources: Sources, warehous
     check("stream_fact_sales", sources, facts_with_natural_ids(warehouse))
 
 
+def test_a_snapshot_split_over_batches_loses_no_line(stream: Stream, sources: Sources, warehouse: Warehouse) -> None:
+    backfill_dimensions(warehouse, sources, date.today())
+    day = max({*sources.snapshot_dates("src_orders")} & {*sources.snapshot_dates("src_order_details")})
+    rows = (row for row in source_rows(sources, "src_order_details") if row["snapshot_date"] == day)
+    lines = {(row["order_id"], row["product_id"]): row for row in rows}
+    halves = [list(lines.values())[start::2] for start in (0, 1)]
+    warehouse = stream.run(warehouse, "src_order_details", halves, partial(fact_writer, source_dir=sources.folder))
+    outcomes = warehouse.read(FACT_SALES), warehouse.read_rejects(FACT_SALES), warehouse.read_rejects(SALES.table)
+    assert sorted(line for rows in outcomes for line in rows_of(rows, "order_number", "product_id")) == sorted(lines)
+
+
+def test_one_call_rewrites_one_shard_and_its_repeat_nothing(sources: Sources) -> None:
+    warehouse = warehouse_with(LIVE_CUSTOMERS, sharded(sources.table("retail_customers")))
+    call = {"call_id": 1, "called_at": datetime(2024, 1, 1), "procedure_name": "update_customer", "retail_id": 5}
+    for expected in (["retail.decisive_calls", "retail.live_customers"], []):
+        with warehouse.run("calls") as run:
+            upsert_customers(run, source_frame(warehouse.spark, "procedure_calls", [call]))
+        assert sorted(name.partition("/")[0] for name in run.record.partitions) == expected
+    assert warehouse.read(LIVE_CUSTOMERS).count() == sources.table("retail_customers").count()
+
+
 def test_customer_calls_count_in_call_order(stream: Stream, sources: Sources) -> None:
-    warehouse = warehouse_with(LIVE_CUSTOMERS, sources.table("retail_customers"))
+    warehouse = warehouse_with(LIVE_CUSTOMERS, sharded(sources.table("retail_customers")))
     deliveries = in_thirds(source_rows(sources, "procedure_calls"))
     warehouse = stream.run(warehouse, "procedure_calls", deliveries, customer_calls_writer)
-    check("stream_customer_calls", sources, warehouse.read(LIVE_CUSTOMERS).drop("is_original"))
+    check("stream_customer_calls", sources, warehouse.read(LIVE_CUSTOMERS).drop("is_original", "shard"))
 
 
 def test_redelivered_sales_count_once(stream: Stream, sources: Sources, warehouse: Warehouse) -> None:
