@@ -5,12 +5,13 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.functions.money import extended_amount
 from starmart.operators.calendar import calendar_for
 from starmart.operators.constraints import all_hold
 from starmart.operators.keys import number_in_order
-from starmart.reports.sales import summed_measures
+from starmart.reports.sales import rolled_up_measures, summed_measures
 from starmart.session import concurrently
 from starmart.sources.snapshots import Sources
 
@@ -62,9 +63,6 @@ def star_from_shared_tables(spark: SparkSession, source_dir: str) -> DataFrame:
             extended_amount("unit_price", "order_qty", "discount").alias("extended_amount"),
         )
     )
-    return (
-        facts.join(calendar.selectExpr("date_key", "int(year) AS year"), "date_key")
-        .join(products.select("product_key", "category"), "product_key")
-        .groupBy("year", "category")
-        .agg(*summed_measures())
-    )
+    sold = facts.groupBy(F.expr("int(date_key DIV 10000) AS year"), "product_key").agg(*summed_measures())
+    labelled = sold.join(products.select("product_key", "category"), "product_key")
+    return labelled.groupBy("year", "category").agg(*rolled_up_measures())
