@@ -11,12 +11,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import staging
+from starmart.plans.compaction import compact_tables
 from starmart.plans.facts import FACT_SALES
 from starmart.plans.mart import rebuild_facts
-from starmart.plans.recovery import control_totals
-from starmart.plans.refresh import refresh
+from starmart.plans.recovery import control_totals, line_account
+from starmart.plans.refresh import drop_derived_layers, refresh, replay_landing
+from starmart.plans.sales_ledger import SALES_LEDGER
 from starmart.plans.setup import ALL_TABLES
 from starmart.plans.star import Star, stored_star
+from starmart.plans.star_import import exported_tables, take_over
 from starmart.quality.reconciliation import late_lines, monthly_reconciliation
 from starmart.quality.star_checks import integrity_report
 from starmart.registry import find_queries
@@ -26,6 +29,11 @@ from starmart.session import build_session
 from starmart.sources.snapshots import Sources
 from starmart.storage.catalog import Catalog
 from starmart.storage.warehouse import Warehouse
+from starmart.streaming.retail_calls import COUNTED_CALLS, DAILY_SALES, DECISIVE_CALLS, LIVE_CUSTOMERS
+from starmart.streaming.warehouse_loads import STREAMED_ORDERS
+
+STREAMED_TABLES = (STREAMED_ORDERS, LIVE_CUSTOMERS, DECISIVE_CALLS, COUNTED_CALLS, DAILY_SALES)
+STORED_TABLES = (*ALL_TABLES, *SUMMARIES.values(), SALES_LEDGER, *STREAMED_TABLES)
 
 Report = Callable[[Warehouse], DataFrame]
 
@@ -47,7 +55,9 @@ REPORTS: dict[str, Report] = {
     "integrity": _on_star(integrity_report, "violations", ascending=False),
     "dashboards": monthly_datasets,
     "audit": lambda warehouse: warehouse.audit.table().orderBy("run_id", ascending=False),
+    "manual-changes": lambda warehouse: warehouse.audit.manual_changes().orderBy("run_id"),
     "totals": control_totals,
+    "lines": line_account,
     "reconciliation": lambda warehouse: monthly_reconciliation(warehouse).orderBy("order_month"),
     "late-lines": late_lines,
     "stage-rejects": lambda warehouse: warehouse.read_rejects(staging.SALES.table),
@@ -84,6 +94,9 @@ def _parser() -> argparse.ArgumentParser:
         "--date", type=date.fromisoformat, action="append", help="snapshot date to load (default: all)"
     )
     add("rebuild-facts", _rebuild_facts, warehouse, prefix)
+    add("rebuild", _rebuild, warehouse, prefix)
+    add("import-star", _import_star, sources, warehouse, prefix)
+    add("compact", _compact, warehouse, prefix)
     add("report", _report, warehouse, output).add_argument("name", choices=REPORTS)
     add("obsolete", _obsolete, warehouse)
     add("queries", _queries)
@@ -105,6 +118,30 @@ def _rebuild_facts(options: argparse.Namespace) -> None:
     _update_dashboards(catalog)
 
 
+def _rebuild(options: argparse.Namespace) -> None:
+    """Drop the stage and the mart, and restore their history from the landed batches."""
+    catalog = Catalog(_existing_warehouse(options), options.prefix)
+    drop_derived_layers(catalog)
+    replay_landing(catalog)
+    _update_dashboards(catalog)
+
+
+def _import_star(options: argparse.Namespace) -> None:
+    """Take over an exported star, with its keys, into an empty mart."""
+    sources = Sources(_session(options), options.sources)
+    catalog = Catalog(Warehouse(sources.spark, options.warehouse), options.prefix)
+    take_over(catalog.warehouse, exported_tables(sources))
+    catalog.publish(ALL_TABLES)
+    _update_dashboards(catalog)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge small batches and the audit trail into few files."""
+    catalog = Catalog(_existing_warehouse(options), options.prefix)
+    compact_tables(catalog.warehouse, STORED_TABLES)
+    catalog.publish([table for table in STORED_TABLES if table in ALL_TABLES or catalog.warehouse.batches(table)])
+
+
 def _report(options: argparse.Namespace) -> None:
     """Run a report on a loaded warehouse."""
     _deliver(REPORTS[options.name](_existing_warehouse(options)), options)
@@ -113,7 +150,7 @@ def _report(options: argparse.Namespace) -> None:
 def _obsolete(options: argparse.Namespace) -> None:
     """List the folders of replaced and unfinished batches, which can be deleted."""
     warehouse = _existing_warehouse(options)
-    for table in (*ALL_TABLES, *SUMMARIES.values()):
+    for table in STORED_TABLES:
         for folder in warehouse.obsolete_folders(table):
             print(folder)
 
@@ -136,7 +173,7 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 def _existing_warehouse(options: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(_session(options), options.warehouse)
-    if not warehouse.audit.finished_runs():
+    if not warehouse.audit.filled_tables():
         raise SystemExit(f"No load has finished in {warehouse.root}.")
     return warehouse
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, is_weekend, month_name
@@ -25,14 +25,19 @@ def calendar_for(rows: DataFrame, moment: str, existing: DataFrame | None = None
         "min(first_day) AS first_day", "make_date(least(max(last_year), 9999), 12, 31) AS last_day"
     )
     days = span.where("first_day <= last_day").selectExpr("explode(sequence(first_day, last_day)) AS date")
-    return days.select(
-        date_key("date").alias("date_key"),
-        "date",
-        F.expr("smallint(day(date)) AS day"),
-        F.expr("smallint(month(date)) AS month"),
-        month_name("date").alias("month_name"),
-        F.expr("smallint(quarter(date)) AS quarter"),
-        F.expr("smallint(year(date)) AS year"),
-        F.expr("smallint(weekofyear(date)) AS week_of_year"),
-        is_weekend("date").alias("is_weekend"),
-    )
+    key, *parts = (part.alias(name) for name, part in date_parts("date").items())
+    return days.select(key, "date", *parts)
+
+
+def date_parts(day: str) -> dict[str, Column]:
+    """What the calendar holds about the date in the column ``day``, its key first."""
+    return {
+        "date_key": date_key(day),
+        "day": F.dayofmonth(day).cast("short"),
+        "month": F.month(day).cast("short"),
+        "month_name": month_name(day),
+        "quarter": F.quarter(day).cast("short"),
+        "year": F.year(day).cast("short"),
+        "week_of_year": F.weekofyear(day).cast("short"),
+        "is_weekend": is_weekend(day),
+    }

@@ -1,79 +1,173 @@
-"""An integrity report on a stored star: the keys and constraints that a database would enforce."""
+"""Integrity checks on a star: the keys and constraints that a database would enforce, and the version rules.
+
+A null counts only against ``required``; every other check needs values to find a fault. All rows in a conflict are at
+fault. ``gap`` marks a version or a day that nothing follows directly, which spoils no row.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.operators.constraints import Rules, key_violations, orphans
+from starmart.functions.dates import date_key
+from starmart.operators.calendar import date_parts
+from starmart.operators.constraints import filled
+from starmart.operators.joins import lookup
 from starmart.operators.relational import union_all
 from starmart.plans.dimensions import CALENDAR, DIMENSIONS, Dimension
-from starmart.plans.facts import FACT_SALES
+from starmart.plans.facts import FACT_SALES, Dimensions
 from starmart.plans.mart import rebuilt_warehouse
 from starmart.plans.star import Star, stored_star
+from starmart.session import write_and_reread
 from starmart.sources.snapshots import Sources
-
-STORED_FACT_RULES = {
-    "quantity_positive": "order_qty > 0",
-    "price_positive": "unit_price > 0",
-    "discount_range": "discount BETWEEN 0 AND 1",
-    "computed_amount": "extended_amount = order_qty * unit_price * (1 - discount)",
+from starmart.storage.table import Table
+
+GAP = "gap"
+
+_KEYS = [dimension.rules.surrogate_key for dimension in DIMENSIONS]
+_VERSIONED = [dimension for dimension in DIMENSIONS if dimension.rules.versioned]
+_MEASURES = ("order_qty", "unit_price", "discount", "extended_amount")
+
+# The checks that a fact fails by itself, each with the condition under which it does.
+ROW_FAULTS = {
+    "required": f"NOT ({filled('fact_sales_key', 'order_date_key', 'order_number', *_KEYS, *_MEASURES)})",
+    "quantity_positive": "order_qty <= 0",
+    "price_positive": "unit_price <= 0",
+    "discount_range": "discount NOT BETWEEN 0 AND 1",
+    "computed_amount": f"""{filled(*_MEASURES)}
+        AND extended_amount IS DISTINCT FROM try_cast(order_qty * unit_price * (1 - discount) AS DECIMAL(19,4))""",
 }
 
-# Each version ends where the next begins, and exactly the last one is open and current.
-VERSION_RULES = {
-    "versions_adjoin": "end_date <=> next_start",
-    "current_flag": "is_current = (end_date IS NULL)",
-}
+# The checks that depend on other rows, each with the fact's columns that decide it.
+UNIQUE = {"primary_key": ("fact_sales_key",), "grain": ("order_number", "order_date_key", "product_key")}
+KEYED_CHECKS = (
+    UNIQUE
+    | {f"{key}_exists": (key,) for key in ("order_date_key", *_KEYS)}
+    | {f"{each.name}_version": (each.rules.surrogate_key, "order_date_key") for each in _VERSIONED}
+)
+_SLOTS = ("key", "day", "detail")
+
+
+def flag_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add ``faults`` to a dimension's rows: a struct with a field per check, true where the row fails it."""
+    rules = dimension.rules
+    faults = {"required": _incomplete(dimension.table)}
+    marked = _mark_repeats(rows, rows, rules.surrogate_key, "primary_key")
+    if not rules.versioned:
+        return _flagged(rows, _mark_repeats(marked, rows, rules.natural_key, "natural_key"), faults)
+
+    # A version that holds on no day is in no member's timeline. Equal periods are merged before they are sorted.
+    holds = f"{filled(rules.natural_key, 'start_date')} AND (end_date > start_date) IS NOT FALSE"
+    period = [rules.natural_key, "start_date", "end_date"]
+    timeline = f"PARTITION BY {rules.natural_key} ORDER BY start_date, end_date NULLS LAST"
+    ends = "coalesce(end_date, DATE '+99999-01-01')"
+    reached = f"max({ends}) OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    following = f"lead(start_date) OVER ({timeline})"
+    periods = rows.where(holds).groupBy(*period).count()
+    judged = periods.selectExpr(
+        *period,
+        f"count > 1 OR {reached} > start_date OR {following} < {ends} AS overlap",
+        f"end_date IS NOT NULL AND ({reached} > end_date OR {following} <= end_date) IS NOT TRUE AS {GAP}",
+    )
+    faults["ends_before_start"] = F.expr("end_date < start_date")
+    faults["current_flag"] = F.expr("is_current <> (end_date IS NULL)")
+    return _flagged(rows, lookup(marked, judged, period), faults)
+
+
+def flag_days(rows: DataFrame) -> DataFrame:
+    """The same for the calendar, whose key and parts must be those of its date."""
+    days = rows.select("date").distinct()
+    not_last = days.where(F.col("date") < days.agg(F.max("date")).scalar())
+    gaps = not_last.subtract(days.select(F.date_sub("date", 1))).withColumn(GAP, F.lit(True))
+    wrong_parts = F.array(*(F.col(name) != part for name, part in date_parts("date").items()))
+    faults = {"required": _incomplete(CALENDAR), "date_parts": F.array_contains(wrong_parts, True)}
+    return _flagged(rows, lookup(_mark_repeats(rows, rows, "date_key", "primary_key"), gaps, ["date"]), faults)
+
+
+def fact_faults(star: Star) -> DataFrame:
+    """Per ``check_name`` and offending value, the number of ``violations``. The facts are scanned once.
+
+    Each fact gives one entry per check. Equal entries merge in the map tasks, so a hot key costs nothing, and the
+    references among them meet the keys of all six dimensions in one join.
+    """
+    entries = [F.when(F.expr(fault), _entry(name, ())) for name, fault in ROW_FAULTS.items()]
+    entries += [F.when(F.expr(filled(*columns)), _entry(name, columns)) for name, columns in KEYED_CHECKS.items()]
+    stacked = star.facts.select(F.inline(F.array(*entries))).where("check_name IS NOT NULL")
+    counted = stacked.groupBy("check_name", *_SLOTS).agg(F.count("*").alias("violations"))
+    suspects = counted.where(~F.col("check_name").isin(*UNIQUE) | (F.col("violations") > 1))
+    # A reference is at fault if it has no parent, and a version only if it has some but none that held on the day.
+    held = "exists(periods, period -> (day < period.since OR day >= period.until) IS NOT TRUE)"
+    at_fault = f"IF(check_name LIKE '%version', NOT {held}, periods IS NULL)"
+    return lookup(suspects, _parents(star.dimensions), ["check_name", "key"]).where(at_fault).drop("periods")
+
+
+def flag_facts(star: Star) -> DataFrame:
+    """Add ``faults`` to the facts. The offending values are stored first, so Spark broadcasts them if they are few."""
+    offenders, marked = write_and_reread(fact_faults(star)), star.facts
+    for name, columns in KEYED_CHECKS.items():
+        values = (f"{slot} AS {column}" for slot, column in zip(_SLOTS, columns))
+        own = offenders.where(F.col("check_name") == name).selectExpr(*values, f"true AS {name}")
+        marked = lookup(marked, own, columns)
+    return _flagged(star.facts, marked, {name: F.expr(fault) for name, fault in ROW_FAULTS.items()})
 
 
 def integrity_report(star: Star) -> DataFrame:
     """One row per table and check, with the number of rows at fault in ``violations``."""
-    findings = [*_fact_findings(star), _primary_key(star.dimensions.calendar, CALENDAR.name, "date_key")]
+    checks = F.explode(F.lit([*ROW_FAULTS, *KEYED_CHECKS])).alias("check_name")
+    sound = star.facts.sparkSession.range(1).select(checks, F.lit(0).alias("violations"))
+    facts = union_all([sound, fact_faults(star)]).groupBy(F.lit(FACT_SALES.name).alias("table_name"), "check_name")
+    findings = [facts.agg(F.sum("violations").alias("violations"))]
+    findings.append(_counts(flag_days(star.dimensions.calendar), CALENDAR))
     for dimension in DIMENSIONS:
-        findings += _dimension_findings(getattr(star.dimensions, dimension.name), dimension)
+        findings.append(_counts(flag_members(getattr(star.dimensions, dimension.name), dimension), dimension.table))
     return union_all(findings)
 
 
 def check_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and store the star, then count the violations of its keys, value rules and version intervals."""
+    """Build and store the star, then count the violations of its keys, grain, value rules and version intervals."""
     return integrity_report(stored_star(rebuilt_warehouse(Sources(spark, source_dir))))
 
 
-def _fact_findings(star: Star) -> Iterator[DataFrame]:
-    table = FACT_SALES.name
-    yield _primary_key(star.facts, table, "fact_sales_key")
-    yield _rule_counts(star.facts, table, STORED_FACT_RULES)
-    parents = [("order_date_key", star.dimensions.calendar, "date_key")]
-    for dimension in DIMENSIONS:
-        key = dimension.rules.surrogate_key
-        parents.append((key, getattr(star.dimensions, dimension.name), key))
-    for key, parent, parent_key in parents:
-        yield _finding(orphans(star.facts, [key], parent, [parent_key]), table, f"{key}_exists", "orphan_rows")
+def _incomplete(table: Table) -> Column:
+    return ~F.expr(filled(*(column.name for column in table.schema if not column.nullable)))
 
 
-def _dimension_findings(rows: DataFrame, dimension: Dimension) -> Iterator[DataFrame]:
-    table, rules = dimension.table.name, dimension.rules
-    yield _primary_key(rows, table, rules.surrogate_key)
-    if rules.versioned:
-        timeline = f"PARTITION BY {rules.natural_key} ORDER BY start_date, end_date NULLS LAST"
-        linked = rows.selectExpr("*", f"lead(start_date) OVER ({timeline}) AS next_start")
-        yield _rule_counts(linked, table, VERSION_RULES)
-    else:
-        yield _finding(key_violations(rows, [rules.natural_key]), table, "natural_key", "copies")
+def _mark_repeats(marked: DataFrame, rows: DataFrame, column: str, check: str) -> DataFrame:
+    repeated = rows.groupBy(column).count().where(f"count > 1 AND {filled(column)}")
+    return lookup(marked, repeated.selectExpr(column, f"true AS {check}"), [column])
 
 
-def _primary_key(rows: DataFrame, table: str, key: str) -> DataFrame:
-    return _finding(key_violations(rows, [key]), table, "primary_key", "copies")
+def _flagged(rows: DataFrame, marked: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """Gather ``faults`` and the columns that ``marked`` adds to ``rows`` in one struct."""
+    checks = [*(fault.alias(name) for name, fault in faults.items()), *marked.columns[len(rows.columns) :]]
+    return marked.select(*rows.columns, F.struct(*checks).alias("faults"))
 
 
-def _finding(faults: DataFrame, table: str, check: str, count: str) -> DataFrame:
-    violations = f"coalesce(sum({count}), 0) AS violations"
-    return faults.selectExpr(f"'{table}' AS table_name", f"'{check}' AS check_name", violations)
+def _entry(check: str, columns: Sequence[str]) -> Column:
+    values = (f"bigint({value}) AS {slot}" for slot, value in zip(_SLOTS, [*columns, "NULL", "NULL", "NULL"]))
+    return F.expr(f"struct('{check}' AS check_name, {', '.join(values)})")
 
 
-def _rule_counts(rows: DataFrame, table: str, rules: Rules) -> DataFrame:
-    """The findings of all ``rules`` from one scan."""
-    counts = rows.selectExpr(*(f"count_if(({condition}) IS NOT TRUE) AS {name}" for name, condition in rules.items()))
-    return counts.selectExpr(f"'{table}' AS table_name", "*").unpivot("table_name", None, "check_name", "violations")
+def _parents(dimensions: Dimensions) -> DataFrame:
+    """Per check and dimension key, the periods, as date keys, in which rows with that key hold."""
+
+    def keys(rows: DataFrame, check: str, key: str, *period: Column) -> DataFrame:
+        return rows.select(F.lit(check).alias("check_name"), F.col(key).cast("long").alias("key"), *period)
+
+    parents = [keys(dimensions.calendar, "order_date_key_exists", "date_key")]
+    for dimension in DIMENSIONS:
+        rows, key = getattr(dimensions, dimension.name), dimension.rules.surrogate_key
+        parents.append(keys(rows, f"{key}_exists", key))
+        if dimension.rules.versioned:
+            period = date_key("start_date").alias("since"), date_key("end_date").alias("until")
+            parents.append(keys(rows, f"{dimension.name}_version", key, *period))
+    periods = F.collect_set(F.struct("since", "until")).alias("periods")
+    return union_all(parents).groupBy("check_name", "key").agg(periods)
+
+
+def _counts(flagged: DataFrame, table: Table) -> DataFrame:
+    counts = (f"count_if(faults.{name}) AS {name}" for name in flagged.schema["faults"].dataType.names)
+    totals = flagged.selectExpr(f"'{table.name}' AS table_name", *counts)
+    return totals.unpivot("table_name", None, "check_name", "violations")

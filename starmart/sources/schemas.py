@@ -34,6 +34,21 @@ SCHEMAS = {
         call_id BIGINT, called_at TIMESTAMP_NTZ, procedure_name STRING, retail_id BIGINT, full_name STRING,
         age INT, city STRING, details ARRAY<STRUCT<product: STRING, quantity: INT, price: DECIMAL(10,2)>>""",
     "import_lines": "file_name STRING, line_no BIGINT, line_text STRING",
+    # The exported star of an older warehouse. Five dimensions share two files, told apart by table_name.
+    "star_versions": """
+        member_key BIGINT, table_name STRING, member_id BIGINT, company_name STRING, contact_name STRING,
+        contact_title STRING, address STRING, city STRING, region STRING, postal_code STRING, country STRING,
+        start_date DATE, end_date DATE, is_current BOOLEAN""",
+    "star_members": """
+        member_key BIGINT, table_name STRING, member_id BIGINT, member_name STRING, city STRING, region STRING,
+        country STRING, category_name STRING, supplier_id BIGINT, supplier_name STRING""",
+    "star_dim_date": """
+        date_key BIGINT, date DATE, day SMALLINT, month SMALLINT, month_name STRING, quarter SMALLINT, year SMALLINT,
+        week_of_year SMALLINT, is_weekend BOOLEAN""",
+    "star_fact_sales": """
+        fact_sales_key BIGINT, order_date_key BIGINT, customer_key BIGINT, product_key BIGINT, employee_key BIGINT,
+        shipper_key BIGINT, supplier_key BIGINT, order_number BIGINT, order_qty INT, unit_price DECIMAL(19,4),
+        discount DECIMAL(5,4), extended_amount DECIMAL(19,4)""",
     # A second order source in the TPC-H layout; only the columns that its star needs.
     "customer": "c_custkey BIGINT, c_name STRING",
     "part": "p_partkey BIGINT, p_name STRING, p_type STRING, p_retailprice DOUBLE",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,17 @@ from starmart.maintenance.retail_desk import apply_updates
 from starmart.operators.hierarchy import roll_up
 from starmart.operators.joins import join_as_of, lookup
 from starmart.plans import landing, staging
+from starmart.plans.facts import SEEN_LINES, resolve_keys, unaccounted
+from starmart.plans.second_source import star_from_shared_tables
+from starmart.plans.star import Star, derived_dimensions, derived_star
+from starmart.quality.star_checks import fact_faults
 from starmart.registry import Query, find_queries
 from starmart.reports import customers
 from starmart.reports.orders import orders_with_customer_as_of
+from starmart.reports.sales import monthly_totals
 from starmart.session import checkpoint
 from starmart.sources.snapshots import Sources
+from starmart.storage.warehouse import Warehouse
 from tests.support import executed_plan, rows_of, settings, write_sources
 
 
@@ -72,11 +79,13 @@ def hot_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
         return number if number % 3 else 0
 
     order = day | {"employee_id": 1, "ship_via": 1, "order_date": datetime(2023, 1, 1)}
+    parents = {"supplier_id": 1, "category_id": 1}
     return write_sources(
         tmp_path_factory.mktemp("hot"),
         src_customers=[day | {"customer_id": str(n), "company_name": "Core", "country": str(hot(n))} for n in numbers],
         src_suppliers=[day | {"supplier_id": n, "country": str(n)} for n in numbers],
-        src_products=[day | {"product_id": n, "product_name": "Saw"} for n in numbers],
+        src_products=[day | {"product_id": n, "product_name": "Saw"} | parents for n in numbers],
+        src_categories=[day | {"category_id": 1, "category_name": "Tools"}],
         src_orders=[order | {"order_id": n**5, "customer_id": str(hot(n))} for n in numbers],
         src_order_details=[day | {"order_id": n**5, "product_id": hot(n)} for n in numbers],
     )
@@ -119,6 +128,64 @@ def test_no_forced_broadcast_cross_join_global_window_or_python(
     assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC)", plan)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_resolving_keys_splits_a_hot_product_and_a_hot_customer(spark: SparkSession, hot_dir: str) -> None:
+    sales = spark.range(9000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS order_number",
+        "IF(id % 3 = 0, 0, id) AS product_id",
+        "string(IF(id % 3 = 1, 0, id)) AS customer_id",
+        "id AS employee_id",
+        "id AS shipper_id",
+        "TIMESTAMP_NTZ '2023-01-01' + make_dt_interval(int(id % 500)) AS order_date",
+    )
+    plan = executed_plan(resolve_keys(sales, derived_dimensions(Sources(spark, hot_dir))))
+    assert {"product_id", "customer_id"} <= set(re.findall(r"skew=true\) \[(\w+)#", plan))
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_null_keys_do_not_meet_in_one_task(spark: SparkSession) -> None:
+    rows = spark.range(9000).selectExpr("IF(id < 8000, NULL, id) AS key", "id AS noise")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = as_of(rows).groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("start_date")).collect()
+    assert max(size for _, size, _ in sizes) < 1500
+    assert sum(matched for _, _, matched in sizes) == 1000
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_keys_of_stored_facts_are_not_shuffled(warehouse: Warehouse) -> None:
+    lines = warehouse.spark.range(300).selectExpr("id AS order_number", "id % 7 AS product_id", "'late' AS reason")
+    for first in (0, 100):
+        with warehouse.run("load") as run:
+            run.append(SEEN_LINES, lines.where(F.col("order_number").between(first, first + 99)))
+    with warehouse.start("load").bucketed(SEEN_LINES) as seen:
+        late = unaccounted(lines, seen)
+        plan = executed_plan(late)
+        assert rows_of(late, "order_number") == [(number,) for number in range(200, 300)]
+    assert "Bucketed: true" in plan
+    assert not re.search(r"Exchange \w+\(seen_", plan)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_monthly_report_joins_its_lines_only_to_orders_and_products(spark: SparkSession, awkward_dir: str) -> None:
+    plan = executed_plan(monthly_totals(derived_star(Sources(spark, awkward_dir))))
+    above_lines = plan[: re.search(r"FileScan parquet \[order_id#\w+,product_id", plan).start()]
+    assert above_lines.count("SortMergeJoin") == 2
+    assert not re.search("ExistingRDD|sequence|Broadcast", plan)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_second_star_sums_before_it_labels(spark: SparkSession, awkward_dir: str) -> None:
+    plan = executed_plan(star_from_shared_tables(spark, awkward_dir))
+    below_sums = plan[plan.rindex("partial_sum(extended_amount") : plan.index("FileScan parquet [l_orderkey")]
+    assert below_sums.count("SortMergeJoin") == 2
+
+
+def test_all_fact_checks_share_one_scan(spark: SparkSession, data_dir: Path) -> None:
+    sources = Sources(spark, str(data_dir / "sf0.001"))
+    plan = executed_plan(fact_faults(Star(sources.table("star_fact_sales"), derived_dimensions(sources))))
+    assert plan.count("FileScan") == 1
+
+
 def test_scans_read_only_the_needed_columns_and_snapshot(spark: SparkSession, awkward_dir: str) -> None:
     sources = Sources(spark, awkward_dir)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
