@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import Row, SparkSession
+from pyspark.sql.types import StructType
 
 from starmart.registry import find_queries
 from starmart.session import build_session
@@ -56,7 +57,7 @@ def folders(data_dir: Path, awkward_dir: str) -> dict[str, str]:
 
 @pytest.fixture(scope="session", autouse=True)
 def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
-    """The columns and rows for the selected ``prefetched`` tests, by query name and data set.
+    """The schema and rows for the selected ``prefetched`` tests, by query name and data set.
 
     A query on small tables leaves most cores idle, so they run in the background from the start, a few at a time.
     Their session is their own, out of reach of tests that change settings.
@@ -65,12 +66,12 @@ def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dic
     cases = [item.callspec.params for item in request.session.items if item.get_closest_marker("prefetched")]
     sources = request.getfixturevalue("folders") if cases else {}
 
-    def run(name: str, data: str) -> tuple[list[str], list[Row]]:
+    def run(name: str, data: str) -> tuple[StructType, list[Row]]:
         result = queries[name](session, sources[data])
-        return result.columns, result.collect()
+        return result.schema, result.collect()
 
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    yield {key: pool.submit(run, *key) for key in dict.fromkeys((case["name"], case["data"]) for case in cases)}
     pool.shutdown(cancel_futures=True)
 
 

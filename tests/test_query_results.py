@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from configparser import ConfigParser
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql.types import StructType
 
 from starmart.registry import find_queries
 from starmart.sql_specs import has_spec, omitted_columns
@@ -13,11 +16,13 @@ from tests.support import assert_matches_spec
 
 QUERIES = find_queries()
 
-# These have no fixed result; other test modules check their properties.
+# These have no SQL; other test modules check their properties or compare them with plain Python.
 WITHOUT_SPEC = {
     "approx_active_customers",
     "approx_order_value_percentiles",
+    "check_exported_star",
     "check_star",
+    "import_star",
     "predict_late_shipments",
     "segment_customers",
 }
@@ -31,20 +36,33 @@ def test_every_other_query_has_a_specification() -> None:
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SPEC])
 def test_result_matches_specification(results: dict, folders: dict[str, str], name: str, data: str) -> None:
-    columns, rows = results[name, data].result()
+    schema, rows = results[name, data].result()
     assert rows
-    assert_matches_spec(name, folders[data], columns, rows)
+    assert_matches_spec(name, folders[data], schema.names, rows)
     for column in omitted_columns(name):
         check_open_column(column, rows)
 
 
+@pytest.mark.prefetched
+@pytest.mark.parametrize("data", ["sample"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_result_has_its_declared_columns(results: dict, name: str, data: str) -> None:
+    declared = ConfigParser()
+    declared.read(Path(__file__).with_name("result_columns.ini"))
+    schema, _ = results[name, data].result()
+    assert schema.simpleString() == StructType.fromDDL(declared["columns"][name]).simpleString()
+
+
 def check_open_column(column: str, rows: list[Row]) -> None:
-    """Keys are 1..n, run ids are unique, and both rise from load to load."""
+    """Keys are 1..n, run ids are unique, and both rise from load to load. Compaction lowers file counts."""
     filled = sorted((row for row in rows if row[column] is not None), key=lambda row: row[column])
     assert len(filled) == len(rows) or column == "detail_id"
     values = [row[column] for row in filled]
     if column.endswith("_key") or column == "detail_id":
         assert values == list(range(1, len(values) + 1))
+    if column.startswith("files_"):
+        assert all(row.files_after < row.files_before for row in rows)
+        return
     if column == "run_id":
         assert len(set(values)) == len(values)
     for load in {"loaded_on", "first_seen", "etl_load", "round_no"} & set(rows[0].asDict()):
