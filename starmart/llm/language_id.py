@@ -69,8 +69,8 @@ def train_language_models(labelled: DataFrame, order: int = 3, max_bytes: int =
     totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     languages = tuple(sorted(totals["lang"].unique().to_pylist()))
     tables = (totals.filter(pc.field("lang") == language) for language in languages)
-    trees = (ContextTree.of_counts(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy(), order) for own in tables)
-    return LanguageModels(languages, tuple(trees), order)
+    columns = ((own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy()) for own in tables)
+    return LanguageModels(languages, tuple(ContextTree.of_counts(*each, order) for each in columns), order)
 
 
 def _sample(rows: DataFrame, max_bytes: int) -> DataFrame:
@@ -96,7 +96,8 @@ def predict_language(spark: SparkSession, models: LanguageModels, text: Column)
     shared = spark.sparkContext.broadcast(models)
 
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_predict(shared.value, part["text"]) for part in chunks([pa.record_batch({"text": texts})])])
+        parts = chunks([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([_predict(shared.value, part["text"]) for part in parts])
 
     return F.arrow_udf(predict, PREDICTION)(text.cast("string"))
 
@@ -137,7 +138,5 @@ def keep_identified(
     """
     if not models.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    prediction = predict_language(docs.sparkSession, models, F.col("text"))
-    return docs.where(
-        F.exists(F.array(prediction), lambda found: (found.score >= min_score) & (found.bits_per_byte <= max_bits_per_byte))
-    )
+    found = predict_language(docs.sparkSession, models, F.col("text"))
+    return docs.where((found.score >= min_score) & (found.bits_per_byte <= max_bits_per_byte))

@@ -40,7 +40,7 @@ class Similarity:
 
     They are if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``min_percent`` or more.
     A pair of similarity s shares no bucket with a chance of at most about (1 - s^band_size)^bands, which the defaults
-    make one in twenty million at the threshold. ``block_weight`` only divides the work.
+    make one in eight million at the threshold. ``block_weight`` only divides the work.
     """
 
     shingle_words: int = 5
@@ -189,9 +189,8 @@ def _families(undecided: DataFrame, contenders: DataFrame) -> DataFrame:
     members = undecided.join(contenders, "node", "left_semi")
     firsts = members.groupBy("bucket").agg(F.min("node").alias("first"))
     relatives = connected_components(lookup(members, firsts, ["bucket"], "inner").select("node", "first"))
-    return contenders.select("node", "component", (F.size("shingles") + _DOCUMENT_WEIGHT).alias("weight")).join(
-        relatives, "node", "left"
-    ).select("node", "component", "weight", F.coalesce("root", "node").alias("family"))
+    weighed = contenders.select("node", "component", (F.size("shingles") + _DOCUMENT_WEIGHT).alias("weight"))
+    return weighed.join(relatives, "node", "left").select(*weighed.columns, F.coalesce("root", "node").alias("family"))
 
 
 def _tiles(families: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:

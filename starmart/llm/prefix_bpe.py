@@ -118,7 +118,7 @@ def _require_byte_level(description: dict) -> None:
     unusual = [
         description["normalizer"],
         splitter.get("add_prefix_space"),
-        *(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[option] for token in description["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
     ]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or not splitter["use_regex"] or any(unusual):

@@ -135,8 +135,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(repeats: Column) -> Column:
-        added = F.transform(repeats, lambda start, place: F.least(start - F.get(repeats, place - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda total, count: total + count)
+        gaps = F.transform(repeats, lambda start, place: start - F.get(repeats, place - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     def count(windows: Column) -> Column:
         numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))

@@ -12,12 +12,16 @@ from starmart.llm.line_dedup import deduplicate_lines
 from starmart.llm.mixing import Recipe, mixture
 from starmart.llm.near_duplicates import Similarity, near_duplicate_groups
 from starmart.llm.quality_rules import apply_quality_rules
+from starmart.llm.tasks import CHUNK_BYTES
 from starmart.llm.token_counts import prefix_token_counts, total_tokens
 from starmart.llm.token_shards import read_token_shards, write_token_shards
 from starmart.llm.tokens import tokenizer_path
 from starmart.llm.warc import header_field, page_id_of, page_records
 from starmart.llm.web_archive import read_archive, write_archive
 from starmart.session import work_folder
+from starmart.storage.files import Files
+
+_ROW_GROUP_BYTES = 128 << 20
 
 TRAINING_MIX = Recipe(weights=(3, 1, 2), total_epochs=1.5, max_epochs=2)
 SHARD_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
@@ -36,8 +40,12 @@ FROM (
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a source folder."""
-    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+    """The table ``name`` of a source folder. One small file, which Spark cannot split, is dealt out to the cores."""
+    path = f"{source_dir}/{name}.parquet"
+    rows = spark.read.parquet(path)
+    if len(rows.inputFiles()) == 1 and 2 * CHUNK_BYTES <= (size := Files(spark, path).size(path)) <= _ROW_GROUP_BYTES:
+        return rows.repartition(min(size // CHUNK_BYTES, spark.sparkContext.defaultParallelism))
+    return rows
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

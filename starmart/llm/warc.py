@@ -41,7 +41,7 @@ def page_records(pages: DataFrame, fetched_at: str = "1970-01-01T00:00:00Z") ->
     )
     fields = {
         "WARC-Type": "response",
-        "WARC-Record-ID": F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("unknown")), F.lit(">")),
+        "WARC-Record-ID": F.format_string("<urn:page:%s>", F.coalesce(page_id.cast("string"), F.lit("unknown"))),
         "WARC-Date": fetched_at,
         "WARC-Target-URI": F.coalesce(url, F.lit("about:blank")),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1(payload)),

@@ -37,15 +37,13 @@ def write_archive(records: DataFrame, folder: str, min_revisit_bytes: int = 1000
     row without an id is never the original of another. Other columns are ignored, and no rows give an empty archive.
     """
     header, payload = (F.coalesce(F.col(name), F.lit(b"")) for name in ("header", "payload"))
-    contents = records.select(payload.alias("payload")).distinct()
-    stored = materialise(contents.select(address_of(F.col("payload")).alias("address"), "payload"), f"{folder}/payloads")
+    contents, address = records.select(payload.alias("payload")).distinct(), address_of(payload).alias("address")
+    stored = materialise(contents.select(address, "payload"), f"{folder}/payloads")
     if not stored.groupBy("address").count().where(F.col("count") > 1).isEmpty():
         raise ValueError("Two different payloads have the same digest.")
 
     mergeable = (F.length(payload) >= min_revisit_bytes) & (header_field(header, "WARC-Type") == "response")
-    headers = materialise(
-        records.select("page_id", header.alias("header"), address_of(payload).alias("address"), mergeable.alias("mergeable"))
-    )
+    headers = materialise(records.select("page_id", header.alias("header"), address, mergeable.alias("mergeable")))
     originals = (
         headers.where(F.col("mergeable") & F.col("page_id").isNotNull())
         .groupBy("address")
@@ -54,7 +52,8 @@ def write_archive(records: DataFrame, folder: str, min_revisit_bytes: int = 1000
     original = F.col("original")
     repeats = F.col("mergeable") & original.isNotNull() & ~F.col("page_id").eqNullSafe(original["page_id"])
     revisit = F.when(repeats, revisit_header(F.col("header"), original["header"])).alias("revisit")
-    materialise(lookup(headers, originals, ["address"]).select("page_id", "header", "address", revisit), f"{folder}/headers")
+    linked = lookup(headers, originals, ["address"])
+    materialise(linked.select("page_id", "header", "address", revisit), f"{folder}/headers")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,8 @@ def checked(rows: list[Row]) -> list[Row]:
     tokenizer.add_tokens([START, END])
     for row in rows:
         assert tokenizer.decode(row.input_ids) == row.text
-        assert tokenizer.decode([*compress(row.input_ids, row.loss_mask)]) == "".join(turn + END for turn in trained(row))
+        masked = tokenizer.decode([*compress(row.input_ids, row.loss_mask)])
+        assert masked == "".join(turn + END for turn in trained(row))
     return rows
 
 

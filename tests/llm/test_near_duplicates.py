@@ -80,7 +80,8 @@ def test_the_sketch_of_a_union_is_the_minimum_of_the_sketches() -> None:
 @pytest.mark.parametrize("links_per_task", [60, 10_000])
 def test_components_of_chains_stars_and_cycles(spark: SparkSession, links_per_task: int) -> None:
     chain = Random(1).sample(range(-60, 60), 120)
-    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 160)), (70, 71), (71, 72), (72, 70), (5000, 5000)]
+    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 160))]
+    links += [(70, 71), (71, 72), (72, 70), (5000, 5000)]
     found = connected_components(frame(spark, "a BIGINT, b BIGINT", links * 2).repartition(3), links_per_task)
     expected = roots({node for link in links for node in link}, links)
     assert rows_of(found) == sorted((node, root) for node, root in expected.items() if node != root)

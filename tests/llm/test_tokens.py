@@ -38,6 +38,10 @@ def ids_of(name: str, text: str | None) -> list[int]:
     return tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
+def encoded_prefixes(text: str) -> list[int]:
+    return [len(ids_of(BYTE_TOKENIZER, text[:end])) for end in range(len(text) + 1)]
+
+
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, SHARD_TOKENIZER])
 @repeatable
 @given(st.lists(st.none() | tricky_texts, max_size=4))
@@ -64,7 +68,7 @@ def test_a_full_cache_forgets_without_changing_results() -> None:
 @repeatable
 @given(tricky_texts)
 def test_every_prefix_has_the_count_of_encoding_it(text: str) -> None:
-    assert counter().counts(text) == [len(ids_of(BYTE_TOKENIZER, text[: end + 1])) for end in range(len(text))]
+    assert counter().counts(text) == encoded_prefixes(text)[1:]
 
 
 def test_prefix_counts_refuse_other_kinds_of_tokenizer() -> None:
@@ -76,7 +80,7 @@ def test_stored_counts_answer_budget_questions(spark: SparkSession) -> None:
     texts = [text and text[:300] for text in [*ODD_TEXTS, prose(1, 40), "an internationalization, unquestionably."]]
     rows = [*enumerate(texts), (4, texts[4]), (None, "no id")]
     counted = prefix_token_counts(documents(spark, rows), tokenizer_path(BYTE_TOKENIZER)).cache()
-    exact = {text: [len(ids_of(BYTE_TOKENIZER, (text or "")[:end])) for end in range(len(text or "") + 1)] for _, text in rows}
+    exact = {text: encoded_prefixes(text or "") for text in texts}
     assert [(row.doc_id, row.prefix_tokens) for row in counted.collect()] == [(n, exact[text]) for n, text in rows]
 
     at_ten = counted.select(tokens_in_prefix(F.col("prefix_tokens"), 10)).collect()
@@ -100,14 +104,14 @@ def test_simple8b_gives_back_every_block_from_its_offset(runs: list[list[int]])
         assert np.array_equal(simple8b.decode(words[first_word:]), values[block * simple8b.BLOCK_VALUES :])
 
 
-@pytest.mark.parametrize(("value", "n_words"), [(0, 2), (1, 8), (255, 69), (2**15 - 1, 120), (2**15, 160), (2**60, 960)])
+@pytest.mark.parametrize(("value", "n_words"), [(0, 2), (1, 8), (255, 69), (32767, 120), (32768, 160), (2**60, 960)])
 def test_simple8b_packs_as_many_values_as_fit(value: int, n_words: int) -> None:
     assert len(simple8b.encode(np.full(480, value, np.uint64))[0]) == n_words
 
 
 def test_shards_hold_every_row_in_order_and_ignore_stray_files(spark: SparkSession, tmp_path: Path) -> None:
     long_text = "ab cd " * 800_000
-    ordered = [(-(2**63), long_text), *enumerate(ODD_TEXTS), (50, "twice"), (50, "twice"), (2**63 - 1, "z"), (None, "n")]
+    ordered = [(-(2**63), long_text), *enumerate(ODD_TEXTS), *[(50, "twice")] * 2, (2**63 - 1, "z"), (None, "n")]
     folder, docs = str(tmp_path / "the team's tokens"), documents(spark, ordered[::-1])
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         manifest = write_token_shards(docs, folder, tokenizer_path(SHARD_TOKENIZER), 2, shard_tokens=5).collect()
@@ -136,7 +140,8 @@ def test_an_empty_table_gives_no_shards(spark: SparkSession, tmp_path: Path) ->
 def test_the_sample_corpus_equals_the_tokenizers(spark: SparkSession, data_dir: Path) -> None:
     folder, start, stored, counted = str(data_dir / "sf0.001"), 0, [], []
     for row in pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id").to_pylist():
-        ids, count = np.array([*ids_of(SHARD_TOKENIZER, row["text"]), 2], "<u4"), len(ids_of(BYTE_TOKENIZER, row["text"]))
+        ids = np.array([*ids_of(SHARD_TOKENIZER, row["text"]), 2], "<u4")
+        count = len(ids_of(BYTE_TOKENIZER, row["text"]))
         stored.append((row["doc_id"], start, len(ids), zlib.crc32(ids)))
         counted.append((row["doc_id"], len(row["text"].encode()), count, count > 512))
         start += len(ids)

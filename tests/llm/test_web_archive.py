@@ -7,7 +7,6 @@ import io
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -60,7 +59,7 @@ def test_records_survive_the_archive_and_files_byte_for_byte(records: DataFrame,
     assert rows_of(read_warc_files(spark, str(tmp_path / "the originals"))) == rows_of(records)
 
     write_warc_files(read_archive(spark, folder), str(tmp_path / "slim"), "deduplicated_record", "none")
-    parsed = [record for file in tmp_path.glob("slim/part-*") for record in parse_records(io.BytesIO(file.read_bytes()))]
+    parsed = list(parse_records(io.BytesIO(b"".join(map(Path.read_bytes, tmp_path.glob("slim/part-*"))))))
     revisits = [(header, payload) for header, payload in parsed if b"\r\nWARC-Type: revisit\r\n" in header]
     assert len(parsed) == len(PAGES)
     assert [(b"WARC-Refers-To: <urn:page:7>" in header, payload) for header, payload in revisits] == [(True, b"")] * 3
