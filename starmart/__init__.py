@@ -1,3 +1,3 @@
 """A dimensional sales warehouse on Spark: landing, staging, star schema, checks and reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
