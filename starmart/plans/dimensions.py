@@ -163,17 +163,22 @@ def merge_snapshots(run: Run, dimension: Dimension, snapshots: DataFrame) -> Non
     """
     rules, key = dimension.rules, dimension.rules.surrogate_key
     stored = run.warehouse.read(dimension.table)
-    timeline, found = checkpoint_and_measure(
+    merge = partial(
+        checkpoint_and_measure,
         scd.merge_timeline(stored, snapshots, rules, dimension.first_start),
         new="count_if(change_type = 'new')",
         modified=f"count_if({scd.IS_MODIFIED})",
         differing="count_if(change_type <> 'stored')",
         unkeyed=f"count_if({key} IS NULL)",
-        # A member's versions are numbered in date order, so the highest key is always that of a current one.
         highest=f"coalesce(max({key}), 0)",
         conflict=f"min(IF(is_conflict, {rules.natural_key}, NULL))",
         backdated=f"min(IF(end_date < start_date, {rules.natural_key}, NULL))",
     )
+    # The timeline holds only current versions, but in an imported dimension a closed one may have the highest key.
+    has_closed = any("is_current=false" in batch.partitions for batch in run.warehouse.batches(dimension.table))
+    (timeline, found), highest_closed = concurrently(
+        run.warehouse.spark, merge, lambda: highest_key(stored.where("NOT is_current"), key) if has_closed else 0
+    )
     if found["conflict"] is not None:
         raise IntegrityError(f"One snapshot holds {dimension.name} {found['conflict']} with different values.")
     if found["backdated"] is not None:
@@ -185,7 +190,8 @@ def merge_snapshots(run: Run, dimension: Dimension, snapshots: DataFrame) -> Non
         versions = scd.versions(timeline, rules)
         parts = [versions.where(f"{key} IS NOT NULL")]
         if found["unkeyed"]:
-            parts.append(number_checkpointed(versions.where(f"{key} IS NULL"), key, after=found["highest"]))
+            highest = max(found["highest"], highest_closed)
+            parts.append(number_checkpointed(versions.where(f"{key} IS NULL"), key, after=highest))
         if rules.versioned:
             run.replace_partitions(dimension.table, [True], union_all(parts))
         else:

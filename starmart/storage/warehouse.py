@@ -239,7 +239,13 @@ class Run:
         return self.append(table, rows)
 
     def replace_partitions(self, table: Table, values: Iterable[int | bool], rows: DataFrame) -> int:
-        """Retire the table's partitions with these ``values`` and add ``rows``. No other partition is touched."""
+        """Retire the table's partitions with these ``values`` and add ``rows``. No other partition is touched.
+
+        Raises:
+            ValueError: The table has a batch without partitions, of which no part can be retired.
+        """
+        if any(batch.has_rows and not batch.partitions for batch in self.warehouse.batches(table)):
+            raise ValueError(f"{table.full_name} was stored without partitions. Rebuild it first.")
         self.record.emptied.extend([f"{table.full_name}/{table.partition_by}={str(value).lower()}" for value in values])
         return self.append(table, rows)
 

@@ -89,6 +89,14 @@ def test_a_closed_version_is_never_written_again(warehouse: Warehouse) -> None:
     assert warehouse.obsolete_folders(CUSTOMER.table) == retired
 
 
+def test_new_keys_follow_the_highest_even_if_its_version_is_closed(warehouse: Warehouse) -> None:
+    closed = {"customer_key": 9, "customer_id": "Z", "company_name": "Zinc", "start_date": JANUARY, "end_date": JUNE}
+    with warehouse.run("import") as run:
+        run.append(CUSTOMER.table, frame(warehouse.spark, CUSTOMER.table.columns, [closed | {"is_current": False}]))
+    load(warehouse, JULY, FIRST[:1])
+    assert rows_of(warehouse.read(CUSTOMER.table), "customer_key", "customer_id") == [(9, "Z"), (10, "A")]
+
+
 def test_a_second_move_on_one_day_leaves_an_empty_version(warehouse: Warehouse) -> None:
     for day, city in [(JANUARY, "Oslo"), (JUNE, "Bari"), (JUNE, "Oslo")]:
         load(warehouse, day, [("A", "Acme", city)])
