@@ -46,19 +46,19 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         held: list[pa.RecordBatch] = []
         for batch in batches:
             if sum(map(len, held)) > 2 * links_per_task:
-                yield _contract(held)
+                yield _stars_of(held)
                 held = []
             held.append(batch)
         if held:
-            yield _contract(held)
+            yield _stars_of(held)
 
-    def contract(rows: DataFrame) -> tuple[DataFrame, int]:
+    def shrink(rows: DataFrame) -> tuple[DataFrame, int]:
         return materialise_and_count(map_batches(rows, stars, "node long, root long"))
 
-    links, count = contract(links)
+    links, count = shrink(links)
     while count:
         tasks = math.ceil(count / links_per_task)
-        links, count = contract(links.repartition(tasks, "node") if tasks > 1 else links.coalesce(1))
+        links, count = shrink(links.repartition(tasks, "node") if tasks > 1 else links.coalesce(1))
         if tasks == 1:
             break
         parents, nodes = materialise_and_count(links.groupBy("node").agg(F.min("root")).toDF("root", "higher"))
@@ -69,5 +69,5 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return links
 
 
-def _contract(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+def _stars_of(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     return smallest_reachable(*(column.to_numpy() for column in pa.Table.from_batches(batches).columns))
