@@ -7,6 +7,7 @@ A tokenizer that splits at white space never lets a token span the end of a word
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
@@ -22,9 +23,11 @@ _BYTES_PER_ENTRY = 140
 _PIECES_PER_CALL = 4096
 
 # The characters beyond ASCII that Unicode counts, or once counted, as white space.
-WIDE_SPACES = "\x85\xa0 ᠎" + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
+WIDE_SPACES = "\x85\xa0\u1680\u180e" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 _WIDE_SPACE_ENDINGS = np.isin(np.arange(1 << 16), [int.from_bytes(space.encode()[-2:]) for space in WIDE_SPACES])
 
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+
 # Encoding this whole and in pieces shows whether a tokenizer may be given pieces.
 _PROBE = "One, two.\nIt's  three...\n\n\tfour.\r\n 56 789 e.g. (x),\n- é, \xa0 ß.  New York, of the .com\n "
 
@@ -78,7 +81,8 @@ class PieceCache:
         missing = [place for place, result in enumerate(results) if result is None]
         for first in range(0, len(missing), _PIECES_PER_CALL):
             places = missing[first : first + _PIECES_PER_CALL]
-            for place, numbers in zip(places, self._compute([pieces[place].decode(errors="replace") for place in places])):
+            computed = self._compute([pieces[place].decode(errors="replace") for place in places])
+            for place, numbers in zip(places, computed):
                 results[place] = self._known[pieces[place]] = array("i", numbers).tobytes()
                 self._held += _BYTES_PER_ENTRY + len(pieces[place]) + len(results[place])
         # Frequent pieces are met early, so forgetting the latest half keeps most of what is worth keeping.
@@ -102,6 +106,36 @@ def text_encoder(path: str) -> Callable[[pa.Array], Ragged]:
     def encode_whole(column: pa.Array) -> Ragged:
         return Ragged.of_lists(pa.array(encode(column.fill_null("").to_pylist()), pa.list_(pa.int32())))
 
+    def encode_pieces(pieces: list[str]) -> list[list[int]]:
+        plain = list(map(plain_word.fullmatch, pieces))
+        others = iter(encode([piece for piece, is_plain in zip(pieces, plain) if not is_plain]))
+        return [
+            [token.id for token in split_word(piece.translate(spelling))] if is_plain else next(others)
+            for piece, is_plain in zip(pieces, plain)
+        ]
+
+    (plain_word, spelling), split_word = _plain_words(tokenizer), tokenizer.model.tokenize
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe, in_pieces = pa.array([" ".join([_PROBE, *added, _PROBE])]), PieceCache(encode)
+    probe, in_pieces = pa.array([" ".join([_PROBE, *added, _LETTERS, _PROBE])]), PieceCache(encode_pieces)
     return in_pieces if np.array_equal(in_pieces(probe).values, encode_whole(probe).values) else encode_whole
+
+
+def _plain_words(tokenizer: Tokenizer) -> tuple[re.Pattern, dict[int, str]]:
+    """The pieces that reach the tokenizer's model as one word, and how each of their characters is spelt by then.
+
+    Such a piece can go to the model directly, which takes a third of the time of the tokenizer's whole pipeline.
+    """
+
+    def spellings(characters: str, before: str) -> dict[str, str]:
+        found = {}
+        for character in characters:
+            text = f"{before}{character}a"
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            words = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+            if len(words) == 1:
+                found[character] = words[0][0][len(before) : -1]
+        return found
+
+    spaces, letters = spellings(" \n", ""), spellings(_LETTERS, "a")
+    pattern = f"(?:{'|'.join(spaces)})?[{''.join(letters)}]+" if letters else "(?!)"
+    return re.compile(pattern), str.maketrans(spaces | letters)
