@@ -54,7 +54,9 @@ def deduplicate_lines(
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
     remaining = F.array_join(F.transform(kept, lambda place: F.col("lines")[place]), "\n")
-    return texts.join(removals, ["doc_id", "version"], "left").withColumn("lines", lines).select(
+    # The removals grow with the corpus but are far smaller, so each task hashes its share and no text is sorted.
+    marked = texts.join(removals.hint("shuffle_hash"), ["doc_id", "version"], "left")
+    return marked.withColumn("lines", lines).select(
         "doc_id",
         F.when(F.size(removed) > 0, remaining).otherwise(F.col("text")).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
