@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import Ragged, distinct_codes
 from starmart.llm.ppm import MAX_ORDER, ContextTree, byte_grams
-from starmart.llm.tasks import chunks, map_batches, materialise, ship_library
+from starmart.llm.tasks import chunks, map_batches, materialise, prepare_session
 
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, bits_per_byte double"
@@ -92,7 +92,7 @@ def predict_language(spark: SparkSession, models: LanguageModels, text: Column)
     A null text or one without a letter is ``und`` with score 0 and no code length, and so is every text if there are
     no languages. Of languages that tie, the first in order wins.
     """
-    ship_library(spark)
+    prepare_session(spark)
     shared = spark.sparkContext.broadcast(models)
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -139,7 +139,9 @@ def _link(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> Da
     if not count:
         return components
     families = materialise(_families(undecided, contenders))
-    return connected_components(components.union(_tile_links(_tiles(families, contenders, similarity), similarity)))
+    # Stored, because a task that ran two Python steps in a row would need two workers.
+    further_links = materialise(_tile_links(_tiles(families, contenders, similarity), similarity))
+    return connected_components(components.union(further_links))
 
 
 def _pivot_links(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

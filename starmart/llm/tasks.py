@@ -7,14 +7,16 @@ import os
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,9 +28,14 @@ from starmart.storage.files import Files
 # Array code sees this much text at a time, or one longer text, which bounds a task's working memory.
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 2048
+BATCH_BYTES = 3 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+T = TypeVar("T")
+
+_kept: dict[tuple, object] = {}
 _shipped: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
 
@@ -47,18 +54,34 @@ def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) ->
         yield from map(batch.slice, firsts, counts)
 
 
+def kept_for_stage(build: Callable[[str], T]) -> Callable[[str], T]:
+    """Let the tasks of a stage that one worker runs share what ``build`` returns. The next stage frees it."""
+
+    @wraps(build)
+    def shared(argument: str) -> T:
+        key = (_stage_id(), build, argument)
+        if key not in _kept:
+            _kept[key] = build(argument)
+        return _kept[key]
+
+    return shared
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], columns: str
 ) -> DataFrame:
     """Run ``function`` on each partition's Arrow batches. It yields lists of arrays, one for each of ``columns``."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema = to_arrow_schema(schema, prefers_large_types=large)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key in [key for key in _kept if key[0] != _stage_id()]:
+            del _kept[key]
         for arrays in function(batches):
             yield pa.record_batch(list(arrays), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -100,7 +123,22 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get ready for Python tasks. Unless the session says otherwise, their batches of text are kept small.
+
+    A batch is buffered several times outside the heap, and Spark's default lets each copy grow to tens of megabytes.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(BATCH_BYTES))
+
+
+def _stage_id() -> int | None:
+    task = TaskContext.get()
+    return task and task.stageId()
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable in tasks, through the shared folder and once per application."""
     context = spark.sparkContext
     with _shipping:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import Ragged
 from starmart.llm.prefix_bpe import PrefixCounter
-from starmart.llm.tasks import map_chunks, texts_of
+from starmart.llm.tasks import kept_for_stage, map_chunks, texts_of
 from starmart.llm.tokens import PieceCache
 
 _TEXT_BYTES_PER_STEP = 2 << 20
@@ -70,9 +69,9 @@ def truncate_to_budget(counted: DataFrame, budget: Column | int) -> DataFrame:
     )
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def _count_changes(tokenizer_file: str) -> PieceCache:
-    """Maps texts to the change in the token count that each character brings. Kept for the life of the worker."""
+    """Maps texts to the change in the token count that each character brings."""
     counter = PrefixCounter(tokenizer_file)
 
     def changes(pieces: list[str]) -> Iterator[Iterator[int]]:

@@ -10,15 +10,15 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from starmart.llm.arrays import Ragged, is_space, within
+from starmart.llm.tasks import kept_for_stage
 
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 80 << 20
 _BYTES_PER_ENTRY = 140
 _PIECES_PER_CALL = 4096
 
@@ -92,11 +92,11 @@ class PieceCache:
         return results
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def text_encoder(path: str) -> Callable[[pa.Array], Ragged]:
     """A function from texts to the ids that the tokenizer gives them without added special tokens; null is empty.
 
-    It is kept for the life of the worker. A tokenizer whose tokens span pieces is given whole texts instead.
+    A tokenizer whose tokens span pieces is given whole texts instead.
     """
     tokenizer = load_tokenizer(path)
 

@@ -80,7 +80,7 @@ def test_stored_counts_answer_budget_questions(spark: SparkSession) -> None:
     texts = [text and text[:300] for text in [*ODD_TEXTS, prose(1, 40), "an internationalization, unquestionably."]]
     rows = [*enumerate(texts), (4, texts[4]), (None, "no id")]
     counted = prefix_token_counts(documents(spark, rows), tokenizer_path(BYTE_TOKENIZER)).cache()
-    exact = {text: encoded_prefixes(text or "") for text in texts}
+    exact = {text: encoded_prefixes(text or "") for _, text in rows}
     assert [(row.doc_id, row.prefix_tokens) for row in counted.collect()] == [(n, exact[text]) for n, text in rows]
 
     at_ten = counted.select(tokens_in_prefix(F.col("prefix_tokens"), 10)).collect()
