@@ -126,7 +126,8 @@ def _candidates(distinct_sets: DataFrame) -> DataFrame:
 
 def _link(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The components ``(node, root)`` that the verified links between candidates form."""
-    wanted = texts.join(candidates.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    # Ids grow with the corpus but are small, so each task hashes its share of them and no text or set is sorted.
+    wanted = texts.join(candidates.select(F.col("node").alias("doc_id")).hint("shuffle_hash"), "doc_id", "left_semi")
     sets = materialise(_full_sets(wanted, similarity))
     components = connected_components(_pivot_links(candidates, sets, similarity))
 
@@ -170,7 +171,7 @@ def _contenders(undecided: DataFrame, sets: DataFrame, similarity: Similarity) -
     """The members of open buckets that have enough shingles in other components to link there, with those shingles."""
     owners = ["node", "component", "n_shingles", "variant"]
     occurrences = (
-        sets.join(undecided.select("node", "component").distinct(), "node")
+        sets.join(undecided.select("node", "component").distinct().hint("shuffle_hash"), "node")
         .withColumn("variant", F.xxhash64("digest"))
         .select(*owners, F.explode("shingles").alias("shingle"))
     )
