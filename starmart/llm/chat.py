@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import Ragged, offsets_of, ranges
-from starmart.llm.tasks import map_chunks
+from starmart.llm.tasks import map_chunks, materialise
 from starmart.llm.tokens import load_tokenizer, text_encoder
 from starmart.operators.joins import lookup
 
@@ -34,7 +34,9 @@ _RENDERING = (
 )
 
 
-def rotate_perspectives(turns: DataFrame, tokenizer_file: str, speaker: str = "role", part_turns: int = 256) -> DataFrame:
+def rotate_perspectives(
+    turns: DataFrame, tokenizer_file: str, speaker: str = "role", part_turns: int = 256
+) -> DataFrame:
     """One rendering per conversation and participant, from ``conv_id``, ``turn``, ``text`` and the column ``speaker``.
 
     A row has ``conv_id``, ``speaker``, ``part``, ``sub_part``, ``n_turns``, the ``text``, its ``loss_spans`` (the
@@ -51,30 +53,33 @@ def rotate_perspectives(turns: DataFrame, tokenizer_file: str, speaker: str = "r
     conversation like any other. Other columns are ignored, and an empty table gives an empty result.
     """
     name = F.regexp_replace(F.trim(F.col(speaker).cast("string")), r"[\s<>|]+", "_")
-    distinct = turns.select(
+    cleaned = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.col("turn").cast("long").alias("turn"),
         F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN)).alias("name"),
         F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("<|"), F.lit("< |")).alias("body"),
-    ).distinct()
+    )
     participants = F.array_remove(F.array_distinct(F.col("turns.name")), SYSTEM)
-    views = _parts(distinct, part_turns).withColumn("speaker", F.explode(participants))
-    messages = views.select(*_KEYS, F.transform("turns", lambda turn: _seen_by(F.col("speaker"), turn)).alias("messages"))
-    lines = F.transform("messages", lambda message: F.concat(F.lit(START), message.header, message.body, F.lit(f"{END}\n")))
-    rendered = messages.withColumn("text", F.array_join(lines, ""))
+    views = _parts(cleaned, part_turns).withColumn("speaker", F.explode(participants))
+    messages = F.transform("turns", lambda turn: _seen_by(F.col("speaker"), turn)).alias("messages")
+    lines = F.transform("messages", lambda each: F.concat(F.lit(START), each.header, each.body, F.lit(f"{END}\n")))
+    rendered = views.select(*_KEYS, messages).withColumn("text", F.array_join(lines, ""))
     return map_chunks(rendered, lambda chunk: _with_masks(chunk, tokenizer_file), _RENDERING)
 
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The ordered ``turns`` of each bounded part of a conversation."""
+    """The distinct, ordered ``turns`` of each bounded part of a conversation."""
     numbered = turns.withColumn("part", F.expr(f"greatest(turn, 0) DIV {int(part_turns)}"))
-    crowded = numbered.groupBy("conv_id", "part").count().where(F.col("count") > part_turns)
-    sub_part = F.pmod(F.xxhash64("turn", "name", "body"), F.ceil(F.col("count") / part_turns))
+    identity = F.xxhash64("turn", "name", "body")
+    sizes = numbered.groupBy("conv_id", "part").agg(F.count_distinct(identity).alias("size"))
+    # As a stored table its size is known, so while few parts are crowded the texts are shuffled only once.
+    crowded = materialise(sizes.where(F.col("size") > part_turns))
+    sub_part = F.coalesce(F.pmod(identity, F.ceil(F.col("size") / part_turns)), F.lit(0))
     entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "name", "body")
     return (
         lookup(numbered, crowded, ["conv_id", "part"])
-        .groupBy("conv_id", "part", F.coalesce(sub_part, F.lit(0)).alias("sub_part"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+        .groupBy("conv_id", "part", sub_part.alias("sub_part"))
+        .agg(F.sort_array(F.collect_set(entry)).alias("turns"))
     )
 
 
