@@ -15,14 +15,17 @@ from itertools import accumulate
 
 from starmart.llm.tokens import WIDE_SPACES, load_tokenizer
 
-# Every prefix of such a piece is a single pre-token, so the pre-tokenizer need not be asked.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# The usual piece: a word, perhaps after a line break and before punctuation. Its groups are its pre-tokens, in every
+# prefix too, so the pre-tokenizer need not be asked.
+_PLAIN_WORD = re.compile("(\n(?! ))?( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
 _SPACES = " \t\n\v\f\r" + WIDE_SPACES
 
 # The pre-tokens whose first two characters alone would be two pre-tokens.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
-_CACHED_PAIRS = 1 << 18
+_CACHED_PAIRS = 1 << 17
+_CACHED_OPENINGS = 1 << 16
+_OPENING_BYTES = 6
 
 
 class PrefixCounter:
@@ -46,13 +49,16 @@ class PrefixCounter:
                 self._rank[left + right], self._halves[left + right] = rank, (left, right)
             self._merge_rank[left, right] = rank
         self._may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart)
+        self._opening = lru_cache(_CACHED_OPENINGS)(self._table)
 
     def counts(self, text: str) -> list[int]:
         """The number of tokens in the first 1, 2, ... characters of ``text``."""
-        if _PLAIN_WORD.fullmatch(text) and not self._added.search(text):
-            return self._within_pre_token(text)
         counts: list[int] = []
         settled = 0
+        if (plain := _PLAIN_WORD.fullmatch(text)) and not self._added.search(text):
+            for part in filter(None, plain.groups()):
+                counts += self._within_pre_token(part, counts[-1] if counts else 0)
+            return counts
         for added in self._added.finditer(text):
             # Until its last character arrives, an added token is ordinary text.
             counts += [settled + count for count in self._ordinary(text[len(counts) : added.end() - 1])]
@@ -66,28 +72,41 @@ class PrefixCounter:
         settled, previous, before_previous = 0, "", 0
         for _, (start, end) in self._pre_tokenize(text):
             part = text[start:end]
-            counts += [settled + count for count in self._within_pre_token(part)]
+            counts += self._within_pre_token(part, settled)
             total = counts[-1]
             if part in _LONG_CONTRACTIONS:
                 counts[start + 1] = settled + 2
             if previous and part[0] in _SPACES and len(self._pre_tokenize(previous + part[0])) == 1:
                 # White space gives its last character to the next word only once that word has begun.
-                counts[start] = before_previous + self._within_pre_token(previous + part[0])[-1]
+                counts[start] = self._within_pre_token(previous + part[0], before_previous)[-1]
             settled, previous, before_previous = total, part, settled
         return counts
 
-    def _within_pre_token(self, text: str) -> list[int]:
-        data, tokens, may_follow = text.encode(), self._rank, self._may_follow
+    def _within_pre_token(self, text: str, settled: int) -> list[int]:
+        """The counts along one pre-token that follows ``settled`` tokens."""
+        data = text.encode()
+        # Far fewer words begin differently than end differently, so the table of their first bytes is remembered.
+        last, counts = map(list, self._opening(data[:_OPENING_BYTES]))
+        self._extend(data, last, counts)
+        ends = range(1, len(data) + 1) if len(data) == len(text) else accumulate(map(len, map(str.encode, text)))
+        return [settled + counts[end] for end in ends]
+
+    def _table(self, data: bytes) -> tuple[list[bytes], list[int]]:
         last, counts = [b"", data[:1]], [0, 1]
-        for end in range(2, len(data) + 1):
-            start = end - 1
+        self._extend(data, last, counts)
+        return last, counts
+
+    def _extend(self, data: bytes, last: list[bytes], counts: list[int]) -> None:
+        """Carry the table of each prefix's last token and count on to the end of ``data``."""
+        tokens, may_follow = self._rank, self._may_follow
+        start = len(last) - 1 - len(last[-1])
+        for end in range(len(last), len(data) + 1):
+            # Exactly one start fits. Most often the last token grows; next come the later starts, then the earlier.
+            guess = start
             while not ((token := data[start:end]) in tokens and (start == 0 or may_follow(last[start], token))):
-                start -= 1
+                start = start + 1 if guess <= start < end - 1 else min(start, guess) - 1
             last.append(token)
             counts.append(counts[start] + 1)
-        if len(data) == len(text):
-            return counts[1:]
-        return [counts[end] for end in accumulate(len(character.encode()) for character in text)]
 
     def _stay_apart(self, left: bytes, right: bytes) -> bool:
         """Whether ``left + right`` encodes to just these two tokens.
