@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import os
 import threading
@@ -79,6 +80,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key in [key for key in _kept if key[0] != _stage_id()]:
             del _kept[key]
+            # Caches of bound methods form cycles, which only the collector frees.
+            gc.collect()
         for arrays in function(batches):
             yield pa.record_batch(list(arrays), schema=arrow_schema)
         pa.default_memory_pool().release_unused()
