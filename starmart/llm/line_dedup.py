@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import Ragged
-from starmart.llm.tasks import map_batches, materialise, texts_of
+from starmart.llm.tasks import map_batches, materialise, materialise_distinct, texts_of
 from starmart.operators.joins import lookup
 
 _WHITE_SPACE = " \t\v\f\r"
@@ -35,19 +35,14 @@ def deduplicate_lines(
     more frequent ones must add up to ``min_passage_chars``. Aligned blocks under ``min_block_chars`` stay.
 
     Texts of any length are read whole. A null text stays null, and a text that loses every line becomes empty. Rows
-    that share an id do not affect each other, so repeated rows get the same result. Rows without an id take no part
-    and stay as they are. Other columns are ignored, and an empty table gives an empty result.
+    that share an id do not affect each other, and repeated rows count once and get the same result. Rows without an
+    id take no part and stay as they are. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = texts_of(docs).withColumn("version", F.xxhash64("doc_id", "text"))
     lines = F.split("text", "\n")
-    outlines = materialise(
-        texts.dropna().select(
-            "doc_id",
-            "version",
-            F.transform(lines, lambda line: F.xxhash64(_trimmed(line))).alias("hashes"),
-            F.transform(lines, lambda line: F.length(_trimmed(line))).alias("chars"),
-        )
-    )
+    hashes = F.transform(lines, lambda line: F.xxhash64(_trimmed(line))).alias("hashes")
+    chars = F.transform(lines, lambda line: F.length(_trimmed(line))).alias("chars")
+    outlines = materialise_distinct(texts.dropna().select("doc_id", "version", hashes, chars), ["doc_id", "version"])
     pairs = _overlapping_pairs(outlines, rare_holders, min_passage_chars)
     removals = materialise(_removals(pairs, outlines, min_block_chars))
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import Ragged, distinct_codes
 from starmart.llm.components import connected_components, smallest_reachable
 from starmart.llm.sketches import band_keys, shingle_sets, similarity_sketches
-from starmart.llm.tasks import map_chunks, materialise, materialise_and_count, texts_of
+from starmart.llm.tasks import map_chunks, materialise, materialise_and_count, materialise_distinct, texts_of
 from starmart.operators.joins import lookup
 
 # In a block a document weighs as much as this many shingles besides its own, which bounds a tile's pairs.
@@ -128,7 +128,7 @@ def _link(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> Da
     """The components ``(node, root)`` that the verified links between candidates form."""
     # Ids grow with the corpus but are small, so each task hashes its share of them and no text or set is sorted.
     wanted = texts.join(candidates.select(F.col("node").alias("doc_id")).hint("shuffle_hash"), "doc_id", "left_semi")
-    sets = materialise(_full_sets(wanted, similarity))
+    sets = materialise_distinct(_full_sets(wanted, similarity), ["node", "digest"])
     components = connected_components(_pivot_links(candidates, sets, similarity))
 
     members = candidates.join(components, "node", "left").select(

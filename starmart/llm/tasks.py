@@ -7,7 +7,7 @@ import io
 import os
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import wraps
 from pathlib import Path
 from typing import TypeVar
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmart.operators.relational import first_per_group
 from starmart.session import observed, work_folder, write_and_reread
 from starmart.storage.files import Files
 
@@ -113,6 +114,17 @@ def materialise_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialise(watched), observation.get["n_rows"]
 
 
+def materialise_distinct(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """:func:`materialise`, with one row for each value of ``identity``, a few narrow columns that fix all others.
+
+    The wide columns are shuffled only if there are repeats, and each task drops its own before that.
+    """
+    stored = materialise(rows)
+    if stored.groupBy(*identity).count().where(F.col("count") > 1).isEmpty():
+        return stored
+    return materialise(first_per_group(stored, identity, identity))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, so that it means the same to Spark and to :func:`file_system` in any task."""
     return Files(spark, path).absolute(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -114,5 +115,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark: SparkSession) -> No
     assert rows_of(kept, "doc_id", "text") == [(None, text), (3, text), (5, None), (6, None), (7, "a")]
 
 
+def test_two_documents_are_compared_once_however_often_their_rows_repeat(spark: SparkSession) -> None:
+    docs = documents(spark, [(1, prose(1, 80)), (2, prose(1, 81))] * 50)
+    with patch("starmart.llm.near_duplicates.connected_components", wraps=connected_components) as search:
+        assert rows_of(near_duplicate_groups(docs)) == [(1, 76, 1, True), (2, 77, 1, False)]
+    assert [call.args[0].count() for call in search.call_args_list] == [1]
+
+
 def test_an_empty_table_has_no_groups(spark: SparkSession) -> None:
     assert near_duplicate_groups(documents(spark, {})).isEmpty()
