@@ -7,20 +7,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.money import extended_amount
 from starmart.operators.calendar import calendar_for
 from starmart.operators.constraints import all_hold
 from starmart.operators.keys import number_in_order
-from starmart.reports.sales import rolled_up_measures, summed_measures
+from starmart.reports.sales import rolled_up_measures
 from starmart.session import concurrently
 from starmart.sources.snapshots import Sources
 
-# This source sends doubles. They are rounded first, and one that is not finite fails its rule as a null.
+# This source sends doubles. The rules name those that round to 1..32767 units and to a discount of 0..1, so they
+# reach the scan. NaN counts as the largest double and fails them.
 LINE_RULES = {
-    "quantity": "order_qty BETWEEN 1 AND 32767",
-    "price": "unit_price > 0 AND unit_price < 1000000000",
-    "discount": "discount BETWEEN 0 AND 1",
+    "quantity": "l_quantity >= 0.5D AND l_quantity < 32767.5D",
+    "discount": "l_discount > -0.005D AND l_discount < 1.005D",
 }
+PRICE_RULE = "unit_price > 0 AND unit_price < 1000000000"
+
+# A cast to a decimal takes a detour through text, which a discount of whole percent does not need.
+_DISCOUNT_PERCENT = """IF(rint(l_discount * 100) / 100 = l_discount,
+    int(rint(l_discount * 100)), int(CAST(l_discount AS DECIMAL(3,2)) * 100))"""
 
 
 def star_from_shared_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,26 +47,26 @@ def star_from_shared_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = sources.table("orders").selectExpr(
         "o_orderkey AS order_number", "o_custkey AS customer_id", "to_date(o_orderdate) AS date"
     )
-    lines = sources.table("lineitem").selectExpr(
+    valid_lines = sources.table("lineitem").where(all_hold(LINE_RULES))
+    lines = valid_lines.selectExpr(
         "l_orderkey AS order_number",
         "l_partkey AS product_id",
-        "int(try_cast(l_quantity AS DECIMAL(5,0))) AS order_qty",
-        "try_cast(l_discount AS DECIMAL(3,2)) AS discount",
+        "int(l_quantity + 0.5D) AS order_qty",
+        f"{_DISCOUNT_PERCENT} AS discount_percent",
     )
     # Customer and date are resolved once per order rather than once per line.
     keyed_orders = orders.join(customers, "customer_id").join(calendar.select("date", "date_key"), "date")
     facts = (
         lines.join(keyed_orders.select("order_number", "customer_key", "date_key"), "order_number")
-        .join(products.select("product_id", "product_key", "unit_price"), "product_id")
-        .where(all_hold(LINE_RULES))
-        .select(
-            "date_key",
-            "customer_key",
-            "product_key",
-            "order_qty",
-            extended_amount("unit_price", "order_qty", "discount").alias("extended_amount"),
-        )
+        .join(products.where(PRICE_RULE).select("product_id", "product_key"), "product_id")
+        .select("date_key", "customer_key", "product_key", "order_qty", "discount_percent")
+    )
+    # A product has one price, so its lines are summed as integers and only the sums are priced.
+    sold = facts.groupBy(F.expr("int(date_key DIV 10000) AS year"), "product_key").agg(
+        F.count("*").alias("line_count"),
+        F.sum("order_qty").alias("units"),
+        F.sum(F.expr("order_qty * (100 - discount_percent)")).alias("paid_percent"),
     )
-    sold = facts.groupBy(F.expr("int(date_key DIV 10000) AS year"), "product_key").agg(*summed_measures())
-    labelled = sold.join(products.select("product_key", "category"), "product_key")
-    return labelled.groupBy("year", "category").agg(*rolled_up_measures())
+    labelled = sold.join(products.select("product_key", "category", "unit_price"), "product_key")
+    net_amount = F.expr("CAST(paid_percent * (CAST(unit_price AS DECIMAL(11,2)) * 0.01) AS DECIMAL(38,4))")
+    return labelled.withColumn("net_amount", net_amount).groupBy("year", "category").agg(*rolled_up_measures())

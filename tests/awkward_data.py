@@ -246,7 +246,7 @@ def _second_source(random: Random) -> dict[str, list[dict]]:
                 "l_orderkey": random.randrange(22),
                 "l_partkey": random.choice([None, *range(len(prices) + 1)]),
                 "l_quantity": random.choice([0.5, 2.5, 7.0, 32767.4] * 5 + [0.49, 32767.5, *odd]),
-                "l_discount": random.choice([0.0, 0.015, 0.285, 1.004, -0.004] * 5 + [1.005, *odd]),
+                "l_discount": random.choice([0.0, 0.015, 0.285, 1.004, -0.004] * 5 + [1.005, -0.005, 0.07, *odd]),
             }
             for _ in range(400)
         ],

@@ -176,7 +176,7 @@ def test_a_monthly_report_joins_its_lines_only_to_orders_and_products(spark: Spa
 @pytest.mark.usefixtures("nothing_is_small")
 def test_the_second_star_sums_before_it_labels(spark: SparkSession, awkward_dir: str) -> None:
     plan = executed_plan(star_from_shared_tables(spark, awkward_dir))
-    below_sums = plan[plan.rindex("partial_sum(extended_amount") : plan.index("FileScan parquet [l_orderkey")]
+    below_sums = plan[plan.rindex("partial_sum(order_qty") : plan.index("FileScan parquet [l_orderkey")]
     assert below_sums.count("SortMergeJoin") == 2
 
 
