@@ -31,13 +31,27 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For one JVM that plans and runs everything. A cluster's JVMs are left to its own configuration.
+LOCAL_SETTINGS = {
+    # The generated classes of many small jobs need room, and a batch load gains nothing from short pauses.
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # Every sort, join and aggregate of every task starts by clearing a page, by default one of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+}
+
 _folder_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("starmart").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.builder.appName("starmart").config(map=session_settings(master, settings)).getOrCreate()
+
+
+def session_settings(master: str | None = None, settings: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The recommended settings for a master, overridden by the caller's own."""
+    own = dict(settings or {}) | ({"spark.master": master} if master else {})
+    is_local = own.get("spark.master", "").partition("[")[0] == "local"
+    return RECOMMENDED_SETTINGS | (LOCAL_SETTINGS if is_local else {}) | own
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import SparkSession
 
-from starmart.session import concurrently, shared_folder
+from starmart.session import LOCAL_SETTINGS, concurrently, session_settings, shared_folder
 
 
 def session_on(master: str, folder: str | None) -> Mock:
@@ -30,6 +30,14 @@ def test_only_a_local_session_may_leave_the_folder_unset() -> None:
         shared_folder(session_on("yarn", None))
 
 
+def test_only_a_local_jvm_is_tuned_and_the_callers_settings_win() -> None:
+    assert LOCAL_SETTINGS.items() <= session_settings("local[2]").items()
+    assert LOCAL_SETTINGS.items() <= session_settings(settings={"spark.master": "local"}).items()
+    assert session_settings("local", {"spark.buffer.pageSize": "8m"})["spark.buffer.pageSize"] == "8m"
+    for master in (None, "yarn", "local-cluster[2,1,1024]"):
+        assert LOCAL_SETTINGS.keys().isdisjoint(session_settings(master))
+
+
 def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark: SparkSession) -> None:
     context = spark.sparkContext
     context.setLocalProperty("starmart.test", "inherited")
