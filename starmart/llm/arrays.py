@@ -90,6 +90,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit polynomial hash of each run ``hashes[start:end]``, at the same cost for runs of any length."""
+    factors = GOLDEN, np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+    powers, inverses = (np.cumprod(np.full(len(hashes), factor)) for factor in factors)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes.view(np.uint64) * powers, out=sums[1:])
+    return (sums[ends] - sums[starts]) * inverses[starts]
+
+
 def within(data: np.ndarray, first: str, last: str) -> np.ndarray:
     """Which bytes lie between the codes of two characters, inclusive."""
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)

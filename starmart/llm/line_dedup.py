@@ -1,11 +1,10 @@
 """Line deduplication by pairwise alignment.
 
-Documents that share a rare line overlap. Each is paired with the *first holder* of such a line, the document with the
-smallest id that has it, so a line in n documents gives n - 1 pairs rather than n². A pair's line hashes are aligned by
-patience diff, and the later document loses the aligned blocks. The first holder of a line never loses it.
-
-A frequent line alone, such as a menu entry, is no sign of overlap. Frequent lines still pair a document with their
-first holder once they add up to a passage, so mass copies and widely shared passages are not missed.
+Documents overlap if they share a *seed*: the fewest neighbouring lines, from some line on or up to it, that are long
+enough to be removed. A long line is a seed by itself. Each document is paired with the *first holder* of each of its
+seeds, the document with the smallest id that has it, so a seed in n documents gives n - 1 pairs rather than n², however
+large n is. A pair's line hashes are aligned by patience diff, and the later document loses the aligned blocks. The
+first holder of a line never loses it.
 """
 
 from __future__ import annotations
@@ -14,25 +13,24 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import Ragged
+from starmart.llm.arrays import Ragged, hash_runs, offsets_of
 from starmart.llm.tasks import map_batches, materialise, materialise_distinct, texts_of
 from starmart.operators.joins import lookup
 
 _WHITE_SPACE = " \t\v\f\r"
 
 
-def deduplicate_lines(
-    docs: DataFrame, rare_holders: int = 50, min_passage_chars: int = 200, min_block_chars: int = 40
-) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_block_chars: int = 40) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the remaining ``text``, ``n_lines``, ``removed_lines`` and ``aligned_with``.
 
     ``removed_lines`` counts from 0, and ``aligned_with`` lists the earlier documents that have them. Lines are
-    compared without their outer white space, by 64-bit hashes. A line is rare in up to ``rare_holders`` documents;
-    more frequent ones must add up to ``min_passage_chars``. Aligned blocks under ``min_block_chars`` stay.
+    compared without their outer white space, by 64-bit hashes. Aligned blocks under ``min_block_chars`` stay; longer
+    ones go, however many documents have them.
 
     Texts of any length are read whole. A null text stays null, and a text that loses every line becomes empty. Rows
     that share an id do not affect each other, and repeated rows count once and get the same result. Rows without an
@@ -43,7 +41,7 @@ def deduplicate_lines(
     hashes = F.transform(lines, lambda line: F.xxhash64(_trimmed(line))).alias("hashes")
     chars = F.transform(lines, lambda line: F.length(_trimmed(line))).alias("chars")
     outlines = materialise_distinct(texts.dropna().select("doc_id", "version", hashes, chars), ["doc_id", "version"])
-    pairs = _overlapping_pairs(outlines, rare_holders, min_passage_chars)
+    pairs = _overlapping_pairs(outlines, min_block_chars)
     removals = materialise(_removals(pairs, outlines, min_block_chars))
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
@@ -64,18 +62,37 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_WHITE_SPACE))
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_holders: int, min_passage_chars: int) -> DataFrame:
+def _seeds(hashes: Ragged, chars: Ragged, min_block_chars: int) -> Ragged:
+    """Per document, a row for each seed: its hash, its first line and the line after its last."""
+    rows, totals, least = chars.rows(), offsets_of(chars.values), max(min_block_chars, 1)
+    places, firsts = np.arange(len(rows)), chars.offsets[rows]
+    starts = np.column_stack([places, np.searchsorted(totals, totals[1:] - least, "right") - 1])
+    ends = np.column_stack([np.searchsorted(totals, totals[:-1] + least), places + 1])
+    wanted = (starts >= firsts[:, None]) & (ends <= chars.offsets[rows + 1, None])
+    # Both seeds of a long line are that line.
+    wanted[:, 1] &= chars.values < least
+    lines, starts, ends = np.nonzero(wanted)[0], starts[wanted], ends[wanted]
+    keys = hash_runs(hashes.values, starts, ends).view(np.int64)
+    seeds = np.column_stack([keys, starts - firsts[lines], ends - firsts[lines]])
+    return Ragged(seeds, np.searchsorted(lines, chars.offsets))
+
+
+def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
     """``doc_id`` and ``version`` of a document, and the id of an ``earlier`` one that it overlaps."""
-    distinct_lines = F.array_distinct(F.filter("hashes", lambda _, place: F.col("chars")[place] > 0))
-    held = outlines.select("doc_id", F.explode(distinct_lines).alias("hashes"))
-    shared = held.groupBy("hashes").agg(F.min("doc_id").alias("earlier"), F.count("*").alias("holders"))
-    occurrences = outlines.select("doc_id", "version", F.inline(F.arrays_zip("hashes", "chars")))
+
+    def list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            seeds = _seeds(Ragged.of_lists(batch["hashes"]), Ragged.of_lists(batch["chars"]), min_block_chars)
+            yield [batch["doc_id"], batch["version"], Ragged(seeds.values[:, 0], seeds.offsets).to_lists(np.int64)]
+
+    listed = map_batches(outlines, list_seeds, "doc_id long, version long, seeds array<long>")
+    held = listed.select("doc_id", "version", F.explode(F.array_distinct("seeds")).alias("seed"))
+    shared = held.groupBy("seed").agg(F.min("doc_id").alias("earlier"), F.count("*").alias("holders"))
     return (
-        lookup(occurrences.where(F.col("chars") > 0), shared.where(F.col("holders") > 1), ["hashes"], "inner")
+        lookup(held, shared.where(F.col("holders") > 1), ["seed"], "inner")
         .where(F.col("earlier") < F.col("doc_id"))
-        .groupBy("doc_id", "version", "earlier")
-        .agg(((F.min("holders") <= rare_holders) | (F.sum("chars") >= min_passage_chars)).alias("overlaps"))
-        .where("overlaps")
+        .select("doc_id", "version", "earlier")
+        .distinct()
     )
 
 
