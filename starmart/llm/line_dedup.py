@@ -3,8 +3,11 @@
 Documents overlap if they share a *seed*: the fewest neighbouring lines, from some line on or up to it, that are long
 enough to be removed. A long line is a seed by itself. Each document is paired with the *first holder* of each of its
 seeds, the document with the smallest id that has it, so a seed in n documents gives n - 1 pairs rather than n², however
-large n is. A pair's line hashes are aligned by patience diff, and the later document loses the aligned blocks. The
-first holder of a line never loses it.
+large n is. A pair's line hashes are aligned by patience diff, and the later document loses the aligned blocks.
+
+One alignment cannot hold passages that the two have in different orders, and finds no anchor in a doubled one. So the
+seeds that it leaves over are then matched anywhere in the earlier document. Seeds cover every long enough block, hence
+a line goes exactly if it lies in such a block that any earlier document has. The first holder of a line never loses it.
 """
 
 from __future__ import annotations
@@ -101,11 +104,15 @@ def _removals(pairs: DataFrame, outlines: DataFrame, min_block_chars: int) -> Da
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            columns = (Ragged.of_lists(batch[name]) for name in ("earlier_hashes", "hashes", "chars"))
-            places = [_aligned_blocks(*(row.tolist() for row in rows), min_block_chars) for rows in zip(*columns)]
+            names = "earlier_hashes", "earlier_chars", "hashes", "chars"
+            earlier, earlier_chars, later, chars = (Ragged.of_lists(batch[name]) for name in names)
+            lists = ([row.tolist() for row in rows] for rows in zip(earlier, later, chars))
+            aligned = (_aligned_blocks(*rows, min_block_chars) for rows in lists)
+            seeds = _seeds(earlier, earlier_chars, min_block_chars), _seeds(later, chars, min_block_chars)
+            places = list(map(_with_leftover_seeds, aligned, *seeds))
             yield [batch["doc_id"], batch["version"], batch["earlier"], places]
 
-    originals = outlines.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
+    originals = outlines.selectExpr("doc_id AS earlier", "hashes AS earlier_hashes", "chars AS earlier_chars")
     sides = pairs.join(originals, "earlier").join(outlines, ["doc_id", "version"])
     return (
         map_batches(sides, align, "doc_id long, version long, earlier long, places array<int>")
@@ -129,6 +136,15 @@ def _aligned_blocks(earlier: list[int], later: list[int], chars: list[int], min_
     return removed
 
 
+def _with_leftover_seeds(aligned: list[int], earlier_seeds: np.ndarray, seeds: np.ndarray) -> list[int]:
+    """The ``aligned`` lines, and those of all ``seeds`` that the earlier document has at any place."""
+    places, held = set(aligned), set(earlier_seeds[:, 0].tolist())
+    for seed, start, end in seeds.tolist():
+        if seed in held:
+            places.update(range(start, end))
+    return sorted(places)
+
+
 def patience_matches(left: Sequence, right: Sequence) -> list[tuple[int, int]]:
     """The places that patience diff aligns, in ascending order.
 
