@@ -23,6 +23,7 @@ from starmart.llm.arrays import Ragged, offsets_of, ranges
 from starmart.llm.tasks import map_chunks, materialise
 from starmart.llm.tokens import load_tokenizer, text_encoder
 from starmart.operators.joins import lookup
+from starmart.operators.keys import number_in_order
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
@@ -44,12 +45,13 @@ def rotate_perspectives(
     Headers and turns are encoded apart, so no token straddles the mask. The two markers take the two ids after the
     vocabulary, and ``<|`` in a turn becomes ``< |``, so that no text can forge a marker.
 
-    No task holds a conversation of unbounded length: it is rendered in parts of ``part_turns`` turn numbers, and a
-    part that has more turns than that, because numbers repeat, is dealt into sub-parts. No turn is cut or left out,
-    but a part with only system turns has no participant and gives no row.
+    No task holds a conversation of unbounded length: it is rendered in parts of ``part_turns`` successive turns,
+    whatever their numbers. Every participant gets every part, with nothing to train on where they are silent, so their
+    parts join up to the whole dialogue. ``part`` counts from 0, and ``sub_part`` is always 0. A conversation with only
+    system turns has no participant and gives no row.
 
     Repeated rows count once. Turns with equal numbers are ordered by speaker and text, and those without a number
-    close the first part. A null text is empty, a null or blank speaker is ``unknown``, and a null ``conv_id`` is a
+    close the conversation. A null text is empty, a null or blank speaker is ``unknown``, and a null ``conv_id`` is a
     conversation like any other. Other columns are ignored, and an empty table gives an empty result.
     """
     name = F.regexp_replace(F.trim(F.col(speaker).cast("string")), r"[\s<>|]+", "_")
@@ -59,28 +61,36 @@ def rotate_perspectives(
         F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN)).alias("name"),
         F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("<|"), F.lit("< |")).alias("body"),
     )
-    participants = F.array_remove(F.array_distinct(F.col("turns.name")), SYSTEM)
-    views = _parts(cleaned, part_turns).withColumn("speaker", F.explode(participants))
+    views = _views(cleaned, part_turns).withColumn("sub_part", F.lit(0).cast("long"))
     messages = F.transform("turns", lambda turn: _seen_by(F.col("speaker"), turn)).alias("messages")
     lines = F.transform("messages", lambda each: F.concat(F.lit(START), each.header, each.body, F.lit(f"{END}\n")))
     rendered = views.select(*_KEYS, messages).withColumn("text", F.array_join(lines, ""))
     return map_chunks(rendered, lambda chunk: _with_masks(chunk, tokenizer_file), _RENDERING)
 
 
-def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The distinct, ordered ``turns`` of each bounded part of a conversation."""
-    numbered = turns.withColumn("part", F.expr(f"greatest(turn, 0) DIV {int(part_turns)}"))
-    identity = F.xxhash64("turn", "name", "body")
-    sizes = numbered.groupBy("conv_id", "part").agg(F.count_distinct(identity).alias("size"))
-    # As a stored table its size is known, so while few parts are crowded the texts are shuffled only once.
-    crowded = materialise(sizes.where(F.col("size") > part_turns))
-    sub_part = F.coalesce(F.pmod(identity, F.ceil(F.col("size") / part_turns)), F.lit(0))
+def _views(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The distinct, ordered ``turns`` of each bounded ``part`` of a conversation, once for each ``speaker`` in it."""
+    sizes = turns.groupBy("conv_id").agg(F.count_distinct(F.xxhash64("turn", "name", "body")).alias("size"))
+    # As a stored table its size is known, so while few conversations are long the others are shuffled only once.
+    long_ids = materialise(sizes.where(F.col("size") > part_turns).select("conv_id"))
+    short, long = (lookup(turns, long_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+
+    participants = F.array_remove(F.array_distinct(F.col("turns.name")), SYSTEM)
+    whole = _parts(short.withColumn("part", F.lit(0).cast("long"))).withColumn("speaker", F.explode(participants))
+
+    # A window would rank all of a conversation in one task, whereas sorted ranges spread it out.
+    ranked = number_in_order(long.distinct(), "rank", ["conv_id", F.asc_nulls_last("turn"), "name", "body"])
+    speakers = F.array_remove(F.collect_set("name"), SYSTEM).alias("speakers")
+    conversations = ranked.groupBy("conv_id").agg(F.min("rank").alias("first"), speakers)
+    placed = lookup(ranked, conversations.drop("speakers"), ["conv_id"], "inner")
+    parts = _parts(placed.withColumn("part", F.expr(f"(rank - first) DIV {int(part_turns)}")))
+    split = lookup(parts, conversations.drop("first"), ["conv_id"], "inner")
+    return whole.unionByName(split.withColumn("speaker", F.explode("speakers")).drop("speakers"))
+
+
+def _parts(turns: DataFrame) -> DataFrame:
     entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "name", "body")
-    return (
-        lookup(numbered, crowded, ["conv_id", "part"])
-        .groupBy("conv_id", "part", sub_part.alias("sub_part"))
-        .agg(F.sort_array(F.collect_set(entry)).alias("turns"))
-    )
+    return turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(entry)).alias("turns"))
 
 
 def _seen_by(speaker: Column, turn: Column) -> Column:

@@ -68,6 +68,24 @@ def test_a_huge_conversation_is_split_without_losing_a_turn(spark: SparkSession)
     assert sorted(text for row in views for text in trained(row)) == sorted(turn[3] for turn in turns)
 
 
+def test_gaps_in_the_turn_numbers_do_not_split_a_short_dialogue(spark: SparkSession) -> None:
+    views = rotate(spark, [(1, 0, "ana", "Rain?"), (1, 1000, "ben", "Not yet."), (1, 2000, "ana", "Thanks.")])
+    assert sorted((row.speaker, row.part, row.n_turns) for row in views) == [("ana", 0, 3), ("ben", 0, 3)]
+
+
+def test_the_parts_of_every_participant_join_up_to_the_whole_dialogue(spark: SparkSession) -> None:
+    names = ["ana", "ben", "ana", "ana", *["system"] * 4, *["ana"] * 5, "cy"]
+    dialogue = [(n // 2 * 100 - 200 if n < 12 else None, name, f"turn {n}") for n, name in enumerate(names)]
+    turns = [(conv_id, *turn) for conv_id in (None, 1) for turn in dialogue] * 2
+    parts, wholes = sorted(rotate(spark, turns, part_turns=4), key=lambda row: row.part), rotate(spark, turns)
+    assert (len(wholes), len(parts)) == (6, 24)
+    for whole in wholes:
+        own = [row for row in parts if (row.conv_id, row.speaker) == (whole.conv_id, whole.speaker)]
+        assert [(row.part, row.n_turns) for row in own] == [(0, 4), (1, 4), (2, 4), (3, 2)]
+        assert "".join(row.text for row in own) == whole.text
+        assert [flag for row in own for flag in row.loss_mask] == whole.loss_mask
+
+
 def test_every_sample_turn_is_trained_on_exactly_once(spark: SparkSession, sample_dir: str) -> None:
     views = checked(chat_perspectives(spark, sample_dir).collect())
     spoken = read_table(spark, sample_dir, "conversations").where("role <> 'system'")
