@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -70,6 +71,21 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark: SparkSession, query: Cal
     assert "skew=true" in executed_plan(query(rows))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(("first_order", "shuffles"), [(0, 3), (None, 4)])
+def test_lines_are_shuffled_once_unless_an_order_id_is_null(
+    spark: SparkSession, first_order: int | None, shuffles: int
+) -> None:
+    ids = spark.range(400).selectExpr(f"nullif(id % 200, {0 if first_order is None else -1}) AS order_id")
+    orders = ids.selectExpr("*", "'C' customer_id", "1 employee_id", "1 ship_via", "DATE '2024-01-01' order_date")
+    price = "CAST(IF(order_id = 1, 999999999999999.9999, 1.2345) AS DECIMAL(19,4)) AS unit_price"
+    priced = staging.price_lines(orders, ids.selectExpr("*", "7 product_id", price, "1S quantity", "0F discount"))
+    assert executed_plan(priced).count("Exchange ") == shuffles
+    assert rows_of(priced, "order_number", "source_price", "has_order") == [
+        (n, Decimal("999999999999999.9999" if n == 1 else "1.2345"), True) for n in (first_order, *range(1, 200))
+    ]
+
+
 @pytest.fixture(scope="module")
 def hot_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Sources in which one customer, one product and one country each hold a third of the rows."""
