@@ -158,6 +158,13 @@ def test_resolving_keys_splits_a_hot_product_and_a_hot_customer(spark: SparkSess
     assert {"product_id", "customer_id"} <= set(re.findall(r"skew=true\) \[(\w+)#", plan))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_an_order_is_resolved_before_its_lines_are_scattered_by_product(spark: SparkSession, awkward_dir: str) -> None:
+    sources = Sources(spark, awkward_dir)
+    plan = executed_plan(resolve_keys(checkpoint(staging.newest_sales(sources)), derived_dimensions(sources)))
+    assert re.findall(r"Join\S* \[(\w+)#", plan)[:2] == ["supplier_id", "product_id"]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_null_keys_do_not_meet_in_one_task(spark: SparkSession) -> None:
     rows = spark.range(9000).selectExpr("IF(id < 8000, NULL, id) AS key", "id AS noise")
