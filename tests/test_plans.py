@@ -17,7 +17,7 @@ from starmart.maintenance.retail_desk import apply_updates
 from starmart.operators.hierarchy import roll_up
 from starmart.operators.joins import join_as_of, lookup
 from starmart.plans import landing, staging
-from starmart.plans.facts import SEEN_LINES, resolve_keys, unaccounted
+from starmart.plans.facts import SEEN_LINES, newly_set_aside, resolve_keys, unaccounted
 from starmart.plans.second_source import star_from_shared_tables
 from starmart.plans.star import Star, derived_dimensions, derived_star
 from starmart.quality.star_checks import fact_faults
@@ -188,6 +188,21 @@ def test_the_keys_of_stored_facts_are_not_shuffled(warehouse: Warehouse) -> None
     assert not re.search(r"Exchange \w+\(seen_", plan)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("filter_words", [1, 1 << 18])
+def test_known_lines_are_dropped_before_their_values_move(
+    warehouse: Warehouse, monkeypatch: pytest.MonkeyPatch, filter_words: int
+) -> None:
+    monkeypatch.setattr("starmart.operators.joins._FILTER_WORDS", filter_words)
+    columns = ("nullif(id, 299) AS order_number", "id % 7 AS product_id", "id AS units", "'late' AS reason")
+    lines = warehouse.spark.range(300).selectExpr(*columns)
+    with warehouse.run("load") as run:
+        run.append(SEEN_LINES, lines.where("order_number < 200"))
+    late = newly_set_aside(warehouse.start("load"), checkpoint(lines.union(lines)))
+    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin .*_word#", executed_plan(late))
+    assert rows_of(late, "units") == sorted([(number,) for number in range(200, 300)] * 2)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_monthly_report_joins_its_lines_only_to_orders_and_products(spark: SparkSession, awkward_dir: str) -> None:
     plan = executed_plan(monthly_totals(derived_star(Sources(spark, awkward_dir))))
