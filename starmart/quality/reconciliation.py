@@ -9,7 +9,16 @@ from starmart.functions.dates import month_start
 from starmart.functions.money import total
 from starmart.operators.constraints import first_broken
 from starmart.plans import staging
-from starmart.plans.facts import FACT_RULES, FACT_SALES, LINE_KEY, ORDER_MONTH, Dimensions, resolve_keys
+from starmart.plans.facts import (
+    FACT_SALES,
+    KEY_RULES,
+    LINE_KEY,
+    ORDER_MONTH,
+    VALUE_RULES,
+    Dimensions,
+    resolve_order_keys,
+    resolve_product_keys,
+)
 from starmart.plans.mart import loaded_warehouse
 from starmart.plans.star import derived_dimensions
 from starmart.sources.snapshots import Sources
@@ -26,10 +35,18 @@ SALES_QUARANTINE = Table(
 
 
 def quarantine_lines(run: Run, orders: DataFrame, lines: DataFrame, dimensions: Dimensions) -> None:
-    """Store the source values of every line that staging or a full fact load refuses, with the first reason."""
-    resolved = resolve_keys(staging.price_lines(orders, lines), dimensions)
-    reason = F.coalesce(first_broken(staging.SALES_RULES), first_broken(FACT_RULES))
-    refused = resolved.withColumn("reason", reason).where("reason IS NOT NULL")
+    """Store the source values of every line that staging or a full fact load refuses, with the first reason.
+
+    What belongs to an order is looked up once for all its lines, which only carry whether each key was found.
+    """
+    keys = ("customer_key", "employee_key", "shipper_key", "order_date_key")
+    headers = orders.selectExpr("order_id", "customer_id", "employee_id", "ship_via AS shipper_id", "order_date")
+    keyed = resolve_order_keys(headers, dimensions).withColumnRenamed("shipper_id", "ship_via")
+    found = keyed.withColumns({key: F.when(F.col(key).isNotNull(), True) for key in keys})
+    priced = staging.price_lines(found, lines, ("order_day", *keys))
+    valued = priced.withColumn("reason", F.coalesce(first_broken(staging.SALES_RULES), first_broken(VALUE_RULES)))
+    resolved = resolve_product_keys(valued, dimensions)
+    refused = resolved.withColumn("reason", F.coalesce("reason", first_broken(KEY_RULES))).where("reason IS NOT NULL")
     as_sent = refused.selectExpr(
         "order_number AS order_id",
         "product_id",

@@ -20,6 +20,7 @@ from starmart.plans import landing, staging
 from starmart.plans.facts import SEEN_LINES, newly_set_aside, resolve_keys, unaccounted
 from starmart.plans.second_source import star_from_shared_tables
 from starmart.plans.star import Star, derived_dimensions, derived_star
+from starmart.quality.reconciliation import quarantine_lines
 from starmart.quality.star_checks import fact_faults
 from starmart.registry import Query, find_queries
 from starmart.reports import customers
@@ -218,6 +219,18 @@ def test_the_second_star_sums_before_it_labels(spark: SparkSession, awkward_dir:
     assert below_sums.count("SortMergeJoin") == 2
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_quarantine_joins_its_lines_only_to_orders_products_and_suppliers(
+    warehouse: Warehouse, awkward_dir: str, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    sources, run, plans = Sources(warehouse.spark, awkward_dir), warehouse.start("quarantine_sales"), []
+    monkeypatch.setattr(run, "replace", lambda _, rows: plans.append(executed_plan(rows)))
+    orders, lines = map(sources.newest_with_repeats, ("src_orders", "src_order_details"))
+    quarantine_lines(run, orders, lines, derived_dimensions(sources))
+    above_lines = re.split(r"FileScan parquet \[order_id#\w+,product_id", plans[0])[0]
+    assert above_lines.count("SortMergeJoin") == 3
+
+
 def test_all_fact_checks_share_one_scan(spark: SparkSession, data_dir: Path) -> None:
     sources = Sources(spark, str(data_dir / "sf0.001"))
     plan = executed_plan(fact_faults(Star(sources.table("star_fact_sales"), derived_dimensions(sources))))
