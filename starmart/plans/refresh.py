@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,22 +37,31 @@ def refresh(
     if run_dates is None:
         since = _last_staged_day(warehouse)
         run_dates = [day for day in sources.snapshot_dates(*ORDER_ENTRY_TABLES) if day >= since]
+    unloaded: list[Job] = []
     for day in sorted(run_dates):
-        land_and_stage(warehouse, sources, day)
-        mart.load_star(warehouse, day, resume=True)
+        land_and_stage(warehouse, sources, day, alongside=unloaded)
+        unloaded = _load_dimensions(warehouse, day)
+    warehouse.run_jobs(unloaded)
     catalog.publish(ALL_TABLES)
     return warehouse
 
 
-def land_and_stage(warehouse: Warehouse, sources: Sources, day: date) -> None:
+def land_and_stage(warehouse: Warehouse, sources: Sources, day: date, alongside: Sequence[Job] = ()) -> None:
     """Run the landing and staging jobs that are pending for ``day``.
 
+    The jobs ``alongside``, such as the previous day's fact load, overlap with the landing and finish before it.
+    They run even if the day is refused.
+
     Raises:
         ValueError: A later day has been staged. Loading ``day`` now would turn the dimensions back.
     """
     # A day that cannot be staged is refused before anything of it lands.
-    _pending_stages(warehouse, day)
-    landing.land_sources(warehouse, sources, [day])
+    try:
+        _pending_stages(warehouse, day)
+    except ValueError:
+        warehouse.run_jobs(alongside)
+        raise
+    warehouse.run_jobs([*alongside, *landing.pending_landings(warehouse, sources, [day])])
     warehouse.run_jobs(_pending_stages(warehouse, day))
 
 
@@ -79,6 +88,12 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_year_and_category(stored_star(warehouse))
 
 
+def _load_dimensions(warehouse: Warehouse, day: date) -> list[Job]:
+    """Run the dimension jobs that are pending for ``day``, and return its fact job if that is then due."""
+    warehouse.run_jobs(warehouse.pending(mart.dimension_jobs(day)))
+    return warehouse.pending([mart.fact_job(day)])
+
+
 def _pending_stages(warehouse: Warehouse, day: date) -> list[Job]:
     jobs = warehouse.pending(staging.stage_jobs(day, staging.newest_landed(warehouse, day)))
     if jobs and day < _last_staged_day(warehouse):

@@ -138,6 +138,24 @@ def test_dropped_layers_are_empty_for_every_reader_and_return_from_landing(shop_
     assert (before, after) == ([(JUNE, 2), (JULY, 2)], [(JUNE, 3), (JULY, 2)])
 
 
+def test_a_failed_fact_load_voids_the_landing_beside_it_and_a_restart_finishes_both(
+    shop_sources: Sources, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    def fail(*_: object) -> None:
+        raise OSError("Stopped on purpose.")
+
+    location, prefix = work_folder(shop_sources.spark), unique_name()
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="on purpose"):
+        patched.setattr(mart, "append_facts", fail)
+        refresh(shop_sources, location, database_prefix=prefix)
+
+    warehouse = refresh(shop_sources, location, database_prefix=prefix)
+    landings = rows_of(warehouse.audit.table().where("job = 'land_orders'"), "run_id", "date(etl_load)", "row_count")
+    assert [run[1:] for run in landings] == [(JUNE, 1), (JULY, None), (JULY, 6)]
+    assert warehouse.read(landing.ORDERS.table).count() == 7
+    assert facts(warehouse) == [(1, 1900, 90), (3, 1900, 20), (4, 2020, 20)]
+
+
 def test_snapshot_dates_come_from_partition_names(shop_sources: Sources, tmp_path: Path) -> None:
     shop_sources.table("src_shippers").write.parquet(f"{tmp_path}/src_shippers.parquet", partitionBy="snapshot_date")
     for file in tmp_path.glob("*/*/*.parquet"):
