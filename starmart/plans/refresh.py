@@ -76,9 +76,12 @@ def replay_landing(catalog: Catalog) -> None:
     warehouse = catalog.warehouse
     since = _last_staged_day(warehouse)
     landed = {day for feed in landing.ALL_FEEDS for day in landing.landed_snapshots(warehouse, feed)}
+    unloaded: list[Job] = []
     for day in sorted(day for day in landed if day >= since):
-        warehouse.run_jobs(_pending_stages(warehouse, day))
-        mart.load_star(warehouse, day, resume=True)
+        # The previous day's facts load alongside. They finish first, so they cannot see this day's stage.
+        warehouse.run_jobs([*unloaded, *_pending_stages(warehouse, day)])
+        unloaded = _load_dimensions(warehouse, day)
+    warehouse.run_jobs(unloaded)
     catalog.publish(ALL_TABLES)
 
 

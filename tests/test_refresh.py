@@ -72,6 +72,13 @@ def total_sales(warehouse: Warehouse) -> list[tuple]:
     return rows_of(monthly_datasets(warehouse).where("dataset = 'total'"), "order_month", "net_amount")
 
 
+def overlap_in_order(warehouse: Warehouse, june_job: str, july_job: str) -> bool:
+    """Whether July's job started while June's was under way, and still took effect after it."""
+    runs = {(run.job, run.etl_load.date()): run for run in warehouse.audit.table().collect()}
+    first, second = runs[june_job, JUNE], runs[july_job, JULY]
+    return second.started_at < first.finished_at and first.sequence < second.sequence
+
+
 def test_incremental_loads_then_a_repeat_and_a_rebuild(shop_sources: Sources) -> None:
     warehouse = refresh(shop_sources, work_folder(shop_sources.spark), database_prefix=unique_name())
     loaded = [(1, 1900, 90), (3, 1900, 20), (4, 2020, 20)]
@@ -156,6 +163,13 @@ def test_a_failed_fact_load_voids_the_landing_beside_it_and_a_restart_finishes_b
     assert facts(warehouse) == [(1, 1900, 90), (3, 1900, 20), (4, 2020, 20)]
 
 
+def test_a_replay_stages_the_next_day_while_facts_load(shop_sources: Sources, warehouse: Warehouse) -> None:
+    landing.land_sources(warehouse, shop_sources, [JUNE, JULY])
+    replay_landing(Catalog(warehouse, unique_name()))
+    assert overlap_in_order(warehouse, "load_fact_sales", "stage_sales")
+    assert facts(warehouse) == [(1, 1900, 90), (3, 1900, 20), (4, 2020, 20)]
+
+
 def test_snapshot_dates_come_from_partition_names(shop_sources: Sources, tmp_path: Path) -> None:
     shop_sources.table("src_shippers").write.parquet(f"{tmp_path}/src_shippers.parquet", partitionBy="snapshot_date")
     for file in tmp_path.glob("*/*/*.parquet"):
