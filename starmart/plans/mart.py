@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -41,8 +41,13 @@ def load_star(warehouse: Warehouse, day: date, resume: bool = False) -> None:
         warehouse.run_jobs(warehouse.pending(jobs) if resume else jobs)
 
 
-def load_star_from_sources(warehouse: Warehouse, sources: Sources, days: Iterable[date]) -> None:
-    """Load the star day by day from sources that keep their own snapshots. Only the sales are staged on the way."""
+def load_star_from_sources(
+    warehouse: Warehouse, sources: Sources, days: Iterable[date], alongside: Sequence[Job] = ()
+) -> None:
+    """Load the star day by day from sources that keep their own snapshots. Only the sales are staged on the way.
+
+    The jobs ``alongside`` overlap with the first day's, and see the warehouse as it was before the call.
+    """
     unloaded: list[Job] = []
     for day in days:
         batches = staging.newest_in_source(sources, day)
@@ -50,9 +55,9 @@ def load_star_from_sources(warehouse: Warehouse, sources: Sources, days: Iterabl
         calendar = Job(CALENDAR_JOB, day, partial(extend_calendar, orders=batches(ORDERS)))
         # The previous day's facts load alongside. They finish first, so they cannot see this day's changes.
         jobs = [*unloaded, *staging.stage_jobs(day, batches, [staging.SALES]), *merges, calendar]
-        warehouse.run_jobs(warehouse.pending(jobs))
-        unloaded = [fact_job(day)]
-    warehouse.run_jobs(warehouse.pending(unloaded))
+        warehouse.run_jobs([*alongside, *warehouse.pending(jobs)])
+        alongside, unloaded = (), [fact_job(day)]
+    warehouse.run_jobs([*alongside, *warehouse.pending(unloaded)])
 
 
 def rebuild_facts(warehouse: Warehouse, day: date, sales: DataFrame | None = None) -> None:

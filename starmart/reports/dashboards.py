@@ -17,11 +17,11 @@ from starmart.operators.relational import union_all
 from starmart.plans.facts import FACT_SALES, ORDER_MONTH, stored_dimensions
 from starmart.plans.mart import load_star_from_sources
 from starmart.reports.sales import MEASURES, rolled_up_measures, summed_measures
-from starmart.session import checkpoint, concurrently
+from starmart.session import concurrently
 from starmart.sources.schemas import ORDER_ENTRY_TABLES
 from starmart.sources.snapshots import Sources
 from starmart.storage.table import Table
-from starmart.storage.warehouse import Warehouse, runs_from
+from starmart.storage.warehouse import Job, Run, Warehouse, runs_from
 
 DASHBOARD_JOB = "refresh_dashboards"
 
@@ -44,19 +44,8 @@ SUMMARIES = {
 
 def refresh_dashboards(warehouse: Warehouse, day: date) -> None:
     """Add the facts loaded since the last refresh to the aggregate tables; start over if they were rebuilt."""
-    last = warehouse.audit.latest(DASHBOARD_JOB)
-    anew = not last or warehouse.audit.emptied_since(FACT_SALES, last)
-    unseen = None if anew else runs_from(last.last_run)
-
     with warehouse.run(DASHBOARD_JOB, day) as run:
-        if anew or warehouse.batches(FACT_SALES, unseen):
-            facts = warehouse.read(FACT_SALES, unseen).withColumn("order_month", F.expr(ORDER_MONTH))
-            keys = [f"{name}_key" for name in SUMMARIES]
-            # One scan serves all tables. A fact's keys are never null, so a sum belongs where its key is filled.
-            grouped = facts.groupingSets([["order_month", key] for key in keys], "order_month", *keys)
-            sums, store = checkpoint(grouped.agg(*summed_measures())), run.replace if anew else run.append
-            writes = (partial(store, table, sums.dropna(subset=key)) for key, table in zip(keys, SUMMARIES.values()))
-            run.count(sum(concurrently(warehouse.spark, *writes)))
+        _sum_unseen_facts(run)
 
 
 def monthly_datasets(warehouse: Warehouse) -> DataFrame:
@@ -81,7 +70,25 @@ def monthly_datasets(warehouse: Warehouse) -> DataFrame:
 def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the star for every snapshot, refresh the aggregates after each load and return the datasets."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    unsummed: list[Job] = []
     for day in sources.snapshot_dates(*ORDER_ENTRY_TABLES):
-        load_star_from_sources(warehouse, sources, [day])
-        refresh_dashboards(warehouse, day)
+        load_star_from_sources(warehouse, sources, [day], alongside=unsummed)
+        unsummed = [Job(DASHBOARD_JOB, day, _sum_unseen_facts)]
+    warehouse.run_jobs(unsummed)
     return monthly_datasets(warehouse)
+
+
+def _sum_unseen_facts(run: Run) -> None:
+    warehouse = run.warehouse
+    last = warehouse.audit.latest(DASHBOARD_JOB)
+    anew = not last or warehouse.audit.emptied_since(FACT_SALES, last)
+    unseen = None if anew else runs_from(last.last_run)
+    if not anew and not warehouse.batches(FACT_SALES, unseen):
+        return
+
+    facts = warehouse.read(FACT_SALES, unseen).withColumn("order_month", F.expr(ORDER_MONTH))
+    # Together the sums can outnumber the facts, so each table scans its few columns rather than share a stored copy.
+    sums = (facts.groupBy("order_month", f"{name}_key").agg(*summed_measures()) for name in SUMMARIES)
+    store = run.replace if anew else run.append
+    writes = (partial(store, table, rows) for table, rows in zip(SUMMARIES.values(), sums))
+    run.count(sum(concurrently(warehouse.spark, *writes)))

@@ -23,7 +23,7 @@ from starmart.plans.star import Star, stored_star
 from starmart.quality.reconciliation import monthly_reconciliation
 from starmart.quality.star_checks import check_star, integrity_report
 from starmart.reports import sales
-from starmart.reports.dashboards import monthly_datasets, refresh_dashboards
+from starmart.reports.dashboards import dashboard_datasets, monthly_datasets, refresh_dashboards
 from starmart.session import unique_name, work_folder
 from starmart.sources.snapshots import LiveSources, Sources
 from starmart.storage.catalog import Catalog
@@ -170,6 +170,16 @@ def test_a_replay_stages_the_next_day_while_facts_load(shop_sources: Sources, wa
     assert facts(warehouse) == [(1, 1900, 90), (3, 1900, 20), (4, 2020, 20)]
 
 
+def test_dashboards_are_refreshed_while_the_next_day_is_staged(
+    shop_sources: Sources, warehouse: Warehouse, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
+    dashboard_datasets(warehouse.spark, shop_sources.folder)
+    assert overlap_in_order(warehouse, "refresh_dashboards", "stage_sales")
+    assert rows_of(warehouse.audit.table().where("job = 'refresh_dashboards'"), "row_count") == [(4,), (8,)]
+    assert total_sales(warehouse) == [(JUNE, 110), (JULY, 20)]
+
+
 def test_snapshot_dates_come_from_partition_names(shop_sources: Sources, tmp_path: Path) -> None:
     shop_sources.table("src_shippers").write.parquet(f"{tmp_path}/src_shippers.parquet", partitionBy="snapshot_date")
     for file in tmp_path.glob("*/*/*.parquet"):
