@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.maintenance.derived_tables import order_recency
 from starmart.maintenance.retail_desk import apply_updates
 from starmart.operators.hierarchy import roll_up
-from starmart.operators.joins import join_as_of, lookup
+from starmart.operators.joins import join_as_of, lookup, slot_counts
 from starmart.plans import landing, staging
 from starmart.plans.facts import SEEN_LINES, newly_set_aside, resolve_keys, unaccounted
 from starmart.plans.second_source import star_from_shared_tables
@@ -87,6 +87,14 @@ def test_lines_are_shuffled_once_unless_an_order_id_is_null(
     ]
 
 
+@pytest.mark.parametrize("size", [3000, 300_000])
+def test_hot_and_null_keys_show_in_a_fixed_number_of_counts(spark: SparkSession, size: int) -> None:
+    rows = spark.range(size).selectExpr("IF(id % 3 = 0, 0, nullif(id, 1)) AS key")
+    counts = dict(slot_counts(rows, "key", 64).collect())
+    assert (len(counts), counts[None], sum(counts.values())) == (65, 1, size)
+    assert size / 3 <= max(counts.values()) < size * 0.36
+
+
 @pytest.fixture(scope="module")
 def hot_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Sources in which one customer, one product and one country each hold a third of the rows."""
