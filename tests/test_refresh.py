@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import landing, mart, staging
 from starmart.plans.facts import FACT_SALES, facts_with_natural_ids
-from starmart.plans.refresh import drop_derived_layers, refresh, replay_landing
+from starmart.plans.refresh import drop_derived_layers, refresh, refresh_warehouse, replay_landing
 from starmart.plans.sales_ledger import SALES_LEDGER, merge_into_ledger
 from starmart.plans.star import Star, stored_star
 from starmart.quality.reconciliation import monthly_reconciliation
@@ -180,6 +180,14 @@ def test_dashboards_are_refreshed_while_the_next_day_is_staged(
     assert total_sales(warehouse) == [(JUNE, 110), (JULY, 20)]
 
 
+def test_a_refresh_lands_the_next_day_while_facts_load(
+    shop_sources: Sources, warehouse: Warehouse, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    monkeypatch.setattr("starmart.plans.refresh.work_folder", lambda _: warehouse.root)
+    assert rows_of(refresh_warehouse(warehouse.spark, shop_sources.folder)) == [(2020, "Tools", 3, 7, 130)]
+    assert overlap_in_order(warehouse.reopened(), "load_fact_sales", "land_orders")
+
+
 def test_snapshot_dates_come_from_partition_names(shop_sources: Sources, tmp_path: Path) -> None:
     shop_sources.table("src_shippers").write.parquet(f"{tmp_path}/src_shippers.parquet", partitionBy="snapshot_date")
     for file in tmp_path.glob("*/*/*.parquet"):
