@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.text import quoted
 from starmart.session import unique_name
 from starmart.storage.files import Files
-from starmart.storage.table import Table
+from starmart.storage.table import WRITE_OPTIONS, Table
 
 
 class Buckets:
@@ -27,14 +27,17 @@ class Buckets:
         self._count = int(files.read(note))
 
     def dealt(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with one task per bucket, so that writing them gives one file for each."""
-        return rows.repartition(self._count, *self._table.bucket_by)
+        """``rows`` with one task per bucket, so that writing them gives one file for each.
+
+        They come sorted, because the writer's own sort computes the buckets of both rows for every comparison.
+        """
+        return rows.repartition(self._count, *self._table.bucket_by).sortWithinPartitions(*self._table.bucket_by)
 
     def write(self, rows: DataFrame, batch_folder: str) -> None:
         """Write a new batch of sorted bucket files."""
         writer = rows.write.bucketBy(self._count, *self._table.bucket_by).sortBy(*self._table.bucket_by)
         with self._registered() as name:
-            writer.saveAsTable(name, format="parquet", path=batch_folder)
+            writer.saveAsTable(name, format="parquet", path=batch_folder, **WRITE_OPTIONS)
 
     @contextmanager
     def read(self, batch_ids: Sequence[int]) -> Iterator[DataFrame]:

@@ -27,7 +27,7 @@ from starmart.storage.audit import AUDIT, AuditTrail
 from starmart.storage.buckets import Buckets
 from starmart.storage.files import Files
 from starmart.storage.summary import Batch, RunRecord
-from starmart.storage.table import RUN_STAMP, STAMPS, Table
+from starmart.storage.table import RUN_STAMP, STAMPS, WRITE_OPTIONS, Table
 
 # Compaction merges the batches that are smaller than this into files of about this size.
 FILE_BYTES = 128 << 20
@@ -222,7 +222,7 @@ class Run:
             buckets.write(counted, folder)
         else:
             ordered = counted.sortWithinPartitions(*partitions, table.sort_by) if table.sort_by else counted
-            ordered.write.parquet(folder, partitionBy=partitions or None)
+            ordered.write.options(**WRITE_OPTIONS).parquet(folder, partitionBy=partitions or None)
         files.note_made(folder)
         self.record.written.append(table.full_name)
         if partitions == [table.partition_by]:

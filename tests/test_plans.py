@@ -16,8 +16,9 @@ from starmart.maintenance.derived_tables import order_recency
 from starmart.maintenance.retail_desk import apply_updates
 from starmart.operators.hierarchy import roll_up
 from starmart.operators.joins import join_as_of, lookup, slot_counts
+from starmart.operators.scd import ChangeRules, classify
 from starmart.plans import landing, staging
-from starmart.plans.facts import SEEN_LINES, newly_set_aside, resolve_keys, unaccounted
+from starmart.plans.facts import SEEN_LINES, newly_set_aside, replace_facts, resolve_keys, unaccounted
 from starmart.plans.second_source import star_from_shared_tables
 from starmart.plans.star import Star, derived_dimensions, derived_star
 from starmart.quality.reconciliation import quarantine_lines
@@ -183,6 +184,40 @@ def test_null_keys_do_not_meet_in_one_task(spark: SparkSession) -> None:
     assert sum(matched for _, _, matched in sizes) == 1000
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("kind", ["int", "bigint", "string"])
+def test_versions_are_joined_on_one_key_and_a_null_key_finds_none(spark: SparkSession, kind: str) -> None:
+    rows = spark.range(4).selectExpr(f"{kind}(IF(id < 2, NULL, id)) AS key", "id AS noise")
+    # The members include the very hashes by which the null keys are dealt out.
+    members = rows.selectExpr(f"coalesce(key, {kind}(hash(key, noise))) AS key", "noise AS version")
+    versions = members.selectExpr("*", "DATE '2020-01-01' AS start_date", "date(NULL) AS end_date")
+    joined = join_as_of(rows, versions, "key", "DATE '2021-01-01'", ["version"])
+    assert joined.columns == ["key", "noise", "version"]
+    assert rows_of(joined, "noise", "int(key)", "version") == [(0, None, None), (1, None, None), (2, 2, 2), (3, 3, 3)]
+    assert re.search(r"Join\S* \[key#\w+\], \[_member#\w+\]", executed_plan(joined))
+
+
+def test_the_attributes_of_a_member_are_shuffled_once(spark: SparkSession) -> None:
+    values = ("IF(id < 2, NULL, 'Rome') AS city", "IF(id < 3, 'Core', NULL) AS name")
+    snapshots = spark.range(4).selectExpr("id DIV 4 AS member", "DATE '2024-01-01' + int(id) AS snapshot_date", *values)
+    classified = classify(snapshots, ChangeRules("key", "member", versioned=("city",), overwritten=("name",)))
+    changes = [change for _, change in rows_of(classified, "snapshot_date", "change_type")]
+    assert changes == ["new", "unchanged", "historical", "changing"]
+    assert "struct(" not in executed_plan(classified).split("Exchange ")[1]
+
+
+def test_facts_get_their_amounts_after_they_are_dealt_out_by_day(
+    warehouse: Warehouse, awkward_dir: str, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    sources, run, plans = Sources(warehouse.spark, awkward_dir), warehouse.start("rebuild_fact_sales"), []
+    monkeypatch.setattr("starmart.plans.facts.stored_dimensions", lambda _: derived_dimensions(sources))
+    monkeypatch.setattr(run, "replace", lambda _, rows: plans.append(executed_plan(rows)) or 0)
+    replace_facts(run, staging.newest_sales(sources))
+    after, before = plans[0].split("Exchange rangepartitioning")
+    assert "extended_amount" in after
+    assert "extended_amount" not in before.split("Scan ExistingRDD")[0]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_the_keys_of_stored_facts_are_not_shuffled(warehouse: Warehouse) -> None:
     lines = warehouse.spark.range(300).selectExpr("id AS order_number", "id % 7 AS product_id", "'late' AS reason")

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -185,3 +186,14 @@ def test_two_warehouses_cannot_share_a_prefix(warehouse: Warehouse) -> None:
     Catalog(warehouse, prefix).create_missing([NUMBERS])
     with pytest.raises(ValueError, match="another prefix"):
         Catalog(Warehouse.scratch(warehouse.spark), prefix).publish([NUMBERS])
+
+
+def test_a_column_with_many_values_gets_no_large_dictionary(warehouse: Warehouse, tmp_path: Path) -> None:
+    rows = warehouse.spark.range(150_000, numPartitions=1).selectExpr("xxhash64(id DIV 3) AS n")
+    with warehouse.run("load", DAY) as run:
+        run.append(NUMBERS, rows)
+    (file,) = tmp_path.glob("warehouse/test/numbers/*/*.parquet")
+    numbers, labels = map(pq.read_metadata(file).row_group(0).column, (0, 1))
+    assert not numbers.has_dictionary_page or numbers.data_page_offset - numbers.dictionary_page_offset < 140_000
+    assert labels.has_dictionary_page
+    assert warehouse.read(NUMBERS).selectExpr("count(*)", "count(DISTINCT n)").first() == (150_000, 50_000)
